@@ -1,0 +1,40 @@
+"""Reading sessions: a message's hits with no long pause between them."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def hit_bursts(hits: DataFrame, gap: timedelta) -> DataFrame:
+    """Hits summed per message and clock interval of length `gap`; such hits always share a session.
+
+    However often a message is hit, it has at most one burst per interval, which bounds the windows below.
+    """
+    interval = F.floor(F.unix_micros("ts") / (gap // timedelta(microseconds=1)))
+    return (
+        hits.groupBy("tracking_id", interval.alias("interval"))
+        .agg(F.min("ts").alias("first_hit"), F.max("ts").alias("last_hit"), F.count("*").alias("hits"))
+        .drop("interval")
+    )
+
+
+def with_session_start(spans: DataFrame, gap: timedelta) -> DataFrame:
+    """Add `session_start` to bursts or earlier sessions. A pause of more than `gap` separates two sessions."""
+    in_time = Window.partitionBy("tracking_id").orderBy("first_hit")
+    reached = F.max("last_hit").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    pause = F.unix_micros("first_hit") - F.unix_micros(reached)
+    opens_session = F.coalesce(pause > gap // timedelta(microseconds=1), F.lit(True))
+    starts = spans.withColumn("session_start", F.when(opens_session, F.col("first_hit")))
+    return starts.withColumn("session_start", F.max("session_start").over(in_time))
+
+
+def merge_sessions(spans: DataFrame, *also: Column) -> DataFrame:
+    """From `with_session_start`, one row per session: `first_hit`, `last_hit`, `hits` and any further aggregates."""
+    return (
+        spans.groupBy("tracking_id", "session_start")
+        .agg(F.max("last_hit").alias("last_hit"), F.sum("hits").alias("hits"), *also)
+        .withColumnRenamed("session_start", "first_hit")
+    )
