@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from shopwarden.functions import ColumnLike, column
 from shopwarden.functions.dates import WEEK, report_monday
 from shopwarden.functions.ladder import any_breach
-from shopwarden.models.fitting import classifier, fit_and_reload, positive_probability, record_quality
+from shopwarden.models.fitting import classifier, fit_and_reload, numeric_features, positive_probability, record_quality
 from shopwarden.operators.snapshots import flags_on
 from shopwarden.operators.streaks import by_week, so_far, weekly_streaks
 from shopwarden.policy import DEFAULT_POLICY, DEFAULT_RUN_DATE, Policy
@@ -82,11 +81,10 @@ def next_week_breach_model(
     examples = materialize(
         weekly_streaks(history, policy, monday).withColumns(labelled).select(*policy.seller_key, "date_kpi", *labelled)
     )
-    encoder = VectorAssembler(inputCols=list(features), outputCol="features")
-    model = fit_and_reload(encoder, classifier(), examples, [0.0, 1.0], f"{folder}/{name}_model")
+    score = fit_and_reload(classifier(), examples, numeric_features(features), [0.0, 1.0], f"{folder}/{name}_model")
     outcomes = flags_on(history, monday + WEEK, policy).select(*policy.seller_key, any_breach(policy).alias("breached_next"))
     scored = (
-        model.transform(examples.where(F.col("date_kpi") == monday))
+        score(examples.where(F.col("date_kpi") == monday))
         .join(outcomes, policy.seller_key, "left")
         .select(*policy.seller_key, "breaching_now", "breached_next", positive_probability().alias("probability"))
     )
@@ -119,8 +117,7 @@ def suspension_risk_model(
         .where(F.col("longest_streak").between(1, policy.last_warning_week - 1))
         .select(*policy.seller_key, "date_kpi", "longest_streak", "label", *features)
     )
-    encoder = VectorAssembler(inputCols=list(features), outputCol="features")
-    model = fit_and_reload(encoder, classifier(), examples, [0.0, 1.0], f"{folder}/{name}_model")
+    score = fit_and_reload(classifier(), examples, numeric_features(features), [0.0, 1.0], f"{folder}/{name}_model")
     outcomes = (
         weekly_streaks(history, policy, monday + horizon)
         .where((F.col("date_kpi") > monday) & at_suspension)
@@ -128,7 +125,7 @@ def suspension_risk_model(
         .distinct()
     )
     scored = (
-        model.transform(examples.where(F.col("date_kpi") == monday))
+        score(examples.where(F.col("date_kpi") == monday))
         .join(outcomes, policy.seller_key, "left")
         .select(*policy.seller_key, "longest_streak", "reached_five", positive_probability().alias("risk"))
         .fillna({"reached_five": False})
@@ -172,11 +169,11 @@ def defective_rate_forecast(
     series, features = _rate_features(weekly_streaks(history, policy, monday), policy)
     label = _next_monday(F.when(reliable_rate.between(0, 1), rate), policy)
     examples = materialize(series.select(*policy.seller_key, "date_kpi", rate.alias("rate_now"), label.alias("label"), *features))
-    encoder, learner = VectorAssembler(inputCols=features, outputCol="features"), LinearRegression(regParam=1e-6, solver="normal")
-    model = fit_and_reload(encoder, learner, examples, [0.0, policy.defective.limit], f"{folder}/{name}_model")
+    learner, prior = LinearRegression(regParam=1e-6, solver="normal"), [0.0, policy.defective.limit]
+    score = fit_and_reload(learner, examples, numeric_features(features), prior, f"{folder}/{name}_model")
     outcomes = flags_on(history, monday + WEEK, policy).select(*policy.seller_key, reliable_rate.alias("rate_next"))
     scored = (
-        model.transform(examples.where(F.col("date_kpi") == monday))
+        score(examples.where(F.col("date_kpi") == monday))
         .join(outcomes, policy.seller_key, "left")
         .select(*policy.seller_key, "rate_now", "rate_next", _clipped("prediction", 0.0, 1.0).alias("forecast"))
     )

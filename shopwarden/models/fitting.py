@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopwarden.session import in_parallel
 from shopwarden.sources import folders
 from shopwarden.sources.sinks import publish
-from shopwarden.sources.tables import literal_rows
+from shopwarden.sources.tables import literal_rows, union_all
+
+Encoder = Callable[[DataFrame], DataFrame]
 
 
 def classifier() -> LogisticRegression:
@@ -26,22 +28,27 @@ def positive_probability() -> Column:
     return vector_to_array(F.col("class_odds"))[1]
 
 
+def numeric_features(names: Collection[str]) -> Encoder:
+    return lambda rows: rows.withColumn("features", array_to_vector(F.array(*names)))
+
+
 def fit_and_reload(
-    encoder: Transformer, learner: Estimator, examples: DataFrame, prior_labels: Sequence[float], path: str
-) -> PipelineModel:
-    """Fit on the examples that have a `label`, save the model as the next version under `path`, and load that.
+    learner: Estimator, examples: DataFrame, encode: Encoder, prior_labels: Sequence[float], path: str
+) -> Encoder:
+    """Fit on the examples that have a `label`, save the model under `path`, and return a scorer for the saved one.
 
     One featureless example per prior label joins the training. It is lost among real examples, and lets
     a market without any history get a model that predicts the prior.
     """
-    spark, inputs = examples.sparkSession, encoder.getInputCols()
-    training = examples.dropna(subset="label").select(*inputs, F.col("label").cast("double"))
-    featureless = {name: F.lit(0).cast(training.schema[name].dataType) for name in inputs}
-    prior = literal_rows(spark, [{**featureless, "label": label} for label in prior_labels])
+    spark = examples.sparkSession
+    labelled = examples.dropna(subset="label").withColumn("label", F.col("label").cast("double"))
+    prior = literal_rows(spark, [{"label": label} for label in prior_labels])
+    fitted = learner.fit(encode(union_all(labelled, prior).fillna(0.0)))
     version = folders.new_version(spark, path)
-    Pipeline(stages=[encoder, learner]).fit(training.unionByName(prior)).save(version)
+    fitted.save(version)
     folders.mark(spark, version, folders.COMPLETE)
-    return PipelineModel.load(version)
+    saved = type(fitted).load(version)
+    return lambda rows: saved.transform(encode(rows))
 
 
 def record_quality(

@@ -72,9 +72,9 @@ def open_propensity_model(
     examples = materialize(skew_join(messages, context, ["ledger_key", "week"]).fillna(0.0, FEATURES[-2:]))
 
     encoder = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=4096)
-    model = fit_and_reload(encoder, classifier(), examples, [0.0, 1.0], f"{folder}/{name}_model")
+    score = fit_and_reload(classifier(), examples, encoder.transform, [0.0, 1.0], f"{folder}/{name}_model")
     type_shares = examples.groupBy("email_type").agg(F.avg(F.col("label").cast("double")).alias("type_share"))
-    scored = skew_join(model.transform(examples.where(F.isnull("label"))), type_shares, ["email_type"]).select(
+    scored = skew_join(score(examples.where(F.isnull("label"))), type_shares, ["email_type"]).select(
         "tracking_id", "was_opened", positive_probability().alias("probability"), "type_share"
     )
     scored = publish(scored.fillna({"type_share": 0.0}), folder, name)

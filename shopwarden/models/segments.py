@@ -5,10 +5,10 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopwarden.models.fitting import numeric_features
 from shopwarden.operators.snapshots import weekly_flags
 from shopwarden.policy import DEFAULT_POLICY, Policy
 from shopwarden.session import in_parallel, materialize, output_folder
@@ -51,7 +51,7 @@ def seller_segments(
         f"scaled_{name}": (F.col(name) - mean) / spread if spread > _LEAST_SPREAD else F.lit(0.0)
         for name, (mean, spread) in scaling.items()
     }
-    points = VectorAssembler(inputCols=list(scaled), outputCol="features").transform(profiles.withColumns(scaled))
+    points = profiles.withColumns(scaled).transform(numeric_features(scaled))
     attempts = [KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3, predictionCol="segment") for seed in range(starts)]
     fitted = in_parallel(spark, *[partial(attempt.fit, points) for attempt in attempts])
     model = min(fitted, key=lambda candidate: candidate.summary.trainingCost)

@@ -1,7 +1,7 @@
 """A seller's history written out for reading, as plain text or HTML.
 
 Entries are numbered and worded row by row, then gathered into pages of bounded length, so no task has
-to sort or render the whole history of a seller that fills a large part of the ledgers.
+to sort or word the whole history of a seller that fills a large part of the ledgers.
 """
 
 from __future__ import annotations
@@ -13,24 +13,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopwarden.functions import ColumnLike, column
-from shopwarden.functions.ladder import severity
-from shopwarden.functions.text import compose, escape_html, is_yes
-from shopwarden.operators.history import newest_first, of_sellers, readable_messages, readable_notices
-from shopwarden.operators.joins import skew_join
-from shopwarden.operators.ordering import SLICE, OrderedGroups
-from shopwarden.operators.summaries import in_words
+from shopwarden.functions.text import compose, escape_html, in_words, is_yes
+from shopwarden.operators.history import numbered_messages, numbered_notices
 from shopwarden.operators.triage import row_class
 from shopwarden.policy import Desk
+from shopwarden.session import in_parallel
 from shopwarden.sources.tables import union_all
 
+# A page holds up to this many messages and as many notices.
 ENTRIES_PER_PAGE = 2000
 
-# The parts of an account in reading order. Every seller has one opening row, so one without history gets a page too.
-_OPENING, _MESSAGE, _NOTICE = range(3)
-
 _FREE_TEXT = (
-    *("seller_id", "seller_name", "email", "email_type"),
-    *("defective_label", "appearance_label", "resolution_status", "notes"),
+    "seller_id",
+    "seller_name",
+    "email",
+    "email_type",
+    "defective_label",
+    "appearance_label",
+    "resolution_status",
+    "notes",
 )
 
 
@@ -39,17 +40,12 @@ class Wording:
     """The phrases of an account, and how text from the ledgers is made safe to stand among them."""
 
     escape: Callable[[ColumnLike], Column]
-    page: str
+    account: str
     not_found: str
-    messages_heading: str
-    notices_heading: str
-    entry: str
+    messages: str
+    notices: str
     message: str
-    opened: str
-    unopened: str
     notice: str
-    answered: str
-    unanswered: str
     notes: str
 
     def say(self, phrase: str, **values: Column) -> Column:
@@ -59,142 +55,134 @@ class Wording:
 
 PLAIN_TEXT = Wording(
     escape=column,
-    page="History of seller {seller_id}{part}\n{entries}",
-    not_found="No messages or notices were found for seller {seller_id}.",
-    messages_heading="\nMessages, newest first:\n",
-    notices_heading="\nNotices, newest first:\n",
-    entry="{number}. {text}",
-    message="{email_type}, sent {sent_text} to {email}\n   {state}",
-    opened="Opened {opened_text}, {views} views",
-    unopened="Not opened{stray_open}, {views} views",
+    account="History of seller {seller_id}{continued}{message_part}{notice_part}",
+    not_found="No messages or notices found for seller {seller_id}.",
+    messages="\n\nMessages, newest first:\n{message_lines}",
+    notices="\n\nNotices, newest first:\n{notice_lines}",
+    message="{message_no}. {email_type}, sent {sent} to {email}\n   {state}, views: {views}",
     notice=(
-        "{notice_type}, sent {sent_text} to {seller_name} at {email}\n"
-        "   Defective: {defective_pct} ({defective_label}), {consecutive_defective_weeks} weeks in a row\n"
-        "   Appearance: {appearance_pct} ({appearance_label}), {consecutive_appearance_weeks} weeks in a row\n"
-        "   {state}; status: {resolution_status}{remarks}"
+        "{notice_no}. {notice_type}, sent {sent} to {seller_name} at {email}\n"
+        "   Defective: {defective_pct} [{defective_label}], weeks in a row: {consecutive_defective_weeks}\n"
+        "   Appearance: {appearance_pct} [{appearance_label}], weeks in a row: {consecutive_appearance_weeks}\n"
+        "   {state}, status: {resolution_status}{remarks}"
     ),
-    answered="Response received {responded_text}",
-    unanswered="No response{stray_response}",
     notes="\n   Notes: {notes}",
 )
 
 _HTML_HEAD = (
     '<!DOCTYPE html><html><head><meta charset="utf-8"><title>Seller {seller_id}</title><style>'
-    "article{{margin:1em 0}}.opened,.resolved{{color:green}}.in_progress{{color:orange}}"
-    ".unopened,.no_response{{color:red}}</style></head><body>"
+    ".opened,.resolved{{color:green}}.in_progress{{color:orange}}.unopened,.no_response{{color:red}}"
+    "</style></head><body>"
 )
 
 HTML = Wording(
     escape=escape_html,
-    page=_HTML_HEAD + "<h1>History of seller {seller_id}{part}</h1><p>{seller_name}</p>\n{entries}\n</body></html>",
-    not_found=_HTML_HEAD + "<p>No messages or notices were found for seller {seller_id}.</p></body></html>",
-    messages_heading="<h2>Messages</h2>\n",
-    notices_heading="<h2>Notices</h2>\n",
-    entry="<article>{number}. {text}</article>",
-    message="<b>{email_type}</b>, sent {sent_text} to {email}<br>{state}",
-    opened='<span class="opened">Opened {opened_text}, {views} views</span>',
-    unopened='<span class="unopened">Not opened{stray_open}</span>',
+    account=(
+        _HTML_HEAD + "<h1>History of seller {seller_id}{continued}</h1><p>{seller_name}</p>"
+        "{message_part}{notice_part}</body></html>"
+    ),
+    not_found=_HTML_HEAD + "<p>No messages or notices found for seller {seller_id}.</p></body></html>",
+    messages="\n<h2>Messages</h2><ol>\n{message_lines}\n</ol>",
+    notices="\n<h2>Notices</h2><ol>\n{notice_lines}\n</ol>",
+    message=(
+        '<li value="{message_no}"><b>{email_type}</b>, sent {sent} to {email}<br>'
+        '<span class="{style}">{state}, views: {views}</span></li>'
+    ),
     notice=(
-        "<b>{notice_type}</b>, sent {sent_text} to {seller_name} at {email}<ul>"
-        "<li>Defective: {defective_pct} ({defective_label}), {consecutive_defective_weeks} weeks in a row</li>"
-        "<li>Appearance: {appearance_pct} ({appearance_label}), {consecutive_appearance_weeks} weeks in a row</li>"
-        '<li class="{style}">{state}; status: {resolution_status}</li>{remarks}</ul>'
+        '<li value="{notice_no}"><b>{notice_type}</b>, sent {sent} to {seller_name} at {email}<br>'
+        "Defective: {defective_pct} [{defective_label}], weeks in a row: {consecutive_defective_weeks}<br>"
+        "Appearance: {appearance_pct} [{appearance_label}], weeks in a row: {consecutive_appearance_weeks}<br>"
+        '<span class="{style}">{state}, status: {resolution_status}</span>{remarks}</li>'
     ),
-    answered="Response received {responded_text}",
-    unanswered="No response{stray_response}",
-    notes="<li>Notes: {notes}</li>",
+    notes="<br>Notes: {notes}",
 )
 
 
-def _despite_flag(moment: str, shown: str) -> Column:
-    """The ledgers are edited by hand; a time that contradicts its flag is shown, not hidden."""
-    return F.when(F.col(moment).isNotNull(), compose(" (but dated ", F.col(shown), ")"))
+def _time_of(moment: str, text: str) -> Column:
+    return F.when(F.isnull(moment), "at an unknown time").otherwise(F.col(text))
 
 
-def _message_entries(tracking: DataFrame, wording: Wording, desk: Desk) -> DataFrame:
-    opened_text = F.when(F.col("opened_at").isNull(), "at an unknown time").otherwise(F.col("opened_text"))
-    state = F.when(F.col("opened"), wording.say(wording.opened, opened_text=opened_text)).otherwise(
-        wording.say(wording.unopened, stray_open=_despite_flag("opened_at", "opened_text"))
-    )
-    text = wording.say(wording.message, state=state)
-    return readable_messages(tracking, desk).select(
-        "seller_id", F.lit(_MESSAGE).alias("section"), "sent_at", "tracking_id", text.alias("text")
-    )
+def _state(happened: Column, yes: str, no: str, moment: str, text: str) -> Column:
+    """Whether and when something happened. Ledgers are edited by hand, so a time is shown even against its flag."""
+    despite_flag = F.when(F.isnotnull(moment), compose(" (but dated ", F.col(text), ")"))
+    return F.when(happened, compose(yes, " ", _time_of(moment, text))).otherwise(compose(no, despite_flag))
 
 
-def _notice_entries(logs: DataFrame, wording: Wording, desk: Desk) -> DataFrame:
-    responded_text = F.when(F.col("responded_at").isNull(), "at an unknown time").otherwise(F.col("response_text"))
-    state = F.when(is_yes("response_received"), wording.say(wording.answered, responded_text=responded_text)).otherwise(
-        wording.say(wording.unanswered, stray_response=_despite_flag("responded_at", "response_text"))
+def _message_lines(messages: DataFrame, wording: Wording) -> DataFrame:
+    line = wording.say(
+        wording.message,
+        sent=_time_of("sent_at", "sent_text"),
+        state=_state(F.col("opened"), "Opened", "Not opened", "opened_at", "opened_text"),
+        style=F.when(F.col("opened"), "opened").otherwise("unopened"),
     )
-    remarks = F.when(F.col("has_notes"), wording.say(wording.notes))
-    text = wording.say(wording.notice, state=state, remarks=remarks, style=row_class())
-    return readable_notices(logs.withColumn("has_notes", F.col("notes") != ""), desk).select(
-        "seller_id",
-        F.lit(_NOTICE).alias("section"),
-        "sent_at",
-        severity("email_type").alias("severity"),
-        "log_row",
-        "seller_name",
-        text.alias("text"),
+    return messages.select("seller_id", F.col("message_no").alias("number"), line.alias("message_lines"))
+
+
+def _notice_lines(notices: DataFrame, wording: Wording) -> DataFrame:
+    line = wording.say(
+        wording.notice,
+        sent=_time_of("sent_at", "sent_text"),
+        state=_state(is_yes("response_received"), "Response received", "No response", "responded_at", "response_text"),
+        remarks=F.when(F.col("has_notes"), wording.say(wording.notes)),
+        style=row_class(),
     )
+    newest_name = F.when(F.col("notice_no") == 1, F.col("seller_name")).alias("seller_name")
+    return notices.select("seller_id", F.col("notice_no").alias("number"), newest_name, line.alias("notice_lines"))
 
 
-def in_order(position: str, text: str) -> Column:
-    """Aggregate that joins a group's texts line by line."""
-    return F.array_join(F.sort_array(F.collect_list(F.struct(position, text)))[text], "\n")
+def _lines_in_order(position: str) -> list[Column]:
+    """Aggregates that join a group's message lines, and its notice lines, by the given column."""
+    return [
+        F.array_join(F.sort_array(F.collect_list(F.struct(position, lines)))[lines], "\n").alias(lines)
+        for lines in ("message_lines", "notice_lines")
+    ]
 
 
-def account_pages(
-    seller_ids: DataFrame,
-    tracking: DataFrame,
-    logs: DataFrame,
-    wording: Wording,
-    desk: Desk,
-    entries_per_page: int = ENTRIES_PER_PAGE,
+def paged_entries(
+    seller_ids: DataFrame, tracking: DataFrame, logs: DataFrame, wording: Wording, desk: Desk, entries_per_page: int
 ) -> DataFrame:
-    """One `page` per seller, or several for a long history, with the seller's totals and newest name.
+    """Per seller and `page_no`: the worded entries, how many of each kind, and on the first page the newest name.
 
-    The messages come first and then the notices, each numbered from the newest.
+    A seller without any history has one empty page.
     """
-    section = F.col("section")
-    sellers = OrderedGroups(["seller_id"], ["section", newest_first(), "severity", "log_row", "tracking_id"])
-    entries = sellers.split(
-        union_all(
-            seller_ids.withColumn("section", F.lit(_OPENING)),
-            _message_entries(of_sellers(tracking, seller_ids), wording, desk),
-            _notice_entries(of_sellers(logs, seller_ids), wording, desk),
-        )
+    messages, notices = in_parallel(
+        seller_ids.sparkSession,
+        lambda: _message_lines(numbered_messages(tracking, seller_ids, desk), wording),
+        lambda: _notice_lines(numbered_notices(logs, seller_ids, desk), wording),
     )
-    recency = F.struct(F.isnull("sent_at"), -F.unix_micros("sent_at"), "severity", "log_row")
-    totals = entries.groupBy("seller_id").agg(
-        F.count_if(section == _MESSAGE).alias("messages"),
-        F.count_if(section == _NOTICE).alias("notices"),
-        F.min_by("seller_name", F.when(section == _NOTICE, recency)).alias("seller_name"),
+    return (
+        union_all(seller_ids.withColumn("number", F.lit(1)), messages, notices)
+        .groupBy("seller_id", F.ceil(F.col("number") / entries_per_page).alias("page_no"))
+        .agg(
+            F.count("message_lines").alias("messages"),
+            F.count("notice_lines").alias("notices"),
+            F.max("seller_name").alias("seller_name"),
+            *_lines_in_order("number"),
+        )
     )
-    placed = sellers.with_running_sum(entries, "place", (section != _OPENING).cast("int")).drop(SLICE, "seller_name")
-
-    number = F.col("place") - F.when(section == _NOTICE, F.col("messages")).otherwise(0)
-    heading = F.when(section == _MESSAGE, wording.messages_heading).otherwise(wording.notices_heading)
-    line = compose(F.when(number == 1, heading), in_words(wording.entry, number=number))
-    pages = (
-        skew_join(placed, totals, ["seller_id"], "inner")
-        .withColumn("line", F.when(section != _OPENING, line))
-        .groupBy(*totals.columns, F.greatest(F.ceil(F.col("place") / entries_per_page), F.lit(1)).alias("page_no"))
-        .agg(in_order("place", "line").alias("entries"))
+
+
+def on_one_page(pages: DataFrame) -> DataFrame:
+    """Put each seller's pages end to end. One value holds at most 2 GB, which is several million entries."""
+    return pages.groupBy("seller_id").agg(
+        F.min("page_no").alias("page_no"),
+        F.sum("messages").alias("messages"),
+        F.sum("notices").alias("notices"),
+        F.max("seller_name").alias("seller_name"),
+        *_lines_in_order("page_no"),
     )
 
-    size = F.col("messages") + F.col("notices")
-    page_count = F.greatest(F.ceil(size / entries_per_page), F.lit(1))
-    part = F.when(page_count > 1, in_words(" (page {page_no} of {pages})", pages=page_count))
-    page = F.when(size > 0, wording.say(wording.page, part=part)).otherwise(wording.say(wording.not_found))
+
+def written_out(pages: DataFrame, wording: Wording, name: str) -> DataFrame:
+    """Turn each page's entries into a finished text in the column `name`: messages first, then notices."""
+    found = F.col("messages") + F.col("notices") > 0
+    account = wording.say(
+        wording.account,
+        continued=F.when(F.col("page_no") > 1, in_words(", page {page_no}")),
+        message_part=F.when(F.col("messages") > 0, in_words(wording.messages)),
+        notice_part=F.when(F.col("notices") > 0, in_words(wording.notices)),
+    )
+    text = F.when(found, account).otherwise(wording.say(wording.not_found))
     return pages.select(
-        "seller_id",
-        "page_no",
-        page_count.alias("pages"),
-        (size > 0).alias("found"),
-        "messages",
-        "notices",
-        "seller_name",
-        page.alias("page"),
+        "seller_id", "page_no", found.alias("found"), "messages", "notices", "seller_name", text.alias(name)
     )

@@ -56,6 +56,7 @@ def readable_notices(logs: DataFrame, desk: Desk) -> DataFrame:
             "sent_text": _time_or("sent_at", "", desk),
             "response_text": _time_or("responded_at", "No response", desk),
             "resolution_status": or_default("resolution_status", PENDING),
+            "has_notes": F.col("notes") != "",
             "notes": or_default("notes", "No notes"),
         }
     )

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopwarden.functions import first_match
 from shopwarden.functions.dates import local_time_text
 from shopwarden.functions.ids import text_id
-from shopwarden.functions.text import compose, non_empty
+from shopwarden.functions.text import compose, or_default
 from shopwarden.policy import RESOLVED, Desk
 
 # The endpoint's three actions, and the two kinds of request that it cannot serve.
 OPEN, UPDATE, LOOKUP = "open", "updateResponse", "viewHistory"
 INVALID, UNRECOGNISED = "invalid", "unrecognised"
+REQUIRED_PARAMETERS = {OPEN: ["id"], UPDATE: ["sellerId", "emailType"], LOOKUP: ["sellerId"]}
 
 # Outcomes that opens and status updates share.
 APPLIED, TOO_EARLY = "applied", "too_early"
@@ -23,47 +27,50 @@ DEFAULT_NOTE = "Updated via direct action on "
 
 
 def parameter(name: str) -> Column:
-    """A request parameter. An empty one is absent, and nothing is trimmed."""
-    return non_empty(F.try_element_at("params", F.lit(name)))
+    """A request parameter as it was sent; nothing is trimmed."""
+    return F.col("params")[name]
+
+
+def asks_for(action: str) -> Column:
+    """Whether a request names the action and has all that it needs. An empty parameter is absent."""
+    return reduce(and_, [parameter(name) != "" for name in REQUIRED_PARAMETERS[action]], parameter("action") == action)
 
 
 def request_kind() -> Column:
-    action, has_seller = parameter("action"), parameter("sellerId").isNotNull()
-    kinds = [
-        ((action == OPEN) & parameter("id").isNotNull(), OPEN),
-        ((action == UPDATE) & has_seller & parameter("emailType").isNotNull(), UPDATE),
-        (action == UPDATE, INVALID),
-        ((action == LOOKUP) & has_seller, LOOKUP),
-    ]
-    return first_match(kinds, UNRECOGNISED)
+    kinds = [(asks_for(action), action) for action in REQUIRED_PARAMETERS]
+    return first_match([*kinds, (parameter("action") == UPDATE, INVALID)], UNRECOGNISED)
+
+
+def update_values(desk: Desk) -> dict[str, Column]:
+    """What an update request sets, with defaults for a link that leaves status or notes out."""
+    return {
+        "email_type": parameter("emailType"),
+        "status": or_default(parameter("status"), RESOLVED),
+        "notes": or_default(parameter("notes"), compose(DEFAULT_NOTE, local_time_text("ts", desk.time_zone))),
+    }
 
 
 def classify_requests(requests: DataFrame, desk: Desk) -> DataFrame:
-    """Each request's `kind` and the parameters that apply to it, with defaults. Works on streams as well."""
+    """Each request's `kind` and the parameters that apply to it. Works on streams as well."""
     kind = F.col("kind")
-    default_note = compose(DEFAULT_NOTE, local_time_text("ts", desk.time_zone))
     return requests.withColumn("kind", request_kind()).select(
         "request_id",
         "ts",
         "kind",
         F.when(kind == OPEN, parameter("id")).alias("tracking_id"),
         F.when(kind.isin(UPDATE, LOOKUP), parameter("sellerId")).alias("seller_id"),
-        F.when(kind == UPDATE, parameter("emailType")).alias("email_type"),
-        F.when(kind == UPDATE, F.coalesce(parameter("status"), F.lit(RESOLVED))).alias("status"),
-        F.when(kind == UPDATE, F.coalesce(parameter("notes"), default_note)).alias("notes"),
+        *[F.when(kind == UPDATE, value).alias(name) for name, value in update_values(desk).items()],
     )
 
 
 def open_hits(requests: DataFrame) -> DataFrame:
     """One row per retrieval of a tracking image, whether or not any ledger knows its ID."""
-    hits = requests.where(parameter("action") == OPEN).select("request_id", "ts", parameter("id").alias("tracking_id"))
-    return hits.where(F.col("tracking_id").isNotNull())
+    return requests.where(asks_for(OPEN)).select("request_id", "ts", parameter("id").alias("tracking_id"))
 
 
 def history_lookups(requests: DataFrame) -> DataFrame:
     """One row per history request. An ID of white space alone is null and finds nothing."""
-    lookups = requests.where(request_kind() == LOOKUP)
-    return lookups.select("request_id", text_id(parameter("sellerId")).alias("seller_id"))
+    return requests.where(asks_for(LOOKUP)).select("request_id", text_id(parameter("sellerId")).alias("seller_id"))
 
 
 def requested_sellers(requests: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from shopwarden.functions.ladder import is_email_type
 from shopwarden.functions.text import or_empty, trimmed
 from shopwarden.operators.joins import skew_join
 from shopwarden.operators.ordering import OrderedGroups
-from shopwarden.operators.requests import APPLIED, TOO_EARLY, UPDATE, accepted, classify_requests
+from shopwarden.operators.requests import APPLIED, TOO_EARLY, UPDATE, accepted, asks_for, parameter, update_values
 from shopwarden.policy import NOTICE_TYPES, YES, Desk
 
 NOTICE_KEY = ["email_type", "log_row"]
@@ -26,9 +26,13 @@ UPDATE_ORDER = ["ts", "by_staff", "update_id"]
 
 def link_updates(requests: DataFrame, desk: Desk) -> DataFrame:
     """The well-formed update requests, in the same columns as `staff_updates`."""
-    updates = classify_requests(requests, desk).where(F.col("kind") == UPDATE)
-    origin = [F.lit(False).alias("by_staff"), F.col("request_id").alias("update_id")]
-    return updates.select("ts", *origin, "seller_id", "email_type", "status", "notes")
+    return requests.where(asks_for(UPDATE)).select(
+        "ts",
+        F.lit(False).alias("by_staff"),
+        F.col("request_id").alias("update_id"),
+        parameter("sellerId").alias("seller_id"),
+        *[value.alias(name) for name, value in update_values(desk).items()],
+    )
 
 
 def staff_updates(manual: DataFrame) -> DataFrame:

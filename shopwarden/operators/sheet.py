@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shopwarden.functions import ColumnLike
 from shopwarden.functions.numbers import percent, plain_decimal, plain_integer
-from shopwarden.functions.text import or_default, or_empty
+from shopwarden.functions.text import or_default
 from shopwarden.operators.ordering import number_rows
 from shopwarden.policy import NO_ACTION
 from shopwarden.sources.schemas import REPORT, REPORT_METRICS
@@ -24,7 +24,7 @@ def is_full_width() -> Column:
 
 def with_named_cells(rows: DataFrame) -> DataFrame:
     """Add the 20 report columns as text, by position. A null or missing cell is ''; nothing is trimmed."""
-    return rows.withColumns({name: or_empty(F.get("cells", position)) for position, name in enumerate(REPORT.columns)})
+    return rows.selectExpr("*", *[f"coalesce(get(cells, {n}), '') AS {name}" for n, name in enumerate(REPORT.columns)])
 
 
 def data_rows(sheet: DataFrame) -> DataFrame:

@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopwarden.functions import ColumnLike, column, total
-from shopwarden.functions.dates import is_monday
+from shopwarden.functions.dates import is_monday, week_monday
 from shopwarden.functions.ladder import is_breach
 from shopwarden.functions.numbers import issue_rate
-from shopwarden.functions.text import trimmed
+from shopwarden.functions.text import or_empty, trimmed
 from shopwarden.policy import Metric, Policy
-from shopwarden.sources.schemas import HISTORY
+from shopwarden.sources.schemas import ORDER_LINES
+from shopwarden.sources.tables import check_schema
 
 SNAPSHOT_DAYS = 30
 
@@ -32,7 +33,8 @@ def is_scored_market(policy: Policy) -> Column:
 def in_market(rows: DataFrame, policy: Policy) -> DataFrame:
     """The rows of the scored markets that have a seller. IDs come back trimmed."""
     wanted = is_scored_market(policy) & F.col("seller_id").isNotNull()
-    return rows.where(wanted).withColumn("seller_id", trimmed("seller_id"))
+    # Once the ID is known not to be null, later joins add no null checks below the shuffles, and can share them.
+    return rows.where(wanted).withColumn("seller_id", or_empty(trimmed("seller_id")))
 
 
 def current_snapshot(history: DataFrame, monday: date) -> DataFrame:
@@ -107,18 +109,24 @@ def per_metric(
 def snapshots_from_order_lines(lines: DataFrame) -> DataFrame:
     """Monday KPI snapshots in which an order line counts on every Monday 1 to 30 days after its delivery.
 
-    `lines` has the columns of `ORDER_LINES`. Lines without a seller or a date are left out.
+    `lines` has the columns of `ORDER_LINES`; lines without a seller or a date are left out. Lines that
+    count on the same Mondays are summed first, so each sum, not each line, is copied to four or five Mondays.
     """
-    first_monday = F.next_day("delivered_on", "Mon")
-    days_left = SNAPSHOT_DAYS - F.datediff(first_monday, "delivered_on")
+    seller, first_monday = ["market", "seller_id"], F.next_day("delivered_on", "Mon")
+    last_monday = week_monday(F.date_add("delivered_on", SNAPSHOT_DAYS))
+    counts = {
+        "nb_defective_issue": "defective_issues",
+        "nb_appearance_issue": "appearance_issues",
+        "nb_orderline_delivered_30d": "units",
+    }
+    days = F.sequence(F.unix_date("first_monday"), F.unix_date("last_monday"), F.lit(7))
     return (
-        lines.dropna(subset=["seller_id", "delivered_on"])
-        .withColumn("days_on", F.explode(F.sequence(F.lit(0), days_left, F.lit(7))))
-        .groupBy(F.date_add(first_monday, "days_on").alias("date_kpi"), "market", "seller_id")
-        .agg(
-            total("defective_issues").alias("nb_defective_issue"),
-            total("appearance_issues").alias("nb_appearance_issue"),
-            total("units").alias("nb_orderline_delivered_30d"),
-        )
-        .select(HISTORY.columns)
+        check_schema(lines, ORDER_LINES)
+        .dropna(subset=["seller_id", "delivered_on"])
+        .groupBy(*seller, first_monday.alias("first_monday"), last_monday.alias("last_monday"))
+        .agg(*[F.sum(source).alias(name) for name, source in counts.items()])
+        .repartition(*seller)
+        .withColumn("day", F.explode(days))
+        .groupBy(F.date_from_unix_date("day").alias("date_kpi"), *seller)
+        .agg(*[total(name).alias(name) for name in counts])
     )

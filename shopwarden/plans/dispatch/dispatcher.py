@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopwarden.functions.text import in_words
 from shopwarden.operators.routing import (
     assign_tracking,
     collect_messages,
@@ -20,7 +21,7 @@ from shopwarden.operators.routing import (
     rejected_rows,
     route_dispatch,
 )
-from shopwarden.operators.summaries import DISPATCH_SUMMARY, in_words, side_by_side
+from shopwarden.operators.summaries import DISPATCH_SUMMARY, side_by_side
 from shopwarden.plans.dispatch.ledgers import Ledgers
 from shopwarden.policy import DEFAULT_DESK, DEFAULT_POLICY, Desk, Policy
 from shopwarden.session import in_parallel

@@ -7,10 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopwarden.functions.text import in_words
 from shopwarden.operators.rendering import count_missing_templates, render_notices
 from shopwarden.operators.routing import collect_messages, readiness_counts, route_dispatch
 from shopwarden.operators.sheet import as_sheet, full_rows, normalize_report, short_rows, with_named_cells
-from shopwarden.operators.summaries import READINESS_SUMMARY, in_words, side_by_side
+from shopwarden.operators.summaries import READINESS_SUMMARY, side_by_side
 from shopwarden.policy import DEFAULT_DESK, DEFAULT_POLICY, DEFAULT_RUN_AT, Desk, Policy
 from shopwarden.session import in_parallel, output_folder
 from shopwarden.sources.report_csv import read_report_csv, write_report_csv

@@ -86,7 +86,8 @@ def all_markets_escalation(
     reported = active_sellers(standing(read_table(spark, data_dir, HISTORY), monday, policy), policy)
     decisions = reported.select(*policy.seller_key, *policy.rates, *policy.streaks, "final_action")
     path = table_path(output_folder(spark, output_dir), "market_escalations")
-    return replace_date(decisions, path, monday, partition_by=["market"])
+    # Spark files an empty partition value under null. No decision has a null market, so nothing is confused.
+    return replace_date(decisions, path, monday, partition_by=["market"]).fillna({"market": ""})
 
 
 def report_week_over_week(

@@ -11,12 +11,12 @@ from shopwarden.functions.dates import is_monday, seconds_between
 from shopwarden.functions.ids import shown_id
 from shopwarden.functions.ladder import any_breach
 from shopwarden.functions.numbers import QUANTILE_ACCURACY
-from shopwarden.functions.text import is_yes, trimmed
+from shopwarden.functions.text import in_words, is_yes, trimmed
 from shopwarden.operators.engagement import engagement_by_type, engagement_statistics, with_send_week
 from shopwarden.operators.opens import apply_opens, match_opens, tally_opens
 from shopwarden.operators.requests import open_hits
 from shopwarden.operators.snapshots import flag_breaches, in_market, sum_snapshots, zero_undefined_rates
-from shopwarden.operators.summaries import ENGAGEMENT_SUMMARY, in_words
+from shopwarden.operators.summaries import ENGAGEMENT_SUMMARY
 from shopwarden.policy import DEFAULT_DESK, DEFAULT_POLICY, DEFAULT_RUN_AT, Desk, Policy
 from shopwarden.session import materialize, output_folder
 from shopwarden.sources.schemas import HISTORY, REQUESTS, TRACKING

@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopwarden.functions.ids import text_id
-from shopwarden.operators.accounts import ENTRIES_PER_PAGE, HTML, PLAIN_TEXT, Wording, account_pages, in_order
+from shopwarden.operators.accounts import (
+    ENTRIES_PER_PAGE,
+    HTML,
+    PLAIN_TEXT,
+    Wording,
+    on_one_page,
+    paged_entries,
+    written_out,
+)
 from shopwarden.operators.history import matching_notices, numbered_messages, numbered_notices, verify_sellers
 from shopwarden.operators.requests import requested_sellers
 from shopwarden.policy import DEFAULT_DESK, Desk
@@ -24,7 +32,7 @@ def _entered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _pages(spark: SparkSession, data_dir: str, wording: Wording, desk: Desk, entries_per_page: int) -> DataFrame:
     tracking, logs = read_all_ledgers(spark, data_dir)
-    return account_pages(_requested(spark, data_dir), tracking, logs, wording, desk, entries_per_page)
+    return paged_entries(_requested(spark, data_dir), tracking, logs, wording, desk, entries_per_page)
 
 
 def message_history(spark: SparkSession, data_dir: str, *, desk: Desk = DEFAULT_DESK) -> DataFrame:
@@ -47,29 +55,26 @@ def seller_history_page(
 ) -> DataFrame:
     """An escaped HTML page per requested seller, coloured by open state and response status.
 
-    A history of more than `entries_per_page` entries continues on further rows; nothing is left out.
+    A seller with more than `entries_per_page` messages or notices continues on further rows; nothing is left out.
     """
-    return _pages(spark, data_dir, HTML, desk, entries_per_page).withColumnRenamed("page", "html")
+    return written_out(_pages(spark, data_dir, HTML, desk, entries_per_page), HTML, "html")
 
 
 def seller_history_text_pages(
     spark: SparkSession, data_dir: str, *, entries_per_page: int = ENTRIES_PER_PAGE, desk: Desk = DEFAULT_DESK
 ) -> DataFrame:
     """Each requested seller's plain-text account in pages of bounded length, for histories of any size."""
-    return _pages(spark, data_dir, PLAIN_TEXT, desk, entries_per_page)
+    return written_out(_pages(spark, data_dir, PLAIN_TEXT, desk, entries_per_page), PLAIN_TEXT, "text")
 
 
 def seller_history_digest(spark: SparkSession, data_dir: str, *, desk: Desk = DEFAULT_DESK) -> DataFrame:
     """One plain-text account per requested seller of its messages, opens, notices and responses.
 
-    The pages are built in parallel and only put end to end here. One value holds at most 2 GB; a seller
-    with millions of entries has to be read through `seller_history_text_pages`.
+    Its pages are built in parallel and only put end to end here. A seller with millions of entries no
+    longer fits one value; `seller_history_text_pages` has no such limit.
     """
-    return (
-        seller_history_text_pages(spark, data_dir, desk=desk)
-        .groupBy("seller_id", "found", "messages", "notices", "seller_name")
-        .agg(in_order("page_no", "page").alias("digest"))
-    )
+    pages = _pages(spark, data_dir, PLAIN_TEXT, desk, ENTRIES_PER_PAGE)
+    return written_out(on_one_page(pages), PLAIN_TEXT, "digest").drop("page_no")
 
 
 def seller_verification(spark: SparkSession, data_dir: str, *, desk: Desk = DEFAULT_DESK) -> DataFrame:

@@ -47,8 +47,9 @@ def top_issue_contributors(
     """
     policy, group = policy.for_all_markets(), ["market", "date_kpi", "metric"]
     sums = weekly_sums(read_table(spark, data_dir, HISTORY), policy)
-    sellers = per_metric(sums, policy, keep=[*policy.seller_key, "date_kpi", "delivered"], issues=lambda metric: metric.name)
-    sellers = sellers.where(F.col("issues") > 0)
+    # With `delivered` in the unpivoted part, ranks and totals need the same sums, and Spark computes them once.
+    figures = {"issues": lambda metric: metric.name, "delivered": lambda _: "delivered"}
+    sellers = per_metric(sums, policy, keep=[*policy.seller_key, "date_kpi"], **figures).where(F.col("issues") > 0)
     place = F.row_number().over(Window.partitionBy(group).orderBy(F.desc("issues"), "seller_id"))
     return (
         sellers.withColumn("place", place)

@@ -18,7 +18,7 @@ from shopwarden.sources.tables import read_own
 
 def read_back(rows: DataFrame, path: str) -> DataFrame:
     """What is stored under `path`, with the columns and types of `rows`."""
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
 
 def _clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -44,7 +44,7 @@ def not_yet_stored(rows: DataFrame, folder: str, table: Table, key: Sequence[str
 
 def append(rows: DataFrame, folder: str, table: Table) -> None:
     """Append the table's declared columns. A missing table is created, even if there are no rows."""
-    rows.select(table.columns).to(table.schema).write.mode("append").parquet(table.path(folder))
+    rows.selectExpr(*table.columns).to(table.schema).write.mode("append").parquet(table.path(folder))
 
 
 def append_new(rows: DataFrame, folder: str, table: Table, key: Sequence[str]) -> None:
@@ -63,7 +63,8 @@ def replace_date(rows: DataFrame, path: str, day: date, partition_by: Sequence[s
     partition = f"{path}/date_kpi={day.isoformat()}"
     writer = _clustered(rows.drop("date_kpi"), partition_by).write.partitionBy(*partition_by)
     writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(partition)
-    return rows.sparkSession.read.schema(rows.schema).option("basePath", path).parquet(partition).select(rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).option("basePath", path).parquet(partition)
+    return stored.selectExpr(*rows.columns)
 
 
 def stored_dates(spark: SparkSession, path: str) -> list[date]:

@@ -31,12 +31,13 @@ def check_schema(rows: DataFrame, table: Table) -> DataFrame:
     ]
     if problems:
         raise SchemaMismatch(f"{table.name}: {'; '.join(problems)}")
-    return rows.select(*declared)
+    return rows if list(found) == table.columns else rows.selectExpr(*declared)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimiser drop joins and unions with them."""
-    return spark.range(1).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+    nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+    return spark.sql(f"SELECT {nulls} LIMIT 0")
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, Any]]) -> DataFrame:
