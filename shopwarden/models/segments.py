@@ -52,7 +52,10 @@ def seller_segments(
         for name, (mean, spread) in scaling.items()
     }
     points = profiles.withColumns(scaled).transform(numeric_features(scaled))
-    attempts = [KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3, predictionCol="segment") for seed in range(starts)]
+    attempts = [
+        KMeans(k=segments, seed=seed, solver="row", maxIter=100, tol=5e-3, predictionCol="segment")
+        for seed in range(starts)
+    ]
     fitted = in_parallel(spark, *[partial(attempt.fit, points) for attempt in attempts])
     model = min(fitted, key=lambda candidate: candidate.summary.trainingCost)
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopwarden.functions import ColumnLike, column
-from shopwarden.functions.text import compose, escape_html, in_words, is_yes
+from shopwarden.functions.text import compose, escape_html, in_words, is_yes, non_empty
 from shopwarden.operators.history import numbered_messages, numbered_notices
 from shopwarden.operators.triage import row_class
 from shopwarden.policy import Desk
@@ -133,7 +133,7 @@ def _notice_lines(notices: DataFrame, wording: Wording) -> DataFrame:
 def _lines_in_order(position: str) -> list[Column]:
     """Aggregates that join a group's message lines, and its notice lines, by the given column."""
     return [
-        F.array_join(F.sort_array(F.collect_list(F.struct(position, lines)))[lines], "\n").alias(lines)
+        non_empty(F.array_join(F.sort_array(F.collect_list(F.struct(position, lines)))[lines], "\n")).alias(lines)
         for lines in ("message_lines", "notice_lines")
     ]
 
@@ -182,7 +182,7 @@ def written_out(pages: DataFrame, wording: Wording, name: str) -> DataFrame:
         message_part=F.when(F.col("messages") > 0, in_words(wording.messages)),
         notice_part=F.when(F.col("notices") > 0, in_words(wording.notices)),
     )
-    text = F.when(found, account).otherwise(wording.say(wording.not_found))
+    text = F.when(found, account).otherwise(F.regexp_replace(wording.say(wording.not_found), r"\R", " "))
     return pages.select(
         "seller_id", "page_no", found.alias("found"), "messages", "notices", "seller_name", text.alias(name)
     )

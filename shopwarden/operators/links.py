@@ -7,7 +7,7 @@ stored in the shared folder, which keeps plans short and survives lost executors
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopwarden.functions.addresses import fold_ascii_case
@@ -18,15 +18,11 @@ from shopwarden.session import output_folder
 from shopwarden.sources.tables import union_all
 
 
-def _stored(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Write a pass out and count its rows on the way.
-
-    Unlike a checkpoint, a written table tells the next pass its true size, so shrinking sides get broadcast.
-    """
-    spark, written = rows.sparkSession, Observation()
-    path = output_folder(spark)
-    rows.observe(written, F.count("*").alias("rows")).write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path), written.get["rows"]
+def _stored(rows: DataFrame) -> DataFrame:
+    """Write a pass out. Unlike a checkpoint, a table tells the next pass its true size, so it can pick its joins."""
+    path = output_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def seller_addresses(contacts: DataFrame) -> DataFrame:
@@ -61,16 +57,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     in expectation, so even a long chain needs only a logarithmic number of ever smaller passes.
     """
     is_link = F.col("node") != F.col("other")
-    edges, remaining = _stored(edges.select("node", "other").where(is_link))
+    edges = _stored(edges.select("node", "other").where(is_link))
     labels = edges.select("node", F.col("other").alias("parent")).limit(0)
     passes: list[DataFrame] = []
-    while remaining:
+    while not edges.isEmpty():
         ranked = [F.struct(F.xxhash64(F.lit(len(passes)), end), F.col(end).alias("id")) for end in edges.columns]
-        parents, _ = _stored(_both_ways(edges).groupBy("node").agg(F.min(F.least(*ranked))["id"].alias("parent")))
+        parents = _stored(_both_ways(edges).groupBy("node").agg(F.min(F.least(*ranked))["id"].alias("parent")))
         passes.append(parents)
         contracted = _moved(_moved(edges, "node", parents), "other", parents).where(is_link)
         ends = [F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")]
-        edges, remaining = _stored(contracted.select(*ends).distinct())
+        edges = _stored(contracted.select(*ends).distinct())
     for parents in reversed(passes):
         labels = _moved(parents, "parent", labels)
     return labels.select("node", F.col("parent").alias("component"))
@@ -79,7 +75,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def seller_groups(contacts: DataFrame) -> DataFrame:
     """Every seller with its `group_id`, the least ID that it is connected to, and the `group_size`."""
     spokes = shared_addresses(contacts).select(F.col("seller_id").alias("node"), F.col("hub").alias("other"))
-    members, _ = _stored(connected_components(spokes).withColumnRenamed("node", "seller_id"))
+    members = _stored(connected_components(spokes).withColumnRenamed("node", "seller_id"))
     groups = members.groupBy("component").agg(F.min("seller_id").alias("group_id"), F.count("*").alias("group_size"))
     sellers = seller_contacts(contacts).select("seller_id").distinct()
     return sellers.join(skew_join(members, groups, ["component"], "inner"), "seller_id", "left").select(
@@ -96,10 +92,10 @@ def distances_from(sources: DataFrame, contacts: DataFrame) -> DataFrame:
     belong to one of the last two levels, and older levels are never read.
     """
     start = sources.select("seller_id", F.lit(0).alias("hops"), F.col("seller_id").alias("source")).distinct()
-    pairs, _ = _stored(shared_addresses(contacts).drop("hub"))
-    frontier, size = _stored(start)
+    pairs = _stored(shared_addresses(contacts).drop("hub"))
+    frontier = _stored(start)
     levels = [frontier]
-    while size:
+    while not frontier.isEmpty():
         hops = len(levels)
         addresses = skew_join(pairs, frontier, ["seller_id"], "inner").groupBy("address").agg(F.min("source").alias("source"))
         offers = skew_join(pairs, addresses, ["address"], "inner").select("seller_id", F.lit(hops).alias("hops"), "source")
@@ -108,6 +104,6 @@ def distances_from(sources: DataFrame, contacts: DataFrame) -> DataFrame:
             .groupBy("seller_id")
             .agg(F.min("hops").alias("hops"), F.min("source").alias("source"))
         )
-        frontier, size = _stored(nearest.where(F.col("hops") == hops))
+        frontier = _stored(nearest.where(F.col("hops") == hops))
         levels.append(frontier)
     return union_all(*levels)

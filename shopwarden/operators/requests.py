@@ -12,7 +12,9 @@ from shopwarden.functions import first_match
 from shopwarden.functions.dates import local_time_text
 from shopwarden.functions.ids import text_id
 from shopwarden.functions.text import compose, or_default
+from shopwarden.operators.joins import skew_join
 from shopwarden.policy import RESOLVED, Desk
+from shopwarden.sources.tables import union_all
 
 # The endpoint's three actions, and the two kinds of request that it cannot serve.
 OPEN, UPDATE, LOOKUP = "open", "updateResponse", "viewHistory"
@@ -84,3 +86,20 @@ def accepted(matched: DataFrame) -> DataFrame:
 
 def rejected(matched: DataFrame) -> DataFrame:
     return matched.where(F.col("outcome") != APPLIED)
+
+
+def request_outcomes(requests: DataFrame, opens: DataFrame, updates: DataFrame, known_sellers: DataFrame) -> DataFrame:
+    """Every request's `kind` and `outcome`, given its matched opens and updates and the IDs that a lookup finds.
+
+    Here a malformed update is an update with the outcome 'invalid', and anything unrecognised is 'other'.
+    """
+    from_links = updates.where(~F.col("by_staff")).withColumnRenamed("update_id", "request_id")
+    lookups = skew_join(history_lookups(requests), known_sellers.withColumn("outcome", F.lit("found")), ["seller_id"])
+    served = {OPEN: opens, UPDATE: from_links, LOOKUP: lookups.fillna({"outcome": "not_found"})}
+    malformed = parameter("action") == UPDATE
+    rest = requests.where(request_kind().isin(INVALID, UNRECOGNISED)).select(
+        "request_id",
+        F.when(malformed, UPDATE).otherwise("other").alias("kind"),
+        F.when(malformed, INVALID).otherwise("ignored").alias("outcome"),
+    )
+    return union_all(rest, *[rows.select("request_id", F.lit(kind).alias("kind"), "outcome") for kind, rows in served.items()])

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import date
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopwarden.functions import total
@@ -33,7 +33,7 @@ from shopwarden.operators.streaks import (
 from shopwarden.policy import DEFAULT_POLICY, NO_ACTION, NOTICE_TYPES, SUSPENSION, Policy
 from shopwarden.session import output_folder
 from shopwarden.sources.schemas import HISTORY, LOADED_HISTORY, table_path
-from shopwarden.sources.sinks import read_back, replace_date, replace_partitions, stored_dates
+from shopwarden.sources.sinks import read_back, replace_date_range
 from shopwarden.sources.tables import literal_rows, read_table, union_all
 
 
@@ -59,12 +59,8 @@ def escalation_backfill(
         .withColumn("week_no", week_number("date_kpi", policy.start_date))
         .select("date_kpi", *policy.seller_key, "week_no", *policy.streaks, "final_action")
     )
-    path, written = table_path(output_folder(spark, output_dir), "escalation_decisions"), Observation()
-    covered = {day for day in stored_dates(spark, path) if first <= day <= last}
-    replace_partitions(decisions.observe(written, F.collect_set("date_kpi").alias("mondays")), path, ["date_kpi"])
-    if covered:
-        for monday in covered - set(written.get["mondays"]):
-            replace_date(decisions.limit(0), path, monday)
+    path = table_path(output_folder(spark, output_dir), "escalation_decisions")
+    replace_date_range(decisions, path, first, last)
     return read_back(decisions, path).where(in_range)
 
 

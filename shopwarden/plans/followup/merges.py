@@ -16,20 +16,8 @@ from pyspark.sql import functions as F
 
 from shopwarden.functions.text import is_yes
 from shopwarden.operators.history import known_sellers
-from shopwarden.operators.joins import skew_join
 from shopwarden.operators.opens import apply_opens, match_opens
-from shopwarden.operators.requests import (
-    INVALID,
-    LOOKUP,
-    OPEN,
-    UNRECOGNISED,
-    UPDATE,
-    accepted,
-    history_lookups,
-    open_hits,
-    rejected,
-    request_kind,
-)
+from shopwarden.operators.requests import LOOKUP, accepted, open_hits, rejected, request_outcomes
 from shopwarden.operators.responses import (
     NOTICE_KEY,
     apply_responses,
@@ -46,8 +34,6 @@ from shopwarden.sources.schemas import LOGS, MANUAL_UPDATES, REQUESTS, TRACKING,
 from shopwarden.sources.sinks import append_new, publish
 from shopwarden.sources.tables import read_ledger, read_logs, read_own, read_table, read_tables, union_all, union_logs
 
-FOUND, NOT_FOUND = "found", "not_found"
-
 
 def all_updates(requests: DataFrame, manual: DataFrame, desk: Desk) -> DataFrame:
     return union_all(link_updates(requests, desk), staff_updates(manual))
@@ -185,22 +171,12 @@ def web_request_handling(
     (_, opens), (_, updates) = in_parallel(
         spark, lambda: journal.merge_opens(tracking), lambda: journal.merge_responses(logs)
     )
-    known = known_sellers(tracking, logs).withColumn("outcome", F.lit(FOUND))
-    answers = union_all(
-        opens.select("request_id", "outcome"),
-        updates.where(~F.col("by_staff")).select(F.col("update_id").alias("request_id"), "outcome"),
-        skew_join(history_lookups(backlog), known, ["seller_id"]).fillna({"outcome": NOT_FOUND}).drop("seller_id"),
-    )
-    kind = F.col("kind")
-    handled = (
-        backlog.withColumn("kind", request_kind())
-        .join(answers, "request_id", "left")
-        .withColumn("outcome", F.when(kind == INVALID, INVALID).when(kind == UNRECOGNISED, "ignored").otherwise(F.col("outcome")))
-        .withColumn("kind", F.when(kind == INVALID, UPDATE).when(kind.isin(OPEN, UPDATE, LOOKUP), kind).otherwise("other"))
-    )
-    outcomes = publish(handled.select("request_id", "kind", "outcome"), journal.folder, "request_outcomes")
-    publish(backlog.join(rejected(outcomes.where(kind != LOOKUP)), "request_id"), journal.folder, "rejected_requests")
-    return outcomes
+    requests = journal.events(REQUESTS)
+    outcomes = request_outcomes(requests, opens, updates, known_sellers(tracking, logs))
+    outcomes = publish(outcomes, journal.folder, "request_outcomes")
+    not_served = rejected(outcomes.where(F.col("kind") != LOOKUP))
+    publish(requests.join(not_served, "request_id"), journal.folder, "rejected_requests")
+    return outcomes.join(backlog, "request_id", "left_semi")
 
 
 def notice_log_consolidation(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -8,9 +8,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopwarden.session import materialize
 from shopwarden.sources import folders
 from shopwarden.sources.schemas import Table, table_path
 from shopwarden.sources.tables import read_own
@@ -67,9 +68,16 @@ def replace_date(rows: DataFrame, path: str, day: date, partition_by: Sequence[s
     return stored.selectExpr(*rows.columns)
 
 
-def stored_dates(spark: SparkSession, path: str) -> list[date]:
-    """The `date_kpi` partitions that a table has."""
-    return [date.fromisoformat(found.rpartition("=")[2]) for found in folders.matching(spark, f"{path}/date_kpi=[0-9]*")]
+def replace_date_range(rows: DataFrame, path: str, first: date, last: date) -> None:
+    """Make `rows` the whole content of the `date_kpi` partitions in a range; one that gets no rows is emptied."""
+    stored = folders.matching(rows.sparkSession, f"{path}/date_kpi=[0-9]*")
+    stale = {day for found in stored if first <= (day := date.fromisoformat(found.rpartition("=")[2])) <= last}
+    if stale:
+        rows = materialize(rows)
+        stale -= set(rows.agg(F.collect_set("date_kpi")).first()[0])
+    replace_partitions(rows, path, ["date_kpi"])
+    for day in stale:
+        replace_date(rows.limit(0), path, day)
 
 
 def write_batch(rows: DataFrame, folder: str, name: str, batch_id: int) -> None:

@@ -14,7 +14,13 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        # Tests run much code briefly, which the quick compiler serves best.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

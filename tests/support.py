@@ -50,7 +50,8 @@ def deliver(folder: Path, table: Table, rows: Rows) -> str:
     """Drop one more file into a table that is a folder, as a stream's producer would."""
     target = Path(table.path(folder))
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), target / f"{len(list(target.iterdir())):04d}.parquet")
+    pq.write_table(arrow_table(table, rows), target / ".incoming")
+    (target / ".incoming").rename(target / f"{len(list(target.iterdir())):04d}.parquet")
     return str(folder)
 
 
@@ -110,3 +111,9 @@ def executed_plan(rows: DataFrame) -> str:
     """The plan as it was finally run, without the initial plan that adaptive execution started from."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def text_of(folder: Path | str, name: str) -> str:
+    """The newest version of a summary."""
+    newest = max(Path(folder, f"{name}.txt").glob("v*"))
+    return "".join(part.read_text(encoding="utf-8") for part in sorted(newest.glob("part-*")))

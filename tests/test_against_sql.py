@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 import shopwarden
 from shopwarden.cli import jobs
@@ -30,23 +34,31 @@ LIKE_A_CLUSTER = {
     "spark.sql.session.timeZone": "America/Los_Angeles",
 }
 
+SETTINGS = {"medium_data": {}, "awkward_data": LIKE_A_CLUSTER, "empty_data": {}}
 
-def check(spark, name: str, folder: str) -> None:
+
+def compare(spark: SparkSession, name: str, folder: str) -> None:
     result = jobs()[name](spark, folder)
     assert_matches_sql(result.drop(*FREE_COLUMNS.get(name, [])), statement(name), folder)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_marketplace_tables(spark, medium_data, name):
-    check(spark, name, medium_data)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_without_broadcasts(spark, configure, awkward_data, name):
-    configure(LIKE_A_CLUSTER)
-    check(spark, name, awkward_data)
+@pytest.fixture(scope="module")
+def comparisons(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected comparisons, run several at a time because one small job leaves most cores idle."""
+    sessions = {tables: spark.newSession() for tables in SETTINGS}
+    for tables, settings in SETTINGS.items():
+        for key, value in settings.items():
+            sessions[tables].conf.set(key, value)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (name, tables): pool.submit(compare, sessions[tables], name, request.getfixturevalue(tables))
+        for name, tables in map(itemgetter("name", "tables"), selected)
+    }
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", SETTINGS)
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_data, name):
-    check(spark, name, empty_data)
+def test_job_matches_its_statement(comparisons, name, tables):
+    comparisons[name, tables].result()
