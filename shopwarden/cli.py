@@ -105,7 +105,9 @@ def _parser(available: dict[str, Job]) -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     available = jobs()
     options = vars(_parser(available).parse_args(arguments))
-    job, master, save = available[options.pop("job")], options.pop("master"), options.pop("save")
+    job = available[options.pop("job")]
+    master = options.pop("master")
+    save = options.pop("save")
     settings = load_settings(options.pop("settings"))
     options |= {name: value for name, value in settings.items() if name in inspect.signature(job).parameters}
     result = job(build_session(master), **options)

@@ -15,6 +15,15 @@ def column(value: ColumnLike) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named(**values: ColumnLike) -> list[Column]:
+    """Each column under the name of its keyword."""
+    return [column(value).alias(name) for name, value in values.items()]
+
+
+def record(**values: ColumnLike) -> Column:
+    return F.struct(*named(**values))
+
+
 def first_match(cases: Iterable[tuple[Column, Any]], otherwise: Any = None) -> Column:
     """The value of the first (condition, value) pair whose condition holds."""
     first, *rest = cases

@@ -49,11 +49,13 @@ def rate_text(rate: ColumnLike) -> Column:
     return F.call_function("format_number", column(rate), F.lit("0.######"))
 
 
-def plain_decimal(cell: ColumnLike) -> Column:
-    """A cell's value if it is an ASCII decimal such as '-0.04', else 0."""
-    return F.when(column(cell).rlike(r"\A-?[0-9]+(\.[0-9]+)?\z"), column(cell).try_cast("double")).otherwise(0.0)
+def plain_decimal(cell: ColumnLike, otherwise: float | None = 0.0) -> Column:
+    """A cell's value if it is an ASCII decimal such as '-0.04'."""
+    cell = column(cell)
+    return F.when(cell.rlike(r"\A-?[0-9]+(\.[0-9]+)?\z"), cell.try_cast("double")).otherwise(otherwise)
 
 
-def plain_integer(cell: ColumnLike) -> Column:
-    """A cell's value if it is an ASCII integer that fits 64 bits, else 0."""
-    return F.coalesce(F.when(column(cell).rlike(r"\A-?[0-9]+\z"), column(cell).try_cast("bigint")), F.lit(0))
+def plain_integer(cell: ColumnLike, otherwise: int | None = 0) -> Column:
+    """A cell's value if it is an ASCII integer that fits 64 bits."""
+    cell = column(cell)
+    return F.coalesce(F.when(cell.rlike(r"\A-?[0-9]+\z"), cell.try_cast("bigint")), F.lit(otherwise))

@@ -12,7 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopwarden.functions import ColumnLike, column
+from shopwarden.functions import ColumnLike, column, named
 from shopwarden.functions.dates import WEEK, report_monday
 from shopwarden.functions.ladder import any_breach
 from shopwarden.models.fitting import classifier, fit_and_reload, numeric_features, positive_probability, record_quality
@@ -47,7 +47,9 @@ def _next_monday(value: Column, policy: Policy) -> Column:
 
 def breach_features(policy: Policy) -> dict[str, Column]:
     """How far each metric is from a breach now, last time and on average, and how the seller has fared so far."""
-    weeks, breaching, features = by_week(*policy.seller_key), any_breach(policy).cast("double"), {}
+    weeks = by_week(*policy.seller_key)
+    breaching = any_breach(policy).cast("double")
+    features = {}
     for metric in policy.metrics:
         issues_to_breach = F.greatest(_volume() * metric.limit, F.lit(max(policy.min_issues, 1)))
         margin = _clipped(F.log((F.greatest(metric.name, F.lit(0)) + 0.5) / issues_to_breach), -2, 2)
@@ -75,14 +77,18 @@ def next_week_breach_model(
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Each seller's probability of being in breach next Monday, beside the outcome where it is known already."""
-    name, monday, folder = "next_week_breach", report_monday(run_date), output_folder(spark, output_dir)
-    history, features = read_table(spark, data_dir, HISTORY), breach_features(policy)
+    name = "next_week_breach"
+    monday = report_monday(run_date)
+    folder = output_folder(spark, output_dir)
+    history = read_table(spark, data_dir, HISTORY)
+    features = breach_features(policy)
     labelled = {"breaching_now": any_breach(policy), "label": _next_monday(any_breach(policy), policy), **features}
     examples = materialize(
         weekly_streaks(history, policy, monday).withColumns(labelled).select(*policy.seller_key, "date_kpi", *labelled)
     )
     score = fit_and_reload(classifier(), examples, numeric_features(features), [0.0, 1.0], f"{folder}/{name}_model")
-    outcomes = flags_on(history, monday + WEEK, policy).select(*policy.seller_key, any_breach(policy).alias("breached_next"))
+    next_week = flags_on(history, monday + WEEK, policy)
+    outcomes = next_week.select(*policy.seller_key, any_breach(policy).alias("breached_next"))
     scored = (
         score(examples.where(F.col("date_kpi") == monday))
         .join(outcomes, policy.seller_key, "left")
@@ -106,8 +112,12 @@ def suspension_risk_model(
 
     Only Mondays whose whole horizon had passed by the run are learnt from.
     """
-    name, monday, folder = "suspension_risk", report_monday(run_date), output_folder(spark, output_dir)
-    history, features, horizon = read_table(spark, data_dir, HISTORY), breach_features(policy), horizon_weeks * WEEK
+    name = "suspension_risk"
+    monday = report_monday(run_date)
+    folder = output_folder(spark, output_dir)
+    history = read_table(spark, data_dir, HISTORY)
+    features = breach_features(policy)
+    horizon = horizon_weeks * WEEK
     at_suspension = F.array_contains(F.array(*policy.streaks), policy.suspension_week)
     ahead = Window.partitionBy(*policy.seller_key).orderBy(F.unix_date("date_kpi")).rangeBetween(1, horizon.days)
     label = F.when(F.col("date_kpi") <= monday - horizon, F.count_if(at_suspension).over(ahead) > 0)
@@ -138,7 +148,8 @@ def suspension_risk_model(
 
 def _rate_features(series: DataFrame, policy: Policy) -> tuple[DataFrame, list[str]]:
     """The seller's long-run rate, and this week's and last week's departure from it, damped at small volumes."""
-    metric, weeks = policy.defective, by_week(*policy.seller_key)
+    metric = policy.defective
+    weeks = by_week(*policy.seller_key)
     issues = F.least(F.greatest(metric.name, F.lit(0)), _volume())
     long_run = (F.sum(issues).over(so_far(weeks)) + metric.limit * _EVEN_TRUST_VOLUME) / (
         F.sum(_volume()).over(so_far(weeks)) + _EVEN_TRUST_VOLUME
@@ -150,8 +161,9 @@ def _rate_features(series: DataFrame, policy: Policy) -> tuple[DataFrame, list[s
         "departure_in_streak": F.col("departure") * F.log1p(metric.streak),
         "breaching": F.col(metric.breach).cast("double"),
     }
-    series = series.withColumns({"long_run_rate": long_run, "trust": _volume() / (_volume() + _EVEN_TRUST_VOLUME)})
-    return series.withColumn("departure", departure).withColumns(derived), ["long_run_rate", "trust", "departure", *derived]
+    basis = {"long_run_rate": long_run, "trust": _volume() / (_volume() + _EVEN_TRUST_VOLUME)}
+    featured = series.withColumns(basis).withColumn("departure", departure).withColumns(derived)
+    return featured, [*basis, "departure", *derived]
 
 
 def defective_rate_forecast(
@@ -163,13 +175,17 @@ def defective_rate_forecast(
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Each seller's expected defective rate next Monday, beside the real one where enough was delivered to tell."""
-    name, monday, folder = "defective_rate_forecast", report_monday(run_date), output_folder(spark, output_dir)
-    history, rate = read_table(spark, data_dir, HISTORY), F.col(policy.defective.rate)
+    name = "defective_rate_forecast"
+    monday = report_monday(run_date)
+    folder = output_folder(spark, output_dir)
+    history = read_table(spark, data_dir, HISTORY)
+    rate = F.col(policy.defective.rate)
     reliable_rate = F.when(F.col("delivered") >= RELIABLE_VOLUME, rate)
     series, features = _rate_features(weekly_streaks(history, policy, monday), policy)
     label = _next_monday(F.when(reliable_rate.between(0, 1), rate), policy)
-    examples = materialize(series.select(*policy.seller_key, "date_kpi", rate.alias("rate_now"), label.alias("label"), *features))
-    learner, prior = LinearRegression(regParam=1e-6, solver="normal"), [0.0, policy.defective.limit]
+    examples = materialize(series.select(*policy.seller_key, "date_kpi", *named(rate_now=rate, label=label), *features))
+    learner = LinearRegression(regParam=1e-6, solver="normal")
+    prior = [0.0, policy.defective.limit]
     score = fit_and_reload(learner, examples, numeric_features(features), prior, f"{folder}/{name}_model")
     outcomes = flags_on(history, monday + WEEK, policy).select(*policy.seller_key, reliable_rate.alias("rate_next"))
     scored = (

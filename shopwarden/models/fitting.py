@@ -58,7 +58,8 @@ def record_quality(
 
     For a yes-or-no outcome, the mean squared error is the Brier score. The best constant is always listed.
     """
-    spark, label = scored.sparkSession, F.col(outcome).cast("double")
+    spark = scored.sparkSession
+    label = F.col(outcome).cast("double")
     held_out = scored.dropna(subset=outcome).select(
         label.alias("label"), *[F.col(source).cast("double").alias(title) for title, source in predictors.items()]
     )
@@ -66,7 +67,8 @@ def record_quality(
     figures = held_out.agg(F.count("*").alias("outcomes"), F.var_pop("label").alias("best_constant"), *errors).first()
     areas = {}
     if ranking and figures.best_constant:
-        evaluate = [partial(BinaryClassificationEvaluator(rawPredictionCol=title).evaluate, held_out) for title in predictors]
+        evaluators = [BinaryClassificationEvaluator(rawPredictionCol=title) for title in predictors]
+        evaluate = [partial(evaluator.evaluate, held_out) for evaluator in evaluators]
         areas = {"best_constant": 0.5, **dict(zip(predictors, in_parallel(spark, *evaluate), strict=True))}
     rows = [
         {

@@ -40,14 +40,16 @@ def ladder_suspension_odds(
     Spark counts the moves. The chain itself has one state per pair of streaks below suspension, so its
     size is set by the ladder and not by the data.
     """
-    monday, top = report_monday(run_date), policy.suspension_week
+    monday = report_monday(run_date)
+    top = policy.suspension_week
     suspended = top * top
-    state = F.when(F.col("longest_streak") < top, F.col(policy.defective.streak) * top + F.col(policy.appearance.streak))
+    pair = F.col(policy.defective.streak) * top + F.col(policy.appearance.streak)
+    state = F.when(F.col("longest_streak") < top, pair).otherwise(suspended).cast("int")
     # One pass gives both results: earlier Mondays collapse into counts of moves, and the last keeps its sellers.
     current_seller = [F.when(F.col("date_kpi") == monday, F.col(name)).alias(name) for name in policy.seller_key]
     tally = materialize(
         weekly_streaks(read_table(spark, data_dir, HISTORY), policy, monday)
-        .withColumn("state", state.otherwise(suspended).cast("int"))
+        .withColumn("state", state)
         .withColumn("next_state", F.lead("state").over(by_week(*policy.seller_key)))
         .where(F.col("state") != suspended)
         .groupBy(*current_seller, *policy.streaks, "state", "next_state")

@@ -8,6 +8,7 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopwarden.functions import named
 from shopwarden.functions.dates import WEEK, instant
 from shopwarden.functions.ids import ledger_key, shortest_number, shown_id
 from shopwarden.functions.text import is_yes
@@ -30,12 +31,13 @@ _RECORD_DAMPING = 4
 def _earlier_record(messages: DataFrame) -> DataFrame:
     """Per seller and week, how its labelled messages of the weeks before fared."""
     before = Window.partitionBy("ledger_key").orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
-    opened, unopened = F.sum("opened").over(before), F.sum("unopened").over(before)
+    opened = F.sum("opened").over(before)
+    unopened = F.sum("unopened").over(before)
     known = opened + unopened + _RECORD_DAMPING
     return (
         messages.groupBy("ledger_key", "week")
         .agg(F.count_if("label").alias("opened"), F.count_if(~F.col("label")).alias("unopened"))
-        .select("ledger_key", "week", (opened / known).alias("opened_share"), (unopened / known).alias("unopened_share"))
+        .select("ledger_key", "week", *named(opened_share=opened / known, unopened_share=unopened / known))
     )
 
 
@@ -52,7 +54,8 @@ def open_propensity_model(
     It rests on the notice type, the seller's attributes and its earlier opens. Whether a message after
     the cutoff was opened is reported, but never feeds a prediction.
     """
-    name, folder = "open_propensity", output_folder(spark, output_dir)
+    name = "open_propensity"
+    folder = output_folder(spark, output_dir)
     tracking, sellers = read_tables(spark, data_dir, TRACKING, SELLERS)
     weeks_from_cutoff = (F.unix_seconds("sent_at") - F.unix_seconds(instant(cutoff))) / WEEK.total_seconds()
     messages = tracking.dropna(subset="sent_at").select(

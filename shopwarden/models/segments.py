@@ -59,7 +59,10 @@ def seller_segments(
     fitted = in_parallel(spark, *[partial(attempt.fit, points) for attempt in attempts])
     model = min(fitted, key=lambda candidate: candidate.summary.trainingCost)
 
-    centres = [{"segment": n, **dict(zip(scaled, centre.tolist(), strict=True))} for n, centre in enumerate(model.clusterCenters())]
+    centres = [
+        {"segment": segment, **dict(zip(scaled, centre.tolist(), strict=True))}
+        for segment, centre in enumerate(model.clusterCenters())
+    ]
     scales = [{"feature": name, **moment.asDict()} for name, moment in scaling.items()]
     in_parallel(
         spark,

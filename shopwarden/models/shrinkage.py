@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopwarden.functions import record
 from shopwarden.functions.dates import report_monday
 from shopwarden.operators.snapshots import flags_on
 from shopwarden.policy import DEFAULT_POLICY, DEFAULT_RUN_DATE, Policy
@@ -18,10 +19,12 @@ from shopwarden.session import materialize
 from shopwarden.sources.schemas import HISTORY
 from shopwarden.sources.tables import read_table
 
-WEAKEST_PRIOR, STRONGEST_PRIOR = 1.0, 100_000.0
+WEAKEST_PRIOR = 1.0
+STRONGEST_PRIOR = 100_000.0
 
 # Each pass over the data tries this many strengths and narrows the range to the best one's neighbours.
-_CANDIDATES, _PASSES = 65, 3
+_CANDIDATES = 65
+_PASSES = 3
 
 
 def log_gamma(x: Column) -> Column:
@@ -29,7 +32,8 @@ def log_gamma(x: Column) -> Column:
     z = x + 8
     inverse_square = 1 / (z * z)
     series = (1 / 12 - inverse_square * (1 / 360 - inverse_square * (1 / 1260 - inverse_square / 1680))) / z
-    return (z - 0.5) * F.log(z) - z + 0.5 * math.log(2 * math.pi) + series - F.log(reduce(mul, [x + i for i in range(8)]))
+    at_z = (z - 0.5) * F.log(z) - z + 0.5 * math.log(2 * math.pi) + series
+    return at_z - F.log(reduce(mul, [x + step for step in range(8)]))
 
 
 def likeliest_strength(counts: DataFrame, mean: float) -> float:
@@ -39,7 +43,7 @@ def likeliest_strength(counts: DataFrame, mean: float) -> float:
     defective, sound and delivered lines. So it is evaluated on how often each count occurs, not per seller.
     """
     kinds = [("defective", mean, 1), ("sound", 1 - mean, 1), ("delivered", 1.0, -1)]
-    parts = [F.struct(F.col(n).alias("n"), F.lit(share).alias("share"), F.lit(sign).alias("sign")) for n, share, sign in kinds]
+    parts = [record(n=lines, share=F.lit(share), sign=F.lit(sign)) for lines, share, sign in kinds]
     terms = materialize(
         counts.withColumn("sound", F.col("delivered") - F.col("defective"))
         .select(F.inline(F.array(*parts)))
@@ -47,7 +51,8 @@ def likeliest_strength(counts: DataFrame, mean: float) -> float:
         .agg(F.sum("sign").alias("weight"))
     )
     term = F.col("weight") * (log_gamma(F.col("shape") + F.col("n")) - log_gamma(F.col("shape")))
-    low, high = WEAKEST_PRIOR, STRONGEST_PRIOR
+    low = WEAKEST_PRIOR
+    high = STRONGEST_PRIOR
     for _ in range(_PASSES):
         curve = (
             terms.withColumn("strength", F.explode(F.lit(np.geomspace(low, high, _CANDIDATES))))
@@ -57,7 +62,8 @@ def likeliest_strength(counts: DataFrame, mean: float) -> float:
         )
         strengths, likelihoods = np.array(sorted(curve.collect())).T
         best = int(likelihoods.argmax())
-        low, high = strengths[max(best - 1, 0)], strengths[min(best + 1, len(strengths) - 1)]
+        low = strengths[max(best - 1, 0)]
+        high = strengths[min(best + 1, len(strengths) - 1)]
     return float(strengths[best])
 
 

@@ -22,7 +22,8 @@ def _views(among: Column) -> Column:
 
 
 def _open_figures(among: Column, sent_name: str, opened_name: str, rate_name: str) -> list[Column]:
-    sent, opened = F.count_if(among), F.count_if(among & is_yes("opened"))
+    sent = F.count_if(among)
+    opened = F.count_if(among & is_yes("opened"))
     rate = F.when(sent > 0, percent(F.try_divide(opened, sent))).otherwise("0%")
     return [sent.alias(sent_name), opened.alias(opened_name), rate.alias(rate_name)]
 

@@ -91,7 +91,8 @@ def verify_sellers(seller_ids: DataFrame, logs: DataFrame, desk: Desk) -> DataFr
         .groupBy("ledger_key")
         .agg(F.sort_array(F.collect_list(entry)).alias("notices"))
     )
-    email_types, notices = F.lit([n.email_type for n in NOTICE_TYPES]), F.coalesce("notices", F.array())
+    email_types = F.lit([n.email_type for n in NOTICE_TYPES])
+    notices = F.coalesce("notices", F.array())
     return entered.join(lists, "ledger_key", "left").select(
         "seller_id",
         F.col("notices").isNotNull().alias("seller_exists"),

@@ -1,22 +1,33 @@
 """Sellers that are connected through shared contact addresses.
 
 An agency's address may be shared by a large part of all sellers, so the sellers of one address are
-never paired with each other. Every step is an aggregate or a many-to-one join, and every pass is
-stored in the shared folder, which keeps plans short and survives lost executors.
+never paired with each other. Every step is an aggregate or a join with at most two partners per row.
+Every pass is stored in the shared folder, which keeps plans short and survives lost executors.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopwarden.functions import named, record
 from shopwarden.functions.addresses import fold_ascii_case
+from shopwarden.functions.text import compose
 from shopwarden.operators.directory import seller_contacts
 from shopwarden.operators.joins import skew_join
 from shopwarden.operators.routing import valid_recipients
-from shopwarden.session import output_folder
+from shopwarden.session import in_parallel, output_folder
 from shopwarden.sources.tables import union_all
 
+# Prefixes that keep sellers and addresses apart where both are nodes of one graph.
+_SELLER = "s"
+_ADDRESS = "a"
+
+# Shortcuts around a ring could be doubled for ever. Any distance can still be covered by several shorter ones.
+_LONGEST_SHORTCUT = 2**30
+
 
 def _stored(rows: DataFrame) -> DataFrame:
     """Write a pass out. Unlike a checkpoint, a table tells the next pass its true size, so it can pick its joins."""
@@ -25,22 +36,16 @@ def _stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def seller_addresses(contacts: DataFrame) -> DataFrame:
-    """The different pairs of `seller_id` and valid `address`, ignoring ASCII case."""
-    recipients = valid_recipients(seller_contacts(contacts))
-    return recipients.select("seller_id", fold_ascii_case("recipient").alias("address")).distinct()
-
-
 def shared_addresses(contacts: DataFrame) -> DataFrame:
-    """`seller_addresses` of the addresses that several sellers use, each with its least seller as `hub`."""
-    pairs = seller_addresses(contacts)
+    """Each `seller_id` and valid `address` that another seller uses too, with its least user as `hub`."""
+    recipients = valid_recipients(seller_contacts(contacts))
+    pairs = recipients.select("seller_id", fold_ascii_case("recipient").alias("address")).distinct()
     users = pairs.groupBy("address").agg(F.min("seller_id").alias("hub"), F.count("*").alias("sellers"))
     return skew_join(pairs, users.where(F.col("sellers") > 1).drop("sellers"), ["address"], "inner")
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
-    ends = [F.struct(F.col(a).alias("node"), F.col(b).alias("other")) for a, b in (("node", "other"), ("other", "node"))]
-    return edges.select(F.inline(F.array(*ends)))
+    return edges.select(F.inline(F.array(record(node="node", other="other"), record(node="other", other="node"))))
 
 
 def _moved(rows: DataFrame, name: str, parents: DataFrame) -> DataFrame:
@@ -50,7 +55,7 @@ def _moved(rows: DataFrame, name: str, parents: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each `node` of the (`node`, `other`) edges, a `component` label that exactly its component shares.
+    """For each linked `node` of the (`node`, `other`) edges, a `component` label that just its component shares.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node moves to whichever of itself and
     its neighbours hashes lowest, with a new hash in each pass. That removes a constant share of the nodes
@@ -58,23 +63,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     is_link = F.col("node") != F.col("other")
     edges = _stored(edges.select("node", "other").where(is_link))
-    labels = edges.select("node", F.col("other").alias("parent")).limit(0)
     passes: list[DataFrame] = []
     while not edges.isEmpty():
-        ranked = [F.struct(F.xxhash64(F.lit(len(passes)), end), F.col(end).alias("id")) for end in edges.columns]
-        parents = _stored(_both_ways(edges).groupBy("node").agg(F.min(F.least(*ranked))["id"].alias("parent")))
+        ends = [record(rank=F.xxhash64(F.lit(len(passes)), end), id=end) for end in ("node", "other")]
+        parents = _stored(_both_ways(edges).groupBy("node").agg(F.min(F.least(*ends))["id"].alias("parent")))
         passes.append(parents)
         contracted = _moved(_moved(edges, "node", parents), "other", parents).where(is_link)
-        ends = [F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")]
-        edges = _stored(contracted.select(*ends).distinct())
+        in_order = named(node=F.least("node", "other"), other=F.greatest("node", "other"))
+        edges = _stored(contracted.select(in_order).distinct())
+
+    labels = edges.toDF("node", "parent").limit(0)
     for parents in reversed(passes):
         labels = _moved(parents, "parent", labels)
-    return labels.select("node", F.col("parent").alias("component"))
+    return labels.withColumnRenamed("parent", "component")
 
 
 def seller_groups(contacts: DataFrame) -> DataFrame:
     """Every seller with its `group_id`, the least ID that it is connected to, and the `group_size`."""
-    spokes = shared_addresses(contacts).select(F.col("seller_id").alias("node"), F.col("hub").alias("other"))
+    spokes = shared_addresses(contacts).select(named(node="seller_id", other="hub"))
     members = _stored(connected_components(spokes).withColumnRenamed("node", "seller_id"))
     groups = members.groupBy("component").agg(F.min("seller_id").alias("group_id"), F.count("*").alias("group_size"))
     sellers = seller_contacts(contacts).select("seller_id").distinct()
@@ -85,25 +91,65 @@ def seller_groups(contacts: DataFrame) -> DataFrame:
     )
 
 
-def distances_from(sources: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Every seller that a source reaches, with the fewest `hops` and the least `source` at that distance.
+def _single_steps(edges: DataFrame) -> DataFrame:
+    """Each edge as a walk of length 1 in both directions.
 
-    A breadth-first search from all sources at once. Links go both ways, so a seller met again can only
-    belong to one of the last two levels, and older levels are never read.
+    A walk goes from `node` to `other` and remembers its `second` and its `last_but_one` node.
+    `in_chain` says that `node` has exactly two links, so a walk that arrives there has one way to go on.
     """
-    start = sources.select("seller_id", F.lit(0).alias("hops"), F.col("seller_id").alias("source")).distinct()
-    pairs = _stored(shared_addresses(contacts).drop("hub"))
-    frontier = _stored(start)
-    levels = [frontier]
-    while not frontier.isEmpty():
-        hops = len(levels)
-        addresses = skew_join(pairs, frontier, ["seller_id"], "inner").groupBy("address").agg(F.min("source").alias("source"))
-        offers = skew_join(pairs, addresses, ["address"], "inner").select("seller_id", F.lit(hops).alias("hops"), "source")
-        nearest = (
-            union_all(offers, *levels[-2:])
-            .groupBy("seller_id")
-            .agg(F.min("hops").alias("hops"), F.min("source").alias("source"))
+    steps = _both_ways(edges)
+    degrees = steps.groupBy("node").agg((F.count("*") == 2).alias("in_chain"))
+    walk = {"length": F.lit(1).cast("bigint"), "second": F.col("other"), "last_but_one": F.col("node")}
+    return skew_join(steps, degrees, ["node"], "inner").withColumns(walk)
+
+
+def _doubled(walks: DataFrame) -> DataFrame:
+    """The walks of twice the length that follow a chain without turning back."""
+    onward = walks.where(F.col("in_chain") & (F.col("length") < _LONGEST_SHORTCUT))
+    return (
+        skew_join(walks, onward.select(named(other="node", rest=F.struct("*"))), ["other"], "inner")
+        .where(F.col("rest.second") != F.col("last_but_one"))
+        .select("node", "second", "in_chain", "rest.other", "rest.last_but_one", (2 * F.col("length")).alias("length"))
+    )
+
+
+def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """For every `node` that a source node reaches: its `distance`, and the least `source` at that distance.
+
+    In each pass, the nodes whose answer has just improved offer it to their neighbours. Alongside,
+    shortcuts along chains double in length, so a chain costs a logarithmic number of passes, not one per link.
+    """
+    spark = edges.sparkSession
+    has_improved = F.lit(True).alias("improved")
+    start = sources.select("node", *named(distance=F.lit(0).cast("bigint"), source="node"), has_improved)
+    best, longest = in_parallel(spark, partial(_stored, start), partial(_stored, _single_steps(edges)))
+    walks = longest
+    while not (frontier := best.where("improved")).isEmpty():
+        offers = skew_join(walks, frontier, ["node"], "inner").select(
+            *named(node="other", distance=F.col("distance") + F.col("length")), "source", has_improved
+        )
+        # On a tie the known answer wins, because false sorts before true.
+        relaxed = (
+            union_all(best.withColumn("improved", F.lit(False)), offers)
+            .groupBy("node")
+            .agg(F.min(F.struct("distance", "source", "improved")).alias("best"))
+            .select("node", "best.*")
         )
-        frontier = _stored(nearest.where(F.col("hops") == hops))
-        levels.append(frontier)
-    return union_all(*levels)
+        if longest.isEmpty():
+            best = _stored(relaxed)
+        else:
+            best, longest = in_parallel(spark, partial(_stored, relaxed), partial(_stored, _doubled(longest)))
+            walks = walks.unionByName(longest)
+    return best.drop("improved")
+
+
+def hops_from(sellers: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Every seller linked to one of the given sellers, with the fewest `hops` and the least such seller, `nearest`."""
+    seller_node = compose(_SELLER, F.col("seller_id"))
+    edges = shared_addresses(contacts).select(named(node=seller_node, other=compose(_ADDRESS, F.col("address"))))
+    reached = nearest_sources(_stored(edges), sellers.select(seller_node.alias("node")).distinct())
+    return reached.where(F.col("node").startswith(_SELLER)).select(
+        F.substr("node", F.lit(len(_SELLER) + 1)).alias("seller_id"),
+        (F.col("distance") / 2).cast("int").alias("hops"),
+        F.substr("source", F.lit(len(_SELLER) + 1)).alias("nearest"),
+    )

@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shopwarden.functions import ColumnLike
@@ -65,8 +65,9 @@ class OrderedGroups:
         both = self._with_carried(sliced.withColumn(name, within), sliced, F.max, value)
         return both.withColumn(name, F.greatest(name, _CARRIED)).drop(_CARRIED)
 
-    def _in_slice(self, last_row: int):
-        return Window.partitionBy(*self.key, SLICE).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, last_row)
+    def _in_slice(self, last_row: int) -> WindowSpec:
+        window = Window.partitionBy(*self.key, SLICE).orderBy(*self.order)
+        return window.rowsBetween(Window.unboundedPreceding, last_row)
 
     def _with_carried(
         self, rows: DataFrame, sliced: DataFrame, aggregate: Callable[[ColumnLike], Column], value: Column

@@ -21,13 +21,16 @@ TEMPLATE_PARTS = ("subject", "text_body", "html_body")
 
 def issue_variant() -> Column:
     """Which of a message's two metrics carry a label."""
-    defective, appearance = F.col("defective_label") != "", F.col("appearance_label") != ""
-    return first_match([(defective & appearance, "both"), (defective, "defective"), (appearance, "appearance")], "neither")
+    defective = F.col("defective_label") != ""
+    appearance = F.col("appearance_label") != ""
+    variants = [(defective & appearance, "both"), (defective, "defective"), (appearance, "appearance")]
+    return first_match(variants, "neither")
 
 
 def suspension_schedule(sent_at: ColumnLike, desk: Desk) -> dict[str, Column]:
     """When a suspension starts and when the right to appeal ends, as instants and as the notice words them."""
-    starts, appeal = hours_after(sent_at, desk.suspension_starts_hours), hours_after(sent_at, desk.appeal_hours)
+    starts = hours_after(sent_at, desk.suspension_starts_hours)
+    appeal = hours_after(sent_at, desk.appeal_hours)
     return {
         "suspension_at": starts,
         "appeal_by": appeal,

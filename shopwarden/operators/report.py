@@ -16,7 +16,7 @@ from shopwarden.functions.text import or_empty
 from shopwarden.operators.directory import attach_contacts, enrich_sellers
 from shopwarden.operators.streaks import active_sellers, standing
 from shopwarden.policy import DEFAULT_POLICY, Metric, Policy
-from shopwarden.sources.schemas import DOUBLE, REPORT, REPORT_METRICS
+from shopwarden.sources.schemas import REPORT, REPORT_METRICS
 
 
 def quality_report(
@@ -63,10 +63,13 @@ def urgency(action: str, streaks: Sequence[str], rates: Sequence[str]) -> list[C
 
 
 def report_order() -> list[Column]:
-    """`urgency` for report rows. The remaining columns break ties, so the order is the same on every run."""
+    """`urgency` for report rows. The remaining columns break ties, so the order is the same on every run.
+
+    The last key only tells identical rows apart, so that a mass of them can be sorted by several tasks.
+    """
     blocks = REPORT_METRICS.values()
     keys = urgency("final_email_action", [block.weeks for block in blocks], [block.rate for block in blocks])
-    return [*keys, F.col("seller_id"), F.col("email"), F.xxhash64(*REPORT.columns)]
+    return [*keys, F.col("seller_id"), F.col("email"), F.xxhash64(*REPORT.columns), F.spark_partition_id()]
 
 
 def prioritize(report: DataFrame) -> DataFrame:
@@ -75,7 +78,6 @@ def prioritize(report: DataFrame) -> DataFrame:
 
 def report_cells() -> list[Column]:
     """The report's columns as cell texts, which a dispatch reads back to the same values."""
-    return [
-        or_empty(rate_text(field.name) if field.dataType == DOUBLE else F.col(field.name).cast("string")).alias(field.name)
-        for field in REPORT.schema
-    ]
+    texts = {name: F.col(name).cast("string") for name in REPORT.columns}
+    texts |= {block.rate: rate_text(block.rate) for block in REPORT_METRICS.values()}
+    return [or_empty(text).alias(name) for name, text in texts.items()]

@@ -17,12 +17,16 @@ from shopwarden.policy import RESOLVED, Desk
 from shopwarden.sources.tables import union_all
 
 # The endpoint's three actions, and the two kinds of request that it cannot serve.
-OPEN, UPDATE, LOOKUP = "open", "updateResponse", "viewHistory"
-INVALID, UNRECOGNISED = "invalid", "unrecognised"
+OPEN = "open"
+UPDATE = "updateResponse"
+LOOKUP = "viewHistory"
+INVALID = "invalid"
+UNRECOGNISED = "unrecognised"
 REQUIRED_PARAMETERS = {OPEN: ["id"], UPDATE: ["sellerId", "emailType"], LOOKUP: ["sellerId"]}
 
 # Outcomes that opens and status updates share.
-APPLIED, TOO_EARLY = "applied", "too_early"
+APPLIED = "applied"
+TOO_EARLY = "too_early"
 
 # The note of an update that came without one; the time of the request follows.
 DEFAULT_NOTE = "Updated via direct action on "
@@ -102,4 +106,5 @@ def request_outcomes(requests: DataFrame, opens: DataFrame, updates: DataFrame,
         F.when(malformed, UPDATE).otherwise("other").alias("kind"),
         F.when(malformed, INVALID).otherwise("ignored").alias("outcome"),
     )
-    return union_all(rest, *[rows.select("request_id", F.lit(kind).alias("kind"), "outcome") for kind, rows in served.items()])
+    answers = [rows.select("request_id", F.lit(kind).alias("kind"), "outcome") for kind, rows in served.items()]
+    return union_all(*answers, rest)

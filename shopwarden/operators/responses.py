@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopwarden.functions import first_match
+from shopwarden.functions import first_match, named
+from shopwarden.functions.dates import local_week
 from shopwarden.functions.ids import ledger_key
 from shopwarden.functions.ladder import is_email_type
 from shopwarden.functions.text import or_empty, trimmed
@@ -17,6 +18,7 @@ from shopwarden.operators.joins import skew_join
 from shopwarden.operators.ordering import OrderedGroups
 from shopwarden.operators.requests import APPLIED, TOO_EARLY, UPDATE, accepted, asks_for, parameter, update_values
 from shopwarden.policy import NOTICE_TYPES, YES, Desk
+from shopwarden.sources.tables import union_all
 
 NOTICE_KEY = ["email_type", "log_row"]
 
@@ -31,7 +33,7 @@ def link_updates(requests: DataFrame, desk: Desk) -> DataFrame:
         F.lit(False).alias("by_staff"),
         F.col("request_id").alias("update_id"),
         parameter("sellerId").alias("seller_id"),
-        *[value.alias(name) for name, value in update_values(desk).items()],
+        *named(**update_values(desk)),
     )
 
 
@@ -41,6 +43,10 @@ def staff_updates(manual: DataFrame) -> DataFrame:
     return manual.select("ts", F.lit(True).alias("by_staff"), "update_id", "email_type", *typed)
 
 
+def all_updates(requests: DataFrame, manual: DataFrame, desk: Desk) -> DataFrame:
+    return union_all(link_updates(requests, desk), staff_updates(manual))
+
+
 def _keyed(logs: DataFrame) -> DataFrame:
     return logs.withColumn("ledger_key", ledger_key("seller_id")).where(F.col("ledger_key").isNotNull())
 
@@ -68,7 +74,8 @@ def match_responses(updates: DataFrame, logs: DataFrame) -> DataFrame:
 
     Staff are told whether the seller or only the type was wrong; a link just finds no seller in that log.
     """
-    by_staff, target = F.col("by_staff"), _of_named_type("row")
+    by_staff = F.col("by_staff")
+    target = _of_named_type("row")
     failures = [
         (by_staff & (F.col("seller_id") == ""), "no_seller_id"),
         (~by_staff & ~is_email_type("email_type"), "unknown_type"),
@@ -133,3 +140,34 @@ def status_timeline(matched: DataFrame) -> DataFrame:
             F.min(F.when(~is_own, F.col("ts"))).alias("valid_to"),
         )
     )
+
+
+def misdirected(matched: DataFrame, logs: DataFrame, desk: Desk) -> DataFrame:
+    """The accepted updates that were made after the seller had been sent that notice again in a later week.
+
+    A seller's notices are reduced to one entry per week, so the list that each update searches stays short.
+    """
+    notices = _keyed(logs).dropna(subset="sent_at").withColumn("week", local_week("sent_at", desk.time_zone))
+    sends = (
+        notices.groupBy("email_type", "ledger_key", "week")
+        .agg(F.min("log_row").alias("log_row"), F.min("sent_at").alias("sent_at"))
+        .groupBy("email_type", "ledger_key")
+        .agg(
+            F.min("log_row").alias("log_row"),
+            F.min_by("week", "log_row").alias("changed_week"),
+            F.collect_list(F.struct("week", "log_row", "sent_at")).alias("sends"),
+        )
+    )
+    return (
+        skew_join(accepted(matched), sends, NOTICE_KEY, "inner")
+        .withColumn("meant", F.array_max(F.filter("sends", lambda send: send.sent_at <= F.col("ts"))))
+        .where(F.col("meant.week") > F.col("changed_week"))
+        .select(
+            F.when(F.col("by_staff"), "staff").otherwise("link").alias("source"),
+            "update_id",
+            "email_type",
+            F.col("log_row").alias("changed_row"),
+            F.col("meant.log_row").alias("meant_row"),
+            F.floor(F.datediff("meant.week", "changed_week") / 7).alias("weeks_apart"),
+        )
+    )

@@ -18,7 +18,11 @@ from shopwarden.operators.sheet import data_rows, full_rows, is_full_width, with
 from shopwarden.policy import NO, NO_ACTION, PENDING, Desk
 from shopwarden.sources.schemas import MESSAGES, REPORT_METRICS, TRACKING
 
-SHORT_ROW, NO_EMAIL, NOTHING_DUE, ERROR, SENT = "short_row", "no_email", "no_action", "error", "sent"
+SHORT_ROW = "short_row"
+NO_EMAIL = "no_email"
+NOTHING_DUE = "no_action"
+ERROR = "error"
+SENT = "sent"
 
 # Sheet rows that agree in these cells are one message.
 MESSAGE_KEY = ("date_kpi", "seller_id", "final_email_action", "email")
@@ -29,7 +33,8 @@ def route_dispatch(sheet: DataFrame) -> DataFrame:
 
     A missing address is noticed before the action is, so that gaps in the contacts show up early.
     """
-    action, outcome = F.col("final_email_action"), F.col("outcome")
+    action = F.col("final_email_action")
+    outcome = F.col("outcome")
     problem = first_match([(~is_email_type(action), "unknown_action"), (F.col("valid") == 0, "no_valid_address")])
     outcomes = [
         (~is_full_width(), SHORT_ROW),

@@ -8,11 +8,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopwarden.functions import ColumnLike
+from shopwarden.functions import ColumnLike, first_match, record
+from shopwarden.functions.ladder import notice_due
 from shopwarden.functions.numbers import percent, plain_decimal, plain_integer
 from shopwarden.functions.text import or_default
 from shopwarden.operators.ordering import number_rows
-from shopwarden.policy import NO_ACTION
+from shopwarden.policy import NO_ACTION, Policy
 from shopwarden.sources.schemas import REPORT, REPORT_METRICS
 
 HEADER_ROW = 1
@@ -74,3 +75,22 @@ def normalize_report(rows: DataFrame, run_date: date) -> DataFrame:
         *[(F.col(block.label) != "").alias(f"has_{name}_issue") for name, block in REPORT_METRICS.items()],
         *[percent(block.rate).alias(f"{name}_pct") for name, block in REPORT_METRICS.items()],
     )
+
+
+def suspect_cells(rows: DataFrame, monday: date, policy: Policy) -> DataFrame:
+    """One row per named cell that is 'unreadable', dated in an 'other_week', or an action that is 'off_ladder'."""
+    day = _real_date("date_kpi")
+    due = notice_due([plain_integer(block.weeks) for block in REPORT_METRICS.values()], policy)
+    findings = {
+        "date_kpi": first_match([(day.isNull(), "unreadable"), (day != monday, "other_week")]),
+        "final_email_action": F.when(or_default("final_email_action", NO_ACTION) != due, "off_ladder"),
+    }
+    for block in REPORT_METRICS.values():
+        for name, read in {block.rate: plain_decimal, block.issues: plain_integer, block.weeks: plain_integer}.items():
+            findings[name] = F.when((F.col(name) != "") & read(name, otherwise=None).isNull(), "unreadable")
+    cells = [record(column_name=F.lit(name), cell=name, finding=f"{name}_finding") for name in findings]
+    return (
+        rows.withColumns({f"{name}_finding": finding for name, finding in findings.items()})
+        .select("row_no", "seller_id", F.inline(F.array(*cells)))
+        .dropna(subset="finding")
+    )

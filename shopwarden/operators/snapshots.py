@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopwarden.functions import ColumnLike, column, total
+from shopwarden.functions import ColumnLike, record, total
 from shopwarden.functions.dates import is_monday, week_monday
 from shopwarden.functions.ladder import is_breach
 from shopwarden.functions.numbers import issue_rate
@@ -100,7 +100,7 @@ def per_metric(
 ) -> DataFrame:
     """One row per input row and `metric`; each keyword becomes a column holding that metric's value."""
     entries = [
-        F.struct(F.lit(metric.name).alias("metric"), *[column(pick(metric)).alias(name) for name, pick in values.items()])
+        record(metric=F.lit(metric.name), **{name: pick(metric) for name, pick in values.items()})
         for metric in policy.metrics
     ]
     return rows.select(*keep, F.inline(F.array(*entries)))
@@ -112,7 +112,8 @@ def snapshots_from_order_lines(lines: DataFrame) -> DataFrame:
     `lines` has the columns of `ORDER_LINES`; lines without a seller or a date are left out. Lines that
     count on the same Mondays are summed first, so each sum, not each line, is copied to four or five Mondays.
     """
-    seller, first_monday = ["market", "seller_id"], F.next_day("delivered_on", "Mon")
+    seller = ["market", "seller_id"]
+    first_monday = F.next_day("delivered_on", "Mon")
     last_monday = week_monday(F.date_add("delivered_on", SNAPSHOT_DAYS))
     counts = {
         "nb_defective_issue": "defective_issues",

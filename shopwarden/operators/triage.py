@@ -50,8 +50,10 @@ def _link(desk: Desk, action: str, **parameters: Column) -> Column:
 
 def next_actions(logs: DataFrame, desk: Desk) -> DataFrame:
     """Add the `link_label` and `url` that move a notice one step on, or show the history once it is resolved."""
-    unanswered, unresolved = ~is_yes("response_received"), ~F.col("resolution_status").eqNullSafe(RESOLVED)
-    seller, new_status = F.col("seller_id"), F.when(unanswered, IN_PROGRESS).otherwise(RESOLVED)
+    unanswered = ~is_yes("response_received")
+    unresolved = ~F.col("resolution_status").eqNullSafe(RESOLVED)
+    seller = F.col("seller_id")
+    new_status = F.when(unanswered, IN_PROGRESS).otherwise(RESOLVED)
     update = _link(desk, UPDATE, sellerId=seller, emailType=F.col("email_type"), status=new_status)
     return logs.withColumns(
         {
@@ -68,7 +70,9 @@ def with_deadline_verdicts(logs: DataFrame, now: datetime, desk: Desk) -> DataFr
         (F.col("email_type") == notice.email_type, business_days_after("sent_at", days, desk.time_zone))
         for notice, days in reply_days.items()
     ]
-    due, answered, responded = F.col("due_at"), is_yes("response_received"), F.col("responded_at")
+    due = F.col("due_at")
+    answered = is_yes("response_received")
+    responded = F.col("responded_at")
     verdicts = [
         (due.isNull() | (answered & responded.isNull()), "unknown"),
         (answered & (responded <= due), "on_time"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shopwarden.functions.dates import instant
 from shopwarden.functions.ids import shown_id, text_id
 from shopwarden.operators.directory import seller_contacts
-from shopwarden.operators.links import distances_from, seller_groups
+from shopwarden.operators.links import hops_from, seller_groups
 from shopwarden.operators.streaks import notices_due
 from shopwarden.policy import DEFAULT_POLICY, DEFAULT_RUN_AT, FIRST_WARNING, SUSPENSION, Policy
 from shopwarden.sources.schemas import CONTACTS, HISTORY, LOGS
@@ -35,12 +35,13 @@ def hops_to_suspended_seller(
     )
     sellers = seller_contacts(contacts).select("seller_id").distinct()
     suspended = sellers.withColumn("shown_id", shown_id("seller_id")).join(in_force, "shown_id", "left_semi")
-    return distances_from(suspended, contacts).withColumnRenamed("source", "nearest_suspended")
+    return hops_from(suspended, contacts).withColumnRenamed("nearest", "nearest_suspended")
 
 
 def relapse_after_suspension(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Sellers that were due a first warning again after a suspension, which one clean week makes the ladder forget."""
-    day, action = F.col("date_kpi"), F.col("final_action")
+    day = F.col("date_kpi")
+    action = F.col("final_action")
     suspended = action == SUSPENSION.email_type
     relapsed = (action == FIRST_WARNING.email_type) & (day > F.col("first_suspension"))
     return (

@@ -15,10 +15,11 @@ from shopwarden.operators.directory import seller_contacts
 from shopwarden.operators.engagement import with_send_week
 from shopwarden.operators.joins import skew_join
 from shopwarden.operators.ordering import OrderedGroups
+from shopwarden.operators.responses import all_updates, match_responses, misdirected
 from shopwarden.operators.routing import valid_recipients
 from shopwarden.operators.streaks import notices_due
 from shopwarden.policy import DEFAULT_DESK, DEFAULT_POLICY, FIRST_WARNING, LAST_WARNING, SUSPENSION, Desk, Policy
-from shopwarden.sources.schemas import CONTACTS, HISTORY, TRACKING
+from shopwarden.sources.schemas import CONTACTS, HISTORY, MANUAL_UPDATES, REQUESTS, TRACKING
 from shopwarden.sources.tables import read_all_ledgers, read_ledger, read_logs, read_tables, union_all
 
 
@@ -80,7 +81,10 @@ def duplicate_sends(spark: SparkSession, data_dir: str, *, desk: Desk = DEFAULT_
         skew_join(messages, repeated, notice, "inner")
         .where(F.col("tracking_id") != F.col("original.tracking_id"))
         .select(
-            *("tracking_id", "seller_id", "email_type", "send_week"),
+            "tracking_id",
+            "seller_id",
+            "email_type",
+            "send_week",
             F.col("original.tracking_id").alias("original_id"),
             seconds_between("original.sent_at", "sent_at").alias("seconds_after"),
         )
@@ -103,12 +107,23 @@ def ledger_consistency(spark: SparkSession, data_dir: str, *, desk: Desk = DEFAU
     return counts.where(F.col("tracked") != F.col("logged"))
 
 
+def misdirected_responses(spark: SparkSession, data_dir: str, *, desk: Desk = DEFAULT_DESK) -> DataFrame:
+    """Responses that land on a seller's first notice although they most likely answer a later one.
+
+    That later notice, `meant_row`, stays unanswered in the log, and the seller looks overdue.
+    """
+    logs = read_logs(spark, data_dir)
+    updates = all_updates(*read_tables(spark, data_dir, REQUESTS, MANUAL_UPDATES), desk)
+    return misdirected(match_responses(updates, logs), logs, desk)
+
+
 def suspension_due_process(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each suspension notice followed a last warning, and that in turn a first warning.
 
     All three logs are walked once in time order per seller, so notices are never paired with each other.
     """
-    email_type, sent_at = F.col("email_type"), F.col("sent_at")
+    email_type = F.col("email_type")
+    sent_at = F.col("sent_at")
     is_suspension = email_type == SUSPENSION.email_type
     can_be_placed = sent_at.isNotNull() & (F.col("ledger_key") != "")
     notices = (
@@ -123,19 +138,19 @@ def suspension_due_process(spark: SparkSession, data_dir: str) -> DataFrame:
     walked = sellers.with_earlier_max(sellers.split(notices), "first_warning", first_warning)
     walked = sellers.with_earlier_max(walked, "last_warning", last_warning)
 
-    has_first, has_last = F.isnotnull("first_warning_at"), F.isnotnull("last_warning")
+    has_last = F.isnotnull("last_warning")
+    first_warning_at = F.when(has_last, F.col("last_warning.first_warning")).otherwise(F.col("first_warning"))
+    has_first = first_warning_at.isNotNull()
     verdicts = [
         (~can_be_placed, "unknown"),
         (has_first & has_last, "complete"),
         (has_first, "no_last_warning"),
         (has_last, "no_first_warning"),
     ]
-    return (
-        walked.where(is_suspension)
-        .withColumn("first_warning_at", F.when(has_last, F.col("last_warning.first_warning")).otherwise(F.col("first_warning")))
-        .select(
-            *("log_row", "seller_id", "first_warning_at"),
-            F.col("last_warning.sent_at").alias("last_warning_at"),
-            first_match(verdicts, "no_warning").alias("verdict"),
-        )
+    return walked.where(is_suspension).select(
+        "log_row",
+        "seller_id",
+        first_warning_at.alias("first_warning_at"),
+        F.col("last_warning.sent_at").alias("last_warning_at"),
+        first_match(verdicts, "no_warning").alias("verdict"),
     )

@@ -2,7 +2,7 @@
 
 Its writes go to several tables with no transaction around them. So the new messages are stored first,
 as one batch, and everything else is derived from that batch. The batch is marked as dispatched only
-when all tables are complete, and every run begins by finishing the batches that are not.
+when all tables are complete, and every run also finishes any earlier batch that is not.
 """
 
 from __future__ import annotations
@@ -60,7 +60,8 @@ class Dispatcher:
 
     def finish(self) -> None:
         """Write whatever the accepted messages still lack, from stored data alone."""
-        spark, ledgers = self.ledgers.spark, self.ledgers
+        spark = self.ledgers.spark
+        ledgers = self.ledgers
         unfinished = sorted(set(self._batches()) - set(self._batches(DISPATCHED)))
         if not unfinished:
             return
@@ -90,7 +91,8 @@ class Dispatcher:
 
     def belonging_to(self, sheet: DataFrame, stored: DataFrame) -> DataFrame:
         """The stored rows of this sheet's messages, whichever run wrote them."""
-        return stored.join(assign_tracking(sheet, self.desk).select("tracking_id").distinct(), "tracking_id", "left_semi")
+        tracking_ids = assign_tracking(sheet, self.desk).select("tracking_id").distinct()
+        return stored.join(tracking_ids, "tracking_id", "left_semi")
 
     def counters(self, sheet: DataFrame) -> DataFrame:
         """One row: what became of the sheet's rows, and how many rows its messages have in storage."""

@@ -14,9 +14,10 @@ from shopwarden.operators.rendering import outbox_rows
 from shopwarden.operators.routing import explode_recipients, log_entries, tracking_entries, valid_recipients
 from shopwarden.policy import NOTICE_TYPES, Desk, NoticeType, Policy
 from shopwarden.session import in_parallel
+from shopwarden.sources import folders
 from shopwarden.sources.schemas import DISPATCH_LOGS, LOGS, OUTBOX, REJECTED_ADDRESSES, TRACKING, Table
 from shopwarden.sources.sinks import append, append_new, not_yet_stored
-from shopwarden.sources.tables import empty_table, read_ledger, read_own, union_all, union_logs
+from shopwarden.sources.tables import empty_table, read_ledger, read_own, require_unmerged, union_all, union_logs
 
 RECIPIENT_KEY = ["tracking_id", "recipient_pos"]
 
@@ -31,6 +32,9 @@ class Ledgers:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        require_unmerged(self.spark, self.folder)
+
     def read(self, table: Table) -> DataFrame:
         return read_own(self.spark, self.folder, table)
 
@@ -52,9 +56,14 @@ class Ledgers:
 
         def adopt(notice: NoticeType) -> None:
             log = DISPATCH_LOGS[notice]
-            earlier = union_all(empty_table(self.spark, log.schema), read_ledger(self.spark, source_dir, LOGS[notice]))
-            append_new(earlier, self.folder, log, ["log_row"])
-
+            earlier = read_ledger(self.spark, source_dir, LOGS[notice])
+            dispatched = self.read(log).dropna(subset="tracking_id")
+            if not earlier.join(dispatched, "log_row", "left_semi").isEmpty():
+                raise ValueError(f"{log.name}: a dispatch has already used row numbers that {source_dir} holds")
+            append_new(union_all(empty_table(self.spark, log.schema), earlier), self.folder, log, ["log_row"])
+
+        if folders.same_place(self.spark, source_dir, self.folder):
+            return
         in_parallel(self.spark, *[partial(adopt, notice) for notice in NOTICE_TYPES])
 
     def append_tracking(self, messages: DataFrame) -> None:
@@ -62,7 +71,8 @@ class Ledgers:
 
     def append_notice_logs(self, messages: DataFrame, notices: Iterable[NoticeType] = NOTICE_TYPES) -> None:
         """One row per valid recipient in its type's log, in sheet order and after all earlier rows."""
-        missing = valid_recipients(messages).join(self.logs().select(RECIPIENT_KEY).dropna(), RECIPIENT_KEY, "left_anti")
+        logged = self.logs().select(RECIPIENT_KEY).dropna()
+        missing = valid_recipients(messages).join(logged, RECIPIENT_KEY, "left_anti")
         entries = number_rows(log_entries(missing), ["sent_at", "row_no", *RECIPIENT_KEY], "position")
 
         def append_log(notice: NoticeType) -> None:
@@ -74,7 +84,8 @@ class Ledgers:
         in_parallel(self.spark, *[partial(append_log, notice) for notice in notices])
 
     def append_rejected_addresses(self, messages: DataFrame) -> None:
-        append_new(explode_recipients(messages).where(~F.col("is_valid")), self.folder, REJECTED_ADDRESSES, RECIPIENT_KEY)
+        invalid = explode_recipients(messages).where(~F.col("is_valid"))
+        append_new(invalid, self.folder, REJECTED_ADDRESSES, RECIPIENT_KEY)
 
     def append_outbox(self, messages: DataFrame, templates: DataFrame, desk: Desk, policy: Policy) -> None:
         """Render the mails that the outbox lacks. Bodies are made after the comparison and never shuffled."""

@@ -24,10 +24,15 @@ DEFAULT_MONDAY_RUN = datetime.combine(DEFAULT_RUN_DATE, time(), timezone.utc)
 
 
 def open_dispatcher(
-    spark: SparkSession, data_dir: str, ledger_dir: str | None, desk: Desk = DEFAULT_DESK, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    ledger_dir: str | None,
+    desk: Desk = DEFAULT_DESK,
+    policy: Policy = DEFAULT_POLICY,
 ) -> Dispatcher:
     """A dispatcher that takes its templates from `data_dir` and writes to `ledger_dir`."""
-    return Dispatcher(Ledgers(spark, output_folder(spark, ledger_dir)), read_table(spark, data_dir, TEMPLATES), desk, policy)
+    ledgers = Ledgers(spark, output_folder(spark, ledger_dir))
+    return Dispatcher(ledgers, read_table(spark, data_dir, TEMPLATES), desk, policy)
 
 
 def notice_dispatch_run(
@@ -41,7 +46,8 @@ def notice_dispatch_run(
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """The weekly dispatch: turn the hand-off sheet into ledger rows and an outbox, and return the counters."""
-    return open_dispatcher(spark, data_dir, ledger_dir, desk, policy).run(read_sheet(spark, data_dir, sheet_csv), run_at)
+    dispatcher = open_dispatcher(spark, data_dir, ledger_dir, desk, policy)
+    return dispatcher.run(read_sheet(spark, data_dir, sheet_csv), run_at)
 
 
 def notice_outbox(
@@ -55,7 +61,8 @@ def notice_outbox(
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Dispatch the sheet and return its mails from the outbox, one per valid recipient, without the HTML."""
-    dispatcher, sheet = open_dispatcher(spark, data_dir, ledger_dir, desk, policy), read_sheet(spark, data_dir, sheet_csv)
+    dispatcher = open_dispatcher(spark, data_dir, ledger_dir, desk, policy)
+    sheet = read_sheet(spark, data_dir, sheet_csv)
     dispatcher.dispatch(sheet, run_at)
     return dispatcher.belonging_to(sheet, dispatcher.ledgers.outbox()).select(
         "row_no", "recipient_pos", "recipient", "subject", "text_body", "sender_name", "reply_to", "tracking_id"
@@ -77,7 +84,8 @@ def weekly_run_end_to_end(
 
     The week is chosen by the date that the desk's clock shows at `run_at`.
     """
-    folder, policy = output_folder(spark, output_dir), policy.scoped(market, start_date)
+    folder = output_folder(spark, output_dir)
+    policy = policy.scoped(market, start_date)
     dispatcher = open_dispatcher(spark, data_dir, folder, desk, policy)
     run_date = desk.date_at(run_at)
     report = weekly_quality_report(spark, data_dir, run_date=run_date, output_dir=folder, policy=policy)

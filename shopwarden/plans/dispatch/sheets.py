@@ -7,10 +7,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopwarden.functions.dates import report_monday
+from shopwarden.functions.ladder import severity
 from shopwarden.functions.text import in_words
+from shopwarden.operators.ordering import number_rows
 from shopwarden.operators.rendering import count_missing_templates, render_notices
-from shopwarden.operators.routing import collect_messages, readiness_counts, route_dispatch
-from shopwarden.operators.sheet import as_sheet, full_rows, normalize_report, short_rows, with_named_cells
+from shopwarden.operators.routing import collect_messages, readiness_counts, route_dispatch, valid_recipients
+from shopwarden.operators.sheet import (
+    as_sheet,
+    full_rows,
+    normalize_report,
+    short_rows,
+    suspect_cells,
+    with_named_cells,
+)
 from shopwarden.operators.summaries import READINESS_SUMMARY, side_by_side
 from shopwarden.policy import DEFAULT_DESK, DEFAULT_POLICY, DEFAULT_RUN_AT, Desk, Policy
 from shopwarden.session import in_parallel, output_folder
@@ -37,7 +47,8 @@ def report_sheet_import(
     desk: Desk = DEFAULT_DESK,
 ) -> DataFrame:
     """Read the sheet by position into typed report rows with defaults, and quarantine rows that are too short."""
-    sheet, folder = read_sheet(spark, data_dir, sheet_csv), output_folder(spark, output_dir)
+    sheet = read_sheet(spark, data_dir, sheet_csv)
+    folder = output_folder(spark, output_dir)
     typed, _ = in_parallel(
         spark,
         lambda: publish(normalize_report(full_rows(sheet), desk.date_at(run_at)), folder, "imported_report"),
@@ -48,7 +59,8 @@ def report_sheet_import(
 
 def report_csv_hand_off(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Hand the sheet over as CSV and return what a reader gets back: every cell unchanged and in its place."""
-    sheet, folder = read_table(spark, data_dir, SHEET), output_folder(spark, output_dir)
+    sheet = read_table(spark, data_dir, SHEET)
+    folder = output_folder(spark, output_dir)
     files, _ = in_parallel(
         spark,
         lambda: write_report_csv(full_rows(sheet), f"{folder}/report_sheet_csv"),
@@ -66,13 +78,51 @@ def readiness_audit(
     spark: SparkSession, data_dir: str, *, sheet_csv: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Before a dispatch: how many rows need a notice, how many lack an address, and how many templates are missing."""
-    sheet, folder = read_sheet(spark, data_dir, sheet_csv), output_folder(spark, output_dir)
+    sheet = read_sheet(spark, data_dir, sheet_csv)
+    folder = output_folder(spark, output_dir)
     figures = side_by_side(readiness_counts(sheet), count_missing_templates(read_table(spark, data_dir, TEMPLATES)))
     audit = publish(figures, folder, "readiness")
     publish_text(audit, in_words(READINESS_SUMMARY), folder, "readiness_summary")
     return audit
 
 
+def sheet_edit_audit(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sheet_csv: str | None = None,
+    run_at: datetime = DEFAULT_RUN_AT,
+    desk: Desk = DEFAULT_DESK,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Cells that a dispatch would take without complaint, though editing has probably spoilt them.
+
+    An unreadable figure would be sent as 0, a row from another week would be sent as if it were new, and
+    an action is sent whether or not the row's streaks call for it.
+    """
+    rows = full_rows(read_sheet(spark, data_dir, sheet_csv))
+    return suspect_cells(rows, report_monday(desk.date_at(run_at)), policy)
+
+
+def mail_quota_plan(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    daily_quota: int = 100,
+    sheet_csv: str | None = None,
+    run_at: datetime = DEFAULT_RUN_AT,
+    desk: Desk = DEFAULT_DESK,
+) -> DataFrame:
+    """On which day each of the sheet's mails can go out under the mail service's daily quota, severest first."""
+    if daily_quota < 1:
+        raise ValueError("the daily quota must allow at least one mail")
+    messages = collect_messages(read_sheet(spark, data_dir, sheet_csv), run_at, desk)
+    mails = valid_recipients(messages).select("row_no", "recipient_pos", "email_type", "recipient")
+    queue = number_rows(mails, [severity("email_type").desc(), "row_no", "recipient_pos"], "send_no")
+    days_waited = ((F.col("send_no") - 1) / daily_quota).cast("int")
+    return queue.withColumn("send_date", F.date_add(F.lit(desk.date_at(run_at)), days_waited))
+
+
 def notice_html_bodies(
     spark: SparkSession,
     data_dir: str,

@@ -32,8 +32,8 @@ from shopwarden.operators.streaks import (
 )
 from shopwarden.policy import DEFAULT_POLICY, NO_ACTION, NOTICE_TYPES, SUSPENSION, Policy
 from shopwarden.session import output_folder
-from shopwarden.sources.schemas import HISTORY, LOADED_HISTORY, table_path
-from shopwarden.sources.sinks import read_back, replace_date_range
+from shopwarden.sources.schemas import HISTORY, LOADED_HISTORY
+from shopwarden.sources.sinks import replace_dates
 from shopwarden.sources.tables import literal_rows, read_table, union_all
 
 
@@ -51,17 +51,30 @@ def escalation_backfill(
     Streaks only look back, so each Monday comes out as a run on that day would have decided it. The
     range is inclusive and open where no bound is given. Stored Mondays outside it are left alone.
     """
-    first, last = max(first_monday or date.min, policy.start_date), last_monday or date.max
-    in_range = F.col("date_kpi").between(first, last)
+    first = max(first_monday or date.min, policy.start_date)
+    last = last_monday or date.max
     decisions = (
         active_sellers(weekly_streaks(read_table(spark, data_dir, HISTORY), policy, last_monday), policy)
-        .where(in_range)
+        .where(F.col("date_kpi").between(first, last))
         .withColumn("week_no", week_number("date_kpi", policy.start_date))
         .select("date_kpi", *policy.seller_key, "week_no", *policy.streaks, "final_action")
     )
-    path = table_path(output_folder(spark, output_dir), "escalation_decisions")
-    replace_date_range(decisions, path, first, last)
-    return read_back(decisions, path).where(in_range)
+    folder = output_folder(spark, output_dir)
+    return replace_dates(decisions, folder, "escalation_decisions", covers=lambda day: first <= day <= last)
+
+
+def _weeks_as_loaded(history: DataFrame, policy: Policy) -> DataFrame:
+    """One row per state that a week's sums went through, seen by the runs from `known_from` until `known_until`."""
+    rows = in_market(weekly_history(history, policy.start_date), policy)
+    just_before_loading = F.timestamp_micros(F.unix_micros("loaded_at") - 1)
+    first_run_to_see = F.greatest("date_kpi", F.next_day(local_date(just_before_loading, "UTC"), "Mon"))
+    arrivals = sum_snapshots(rows.withColumn("known_from", first_run_to_see), policy, also_by=["known_from"])
+    as_loaded = Window.partitionBy(*policy.seller_key, "date_kpi").orderBy("known_from")
+    return (
+        arrivals.repartition(*policy.seller_key)
+        .withColumns({name: F.sum(name).over(as_loaded) for name in count_columns(policy)})
+        .withColumn("known_until", F.lead("known_from").over(as_loaded))
+    )
 
 
 def late_snapshot_restatement(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -70,40 +83,28 @@ def late_snapshot_restatement(spark: SparkSession, data_dir: str, *, policy: Pol
     A seller's series is scored once with all rows, and once more for each of its Mondays at which a row
     was still missing. Sellers without late rows cost nothing extra, and all of it shares one shuffle.
     """
-    seller, day = policy.seller_key, F.col("date_kpi")
-    rows = in_market(weekly_history(read_table(spark, data_dir, LOADED_HISTORY), policy.start_date), policy)
-    just_before_loading = F.timestamp_micros(F.unix_micros("loaded_at") - 1)
-    first_run_to_see = F.greatest(day, F.next_day(local_date(just_before_loading, "UTC"), "Mon"))
-    arrivals = sum_snapshots(rows.withColumn("known_from", first_run_to_see), policy, also_by=["known_from"])
-
-    # One row per state that a week's sums went through, valid for runs from `known_from` until `known_until`.
-    as_loaded = Window.partitionBy(*seller, "date_kpi").orderBy("known_from")
-    states = arrivals.repartition(*seller).withColumns(
-        {
-            **{name: F.sum(name).over(as_loaded) for name in count_columns(policy)},
-            "known_until": F.lead("known_from").over(as_loaded),
-        }
-    )
-    incomplete = F.when(F.max("known_from").over(by_week(*seller)) > day, day)
-    states = (
-        flag_breaches(states, policy)
-        .withColumn("incomplete", incomplete)
-        .withColumn("incomplete", F.collect_set("incomplete").over(Window.partitionBy(*seller)))
+    seller = policy.seller_key
+    day = F.col("date_kpi")
+    run = F.col("run")
+    today = F.lit(date.max)
+
+    def was_seen_by(run_date: Column) -> Column:
+        return (F.col("known_from") <= run_date) & F.coalesce(run_date < F.col("known_until"), F.lit(True))
+
+    def action_of(run_date: Column) -> Column:
+        return F.coalesce(F.max(F.when(run == run_date, F.col("final_action"))), F.lit(NO_ACTION))
+
+    weeks_per_run = (
+        flag_breaches(_weeks_as_loaded(read_table(spark, data_dir, LOADED_HISTORY), policy), policy)
+        .withColumn("was_incomplete", F.max("known_from").over(by_week(*seller)) > day)
+        .withColumn("runs", F.collect_set(F.when(F.col("was_incomplete"), day)).over(Window.partitionBy(*seller)))
+        .withColumn("run", F.explode(F.filter(F.array_append("runs", today), was_seen_by)))
     )
-
-    def is_valid_for(run: Column) -> Column:
-        return (F.col("known_from") <= run) & F.coalesce(run < F.col("known_until"), F.lit(True))
-
-    today, run = F.lit(date.max), F.col("run")
-    views = states.withColumn("run", F.explode(F.filter(F.array_append("incomplete", today), is_valid_for)))
     return (
-        with_streaks(views.withColumn("incomplete", F.array_contains("incomplete", day)), policy, by_week(*seller, "run"))
-        .where(F.col("incomplete") & ((run == day) | (run == today)))
+        with_streaks(weeks_per_run, policy, by_week(*seller, "run"))
+        .where(F.col("was_incomplete") & run.isin(day, today))
         .groupBy("date_kpi", *seller)
-        .agg(
-            F.coalesce(F.max(F.when(run == day, F.col("final_action"))), F.lit(NO_ACTION)).alias("action_then"),
-            F.max(F.when(run == today, F.col("final_action"))).alias("action_now"),
-        )
+        .agg(action_of(day).alias("action_then"), action_of(today).alias("action_now"))
         .where(F.col("action_then") != F.col("action_now"))
     )
 
@@ -122,9 +123,13 @@ def threshold_sensitivity(
     A metric's streak does not depend on the other metric's limit, so it is computed once per setting and
     all settings share one scan, one shuffle and one sort.
     """
-    weeks, streaks, pairs, settings = by_week(*policy.seller_key), {}, [], []
+    weeks = by_week(*policy.seller_key)
+    streaks = {}
+    pairs = []
+    settings = []
     for trial, (least, *limits) in enumerate(product(min_issues, defective_limits, appearance_limits)):
-        setting, names = {"trial": trial, "min_issues": least}, []
+        setting = {"trial": trial, "min_issues": least}
+        names = []
         for metric, limit in zip(policy.metrics, limits, strict=True):
             setting[f"{metric.name}_limit"] = F.lit(limit).cast("decimal(5,4)")
             names.append(f"{metric.name}_{least}_{limit}".replace(".", "_"))
@@ -185,7 +190,8 @@ def midweek_breaches(spark: SparkSession, data_dir: str, *, policy: Policy = DEF
         breach=lambda metric: metric.breach,
         rate=lambda metric: metric.rate,
     )
-    breach, monday = F.col("breach"), is_monday("date_kpi")
+    breach = F.col("breach")
+    monday = is_monday("date_kpi")
     return (
         days.where(breach | monday)
         .groupBy(*policy.seller_key, week_monday("date_kpi").alias("week_monday"), "metric")

@@ -39,9 +39,8 @@ def weekly_breach_flags(spark: SparkSession, data_dir: str, *, policy: Policy =
 def breach_episodes(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Every unbroken run of breaching Mondays per seller and metric, with its length, peak and end."""
     runs = episodes(weekly_flags(read_table(spark, data_dir, HISTORY), policy), policy)
-    return runs.select(
-        *policy.seller_key, "metric", "first_monday", "last_monday", "weeks", "peak_rate", "clean_before", "recovered_on"
-    )
+    figures = ["first_monday", "last_monday", "weeks", "peak_rate", "clean_before", "recovered_on"]
+    return runs.select(*policy.seller_key, "metric", *figures)
 
 
 def latest_breach_streaks(

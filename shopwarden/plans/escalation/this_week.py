@@ -18,8 +18,8 @@ from shopwarden.operators.streaks import active_sellers, by_week, so_far, standi
 from shopwarden.policy import DEFAULT_POLICY, DEFAULT_RUN_DATE, Policy
 from shopwarden.session import output_folder
 from shopwarden.sources.report_csv import write_report_csv
-from shopwarden.sources.schemas import CONTACTS, HISTORY, REPORT, SELLER_ATTRIBUTES, SELLERS, table_path
-from shopwarden.sources.sinks import replace_date
+from shopwarden.sources.schemas import CONTACTS, HISTORY, REPORT, SELLER_ATTRIBUTES, SELLERS
+from shopwarden.sources.sinks import replace_dates
 from shopwarden.sources.tables import read_table, read_tables
 
 
@@ -38,10 +38,11 @@ def weekly_quality_report(
     The Monday's partition of `quality_report` is replaced and no other. A CSV copy, most urgent row first,
     goes to `quality_report_csv/<Monday>`. The report has no market column: use one `output_dir` per market.
     """
-    monday, folder = report_monday(run_date), output_folder(spark, output_dir)
+    monday = report_monday(run_date)
+    folder = output_folder(spark, output_dir)
     history, sellers, contacts = read_tables(spark, data_dir, HISTORY, SELLERS, CONTACTS)
     report = quality_report(history, sellers, contacts, run_date, policy.scoped(market, start_date))
-    stored = replace_date(report, REPORT.path(folder), monday)
+    stored = replace_dates(report, folder, REPORT.name, covers=lambda day: day == monday)
     write_report_csv(prioritize(stored).select(report_cells()), f"{folder}/{REPORT.name}_csv/{monday}")
     return stored
 
@@ -82,12 +83,14 @@ def all_markets_escalation(
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Apply the ladder to every market in one pass, and store the decisions by Monday and market."""
-    monday, policy = report_monday(run_date), policy.for_all_markets()
+    monday = report_monday(run_date)
+    policy = policy.for_all_markets()
     reported = active_sellers(standing(read_table(spark, data_dir, HISTORY), monday, policy), policy)
-    decisions = reported.select(*policy.seller_key, *policy.rates, *policy.streaks, "final_action")
-    path = table_path(output_folder(spark, output_dir), "market_escalations")
+    decisions = reported.select("date_kpi", *policy.seller_key, *policy.rates, *policy.streaks, "final_action")
+    folder = output_folder(spark, output_dir)
+    stored = replace_dates(decisions, folder, "market_escalations", lambda day: day == monday, then_by=["market"])
     # Spark files an empty partition value under null. No decision has a null market, so nothing is confused.
-    return replace_date(decisions, path, monday, partition_by=["market"]).fillna({"market": ""})
+    return stored.drop("date_kpi").fillna({"market": ""})
 
 
 def report_week_over_week(
@@ -99,7 +102,8 @@ def report_week_over_week(
     def streak_on(day: date) -> Column:
         return F.max(F.when(F.col("date_kpi") == day, F.col("longest_streak")))
 
-    before, now = is_reported("streak_before", policy), is_reported("streak_now", policy)
+    before = is_reported("streak_before", policy)
+    now = is_reported("streak_now", policy)
     movements = [
         (before & now, "stayed"),
         (now, "entered"),
@@ -120,12 +124,15 @@ def over_cap_sellers(
     spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Sellers that the report hides because a streak is past suspension, and the notice that this suppresses."""
-    monday, weeks = report_monday(run_date), so_far(by_week(*policy.seller_key))
+    monday = report_monday(run_date)
+    weeks = so_far(by_week(*policy.seller_key))
 
     def passed_cap_on(streak: str) -> Column:
         return F.max(F.when(F.col(streak) == policy.suspension_week + 1, F.col("date_kpi"))).over(weeks)
 
-    hidden_since = first_match((F.col(streak) == F.col("longest_streak"), passed_cap_on(streak)) for streak in policy.streaks)
+    hidden_since = first_match(
+        (F.col(streak) == F.col("longest_streak"), passed_cap_on(streak)) for streak in policy.streaks
+    )
     suppressed = ladder_action([F.least(*policy.streaks)], policy, otherwise=None)
     return (
         weekly_streaks(read_table(spark, data_dir, HISTORY), policy, monday)

@@ -45,8 +45,16 @@ def message_history(spark: SparkSession, data_dir: str, *, desk: Desk = DEFAULT_
 def notice_history(spark: SparkSession, data_dir: str, *, desk: Desk = DEFAULT_DESK) -> DataFrame:
     """The logged notices of every requested seller, numbered from the newest and formatted for reading."""
     return numbered_notices(read_logs(spark, data_dir), _requested(spark, data_dir), desk).select(
-        *("notice_type", "log_row", "seller_id", "notice_no", "defective_pct", "appearance_pct"),
-        *("sent_text", "response_text", "resolution_status", "notes"),
+        "notice_type",
+        "log_row",
+        "seller_id",
+        "notice_no",
+        "defective_pct",
+        "appearance_pct",
+        "sent_text",
+        "response_text",
+        "resolution_status",
+        "notes",
     )
 
 

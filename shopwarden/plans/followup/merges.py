@@ -20,23 +20,26 @@ from shopwarden.operators.opens import apply_opens, match_opens
 from shopwarden.operators.requests import LOOKUP, accepted, open_hits, rejected, request_outcomes
 from shopwarden.operators.responses import (
     NOTICE_KEY,
+    all_updates,
     apply_responses,
     first_notices,
     fold_updates,
-    link_updates,
     match_responses,
-    staff_updates,
     status_timeline,
 )
 from shopwarden.policy import DEFAULT_DESK, Desk
 from shopwarden.session import in_parallel, output_folder
 from shopwarden.sources.schemas import LOGS, MANUAL_UPDATES, REQUESTS, TRACKING, Table
 from shopwarden.sources.sinks import append_new, publish
-from shopwarden.sources.tables import read_ledger, read_logs, read_own, read_table, read_tables, union_all, union_logs
-
-
-def all_updates(requests: DataFrame, manual: DataFrame, desk: Desk) -> DataFrame:
-    return union_all(link_updates(requests, desk), staff_updates(manual))
+from shopwarden.sources.tables import (
+    read_ledger,
+    read_logs,
+    read_own,
+    read_table,
+    read_tables,
+    require_unmerged,
+    union_logs,
+)
 
 
 @dataclass(frozen=True)
@@ -84,6 +87,7 @@ class Journal:
 
 
 def _journal(spark: SparkSession, output_dir: str | None, ledger_dir: str, desk: Desk = DEFAULT_DESK) -> Journal:
+    require_unmerged(spark, ledger_dir)
     return Journal(spark, output_folder(spark, output_dir, apart_from=ledger_dir), desk)
 
 

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwarden.functions import first_match
+from shopwarden.functions import first_match, named
 from shopwarden.functions.ids import text_id
 from shopwarden.functions.text import is_yes
 from shopwarden.operators.rendering import suspension_schedule
@@ -45,14 +45,15 @@ def response_deadline_watch(
 
 def suspension_deadlines(spark: SparkSession, data_dir: str, *, desk: Desk = DEFAULT_DESK) -> DataFrame:
     """When each announced suspension starts and when the right to appeal ends."""
-    schedule = [value.alias(name) for name, value in suspension_schedule("sent_at", desk).items()]
+    schedule = named(**suspension_schedule("sent_at", desk))
     return read_ledger(spark, data_dir, LOGS[SUSPENSION]).select("log_row", "seller_id", *schedule)
 
 
 def seller_case_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per notified seller: messages, opens, the furthest stage reached and what is still unanswered."""
     tracking, logs = read_all_ledgers(spark, data_dir)
-    is_notice, answered = F.col("log_row").isNotNull(), is_yes("response_received")
+    is_notice = F.col("log_row").isNotNull()
+    answered = is_yes("response_received")
     reached = [(F.bool_or(is_notice & (F.col("email_type") == name)), name) for name in reversed(EMAIL_TYPES)]
     return (
         union_all(tracking, logs)

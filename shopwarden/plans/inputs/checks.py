@@ -9,7 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopwarden.functions import total
+from shopwarden.functions import record, total
 from shopwarden.functions.addresses import count_valid_addresses
 from shopwarden.functions.dates import report_monday_of
 from shopwarden.functions.ids import shortest_number, shown_id
@@ -25,7 +25,14 @@ from shopwarden.sources.sinks import publish
 from shopwarden.sources.tables import read_table, read_tables, union_all
 
 RULES = {
-    HISTORY.name: ["null_key", "null_count", "negative_count", "issues_exceed_delivered", "repeated_row", "unknown_seller"],
+    HISTORY.name: [
+        "null_key",
+        "null_count",
+        "negative_count",
+        "issues_exceed_delivered",
+        "repeated_row",
+        "unknown_seller",
+    ],
     SELLERS.name: ["null_key", "repeated_key"],
     CONTACTS.name: ["repeated_key", "no_valid_address"],
 }
@@ -37,7 +44,7 @@ def _any(conditions: Iterable[Column]) -> Column:
 
 def _failures(rows: DataFrame, table: Table, failing_rows: Mapping[str, Column]) -> DataFrame:
     """One row per rule that a source row breaks. `failing_rows` gives each rule's count for such a row."""
-    counts = [F.struct(F.lit(rule).alias("rule_name"), n.cast("bigint").alias("failing_rows")) for rule, n in failing_rows.items()]
+    counts = [record(rule_name=F.lit(rule), failing_rows=n.cast("bigint")) for rule, n in failing_rows.items()]
     source_row = F.to_json(F.struct(*table.columns), {"ignoreNullFields": "false", "timeZone": "UTC"})
     return (
         rows.select(*table.columns, F.inline(F.array(*counts)))
@@ -47,7 +54,8 @@ def _failures(rows: DataFrame, table: Table, failing_rows: Mapping[str, Column])
 
 
 def _history_failures(history: DataFrame, sellers: DataFrame, policy: Policy) -> DataFrame:
-    issues, delivered = [F.col(metric.source) for metric in policy.metrics], F.col("nb_orderline_delivered_30d")
+    issues = [F.col(metric.source) for metric in policy.metrics]
+    delivered = F.col("nb_orderline_delivered_30d")
     known = sellers.select(trimmed("seller_id").alias("seller"), "market", F.lit(True).alias("known")).distinct()
     different = history.groupBy(history.columns).agg(F.count("*").alias("copies"))
     broken = {
@@ -64,7 +72,8 @@ def _history_failures(history: DataFrame, sellers: DataFrame, policy: Policy) ->
 
 def _dimension_failures(rows: DataFrame, table: Table, also_key: list[str], broken: Mapping[str, Column]) -> DataFrame:
     """The given rules, plus `repeated_key` for every row of a key except one copy of its least."""
-    key, whole_row = ["seller", *also_key], F.struct(*table.columns)
+    key = ["seller", *also_key]
+    whole_row = F.struct(*table.columns)
     different = rows.groupBy(table.columns).agg(F.count("*").alias("copies")).withColumn("seller", trimmed("seller_id"))
     originals = different.dropna(subset=key).groupBy(key).agg(F.min(whole_row).alias("original"))
     counts = {rule: F.when(condition, F.col("copies")) for rule, condition in broken.items()}

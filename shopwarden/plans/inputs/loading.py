@@ -2,53 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwarden.functions import total
 from shopwarden.functions.text import non_empty, trimmed
 from shopwarden.operators.directory import directory_with_conflicts
+from shopwarden.operators.snapshots import current_snapshot
 from shopwarden.policy import DEFAULT_POLICY, DEFAULT_RUN_DATE, Policy
 from shopwarden.session import in_parallel, output_folder
-from shopwarden.sources.schemas import LOADED_HISTORY, SELLER_ATTRIBUTES, SELLERS, table_path
-from shopwarden.sources.sinks import publish, read_back, replace_date, replace_partitions
-from shopwarden.sources.tables import read_table
+from shopwarden.sources.schemas import LOADED_HISTORY, SELLER_ATTRIBUTES, SELLERS
+from shopwarden.sources.sinks import publish, replace_dates
+from shopwarden.sources.tables import read_output, read_table, union_all
 
 HISTORY_QUARANTINE = "quality_history_quarantine"
 
 
-def _can_be_placed() -> Column:
-    return F.col("date_kpi").isNotNull() & non_empty("market").isNotNull() & F.col("seller_id").isNotNull()
-
-
-def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return rows.where(_can_be_placed()).withColumn("seller_id", trimmed("seller_id")), rows.where(~_can_be_placed())
+def _store(rows: DataFrame, folder: str, days: Collection[date | None]) -> None:
+    has_key = F.isnotnull("date_kpi") & non_empty("market").isNotNull() & F.isnotnull("seller_id")
+    placed = rows.where(has_key).withColumn("seller_id", trimmed("seller_id"))
+    in_parallel(
+        rows.sparkSession,
+        lambda: replace_dates(placed, folder, LOADED_HISTORY.name, lambda day: day in days, then_by=["market"]),
+        lambda: replace_dates(rows.where(~has_key), folder, HISTORY_QUARANTINE, lambda day: day in days),
+    )
 
 
 def load_history(rows: DataFrame, folder: str) -> None:
-    """Store snapshot rows by date and market, replacing only the combinations that `rows` holds.
+    """Store snapshot rows by date and market, replacing the dates that `rows` holds and no others.
 
-    Rows without a date, a market or a seller go to a quarantine table, which is replaced date by date.
+    Rows without a date, a market or a seller go to a quarantine table, whose dates are replaced likewise.
     """
-    good, bad = _split(rows)
-    in_parallel(
-        rows.sparkSession,
-        lambda: replace_partitions(good, LOADED_HISTORY.path(folder), ["date_kpi", "market"]),
-        lambda: replace_partitions(bad, table_path(folder, HISTORY_QUARANTINE), ["date_kpi"]),
-    )
+    _store(rows, folder, {row.date_kpi for row in rows.select("date_kpi").distinct().collect()})
 
 
-def reload_history_date(rows: DataFrame, folder: str, day: date) -> None:
-    """Make the rows dated `day` all that is stored for it, even in markets that no longer have any."""
-    good, bad = _split(rows.where(F.col("date_kpi") == day))
-    in_parallel(
-        rows.sparkSession,
-        lambda: replace_date(good, LOADED_HISTORY.path(folder), day, partition_by=["market"]),
-        lambda: replace_date(bad, table_path(folder, HISTORY_QUARANTINE), day),
-    )
+def reload_history_date(rows: DataFrame, folder: str, day: date, market: str | None = None) -> None:
+    """Make the rows dated `day` all that is stored for that date, or for just one market on that date."""
+    rows = current_snapshot(rows, day)
+    if market is not None:
+        in_that_market = F.col("market").eqNullSafe(market)
+        names = (LOADED_HISTORY.name, HISTORY_QUARANTINE)
+        stored = union_all(*[read_output(rows.sparkSession, folder, name, rows.schema) for name in names])
+        rows = union_all(rows.where(in_that_market), current_snapshot(stored, day).where(~in_that_market))
+    _store(rows, folder, {day})
 
 
 def history_partitioned_load(
@@ -63,12 +62,13 @@ def history_partitioned_load(
 
     A job that reads the output folder opens only the Mondays and the market that it scores.
     """
-    raw, folder = read_table(spark, data_dir, LOADED_HISTORY), output_folder(spark, output_dir, apart_from=data_dir)
+    raw = read_table(spark, data_dir, LOADED_HISTORY)
+    folder = output_folder(spark, output_dir, apart_from=data_dir)
     load_history(raw, folder)
     for day in reload_dates:
         reload_history_date(raw, folder, day)
     return (
-        read_back(raw, LOADED_HISTORY.path(folder))
+        read_output(spark, folder, LOADED_HISTORY.name, LOADED_HISTORY.schema)
         .groupBy("market", "date_kpi")
         .agg(
             F.count("*").alias("n_rows"),
@@ -81,7 +81,8 @@ def history_partitioned_load(
 
 def seller_directory(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """One dependable row per seller and market, showing where the source disagrees with itself."""
-    sellers, folder = read_table(spark, data_dir, SELLERS), output_folder(spark, output_dir)
+    sellers = read_table(spark, data_dir, SELLERS)
+    folder = output_folder(spark, output_dir)
     directory = directory_with_conflicts(sellers, DEFAULT_POLICY.for_all_markets()).select(
         "seller_id", "market", *SELLER_ATTRIBUTES, "source_rows", "versions"
     )

@@ -19,7 +19,8 @@ SKETCH_PRECISION = 14
 
 def market_rate_rollup(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Issue rates per Monday by market, tier and activity, with subtotals. `depth` counts the levels in use."""
-    policy, levels = policy.for_all_markets(), ["market", "seller_tiering", "type_of_activity"]
+    policy = policy.for_all_markets()
+    levels = ["market", "seller_tiering", "type_of_activity"]
     history, sellers = read_tables(spark, data_dir, HISTORY, SELLERS)
     sums = [F.sum(name).alias(name) for name in count_columns(policy)]
     # Subtotals are taken from the finest groups, so the sellers' rows are not copied once per level.
@@ -45,7 +46,8 @@ def top_issue_contributors(
 
     Every task keeps only its own best `places` per group before the shuffle, so no task ranks a whole market.
     """
-    policy, group = policy.for_all_markets(), ["market", "date_kpi", "metric"]
+    policy = policy.for_all_markets()
+    group = ["market", "date_kpi", "metric"]
     sums = weekly_sums(read_table(spark, data_dir, HISTORY), policy)
     # With `delivered` in the unpivoted part, ranks and totals need the same sums, and Spark computes them once.
     figures = {"issues": lambda metric: metric.name, "delivered": lambda _: "delivered"}
@@ -55,13 +57,15 @@ def top_issue_contributors(
         sellers.withColumn("place", place)
         .where(F.col("place") <= places)
         .join(sellers.groupBy(group).agg(F.sum("issues").alias("all_issues")), group)
-        .select(*group, "place", "seller_id", "issues", "delivered", (F.col("issues") / F.col("all_issues")).alias("issue_share"))
+        .withColumn("issue_share", F.col("issues") / F.col("all_issues"))
+        .select(*group, "place", "seller_id", "issues", "delivered", "issue_share")
     )
 
 
 def approx_rate_quantiles(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Where the thresholds sit among sellers: median, 90th and 99th percentile rate per market, Monday and metric."""
-    policy, shares = policy.for_all_markets(), {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    policy = policy.for_all_markets()
+    shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     rates = with_rates(weekly_sums(read_table(spark, data_dir, HISTORY), policy).where(F.col("delivered") > 0), policy)
     quantiles = F.percentile_approx("rate", list(shares.values()), QUANTILE_ACCURACY)
     return (

@@ -12,9 +12,14 @@ DEFAULT_RUN_AT = datetime(2025, 9, 15, tzinfo=timezone.utc)
 
 # Words that are stored in the report and the ledgers.
 NO_ACTION = "No Action"
-YES, NO = "Yes", "No"
-PENDING, IN_PROGRESS, RESOLVED = "Pending", "In Progress", "Resolved"
-CRITICAL, ALERTING, HISTORICAL = "Critical", "Alerting", "Historical"
+YES = "Yes"
+NO = "No"
+PENDING = "Pending"
+IN_PROGRESS = "In Progress"
+RESOLVED = "Resolved"
+CRITICAL = "Critical"
+ALERTING = "Alerting"
+HISTORICAL = "Historical"
 
 
 @dataclass(frozen=True)

@@ -2,17 +2,23 @@
 
 Plain Parquet cannot be changed in place or swapped atomically. A table that changes is therefore a
 folder of numbered versions, and a version counts only once Spark has marked it complete. Nothing is
-ever removed here: old and unfinished versions are left to the storage's own retention rules.
+ever removed here: superseded and unfinished versions stay until their owner clears them.
 """
 
 from __future__ import annotations
 
 import uuid
+from datetime import date
 
 from pyspark.sql import SparkSession
 
 COMPLETE = "_SUCCESS"
 
+# Versions are named like partitions, so that Spark can read folders of several versions in one scan.
+VERSION = "table_version"
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
@@ -58,19 +64,31 @@ def mark(spark: SparkSession, folder: str, marker: str) -> None:
 
 def versions(spark: SparkSession, path: str, marker: str = COMPLETE, number: int | None = None) -> dict[int, str]:
     """By version number, the folders under `path` that carry the marker; only one, if `number` is given."""
-    digits = "[0-9]*" if number is None else f"{number:08d}"
-    names = [found.split("/")[-2] for found in matching(spark, f"{path}/v{digits}-*/{marker}")]
-    return {int(name[1:].partition("-")[0]): f"{path}/{name}" for name in names}
+    digits = "*" if number is None else f"{number:08d}"
+    names = [found.split("/")[-2] for found in matching(spark, f"{path}/{VERSION}={digits}-*/{marker}")]
+    return {int(name.partition("=")[2].partition("-")[0]): f"{path}/{name}" for name in names}
 
 
 def new_version(spark: SparkSession, path: str, number: int | None = None) -> str:
     """An unused folder for a version, by default the next. Every attempt gets a folder of its own."""
     if number is None:
         number = max(versions(spark, path), default=0) + 1
-    return f"{path}/v{number:08d}-{uuid.uuid4().hex[:8]}"
+    return f"{path}/{VERSION}={number:08d}-{uuid.uuid4().hex[:8]}"
 
 
 def current_version(spark: SparkSession, path: str) -> str:
     """The newest complete version under `path`, or `path` itself for a table without versions."""
     found = versions(spark, path)
     return found[max(found)] if found else path
+
+
+def current_dates(spark: SparkSession, path: str) -> dict[date | None, str]:
+    """For a table whose versions are divided by `date_kpi`: each date's folder in the newest version that has it."""
+    complete = set(versions(spark, path).values())
+    current = {}
+    for found in matching(spark, f"{path}/{VERSION}=*/date_kpi=*") if complete else []:
+        version, partition = found.split("/")[-2:]
+        day = partition.partition("=")[2]
+        if f"{path}/{version}" in complete:
+            current[None if day == _NULL_PARTITION else date.fromisoformat(day)] = f"{path}/{version}/{partition}"
+    return current

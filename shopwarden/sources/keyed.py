@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopwarden.functions import named
 from shopwarden.sources import folders
 from shopwarden.sources.schemas import FLAG, LONG, Table
 from shopwarden.sources.tables import empty_table
@@ -40,7 +41,8 @@ class KeyedTable:
         return f"{self.folder}/{self.table.name}/snapshots"
 
     def last_revision(self) -> int | None:
-        return max([*folders.versions(self.spark, self._changes), *folders.versions(self.spark, self._snapshots)], default=None)
+        stored = folders.versions(self.spark, self._changes) | folders.versions(self.spark, self._snapshots)
+        return max(stored, default=None)
 
     def has_revision(self, revision: int) -> bool:
         last = self.last_revision()
@@ -75,7 +77,7 @@ class KeyedTable:
         if self.has_revision(revision):
             raise ValueError(f"{self.table.name} is already at or past revision {revision}")
         withdrawn = F.col(WITHDRAWN).eqNullSafe(True) if WITHDRAWN in rows.columns else F.lit(False)
-        change = rows.select(*self.table.columns, F.lit(revision).cast("bigint").alias("revision"), withdrawn.alias(WITHDRAWN))
+        change = rows.select(*self.table.columns, *named(revision=F.lit(revision).cast("bigint"), withdrawn=withdrawn))
         change.write.parquet(folders.new_version(self.spark, self._changes, revision))
         if len(self._live_folders()[1]) >= self.compact_after:
             self.read().write.parquet(folders.new_version(self.spark, self._snapshots, revision))

@@ -9,8 +9,13 @@ from pyspark.sql import types as T
 
 from shopwarden.policy import NOTICE_TYPES
 
-TEXT, INT, LONG, DOUBLE = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType()
-FLAG, DATE, INSTANT = T.BooleanType(), T.DateType(), T.TimestampType()
+TEXT = T.StringType()
+INT = T.IntegerType()
+LONG = T.LongType()
+DOUBLE = T.DoubleType()
+FLAG = T.BooleanType()
+DATE = T.DateType()
+INSTANT = T.TimestampType()
 
 
 def fields(**types: T.DataType) -> T.StructType:

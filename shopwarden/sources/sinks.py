@@ -1,37 +1,31 @@
 """Writes that can be repeated: a second run, or a retry after a stop, leaves the same table behind.
 
-Each table is assumed to have one writer at a time.
+No write overwrites or removes a file. Each table is assumed to have one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopwarden.session import materialize
 from shopwarden.sources import folders
 from shopwarden.sources.schemas import Table, table_path
 from shopwarden.sources.tables import read_own
 
 
-def read_back(rows: DataFrame, path: str) -> DataFrame:
+def _read_back(rows: DataFrame, path: str) -> DataFrame:
     """What is stored under `path`, with the columns and types of `rows`."""
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
 
-def _clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Bring each partition's rows together for few files, while Spark splits any partition that is too large."""
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
-
-
 def publish(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the next version of a table and return it read back. Until it is complete, readers see the last one."""
     version = folders.new_version(rows.sparkSession, table_path(folder, name))
     rows.write.partitionBy(*partition_by).parquet(version)
-    return read_back(rows, version)
+    return _read_back(rows, version)
 
 
 def publish_text(rows: DataFrame, text: Column, folder: str, name: str) -> None:
@@ -53,35 +47,30 @@ def append_new(rows: DataFrame, folder: str, table: Table, key: Sequence[str]) -
     append(not_yet_stored(rows, folder, table, key), folder, table)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace the partitions that `rows` has data for and leave all others as they are."""
-    writer = _clustered(rows, partition_by).write.partitionBy(*partition_by)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-
-
-def replace_date(rows: DataFrame, path: str, day: date, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Make `rows` the whole content of one `date_kpi` partition, even if there are none, and read it back."""
-    partition = f"{path}/date_kpi={day.isoformat()}"
-    writer = _clustered(rows.drop("date_kpi"), partition_by).write.partitionBy(*partition_by)
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(partition)
-    stored = rows.sparkSession.read.schema(rows.schema).option("basePath", path).parquet(partition)
-    return stored.selectExpr(*rows.columns)
-
+def replace_dates(
+    rows: DataFrame, folder: str, name: str, covers: Callable[[date | None], bool], then_by: Sequence[str] = ()
+) -> DataFrame:
+    """Replace the `date_kpi` partitions that `rows` has, empty any others that `covers` accepts, and keep the rest.
 
-def replace_date_range(rows: DataFrame, path: str, first: date, last: date) -> None:
-    """Make `rows` the whole content of the `date_kpi` partitions in a range; one that gets no rows is emptied."""
-    stored = folders.matching(rows.sparkSession, f"{path}/date_kpi=[0-9]*")
-    stale = {day for found in stored if first <= (day := date.fromisoformat(found.rpartition("=")[2])) <= last}
-    if stale:
-        rows = materialize(rows)
-        stale -= set(rows.agg(F.collect_set("date_kpi")).first()[0])
-    replace_partitions(rows, path, ["date_kpi"])
-    for day in stale:
-        replace_date(rows.limit(0), path, day)
+    The new partitions form a version of their own, so they take over together or, after a failure, not at
+    all. Returns them read back.
+    """
+    spark = rows.sparkSession
+    path = table_path(folder, name)
+    version = folders.new_version(spark, path)
+    for day, partition in folders.current_dates(spark, path).items():
+        if covers(day):
+            folders.make_folder(spark, f"{version}/{partition.rpartition('/')[2]}")
+    # Rebalancing brings a partition's rows together for few files, and splits a partition that is too large.
+    clustered = rows.hint("rebalance", "date_kpi", *then_by)
+    clustered.write.mode("append").partitionBy("date_kpi", *then_by).parquet(version)
+    return _read_back(rows, version)
 
 
 def write_batch(rows: DataFrame, folder: str, name: str, batch_id: int) -> None:
     """Store a micro-batch's rows under its ID, unless an earlier attempt at that batch already did."""
-    spark, path = rows.sparkSession, f"{folder}/{name}"
+    spark = rows.sparkSession
+    path = f"{folder}/{name}"
     if batch_id not in folders.versions(spark, path, number=batch_id):
-        rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.parquet(folders.new_version(spark, path, batch_id))
+        batch = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        batch.write.parquet(folders.new_version(spark, path, batch_id))

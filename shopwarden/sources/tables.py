@@ -51,9 +51,15 @@ def union_all(*frames: DataFrame) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
 
 
-def read_output(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Any table of a folder as it is now, whether or not it is kept in versions."""
-    return spark.read.parquet(folders.current_version(spark, table_path(folder, name)))
+def read_output(spark: SparkSession, folder: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """Any table of a folder as it is now: plain Parquet, its newest version, or the newest version of each date."""
+    path = table_path(folder, name)
+    reader = spark.read.schema(schema) if schema else spark.read
+    newest = folders.current_version(spark, path)
+    dates = folders.current_dates(spark, path) if newest != path else {}
+    if dates:
+        return reader.option("basePath", path).parquet(*dates.values()).drop(folders.VERSION)
+    return reader.parquet(newest)
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
@@ -108,3 +114,9 @@ def read_logs(spark: SparkSession, folder: str) -> DataFrame:
 def read_all_ledgers(spark: SparkSession, folder: str) -> list[DataFrame]:
     """The tracking ledger and the united logs."""
     return in_parallel(spark, partial(read_ledger, spark, folder, TRACKING), partial(read_logs, spark, folder))
+
+
+def require_unmerged(spark: SparkSession, folder: str) -> None:
+    """Refuse a merge's output where the ledgers themselves are needed: its events would be applied twice."""
+    if any(folders.versions(spark, ledger.path(folder)) for ledger in (TRACKING, *LOGS.values())):
+        raise ValueError(f"{folder} holds merged ledgers; name the folder that dispatches write to")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,8 @@ def standing_table(spark: SparkSession, state_dir: str, policy: Policy = DEFAULT
 
 def follow_streaks(spark: SparkSession, feed: Feed, state_dir: str, policy: Policy = DEFAULT_POLICY) -> StreamingQuery:
     """A batch is summed per seller and Monday first; only the sellers in it are scored again."""
-    seller, counts = policy.seller_key, count_columns(policy)
+    seller = policy.seller_key
+    counts = count_columns(policy)
 
     def merge_batch(rows: DataFrame, batch_id: int) -> None:
         table = standing_table(rows.sparkSession, state_dir, policy)
@@ -73,7 +75,9 @@ def stream_streak_state(
     return standing_table(spark, folder, policy).read().drop("weeks")
 
 
-def follow_sheet(spark: SparkSession, feed: Feed, dispatcher: Dispatcher, clock: Callable[[], datetime]) -> StreamingQuery:
+def follow_sheet(
+    spark: SparkSession, feed: Feed, dispatcher: Dispatcher, clock: Callable[[], datetime]
+) -> StreamingQuery:
     """Dispatch each batch of sheet rows at the time that `clock` gives, and record the batch's counters."""
     folder = dispatcher.ledgers.folder
 
@@ -96,7 +100,8 @@ def stream_notice_dispatch(
     """Dispatch sheet rows as they land, each message once even if its row comes again, and return the outbox."""
     dispatcher = open_dispatcher(spark, data_dir, ledger_dir, desk, policy)
     ledgers = dispatcher.ledgers
-    work_off(spark, data_dir, ledgers.folder, [SHEET], lambda feed: follow_sheet(spark, feed, dispatcher, lambda: run_at))
+    follow = partial(follow_sheet, spark, dispatcher=dispatcher, clock=lambda: run_at)
+    work_off(spark, data_dir, ledgers.folder, [SHEET], follow)
     return ledgers.outbox().select(
         "date_text", "seller_id", "email_type", "email", "recipient_pos", "recipient", "tracking_id"
     )

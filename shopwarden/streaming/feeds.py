@@ -71,11 +71,12 @@ def work_off(
 ) -> None:
     """Run a query over the given tables of `data_dir`, in about `batches` micro-batches, until none is left.
 
-    Tables that are folders are streamed where they lie, and a later call picks up only their new files.
-    A single file cannot be streamed in parts, so its rows are delivered to a landing folder in the order
+    Plain folders of files are streamed where they lie, and a later call picks up only their new files.
+    A single file or a versioned table cannot be, so its rows are delivered to a landing folder in the order
     they arrived; the query stops after each delivery and resumes from its checkpoint for the next.
     """
-    if all(folders.is_folder(spark, table.path(data_dir)) for table in tables):
+    paths = [table.path(data_dir) for table in tables]
+    if all(folders.is_folder(spark, path) and not folders.versions(spark, path) for path in paths):
         files = max(len(rows.inputFiles()) for rows in read_tables(spark, data_dir, *tables))
         follow(Feed(data_dir, min(math.ceil(files / batches), Feed.files_per_batch))).awaitTermination()
         return

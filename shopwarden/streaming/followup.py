@@ -65,7 +65,8 @@ def follow_opens(spark: SparkSession, feed: Feed, ledger_dir: str, state_dir: st
     """The ledger is looked at anew for every batch, so messages registered in the meantime are known."""
 
     def merge_batch(hits: DataFrame, batch_id: int) -> None:
-        table, tracking = open_table(hits.sparkSession, state_dir), read_ledger(hits.sparkSession, ledger_dir, TRACKING)
+        table = open_table(hits.sparkSession, state_dir)
+        tracking = read_ledger(hits.sparkSession, ledger_dir, TRACKING)
         messages = materialize(tracking.join(hits.select("tracking_id").distinct(), "tracking_id", "left_semi"))
         matched = match_opens(hits, messages)
         tallies = (
@@ -83,7 +84,8 @@ def stream_open_tracking(
 ) -> DataFrame:
     """The open time and view count of every message that was hit, kept current as hits arrive."""
     folder = output_folder(spark, output_dir)
-    work_off(spark, data_dir, folder, [REQUESTS], lambda feed: follow_opens(spark, feed, ledger_dir or data_dir, folder))
+    ledger_dir = ledger_dir or data_dir
+    work_off(spark, data_dir, folder, [REQUESTS], lambda feed: follow_opens(spark, feed, ledger_dir, folder))
     return open_table(spark, folder).read().drop("first_hit", "hits")
 
 
@@ -111,7 +113,8 @@ def stream_response_status(
     desk: Desk = DEFAULT_DESK,
 ) -> DataFrame:
     """The status of every notice that was updated by link. The latest update wins, whenever it arrives."""
-    folder, ledger_dir = output_folder(spark, output_dir), ledger_dir or data_dir
+    folder = output_folder(spark, output_dir)
+    ledger_dir = ledger_dir or data_dir
     work_off(spark, data_dir, folder, [REQUESTS], lambda feed: follow_responses(spark, feed, ledger_dir, folder, desk))
     return response_table(spark, folder).read().drop("by_staff", "update_id")
 
@@ -126,7 +129,8 @@ def follow_unopened(spark: SparkSession, feed: Feed, state_dir: str, desk: Desk
     )
 
     def merge_batch(arrivals: DataFrame, batch_id: int) -> None:
-        session, table = arrivals.sparkSession, alert_table(arrivals.sparkSession, state_dir)
+        session = arrivals.sparkSession
+        table = alert_table(arrivals.sparkSession, state_dir)
         if table.has_revision(batch_id):
             return
         opens = arrivals.dropna(subset="ts").select(EARLIER_OPENS.columns)
@@ -141,8 +145,9 @@ def follow_unopened(spark: SparkSession, feed: Feed, state_dir: str, desk: Desk
             .select("tracking_id", F.lit(True).alias(WITHDRAWN))
             .distinct()
         )
-        # New and unseen raises an alert; stored and seen withdraws one.
-        table.upsert(watched.join(seen, "tracking_id", "left").where(F.isnull("is_new") != F.isnull(WITHDRAWN)), batch_id)
+        raised = F.isnotnull("is_new") & F.isnull(WITHDRAWN)
+        withdrawn = F.isnull("is_new") & F.isnotnull(WITHDRAWN)
+        table.upsert(watched.join(seen, "tracking_id", "left").where(raised | withdrawn), batch_id)
 
     arrivals = union_all(messages, open_hits(feed.read(spark, REQUESTS)))
     return feed.start(arrivals.writeStream.foreachBatch(merge_batch), state_dir, "unopened")

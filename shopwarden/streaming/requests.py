@@ -20,7 +20,7 @@ from shopwarden.operators.requests import (
 )
 from shopwarden.operators.sessions import hit_bursts, merge_sessions, with_session_start
 from shopwarden.policy import DEFAULT_DESK, Desk
-from shopwarden.session import output_folder
+from shopwarden.session import output_folder, temporary_setting
 from shopwarden.sources.keyed import WITHDRAWN, KeyedTable
 from shopwarden.sources.schemas import INSTANT, LONG, REQUESTS, TEXT, Table, fields
 from shopwarden.sources.tables import read_own, union_all
@@ -28,12 +28,28 @@ from shopwarden.streaming.feeds import Feed, work_off
 
 SESSION_GAP = timedelta(minutes=30)
 
-TRAFFIC_COUNTERS = {"opens": OPEN, "updates": UPDATE, "invalid": INVALID, "lookups": LOOKUP, "unrecognised": UNRECOGNISED}
+TRAFFIC_COUNTERS = {
+    "opens": OPEN,
+    "updates": UPDATE,
+    "invalid": INVALID,
+    "lookups": LOOKUP,
+    "unrecognised": UNRECOGNISED,
+}
+
+# Every task sends on just one row per hour, so this is enough however many requests there are.
+TRAFFIC_STATE_PARTITIONS = 2
 
 ROUTED_REQUESTS = Table(
     "routed_requests",
     fields(
-        request_id=LONG, ts=INSTANT, kind=TEXT, tracking_id=TEXT, seller_id=TEXT, email_type=TEXT, status=TEXT, notes=TEXT
+        request_id=LONG,
+        ts=INSTANT,
+        kind=TEXT,
+        tracking_id=TEXT,
+        seller_id=TEXT,
+        email_type=TEXT,
+        status=TEXT,
+        notes=TEXT,
     ),
 )
 
@@ -84,7 +100,9 @@ def follow_traffic(spark: SparkSession, feed: Feed, state_dir: str) -> Streaming
         else:
             table.upsert(changed, batch_id)
 
-    return feed.start(hours.writeStream.outputMode("update").foreachBatch(upsert_hours), state_dir, "traffic")
+    # A query takes its number of state stores from this setting when it first starts.
+    with temporary_setting(spark, "spark.sql.shuffle.partitions", TRAFFIC_STATE_PARTITIONS):
+        return feed.start(hours.writeStream.outputMode("update").foreachBatch(upsert_hours), state_dir, "traffic")
 
 
 def stream_request_traffic(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -105,7 +123,8 @@ def follow_sessions(spark: SparkSession, feed: Feed, state_dir: str, gap: timede
         superseded = spans.where(F.isnull("is_new") & (F.col("first_hit") != F.col("session_start")))
         table.upsert(union_all(changed, superseded.withColumn(WITHDRAWN, F.lit(True))), batch_id)
 
-    return feed.start(open_hits(feed.read(spark, REQUESTS)).writeStream.foreachBatch(merge_batch), state_dir, "sessions")
+    hits = open_hits(feed.read(spark, REQUESTS))
+    return feed.start(hits.writeStream.foreachBatch(merge_batch), state_dir, "sessions")
 
 
 def stream_view_sessions(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

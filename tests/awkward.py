@@ -18,7 +18,7 @@ from tests.builders import HEADER, Row, midnight, monday, templates
 LONG_ID = "1234567890123456789012"
 IDS = [
     *("7", "007", "7.0", "7.50", "7.5", "7.", "7e0", "-7", "７", "7AP", "7APAP", "7ap", "7 AP", "AP", "0", "00.00"),
-    *(" 12", "12\t", "\xa012　", "12\n", " 12", "012AP", "", " ", None, LONG_ID, LONG_ID[:-1] + "3"),
+    *(" 12", "12\t", "\xa012\u3000", "12\n", "\u200312", "012AP", "", " ", None, LONG_ID, LONG_ID[:-1] + "3"),
     *("a b&c=d/é~*'(!)%21+", "<i>", "😀", "ｚ", "{seller_name}"),
     *map(str, range(100, 112)),
 ]
@@ -27,7 +27,7 @@ NAMES = [
     *("{seller_id} {seller_name}", "two\nlines", "old\r\nbreak", "lone\rreturn", 'a,"b",c', "#note", '"', "null"),
 ]
 ADDRESSES = [
-    *("a@shop.example", "A@Shop.Example", "é@shop.example", "É@shop.example", " b@shop.example　", "c@x.y\n"),
+    *("a@shop.example", "A@Shop.Example", "é@shop.example", "É@shop.example", " b@shop.example\u3000", "c@x.y\n"),
     *("", "bad", "a@b", "a@.b", "a@b.", "a@..b", "@b.c", "a@@b.c", "a＠b.c", "a b@c.d", "a@b.c;d@e.f", "a@b\xa0c.d"),
 ]
 TYPES = [*EMAIL_TYPES * 3, "send first warning", "Send Last Warning ", "Send Reminder", "", None]
@@ -35,17 +35,20 @@ FLAGS = ["Yes", "Yes", "No", "No", "No", "yes", "", None]
 STATUSES = ["Pending", "In Progress", "Resolved", "Resolved", " Resolved ", "straße", "<b>", "", " ", None]
 NOTES = ["", "", " ", None, "called", " called again\t", "No notes", "a & <b>\nc"]
 LABELS = ["Critical", "Alerting", "Historical", "", "", "", None, "<Ö>"]
-RATE_CELLS = ["0.0425", "0.00125", "0.010050", "-0.5", "-0", "1", "1e-3", ".5", "5.", " 0.1", "0.1\n", "NaN", "４", "", None]
+RATE_CELLS = ["0.0425", "0.00125", "0.010050", "-0.5", "-0", "1"]
+RATE_CELLS += ["1e-3", ".5", "5.", " 0.1", "0.1\n", "NaN", "４", "", None]
 COUNT_CELLS = ["0", "1", "4", "007", "-3", "+3", "3.0", "9223372036854775807", "9223372036854775808", "5\n", "", None]
 DATE_CELLS = ["2025-09-15", "2025-09-15", "2025-09-08", "2024-02-29", "2025-02-30", "2025-9-8", "2025-09-08 ", "", None]
 
 # Issues and deliveries: clean, breaching, right on a threshold, on a rounding tie, negative and undefined.
-COUNTS = [(0, 0, 1000), (3, 0, 100), (1000, 250, 33333), (1, 1, 2), (5, 5, 0), (-2, -1, 640), (3, 3, -2), (None, None, None)]
+COUNTS = [(0, 0, 1000), (3, 0, 100), (1000, 250, 33333), (1, 1, 2)]
+COUNTS += [(5, 5, 0), (-2, -1, 640), (3, 3, -2), (None, None, None)]
 BREACHES = [(41, 0, 640), (41, 0, 640), (4, 1, 100), (0, 2, 200), (50, 50, 1000), (50, 50, 1000), (9, None, 10)]
 
 # Steps that land on both sides of every time limit, and of midnight in Tokyo.
 DELAYS = [timedelta(minutes=m) for m in (0, 0, -1, 29, 30, 60, 61, 24 * 60, 48 * 60, 48 * 60 + 1, 7 * 24 * 60)]
 DELAYS += [timedelta(minutes=30, microseconds=1), timedelta(microseconds=999_999)]
+LOAD_DELAYS = [timedelta(hours=-3)] * 12 + [timedelta(0), timedelta(microseconds=1), timedelta(7), timedelta(40)]
 SEND_TIMES = [
     DEFAULT_RUN_AT - timedelta(days=days, hours=hours)
     for days in (0, 1, 2, 3, 7, 30, 35, 42, 70, 105)
@@ -72,7 +75,7 @@ class _Draw(random.Random):
 
 def _history(draw: _Draw) -> list[Row]:
     def row(seller_id: str | None, day: date | None, counts: tuple, market: str | None = "JP") -> Row:
-        delay = draw.choice([timedelta(hours=-3)] * 12 + [timedelta(0), timedelta(microseconds=1), timedelta(weeks=1), timedelta(days=40)])
+        delay = draw.choice(LOAD_DELAYS)
         values = (day, market, seller_id, *counts, midnight(day or monday(1)) + delay)
         return dict(zip(schemas.LOADED_HISTORY.columns, values, strict=True))
 
@@ -83,7 +86,8 @@ def _history(draw: _Draw) -> list[Row]:
             counts = counts if draw.random() < 0.7 else draw.choice(COUNTS + BREACHES)
             rows += [row(seller_id, monday(week), counts) for _ in range(draw.choice([0, 1, 1, 1, 1, 1, 1, 2]))]
     for _ in range(600):
-        day = draw.choice([None, monday(26), monday(25), *[monday(draw.randint(-1, 27)) + timedelta(draw.randrange(7))] * 7])
+        any_day = monday(draw.randint(-1, 27)) + timedelta(draw.randrange(7))
+        day = draw.choice([None, monday(26), monday(25), *[any_day] * 7])
         market = draw.choice(["JP", "JP", "JP", "FR", "jp", "JP ", "007", "a/b=%", "", None])
         rows.append(row(draw.choice(IDS), day, draw.choice(COUNTS + BREACHES), market))
     rows += [row("4821AP", monday(draw.randint(22, 27)), BREACHES[0]) for _ in range(len(rows) // 2)]
@@ -104,7 +108,8 @@ def _sheet(draw: _Draw) -> list[Row]:
 
 
 def _templates() -> list[Row]:
-    names = ["seller_name", "seller_id", "time_period", "longest_streak", "suspension_date", "appeal_deadline", "unknown"]
+    names = ["seller_name", "seller_id", "time_period", "longest_streak"]
+    names += ["suspension_date", "appeal_deadline", "unknown"]
     names += [f"{metric}_{part}" for metric in schemas.REPORT_METRICS for part in ("pct", "label", "class", "weeks")]
     rows = templates("100% {} %s $1 {" + "|".join(f"{{{name}}}" for name in names) + "}")
     rows = {row["template_name"]: {**row, "html_body": row["template_name"] + row["html_body"]} for row in rows}
@@ -119,19 +124,15 @@ def _templates() -> list[Row]:
 def _log(draw: _Draw, size: int) -> list[Row]:
     rates = [0.0425, 0.00125, 0.01005, -0.5, 0.0, math.nan, math.inf, None]
     kinds = [rates, LABELS, rates, LABELS, [1, 4, None], [0, 5, None]]
-    return [
-        dict(
-            zip(
-                schemas.LOG_SCHEMA.fieldNames(),
-                (
-                    *(log_row, draw.seller(), draw.choice(NAMES), draw.choice([*ADDRESSES, None]), *map(draw.choice, kinds)),
-                    *(draw.sent_at(), draw.moment(nullable=True), *map(draw.choice, [FLAGS, STATUSES, NOTES])),
-                ),
-                strict=True,
-            )
-        )
-        for log_row in draw.sample(range(2, 3 * size), size)
-    ]
+
+    def row(log_row: int) -> Row:
+        recipient = (log_row, draw.seller(), draw.choice(NAMES), draw.choice([*ADDRESSES, None]))
+        figures = [draw.choice(kind) for kind in kinds]
+        times = (draw.sent_at(), draw.moment(nullable=True))
+        response = [draw.choice(kind) for kind in (FLAGS, STATUSES, NOTES)]
+        return dict(zip(schemas.LOG_SCHEMA.fieldNames(), [*recipient, *figures, *times, *response], strict=True))
+
+    return [row(log_row) for log_row in draw.sample(range(2, 3 * size), size)]
 
 
 def _requests(draw: _Draw) -> list[Row]:

@@ -49,10 +49,11 @@ def snapshot(seller_id: str | None, day: date, defective=0, appearance=0, delive
 def series(seller_id: str, defective: str, appearance: str = "", **other: Any) -> list[Row]:
     """One snapshot per character from the first tracked week: X is a breach, a dot is clean and _ has no row."""
     weeks = enumerate(zip(defective, appearance or "." * len(defective), strict=True), start=1)
-    return [snapshot(seller_id, monday(n), 50 * (d == "X"), 50 * (a == "X"), **other) for n, (d, a) in weeks if d != "_"]
+    issues = {"X": 50, ".": 0}
+    return [snapshot(seller_id, monday(n), issues[d], issues[a], **other) for n, (d, a) in weeks if d != "_"]
 
 
-def sheet_row(row_no: int, action: str | None = FIRST, email: str | None = "a@shop.example", **cells: str | None) -> Row:
+def sheet_row(row_no: int, action: str | None = FIRST, email: str | None = "a@shop.example", **cells: str) -> Row:
     values = {"date_kpi": "2025-09-15", "seller_id": str(row_no), "final_email_action": action, "email": email, **cells}
     return {"row_no": row_no, "cells": [values.get(name, "") for name in REPORT.columns]}
 
@@ -80,8 +81,8 @@ def message(tracking_id: str, seller_id: str | None = "7", **other: Any) -> Row:
 
 
 def notice(log_row: int, seller_id: str | None = "7", **other: Any) -> Row:
-    row = {"email": "a@shop.example", "sent_at": SENT, "response_received": "No", "resolution_status": "Pending", "notes": ""}
-    return {"log_row": log_row, "seller_id": seller_id, **row, **other}
+    row = {"sent_at": SENT, "response_received": "No", "resolution_status": "Pending", "notes": ""}
+    return {"log_row": log_row, "seller_id": seller_id, "email": "a@shop.example", **row, **other}
 
 
 def request(request_id: int, ts: datetime, **params: str | None) -> Row:
@@ -101,4 +102,5 @@ def lookup(request_id: int, seller_id: str) -> Row:
 
 
 def staff_update(update_id: int, ts: datetime, status: str | None, notes: str | None = "", **other: Any) -> Row:
-    return {"update_id": update_id, "ts": ts, "seller_id": "7", "email_type": FIRST, "status": status, "notes": notes, **other}
+    row = {"seller_id": "7", "email_type": FIRST, "status": status, "notes": notes}
+    return {"update_id": update_id, "ts": ts, **row, **other}

@@ -115,5 +115,5 @@ def executed_plan(rows: DataFrame) -> str:
 
 def text_of(folder: Path | str, name: str) -> str:
     """The newest version of a summary."""
-    newest = max(Path(folder, f"{name}.txt").glob("v*"))
+    newest = max(Path(folder, f"{name}.txt").iterdir())
     return "".join(part.read_text(encoding="utf-8") for part in sorted(newest.glob("part-*")))

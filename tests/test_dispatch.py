@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -18,7 +17,13 @@ from shopwarden.plans.dispatch.runs import (
     tracking_ledger_append,
     weekly_run_end_to_end,
 )
-from shopwarden.plans.dispatch.sheets import notice_html_bodies, readiness_audit, report_sheet_import
+from shopwarden.plans.dispatch.sheets import (
+    mail_quota_plan,
+    notice_html_bodies,
+    readiness_audit,
+    report_sheet_import,
+    sheet_edit_audit,
+)
 from shopwarden.policy import DEFAULT_RUN_AT, NO_ACTION
 from shopwarden.sources import schemas
 from shopwarden.sources.schemas import CONTACTS, HISTORY, SELLERS, SHEET, TEMPLATES, TRACKING
@@ -126,7 +131,8 @@ def test_a_dispatch_that_stopped_inside_a_write_is_finished_without_the_sheet(
         notice_dispatch_run(spark, data, ledger_dir=ledgers.folder)
     assert ledgers.outbox().count() == (2 if step == "append_outbox" else 0)
 
-    stock = resume_dispatch(spark, write_tables(tmp_path / "later", {TEMPLATES: templates()}), ledger_dir=ledgers.folder)
+    only_templates = write_tables(tmp_path / "later", {TEMPLATES: templates()})
+    stock = resume_dispatch(spark, only_templates, ledger_dir=ledgers.folder)
     counts = keyed(stock, "row_no", "tracking_rows", "log_rows", "outbox_rows")
     assert counts == {2: (1, 1, 1), 3: (1, 2, 2), 4: (1, 2, 2), 5: (1, 0, 0)}
     assert contents(ledgers) == contents(dispatched)
@@ -174,6 +180,9 @@ def test_new_log_rows_come_after_the_old_in_sheet_order(spark, tmp_path, many_sl
     assert stored.count() == 9
     assert tuples(stored.where("log_row <= 40")) == tuples(read_table(spark, data, FIRST_LOG))
 
+    with pytest.raises(ValueError, match="row numbers"):
+        Ledgers(spark, folder).adopt_logs(write_tables(tmp_path / "too late", {FIRST_LOG: [notice(41)]}))
+
 
 def test_a_whole_monday_twice_and_then_from_its_own_export(spark, tmp_path):
     tables = {
@@ -186,7 +195,8 @@ def test_a_whole_monday_twice_and_then_from_its_own_export(spark, tmp_path):
     for delay in (timedelta(hours=-8), timedelta(days=2)):
         mails = weekly_run_end_to_end(spark, data, run_at=midnight(monday(1)) + delay, output_dir=ledgers.folder)
         assert tuples(mails, "seller_id") == [("12",), ("13",)]
-    notice_dispatch_run(spark, data, sheet_csv=f"{ledgers.folder}/quality_report_csv/{monday(1)}", ledger_dir=ledgers.folder)
+    export = f"{ledgers.folder}/quality_report_csv/{monday(1)}"
+    notice_dispatch_run(spark, data, sheet_csv=export, ledger_dir=ledgers.folder)
     assert keyed(ledgers.logs(), "seller_id", "defective_rate") == {"12": 0.05, "13": 0.00001}
     assert ledgers.outbox().count() == 2
 
@@ -194,9 +204,10 @@ def test_a_whole_monday_twice_and_then_from_its_own_export(spark, tmp_path):
 def test_html_placeholders(spark, tmp_path):
     body = "{seller_name}|{defective_pct} {defective_class}|{longest_streak}|{suspension_date}|{appearance_limit}"
     cells = {"defective_rate_30d": "0.01005", "defective_30d_label": "Historical", "consecutive_appearance_weeks": "05"}
-    data = write_tables(tmp_path, {SHEET: [sheet_row(2, seller_name="<{seller_id}>", **cells)], TEMPLATES: templates(body)})
+    row = sheet_row(2, seller_name="<{seller_id}>", **cells)
+    data = write_tables(tmp_path, {SHEET: [row], TEMPLATES: templates(body)})
     late_in_the_day = DEFAULT_RUN_AT + timedelta(hours=15)
-    rendered = notice_html_bodies(spark, data, run_at=late_in_the_day, desk=replace(Desk(), suspension_starts_hours=24))
+    rendered = notice_html_bodies(spark, data, run_at=late_in_the_day, desk=Desk(suspension_starts_hours=24))
     assert tuples(rendered) == [(2, "defective", "&lt;{seller_id}&gt;|1.00% historical|5|2025年09月17日|0.75%")]
 
 
@@ -205,4 +216,26 @@ def test_the_audit_and_the_import_write_no_ledger(spark, data, tmp_path):
     assert "6 given, 1 missing" in text_of(tmp_path, "readiness_summary")
     assert report_sheet_import(spark, data, output_dir=tmp_path).count() == 9
     assert tuples(read_output(spark, tmp_path, "short_rows")) == [(11, ["too", "short"])]
-    assert {path.stem for path in tmp_path.iterdir()} == {"readiness", "readiness_summary", "imported_report", "short_rows"}
+    written = {path.stem for path in tmp_path.iterdir()}
+    assert written == {"readiness", "readiness_summary", "imported_report", "short_rows"}
+
+
+def test_spoilt_cells_are_pointed_out(spark, tmp_path):
+    rows = [
+        sheet_row(2, consecutive_defective_weeks="1"),
+        sheet_row(3, SUSPEND, consecutive_defective_weeks="4", defective_rate_30d="#N/A", date_kpi="2025-09-08"),
+    ]
+    assert tuples(sheet_edit_audit(spark, write_tables(tmp_path, {SHEET: rows})), "row_no", "cell", "finding") == [
+        (3, "#N/A", "unreadable"),
+        (3, "2025-09-08", "other_week"),
+        (3, SUSPEND, "off_ladder"),
+    ]
+
+
+def test_a_quota_delays_the_mildest_mails(spark, data):
+    plan = tuples(mail_quota_plan(spark, data, daily_quota=2), "send_no", "email_type", "send_date")
+    assert [(email_type, day.day) for _, email_type, day in plan] == [
+        *[(SUSPEND, 15)] * 2,
+        *[(LAST, 16)] * 2,
+        (FIRST, 17),
+    ]

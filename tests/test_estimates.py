@@ -79,7 +79,8 @@ def test_distinct_breaching_sellers_are_within_five_percent(spark, data):
 
 def test_a_hot_id_spread_thinly_over_many_files_is_found(spark, tmp_path):
     for part in range(8):
-        ids = ["just hot enough"] * 10 + ["just not"] * (10 - (part == 0)) + [f"{part}-{n}" for n in range(1980 + (part == 0))]
+        ids = ["just hot enough"] * 10 + ["just not"] * (10 - (part == 0))
+        ids += [f"{part}-{n}" for n in range(2000 - len(ids))]
         deliver(tmp_path, REQUESTS, [hit(part * 2000 + n, tracking_id, SENT) for n, tracking_id in enumerate(ids)])
     hot = approx_hot_tracking_ids(spark, write_tables(tmp_path, {TRACKING: []}))
     assert tuples(hot) == [("just hot enough", 80, False, None)]
@@ -131,10 +132,11 @@ def test_next_weeks_breaches_are_predicted_better_than_by_this_weeks(spark, larg
     area, brier = roc_auc(outcomes, known.probability), ((known.probability - outcomes) ** 2).mean()
     assert area > roc_auc(outcomes, known.breaching_now) + 0.05
     assert brier < 0.6 * outcomes.var(ddof=0)
-    recorded = keyed(read_output(spark, tmp_path, "next_week_breach_quality"), "predictor", "mean_squared_error", "roc_auc")
+    quality = read_output(spark, tmp_path, "next_week_breach_quality")
+    recorded = keyed(quality, "predictor", "mean_squared_error", "roc_auc")
     assert recorded.keys() == {"model", "baseline", "best_constant"}
     assert recorded["model"] == pytest.approx((brier, area), abs=1e-3)
-    assert len(list(Path(tmp_path).glob("next_week_breach_model/v*/metadata"))) == 1
+    assert len(list(Path(tmp_path).glob("next_week_breach_model/*/metadata"))) == 1
 
 
 def test_suspension_risk_beats_the_streak_and_is_calibrated(spark, large_data):
@@ -220,7 +222,8 @@ def test_segments_are_tight(spark, request, tmp_path, tables):
     assert list(centres.index) == [0, 1, 2, 3, 4]
     assert (distances.argmin(axis=1) == points.index).mean() >= 0.98
     assert ((points.values - centres.values[points.index]) ** 2).sum() <= 1.15 * tightest_split(points.values, 5)
-    assert np.array(tuples(read_output(spark, tmp_path, "segment_centres")))[:, 1:] == pytest.approx(centres.values, abs=0.05)
+    saved_centres = np.array(tuples(read_output(spark, tmp_path, "segment_centres")))
+    assert saved_centres[:, 1:] == pytest.approx(centres.values, abs=0.05)
     assert keyed(read_output(spark, tmp_path, "segment_scaling"), "feature", "mean") == pytest.approx(dict(rows.mean()))
 
 
@@ -253,7 +256,8 @@ def test_the_prior_strength_maximises_the_likelihood(spark, request, tables):
         def log_beta(a: float, b: float) -> float:
             return math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
 
-        return math.fsum(log_beta(k + s * mean, n - k + s - s * mean) - log_beta(s * mean, s - s * mean) for k, n in counts)
+        alpha, beta = s * mean, s * (1 - mean)
+        return math.fsum(log_beta(k + alpha, n - k + beta) - log_beta(alpha, beta) for k, n in counts)
 
     rivals = np.clip([strength * 0.999, strength * 1.001, *np.geomspace(1, 1e5, 50)], 1, 1e5)
     assert log_likelihood(strength) >= max(map(log_likelihood, rivals))

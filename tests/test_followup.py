@@ -11,6 +11,7 @@ import pytest
 from shopwarden import Desk
 from shopwarden.operators.accounts import PLAIN_TEXT, on_one_page, paged_entries, written_out
 from shopwarden.operators.requests import requested_sellers
+from shopwarden.plans.audits.notices import misdirected_responses
 from shopwarden.plans.followup.engagement import email_statistics
 from shopwarden.plans.followup.lookups import seller_history_digest, seller_history_page, seller_history_text_pages
 from shopwarden.plans.followup.merges import (
@@ -23,6 +24,7 @@ from shopwarden.plans.followup.worklists import quick_action_links, response_tri
 from shopwarden.sources.schemas import LOG_SCHEMA, MANUAL_UPDATES, REQUESTS, TRACKING
 from shopwarden.sources.tables import read_all_ledgers, read_output, read_table
 from tests.builders import (
+    FIRST,
     FIRST_LOG,
     LAST,
     SENT,
@@ -48,13 +50,15 @@ def test_overlapping_backlogs_count_each_open_once(spark, tmp_path):
 
     def merge(name: str, hits: list) -> dict:
         backlog = write_tables(tmp_path / name, {REQUESTS: hits})
-        return keyed(open_tracking_merge(spark, backlog, ledger_dir=ledgers, output_dir=out), "tracking_id", *OPEN_STATE)
+        ledger = open_tracking_merge(spark, backlog, ledger_dir=ledgers, output_dir=out)
+        return keyed(ledger, "tracking_id", *OPEN_STATE)
 
     first = [hit(1, "a", after(hours=2)), hit(2, "a", after(hours=2)), hit(3, "a", after(hours=-1)), hit(4, "x", SENT)]
     assert merge("first", first)["a"] == ("Yes", after(hours=2), 2)
     merged = merge("second", [*first[1:], hit(5, "a", after(hours=1)), hit(6, "b", SENT)])
     assert merged == {"a": ("Yes", after(hours=1), 3), "b": ("Yes", SENT, 1), "c": ("No", None, 0)}
-    assert keyed(read_output(spark, out, "rejected_opens"), "request_id", "outcome") == {3: "too_early", 4: "unknown_id"}
+    rejects = keyed(read_output(spark, out, "rejected_opens"), "request_id", "outcome")
+    assert rejects == {3: "too_early", 4: "unknown_id"}
 
     (figures,) = records(email_statistics(spark, out, run_at=after(days=7), output_dir=out))
     assert (figures["open_rate"], figures["total_views"], figures["average_views"]) == ("66.67%", 4, "2.00")
@@ -62,10 +66,13 @@ def test_overlapping_backlogs_count_each_open_once(spark, tmp_path):
     assert "2 of 3 messages were opened (66.67%)" in text_of(out, "email_statistics_summary")
 
 
-def test_a_merge_never_writes_into_its_ledger_folder(spark, tmp_path):
+def test_ledgers_and_their_merged_form_cannot_be_mixed_up(spark, tmp_path):
     data = write_tables(tmp_path, {TRACKING: [], REQUESTS: []})
     with pytest.raises(ValueError, match="another output folder"):
         open_tracking_merge(spark, data, output_dir=data)
+    open_tracking_merge(spark, data, output_dir=f"{data}/merged")
+    with pytest.raises(ValueError, match="merged ledgers"):
+        open_tracking_merge(spark, data, ledger_dir=f"{data}/merged")
 
 
 def test_a_response_changes_only_the_first_row_and_blank_notes_keep_the_earlier(spark, tmp_path):
@@ -88,6 +95,15 @@ def test_a_response_changes_only_the_first_row_and_blank_notes_keep_the_earlier(
         assert rejects == {3: "no_status", 4: "type_not_sent"}
 
 
+def test_an_answer_to_a_repeated_notice_is_reported_as_misdirected(spark, tmp_path):
+    tables = {
+        FIRST_LOG: [notice(2), notice(3, sent_at=after(seconds=2)), notice(8, "07", sent_at=after(weeks=6))],
+        REQUESTS: [link_update(1, after(days=1)), link_update(2, after(weeks=6, days=1))],
+        MANUAL_UPDATES: [],
+    }
+    assert tuples(misdirected_responses(spark, write_tables(tmp_path, tables))) == [("link", 2, FIRST, 2, 8, 6)]
+
+
 def test_following_the_links_takes_a_notice_to_resolved(spark, tmp_path):
     ledgers = write_tables(tmp_path / "ledgers", {SUSPENSION_LOG: [notice(2, " a&b=c é ")]})
     out, current, steps = str(tmp_path / "out"), ledgers, []
@@ -99,7 +115,8 @@ def test_following_the_links_takes_a_notice_to_resolved(spark, tmp_path):
         steps.append((label, outcome))
         current = out
     assert steps == [("Mark Responded", "applied"), ("Mark Resolved", "applied"), ("View History", "found")]
-    assert tuples(read_table(spark, out, SUSPENSION_LOG), "notes") == [("Updated via direct action on 2025/09/01 10:00:00",)]
+    notes = tuples(read_table(spark, out, SUSPENSION_LOG), "notes")
+    assert notes == [("Updated via direct action on 2025/09/01 10:00:00",)]
 
 
 def test_requests_that_cannot_be_served_are_quarantined(spark, tmp_path):
@@ -136,10 +153,11 @@ def test_marked_logs_keep_all_their_columns(spark, tmp_path):
 def history_data(tmp_path_factory) -> str:
     figures = {"defective_rate": 0.0425, "defective_label": "Critical", "consecutive_defective_weeks": 5}
     answer = {"response_received": "Yes", "responded_at": after(days=2), "resolution_status": "Resolved"}
+    seen = {"opened": "Yes", "opened_at": after(days=2), "view_count": 3}
     # The markup is made up for the test and must come out inert.
     tables = {
         REQUESTS: [lookup(1, " 7"), lookup(2, "7"), lookup(3, "<u>\n7")],
-        TRACKING: [message("a", email="<s>"), message("b", sent_at=after(days=1), opened="Yes", opened_at=after(days=2), view_count=3)],
+        TRACKING: [message("a", email="<s>"), message("b", sent_at=after(days=1), **seen)],
         FIRST_LOG: [notice(2, seller_name="Old name")],
         SUSPENSION_LOG: [notice(2, seller_name="<i>New", sent_at=after(days=1), notes="<script>", **figures, **answer)],
     }
@@ -184,13 +202,14 @@ def test_a_page_escapes_ledger_text_and_colours_by_status(spark, history_data):
 
 def test_pages_hold_every_entry_once(spark, awkward_data, many_slices):
     whole = keyed(seller_history_digest(spark, awkward_data), "seller_id", "messages", "notices", "digest")
-    pages = [row for row in records(seller_history_text_pages(spark, awkward_data, entries_per_page=7)) if row["seller_id"] == "7"]
+    pages = records(seller_history_text_pages(spark, awkward_data, entries_per_page=7).where("seller_id = '7'"))
     messages, notices, _ = whole["7"]
     assert len(pages) > 5 and all(max(page["messages"], page["notices"]) <= 7 for page in pages)
     numbers = [int(number) for page in pages for number in re.findall(r"^(\d+)\. ", page["text"], re.MULTILINE)]
     assert sorted(numbers) == sorted([*range(1, messages + 1), *range(1, notices + 1)])
 
     requested = requested_sellers(read_table(spark, awkward_data, REQUESTS))
-    short_pages = paged_entries(requested, *read_all_ledgers(spark, awkward_data), PLAIN_TEXT, Desk(), entries_per_page=3)
+    tracking, logs = read_all_ledgers(spark, awkward_data)
+    short_pages = paged_entries(requested, tracking, logs, PLAIN_TEXT, Desk(), entries_per_page=3)
     joined = written_out(on_one_page(short_pages), PLAIN_TEXT, "digest")
     assert keyed(joined, "seller_id", "messages", "notices", "digest") == whole

@@ -106,7 +106,8 @@ def test_contacts_multiply_rows_and_sellers_do_not(spark):
         {"seller_id": "12AP", "market": "JP", "seller_name": "c", "seller_tiering": "Bronze"},
         {"seller_id": "12AP", "market": "FR", "seller_name": "a"},
     ]
-    contacts = [{"seller_id": seller_id, "email": f"{n}@shop.example"} for n, seller_id in enumerate(["12AP", " 12AP", "13"])]
+    listed = ["12AP", " 12AP", "13"]
+    contacts = [{"seller_id": seller_id, "email": f"{n}@shop.example"} for n, seller_id in enumerate(listed)]
     rows = report(spark, series("12AP", "X") + series("13AP", "X"), START, sellers, contacts)
     assert tuples(rows, "seller_id", "seller_name", "seller_tiering", "email") == [
         ("12", "b", "Gold", "0@shop.example"),

@@ -48,7 +48,8 @@ def test_a_hot_key_is_split_between_aggregates_on_that_key(configure, skewed):
     def below_largest(joined):
         return joined.groupBy("key").agg(F.count_if(F.col("value") < F.col("largest")))
 
-    plain, split = below_largest(skewed.join(largest, "key", "left")), below_largest(skew_join(skewed, largest, ["key"]))
+    plain = below_largest(skewed.join(largest, "key", "left"))
+    split = below_largest(skew_join(skewed, largest, ["key"]))
     assert "skew=true" not in executed_plan(plain)
     assert "skew=true" in executed_plan(split)
     assert tuples(split) == tuples(plain)
@@ -92,7 +93,8 @@ def test_the_report_scans_only_what_it_needs_and_only_once(spark, configure, med
 def test_scoring_prunes_the_partitioned_history(spark, configure, tmp_path):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     load_history(frame(spark, LOADED_HISTORY, series("7", "X")), str(tmp_path))
-    (filters,) = re.findall(r"PartitionFilters: \[(.*?)], Pushed", executed_plan(weekly_breach_flags(spark, str(tmp_path))))
+    plan = executed_plan(weekly_breach_flags(spark, str(tmp_path)))
+    (filters,) = re.findall(r"PartitionFilters: \[(.*?)], Pushed", plan)
     assert "= JP" in filters and "weekday" in filters
 
 
@@ -140,3 +142,26 @@ def test_a_long_chain_and_a_large_agency_need_few_small_passes(spark, stored_pas
     groups = keyed(links.seller_groups(frame(spark, CONTACTS, chain + agency)), "seller_id", "group_id", "group_size")
     assert set(groups.values()) == {(str(min(names)), 3000), ("client0000", 1500)} and len(groups) == 4500
     assert len(stored_passes) < 35 and max(stored_passes) <= 4500
+
+
+def test_distances_along_a_long_chain_need_few_passes(spark, stored_passes):
+    chain = [{"seller_id": f"{n:03d}", "email": f"{n}@x.example,{n + 1}@x.example"} for n in range(401)]
+    hops = links.hops_from(columns(spark, seller_id=["400", "000"]), frame(spark, CONTACTS, chain))
+    expected = {f"{n:03d}": min((n, "000"), (400 - n, "400")) for n in range(401)}
+    assert keyed(hops, "seller_id", "hops", "nearest") == expected
+    assert len(stored_passes) < 30
+
+
+def test_distances_in_a_graph_of_rings_and_junctions_equal_a_plain_search(spark):
+    draw = random.Random(0)
+    edges = {(n, n + 1) for n in range(300) if n % 23} | {tuple(sorted(draw.sample(range(300), 2))) for _ in range(25)}
+    sources = draw.sample(range(300), 4)
+    expected = {source: (0, source) for source in sources}
+    for _ in edges:
+        for a, b in [*edges, *[edge[::-1] for edge in edges]]:
+            if a in expected:
+                offer = (expected[a][0] + 1, expected[a][1])
+                expected[b] = min(offer, expected.get(b, offer))
+    nodes, others = zip(*edges, strict=True)
+    found = links.nearest_sources(columns(spark, node=nodes, other=others), columns(spark, node=sources))
+    assert keyed(found, "node", "distance", "source") == expected

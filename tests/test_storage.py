@@ -25,7 +25,7 @@ from shopwarden.session import in_parallel, output_folder
 from shopwarden.sources.keyed import WITHDRAWN, KeyedTable
 from shopwarden.sources.report_csv import read_report_csv, write_report_csv
 from shopwarden.sources.schemas import CONTACTS, HISTORY, LOADED_HISTORY, LONG, REPORT, SELLERS, TEXT, Table, fields
-from shopwarden.sources.sinks import publish
+from shopwarden.sources.sinks import publish, replace_dates
 from shopwarden.sources.tables import SchemaMismatch, read_logs, read_output, read_table
 from tests.builders import LAST, LAST_LOG, START, monday, notice, series, snapshot
 from tests.support import columns, frame, keyed, records, tuples, write_tables
@@ -76,10 +76,26 @@ def test_a_failed_publication_leaves_the_previous_version(spark, tmp_path):
     assert tuples(read_output(spark, tmp_path, "numbers")) == [(3,)]
 
 
+def test_replacing_dates_is_all_or_nothing_and_removes_no_file(spark, tmp_path):
+    def replace_all(rows):
+        replace_dates(rows, tmp_path, "numbers", covers=lambda day: True)
+        return tuples(read_output(spark, tmp_path, "numbers"), "date_kpi", "id")
+
+    before = replace_all(columns(spark, date_kpi=[monday(1), monday(2)], id=[1, 2]))
+    files = set(tmp_path.rglob("*"))
+    correction = spark.range(3, 4).withColumn("date_kpi", F.lit(monday(2)))
+    with pytest.raises(Exception, match="stopped"):
+        replace_all(failing(correction))
+    assert tuples(read_output(spark, tmp_path, "numbers"), "date_kpi", "id") == before
+    assert replace_all(correction) == [(monday(2), 3)]
+    assert files <= set(tmp_path.rglob("*"))
+
+
 def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), Table("state", fields(key=TEXT, value=LONG)), ["key"], compact_after=3)
     gone, expected = -1, {}
-    changes = [{"a": 1, "b": 1}, {"a": None, "c": 2}, {"b": gone}, {"b": 4, "c": gone}, {"c": 5, "z": gone}, {"a": 6}, {"a": gone}]
+    changes = [{"a": 1, "b": 1}, {"a": None, "c": 2}, {"b": gone}, {"b": 4, "c": gone}]
+    changes += [{"c": 5, "z": gone}, {"a": 6}, {"a": gone}]
     assert tuples(table.read()) == []
     for revision, change in enumerate(changes):
         rows = columns(spark, key=list(change), value=list(change.values()))
@@ -114,7 +130,7 @@ def test_any_text_survives_the_csv_hand_off(spark, tmp_path):
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_an_edited_csv_file_is_read_by_position(spark, tmp_path, line_end):
     start = '2025-09-15,,7,"a,\n""b"""' + "," * 15
-    lines = ["any,header", f"{start}{LAST},a@shop.example", f"{start}{LAST}", f"{start}{LAST},", f"{start}{LAST},bad,extra"]
+    lines = ["any,header", *[start + LAST + ending for ending in (",a@shop.example", "", ",", ",bad,extra")]]
     path = tmp_path / "edited.csv"
     path.write_bytes(line_end.join([*lines, ""]).encode())
     outcomes = keyed(dispatch_routing(spark, str(tmp_path), sheet_csv=str(path)), "row_no", "outcome")
@@ -138,10 +154,13 @@ def test_a_load_keeps_every_row_and_a_reload_touches_one_date(spark, tmp_path):
     assert tuples(weekly_breach_flags(spark, out)) == tuples(weekly_breach_flags(spark, data))
 
     correction = frame(spark, LOADED_HISTORY, [snapshot(" 70", monday(2))])
+    # The correction also supersedes that market's quarantined row of that date.
+    reload_history_date(correction, out, monday(2), market="JP")
+    assert stored() == ([*first_week, (monday(2), "JP", "70"), (monday(2), "JP ", "8")], 3)
     load_history(correction, out)
-    assert stored() == ([*first_week, (monday(2), "JP", "70"), (monday(2), "JP ", "8")], 4)
-    reload_history_date(correction, out, monday(2))
     assert stored() == ([*first_week, (monday(2), "JP", "70")], 3)
+    reload_history_date(correction, out, START)
+    assert stored() == ([(monday(2), "JP", "70")], 1)
 
 
 def test_a_load_refuses_to_write_over_its_input(spark, tmp_path):
