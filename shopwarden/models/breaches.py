@@ -194,5 +194,5 @@ def defective_rate_forecast(
         .select(*policy.seller_key, "rate_now", "rate_next", _clipped("prediction", 0.0, 1.0).alias("forecast"))
     )
     scored = publish(scored, folder, name)
-    record_quality(scored, "rate_next", {"model": "forecast", "baseline": "rate_now"}, folder, name, ranking=False)
+    record_quality(scored, "rate_next", {"model": "forecast", "baseline": "rate_now"}, folder, name)
     return scored

@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
-from functools import partial
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
-from shopwarden.session import in_parallel
+from shopwarden.functions import record
 from shopwarden.sources import folders
 from shopwarden.sources.sinks import publish
 from shopwarden.sources.tables import literal_rows, union_all
 
-Encoder = Callable[[DataFrame], DataFrame]
+Transform = Callable[[DataFrame], DataFrame]
+
+_SCORE_BINS = 10_000
 
 
 def classifier() -> LogisticRegression:
@@ -28,13 +29,13 @@ def positive_probability() -> Column:
     return vector_to_array(F.col("class_odds"))[1]
 
 
-def numeric_features(names: Collection[str]) -> Encoder:
+def numeric_features(names: Collection[str]) -> Transform:
     return lambda rows: rows.withColumn("features", array_to_vector(F.array(*names)))
 
 
 def fit_and_reload(
-    learner: Estimator, examples: DataFrame, encode: Encoder, prior_labels: Sequence[float], path: str
-) -> Encoder:
+    learner: Estimator, examples: DataFrame, encode: Transform, prior_labels: Sequence[float], path: str
+) -> Transform:
     """Fit on the examples that have a `label`, save the model under `path`, and return a scorer for the saved one.
 
     One featureless example per prior label joins the training. It is lost among real examples, and lets
@@ -51,32 +52,38 @@ def fit_and_reload(
     return lambda rows: saved.transform(encode(rows))
 
 
-def record_quality(
-    scored: DataFrame, outcome: str, predictors: Mapping[str, str], folder: str, name: str, ranking: bool = True
-) -> None:
+def record_quality(scored: DataFrame, outcome: str, predictors: Mapping[str, str], folder: str, name: str) -> None:
     """Publish how each predictor, a column of `scored`, fares on the rows whose outcome is known.
 
-    For a yes-or-no outcome, the mean squared error is the Brier score. The best constant is always listed.
+    `constant_error` is the mean squared error of the best constant. For a yes-or-no outcome that error is
+    the Brier score, and `roc_auc` is given too. It is read off a histogram, so the rows are never sorted.
     """
-    spark = scored.sparkSession
+    is_binary = isinstance(scored.schema[outcome].dataType, BooleanType)
     label = F.col(outcome).cast("double")
-    held_out = scored.dropna(subset=outcome).select(
-        label.alias("label"), *[F.col(source).cast("double").alias(title) for title, source in predictors.items()]
+    guesses = [record(predictor=F.lit(title), score=F.col(score).cast("double")) for title, score in predictors.items()]
+    histogram = (
+        scored.dropna(subset=outcome)
+        .select(outcome, F.inline(F.array(*guesses)))
+        .groupBy("predictor", F.width_bucket("score", F.lit(0), F.lit(1), _SCORE_BINS).alias("bin"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.sum(label).alias("positives"),
+            F.sum(1 - label).alias("negatives"),
+            F.sum(label**2).alias("squares"),
+            F.sum((F.col("score") - label) ** 2).alias("errors"),
+        )
+    )
+    outranked = F.sum("negatives").over(Window.partitionBy("predictor").orderBy("bin")) - F.col("negatives") / 2
+    rows = F.sum("rows")
+    area = F.try_divide(F.sum("pairs_in_order"), F.sum("positives") * F.sum("negatives"))
+    quality = (
+        histogram.withColumn("pairs_in_order", F.col("positives") * outranked)
+        .groupBy("predictor")
+        .agg(
+            rows.alias("outcomes"),
+            (F.sum("errors") / rows).alias("mean_squared_error"),
+            (F.sum("squares") / rows - (F.sum("positives") / rows) ** 2).alias("constant_error"),
+            F.when(F.lit(is_binary), area).alias("roc_auc"),
+        )
     )
-    errors = [F.avg((F.col(title) - F.col("label")) ** 2).alias(title) for title in predictors]
-    figures = held_out.agg(F.count("*").alias("outcomes"), F.var_pop("label").alias("best_constant"), *errors).first()
-    areas = {}
-    if ranking and figures.best_constant:
-        evaluators = [BinaryClassificationEvaluator(rawPredictionCol=title) for title in predictors]
-        evaluate = [partial(evaluator.evaluate, held_out) for evaluator in evaluators]
-        areas = {"best_constant": 0.5, **dict(zip(predictors, in_parallel(spark, *evaluate), strict=True))}
-    rows = [
-        {
-            "predictor": title,
-            "outcomes": F.lit(figures.outcomes).cast("bigint"),
-            "mean_squared_error": F.lit(figures[title]).cast("double"),
-            "roc_auc": F.lit(areas.get(title)).cast("double"),
-        }
-        for title in [*predictors, "best_constant"]
-    ]
-    publish(literal_rows(spark, rows), folder, f"{name}_quality")
+    publish(quality, folder, f"{name}_quality")

@@ -19,7 +19,7 @@ from shopwarden.policy import DEFAULT_POLICY, DEFAULT_RUN_AT, Policy
 from shopwarden.session import materialize, output_folder
 from shopwarden.sources.schemas import SELLERS, TRACKING
 from shopwarden.sources.sinks import publish
-from shopwarden.sources.tables import read_tables
+from shopwarden.sources.tables import read_ledger, read_table
 
 ATTRIBUTES = ["seller_tiering", "type_of_activity"]
 FEATURES = ["email_type", *ATTRIBUTES, "opened_share", "unopened_share"]
@@ -45,6 +45,7 @@ def open_propensity_model(
     spark: SparkSession,
     data_dir: str,
     *,
+    ledger_dir: str | None = None,
     cutoff: datetime = DEFAULT_RUN_AT - 5 * WEEK,
     output_dir: str | None = None,
     policy: Policy = DEFAULT_POLICY,
@@ -56,7 +57,8 @@ def open_propensity_model(
     """
     name = "open_propensity"
     folder = output_folder(spark, output_dir)
-    tracking, sellers = read_tables(spark, data_dir, TRACKING, SELLERS)
+    tracking = read_ledger(spark, ledger_dir or data_dir, TRACKING)
+    sellers = read_table(spark, data_dir, SELLERS)
     weeks_from_cutoff = (F.unix_seconds("sent_at") - F.unix_seconds(instant(cutoff))) / WEEK.total_seconds()
     messages = tracking.dropna(subset="sent_at").select(
         "tracking_id",

@@ -1,5 +1,6 @@
 """Batch jobs. Each takes a session and a folder of tables and returns a DataFrame.
 
+A job that needs the ledgers beside other tables looks for them there too, unless given a `ledger_dir`.
 A job that writes takes an `output_dir`; without one it uses a new folder under `spark.checkpoint.dir`.
 The .sql file named after a job states its result independently, for the tests to compare against.
 """

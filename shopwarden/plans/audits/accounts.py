@@ -23,12 +23,17 @@ def linked_seller_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hops_to_suspended_seller(
-    spark: SparkSession, data_dir: str, *, run_at: datetime = DEFAULT_RUN_AT, suspension_days: int = 30
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    ledger_dir: str | None = None,
+    run_at: datetime = DEFAULT_RUN_AT,
+    suspension_days: int = 30,
 ) -> DataFrame:
     """Accounts through which a currently suspended seller could keep trading, by distance over shared addresses."""
     contacts = read_table(spark, data_dir, CONTACTS)
     in_force = (
-        read_ledger(spark, data_dir, LOGS[SUSPENSION])
+        read_ledger(spark, ledger_dir or data_dir, LOGS[SUSPENSION])
         .where(F.col("sent_at") >= instant(run_at - timedelta(days=suspension_days)))
         .select(text_id("seller_id").alias("shown_id"))
         .distinct()

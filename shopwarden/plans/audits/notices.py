@@ -20,7 +20,7 @@ from shopwarden.operators.routing import valid_recipients
 from shopwarden.operators.streaks import notices_due
 from shopwarden.policy import DEFAULT_DESK, DEFAULT_POLICY, FIRST_WARNING, LAST_WARNING, SUSPENSION, Desk, Policy
 from shopwarden.sources.schemas import CONTACTS, HISTORY, MANUAL_UPDATES, REQUESTS, TRACKING
-from shopwarden.sources.tables import read_all_ledgers, read_ledger, read_logs, read_tables, union_all
+from shopwarden.sources.tables import read_all_ledgers, read_ledger, read_logs, read_table, read_tables, union_all
 
 
 def _count_sides(key: list[str], **sides: DataFrame) -> DataFrame:
@@ -49,10 +49,16 @@ def unreachable_sellers(spark: SparkSession, data_dir: str, *, policy: Policy =
 
 
 def notice_reconciliation(
-    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY, desk: Desk = DEFAULT_DESK
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    ledger_dir: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    desk: Desk = DEFAULT_DESK,
 ) -> DataFrame:
     """The notices that were due each week beside the messages that were registered, matched by shown ID."""
-    history, tracking = read_tables(spark, data_dir, HISTORY, TRACKING)
+    history = read_table(spark, data_dir, HISTORY)
+    tracking = read_ledger(spark, ledger_dir or data_dir, TRACKING)
     due = notices_due(history, policy).withColumns(
         {"week_monday": F.col("date_kpi"), "seller_id": shown_id("seller_id"), "email_type": F.col("final_action")}
     )
@@ -107,12 +113,14 @@ def ledger_consistency(spark: SparkSession, data_dir: str, *, desk: Desk = DEFAU
     return counts.where(F.col("tracked") != F.col("logged"))
 
 
-def misdirected_responses(spark: SparkSession, data_dir: str, *, desk: Desk = DEFAULT_DESK) -> DataFrame:
+def misdirected_responses(
+    spark: SparkSession, data_dir: str, *, ledger_dir: str | None = None, desk: Desk = DEFAULT_DESK
+) -> DataFrame:
     """Responses that land on a seller's first notice although they most likely answer a later one.
 
     That later notice, `meant_row`, stays unanswered in the log, and the seller looks overdue.
     """
-    logs = read_logs(spark, data_dir)
+    logs = read_logs(spark, ledger_dir or data_dir)
     updates = all_updates(*read_tables(spark, data_dir, REQUESTS, MANUAL_UPDATES), desk)
     return misdirected(match_responses(updates, logs), logs, desk)
 

@@ -30,7 +30,7 @@ from shopwarden.operators.streaks import (
     weekly_streaks,
     with_streaks,
 )
-from shopwarden.policy import DEFAULT_POLICY, NO_ACTION, NOTICE_TYPES, SUSPENSION, Policy
+from shopwarden.policy import DEFAULT_POLICY, NO_ACTION, NOTICE_TYPES, SUSPENSION, Metric, Policy
 from shopwarden.session import output_folder
 from shopwarden.sources.schemas import HISTORY, LOADED_HISTORY
 from shopwarden.sources.sinks import replace_dates
@@ -109,52 +109,60 @@ def late_snapshot_restatement(spark: SparkSession, data_dir: str, *, policy: Pol
     )
 
 
-def threshold_sensitivity(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    min_issues: Sequence[int] = (2, 5),
-    defective_limits: Sequence[float] = (0.02, 0.03, 0.04),
-    appearance_limits: Sequence[float] = (0.005, 0.0075, 0.01),
-    policy: Policy = DEFAULT_POLICY,
-) -> DataFrame:
-    """How many notices and suspended sellers each combination of thresholds would have produced.
+def _notices_per_trial(rates: DataFrame, trials: Sequence[Policy], policy: Policy) -> DataFrame:
+    """Per seller and `trial` number, how many notices of each type that trial's thresholds call for.
 
-    A metric's streak does not depend on the other metric's limit, so it is computed once per setting and
-    all settings share one scan, one shuffle and one sort.
+    A metric's streak does not depend on the other metric's limit, so trials share their streak columns,
+    and all of them share one shuffle and one sort.
     """
-    weeks = by_week(*policy.seller_key)
-    streaks = {}
-    pairs = []
-    settings = []
-    for trial, (least, *limits) in enumerate(product(min_issues, defective_limits, appearance_limits)):
-        setting = {"trial": trial, "min_issues": least}
-        names = []
-        for metric, limit in zip(policy.metrics, limits, strict=True):
-            setting[f"{metric.name}_limit"] = F.lit(limit).cast("decimal(5,4)")
-            names.append(f"{metric.name}_{least}_{limit}".replace(".", "_"))
-            if names[-1] not in streaks:
-                streaks[names[-1]] = streak_length(is_breach(metric.name, metric.rate, least, limit), weeks)
-        pairs.append(F.array(*names))
-        settings.append(setting)
 
-    rates = with_rates(weekly_sums(read_table(spark, data_dir, HISTORY), policy), policy)
-    per_seller = (
+    def streak_name(metric: Metric, trial: Policy) -> str:
+        return f"{metric.name}_{trial.min_issues}_{metric.limit}".replace(".", "_")
+
+    weeks = by_week(*policy.seller_key)
+    rules = {streak_name(metric, trial): (metric, trial.min_issues) for trial in trials for metric in trial.metrics}
+    streaks = {
+        name: streak_length(is_breach(metric.name, metric.rate, least, metric.limit), weeks)
+        for name, (metric, least) in rules.items()
+    }
+    by_trial = [F.array(*[streak_name(metric, trial) for metric in trial.metrics]) for trial in trials]
+    return (
         number_weeks(rates, weeks)
         .withColumns(streaks)
         .where(F.greatest(*streaks) > 0)
-        .select(*policy.seller_key, F.posexplode(F.array(*pairs)).alias("trial", "streaks"))
-        .withColumn("action", notice_due([F.col("streaks")[i] for i in range(len(policy.metrics))], policy))
+        .select(*policy.seller_key, F.posexplode(F.array(*by_trial)).alias("trial", "streaks"))
+        .withColumn("action", notice_due([F.col("streaks")[n] for n in range(len(policy.metrics))], policy))
         .where(F.col("action") != NO_ACTION)
         .groupBy(*policy.seller_key, "trial")
         .agg(*notice_counters("action"))
     )
-    trials = literal_rows(spark, settings)
+
+
+def threshold_sensitivity(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_issues: Sequence[int] = (2, 5),
+    defective_limits: Sequence[float] = (0.02, 0.03, 0.04),
+    appearance_limits: Sequence[float] = (0.005, 0.0075, 0.01),
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """How many notices and suspended sellers each combination of thresholds would have produced, zeros included."""
+    trials = [policy.with_thresholds(*setting) for setting in product(min_issues, defective_limits, appearance_limits)]
+    settings = literal_rows(
+        spark,
+        [
+            {"trial": number, "min_issues": trial.min_issues}
+            | {f"{metric.name}_limit": F.lit(metric.limit).cast("decimal(5,4)") for metric in trial.metrics}
+            for number, trial in enumerate(trials)
+        ],
+    )
+    rates = with_rates(weekly_sums(read_table(spark, data_dir, HISTORY), policy), policy)
     return (
-        union_all(trials, per_seller)
+        union_all(settings, _notices_per_trial(rates, trials, policy))
         .groupBy("trial")
         .agg(
-            *[F.max(name).alias(name) for name in trials.columns if name != "trial"],
+            *[F.max(name).alias(name) for name in settings.drop("trial").columns],
             *[total(notice.counter).alias(notice.counter) for notice in NOTICE_TYPES],
             F.count_if(F.col(SUSPENSION.counter) > 0).alias("suspended_sellers"),
         )

@@ -21,7 +21,7 @@ from shopwarden.policy import DEFAULT_DESK, DEFAULT_POLICY, DEFAULT_RUN_AT, Desk
 from shopwarden.session import materialize, output_folder
 from shopwarden.sources.schemas import HISTORY, REQUESTS, TRACKING
 from shopwarden.sources.sinks import publish, publish_text
-from shopwarden.sources.tables import read_ledger, read_tables
+from shopwarden.sources.tables import read_ledger, read_table
 
 
 def email_statistics(
@@ -39,16 +39,22 @@ def notice_type_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement_by_type(read_ledger(spark, data_dir, TRACKING))
 
 
-def weekly_engagement_trend(spark: SparkSession, data_dir: str, *, desk: Desk = DEFAULT_DESK) -> DataFrame:
-    """Open rates and views by send week and notice type, counting the opens that are not merged yet."""
-    tracking, requests = read_tables(spark, data_dir, TRACKING, REQUESTS)
+def weekly_engagement_trend(
+    spark: SparkSession, data_dir: str, *, ledger_dir: str | None = None, desk: Desk = DEFAULT_DESK
+) -> DataFrame:
+    """Open rates and views by send week and notice type, counting requests that the ledger does not reflect yet."""
+    requests = read_table(spark, data_dir, REQUESTS)
+    tracking = read_ledger(spark, ledger_dir or data_dir, TRACKING)
     messages = with_send_week(tracking, desk)
     return engagement_by_type(apply_opens(messages, match_opens(open_hits(requests), messages)), also_by=["send_week"])
 
 
-def approx_time_to_open(spark: SparkSession, data_dir: str, *, desk: Desk = DEFAULT_DESK) -> DataFrame:
+def approx_time_to_open(
+    spark: SparkSession, data_dir: str, *, ledger_dir: str | None = None, desk: Desk = DEFAULT_DESK
+) -> DataFrame:
     """The median and 90th percentile of the seconds until a first open, by send week and notice type."""
-    tracking, requests = read_tables(spark, data_dir, TRACKING, REQUESTS)
+    requests = read_table(spark, data_dir, REQUESTS)
+    tracking = read_ledger(spark, ledger_dir or data_dir, TRACKING)
     messages = with_send_week(tracking, desk)
     first_open = F.least("first_hit", F.when(F.col("opened_at") >= F.col("sent_at"), F.col("opened_at")))
     quantiles = F.percentile_approx("delay", [0.5, 0.9], QUANTILE_ACCURACY)
@@ -61,13 +67,16 @@ def approx_time_to_open(spark: SparkSession, data_dir: str, *, desk: Desk = DEFA
     )
 
 
-def approx_hot_tracking_ids(spark: SparkSession, data_dir: str, *, one_in: int = 200) -> DataFrame:
+def approx_hot_tracking_ids(
+    spark: SparkSession, data_dir: str, *, ledger_dir: str | None = None, one_in: int = 200
+) -> DataFrame:
     """The tracking IDs that take at least one in `one_in` of all hits, and so distort the view counts.
 
     A frequent-items sketch names a bounded number of candidates, among them every such ID, and a second
     pass counts just those. The long tail of IDs is never shuffled.
     """
-    requests, tracking = read_tables(spark, data_dir, REQUESTS, TRACKING)
+    requests = read_table(spark, data_dir, REQUESTS)
+    tracking = read_ledger(spark, ledger_dir or data_dir, TRACKING)
     hits = open_hits(requests).select("tracking_id")
     sketch = hits.freqItems(["tracking_id"], support=0.5 / one_in)
     candidates = sketch.select(F.explode("tracking_id_freqItems").alias("candidate"))
@@ -93,6 +102,7 @@ def warning_effectiveness(
     spark: SparkSession,
     data_dir: str,
     *,
+    ledger_dir: str | None = None,
     weeks_later: int = 4,
     policy: Policy = DEFAULT_POLICY,
     desk: Desk = DEFAULT_DESK,
@@ -101,7 +111,8 @@ def warning_effectiveness(
 
     The ledger knows only shown IDs, so snapshots of sellers that share one are added together.
     """
-    history, tracking = read_tables(spark, data_dir, HISTORY, TRACKING)
+    history = read_table(spark, data_dir, HISTORY)
+    tracking = read_ledger(spark, ledger_dir or data_dir, TRACKING)
     mondays = in_market(history.where(is_monday("date_kpi")), policy).withColumn("seller_id", shown_id("seller_id"))
     weeks = zero_undefined_rates(flag_breaches(sum_snapshots(mondays, policy), policy), policy)
     figures = F.struct(*policy.rates, (~any_breach(policy)).alias("clean"))

@@ -5,15 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopwarden.functions.ids import text_id
-from shopwarden.operators.accounts import (
-    ENTRIES_PER_PAGE,
-    HTML,
-    PLAIN_TEXT,
-    Wording,
-    on_one_page,
-    paged_entries,
-    written_out,
-)
+from shopwarden.operators.accounts import ENTRIES_PER_PAGE, HTML, PLAIN_TEXT, on_one_page, paged_entries, written_out
 from shopwarden.operators.history import matching_notices, numbered_messages, numbered_notices, verify_sellers
 from shopwarden.operators.requests import requested_sellers
 from shopwarden.policy import DEFAULT_DESK, Desk
@@ -30,21 +22,22 @@ def _entered(spark: SparkSession, data_dir: str) -> DataFrame:
     return ids.dropna().distinct()
 
 
-def _pages(spark: SparkSession, data_dir: str, wording: Wording, desk: Desk, entries_per_page: int) -> DataFrame:
-    tracking, logs = read_all_ledgers(spark, data_dir)
-    return paged_entries(_requested(spark, data_dir), tracking, logs, wording, desk, entries_per_page)
-
-
-def message_history(spark: SparkSession, data_dir: str, *, desk: Desk = DEFAULT_DESK) -> DataFrame:
+def message_history(
+    spark: SparkSession, data_dir: str, *, ledger_dir: str | None = None, desk: Desk = DEFAULT_DESK
+) -> DataFrame:
     """The messages of every requested seller, numbered from the newest, with their open state."""
-    return numbered_messages(read_ledger(spark, data_dir, TRACKING), _requested(spark, data_dir), desk).select(
+    tracking = read_ledger(spark, ledger_dir or data_dir, TRACKING)
+    return numbered_messages(tracking, _requested(spark, data_dir), desk).select(
         "tracking_id", "seller_id", "message_no", "email", "email_type", "sent_text", "opened_text", "opened", "views"
     )
 
 
-def notice_history(spark: SparkSession, data_dir: str, *, desk: Desk = DEFAULT_DESK) -> DataFrame:
+def notice_history(
+    spark: SparkSession, data_dir: str, *, ledger_dir: str | None = None, desk: Desk = DEFAULT_DESK
+) -> DataFrame:
     """The logged notices of every requested seller, numbered from the newest and formatted for reading."""
-    return numbered_notices(read_logs(spark, data_dir), _requested(spark, data_dir), desk).select(
+    logs = read_logs(spark, ledger_dir or data_dir)
+    return numbered_notices(logs, _requested(spark, data_dir), desk).select(
         "notice_type",
         "log_row",
         "seller_id",
@@ -59,37 +52,58 @@ def notice_history(spark: SparkSession, data_dir: str, *, desk: Desk = DEFAULT_D
 
 
 def seller_history_page(
-    spark: SparkSession, data_dir: str, *, entries_per_page: int = ENTRIES_PER_PAGE, desk: Desk = DEFAULT_DESK
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    ledger_dir: str | None = None,
+    entries_per_page: int = ENTRIES_PER_PAGE,
+    desk: Desk = DEFAULT_DESK,
 ) -> DataFrame:
     """An escaped HTML page per requested seller, coloured by open state and response status.
 
     A seller with more than `entries_per_page` messages or notices continues on further rows; nothing is left out.
     """
-    return written_out(_pages(spark, data_dir, HTML, desk, entries_per_page), HTML, "html")
+    tracking, logs = read_all_ledgers(spark, ledger_dir or data_dir)
+    pages = paged_entries(_requested(spark, data_dir), tracking, logs, HTML, desk, entries_per_page)
+    return written_out(pages, HTML, "html")
 
 
 def seller_history_text_pages(
-    spark: SparkSession, data_dir: str, *, entries_per_page: int = ENTRIES_PER_PAGE, desk: Desk = DEFAULT_DESK
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    ledger_dir: str | None = None,
+    entries_per_page: int = ENTRIES_PER_PAGE,
+    desk: Desk = DEFAULT_DESK,
 ) -> DataFrame:
     """Each requested seller's plain-text account in pages of bounded length, for histories of any size."""
-    return written_out(_pages(spark, data_dir, PLAIN_TEXT, desk, entries_per_page), PLAIN_TEXT, "text")
+    tracking, logs = read_all_ledgers(spark, ledger_dir or data_dir)
+    pages = paged_entries(_requested(spark, data_dir), tracking, logs, PLAIN_TEXT, desk, entries_per_page)
+    return written_out(pages, PLAIN_TEXT, "text")
 
 
-def seller_history_digest(spark: SparkSession, data_dir: str, *, desk: Desk = DEFAULT_DESK) -> DataFrame:
+def seller_history_digest(
+    spark: SparkSession, data_dir: str, *, ledger_dir: str | None = None, desk: Desk = DEFAULT_DESK
+) -> DataFrame:
     """One plain-text account per requested seller of its messages, opens, notices and responses.
 
     Its pages are built in parallel and only put end to end here. A seller with millions of entries no
     longer fits one value; `seller_history_text_pages` has no such limit.
     """
-    pages = _pages(spark, data_dir, PLAIN_TEXT, desk, ENTRIES_PER_PAGE)
+    tracking, logs = read_all_ledgers(spark, ledger_dir or data_dir)
+    pages = paged_entries(_requested(spark, data_dir), tracking, logs, PLAIN_TEXT, desk, ENTRIES_PER_PAGE)
     return written_out(on_one_page(pages), PLAIN_TEXT, "digest").drop("page_no")
 
 
-def seller_verification(spark: SparkSession, data_dir: str, *, desk: Desk = DEFAULT_DESK) -> DataFrame:
+def seller_verification(
+    spark: SparkSession, data_dir: str, *, ledger_dir: str | None = None, desk: Desk = DEFAULT_DESK
+) -> DataFrame:
     """Which seller IDs entered by staff were ever sent a notice, with the types and dates as lists."""
-    return verify_sellers(_entered(spark, data_dir), read_logs(spark, data_dir), desk)
+    return verify_sellers(_entered(spark, data_dir), read_logs(spark, ledger_dir or data_dir), desk)
 
 
-def seller_notice_choices(spark: SparkSession, data_dir: str, *, desk: Desk = DEFAULT_DESK) -> DataFrame:
+def seller_notice_choices(
+    spark: SparkSession, data_dir: str, *, ledger_dir: str | None = None, desk: Desk = DEFAULT_DESK
+) -> DataFrame:
     """The numbered notices that each entered seller ID could refer to, one row each, however many there are."""
-    return matching_notices(_entered(spark, data_dir), read_logs(spark, data_dir), desk)
+    return matching_notices(_entered(spark, data_dir), read_logs(spark, ledger_dir or data_dir), desk)

@@ -50,14 +50,19 @@ class Journal:
     folder: str
     desk: Desk = DEFAULT_DESK
 
+    @property
+    def _events_dir(self) -> str:
+        """A folder of their own, so that no job takes applied events for a backlog."""
+        return f"{self.folder}/journal"
+
     def record(self, source_dir: str, table: Table) -> DataFrame:
         """Add a backlog's events that are not recorded yet, and return the backlog."""
         backlog = read_table(self.spark, source_dir, table)
-        append_new(backlog, self.folder, table, key=table.columns[:1])
+        append_new(backlog, self._events_dir, table, key=table.columns[:1])
         return backlog
 
     def events(self, table: Table) -> DataFrame:
-        return read_own(self.spark, self.folder, table)
+        return read_own(self.spark, self._events_dir, table)
 
     def merge_opens(self, tracking: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Publish the merged tracking ledger and the rejected opens. Returns the ledger and each open's outcome."""
@@ -94,10 +99,7 @@ def _journal(spark: SparkSession, output_dir: str | None, ledger_dir: str, desk:
 def open_tracking_merge(
     spark: SparkSession, data_dir: str, *, ledger_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """The tracking ledger with the requests' opens merged in: first open time, opened flag and view count.
-
-    Requests come from `data_dir`, and so do the ledgers unless `ledger_dir` is given.
-    """
+    """The tracking ledger with the requests' opens merged in: first open time, opened flag and view count."""
     journal = _journal(spark, output_dir, ledger_dir or data_dir)
     journal.record(data_dir, REQUESTS)
     merged, _ = journal.merge_opens(read_ledger(spark, ledger_dir or data_dir, TRACKING))
@@ -194,9 +196,14 @@ def notice_log_consolidation(spark: SparkSession, data_dir: str, *, output_dir:
 
 
 def resolution_status_timeline(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, desk: Desk = DEFAULT_DESK
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    ledger_dir: str | None = None,
+    output_dir: str | None = None,
+    desk: Desk = DEFAULT_DESK,
 ) -> DataFrame:
     """Rebuild the history that the logs overwrite: which status each notice had, from when to when."""
     updates = all_updates(*read_tables(spark, data_dir, REQUESTS, MANUAL_UPDATES), desk)
-    timeline = status_timeline(match_responses(updates, read_logs(spark, data_dir)))
+    timeline = status_timeline(match_responses(updates, read_logs(spark, ledger_dir or data_dir)))
     return publish(timeline, output_folder(spark, output_dir), "status_history")

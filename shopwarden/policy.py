@@ -130,6 +130,14 @@ class Policy:
         """The same rules for another market or start date; what is not given stays."""
         return replace(self, market=market or self.market, start_date=start_date or self.start_date)
 
+    def with_thresholds(self, min_issues: int, defective_limit: float, appearance_limit: float) -> Policy:
+        return replace(
+            self,
+            min_issues=min_issues,
+            defective=replace(self.defective, limit=defective_limit),
+            appearance=replace(self.appearance, limit=appearance_limit),
+        )
+
     def for_all_markets(self) -> Policy:
         return replace(self, market=None)
 

@@ -31,11 +31,27 @@ SESSION_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# Without Hadoop's native library, every local file created or renamed starts subprocesses. These settings do
+# without checksum side files and link checks, and let inputs of a few megabytes use more than one core.
+SINGLE_MACHINE_SETTINGS = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.files.openCostInBytes": "1m",
+}
+
+
+def _is_single_machine(master: str) -> bool:
+    return re.fullmatch(r"local(\[.*])?", master) is not None
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without `master`, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("shopwarden").config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("shopwarden").config(map=SESSION_SETTINGS)
+    if master:
+        builder = builder.master(master).config(map=SINGLE_MACHINE_SETTINGS if _is_single_machine(master) else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 @contextmanager
@@ -53,7 +69,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*])?", context.master):
+        if not _is_single_machine(context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="shopwarden-")
     if context.getCheckpointDir() is None:

@@ -71,7 +71,7 @@ def stream_streak_state(
 ) -> DataFrame:
     """Every seller's streaks and due notice, kept current as snapshot rows arrive, late ones included."""
     folder = output_folder(spark, output_dir)
-    work_off(spark, data_dir, folder, [LOADED_HISTORY], lambda feed: follow_streaks(spark, feed, folder, policy))
+    work_off(spark, Feed(data_dir), folder, [LOADED_HISTORY], lambda feed: follow_streaks(spark, feed, folder, policy))
     return standing_table(spark, folder, policy).read().drop("weeks")
 
 
@@ -101,7 +101,7 @@ def stream_notice_dispatch(
     dispatcher = open_dispatcher(spark, data_dir, ledger_dir, desk, policy)
     ledgers = dispatcher.ledgers
     follow = partial(follow_sheet, spark, dispatcher=dispatcher, clock=lambda: run_at)
-    work_off(spark, data_dir, ledgers.folder, [SHEET], follow)
+    work_off(spark, Feed(data_dir), ledgers.folder, [SHEET], follow)
     return ledgers.outbox().select(
         "date_text", "seller_id", "email_type", "email", "recipient_pos", "recipient", "tracking_id"
     )

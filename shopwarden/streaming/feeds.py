@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from shopwarden.session import in_parallel
 from shopwarden.sources import folders
 from shopwarden.sources.schemas import HISTORY, REQUESTS, SHEET, TRACKING, Table
-from shopwarden.sources.tables import read_table, read_tables
+from shopwarden.sources.tables import read_table
 
 DEFAULT_BATCHES = 3
 
@@ -32,15 +32,20 @@ class Feed:
     """A folder in which every table is a subfolder that Parquet files are dropped into.
 
     With `every`, such as "1 minute", a query keeps running. Without it, it takes what has arrived and stops.
+    The tracking ledger is taken from `ledger_dir` if that is given.
     """
 
     folder: str
     files_per_batch: int = 1000
     every: str | None = None
+    ledger_dir: str | None = None
+
+    def folder_of(self, table: Table) -> str:
+        return self.ledger_dir if self.ledger_dir and table == TRACKING else self.folder
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
         reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(table.path(self.folder))
+        return reader.parquet(table.path(self.folder_of(table)))
 
     def start(self, writer: DataStreamWriter, state_dir: str, name: str) -> StreamingQuery:
         """Start a query, or carry on where the query of that name stopped."""
@@ -48,11 +53,12 @@ class Feed:
         return writer.option("checkpointLocation", f"{state_dir}/checkpoints/{name}").trigger(**trigger).start()
 
 
-def _cut_into_deliveries(spark: SparkSession, data_dir: str, staging_dir: str, table: Table, deliveries: int) -> str:
+def _cut_into_deliveries(spark: SparkSession, source: Feed, staging_dir: str, table: Table, deliveries: int) -> str:
     """Copy a table, once, into folders of consecutive arrivals. Returns the folder that holds them."""
     staged = table.path(staging_dir)
     if not folders.versions(spark, staged):
-        rows = read_table(spark, data_dir, table).withColumn("arrival", F.col(ARRIVAL_ORDER[table.name]).cast("double"))
+        arrival = F.col(ARRIVAL_ORDER[table.name]).cast("double")
+        rows = read_table(spark, source.folder_of(table), table).withColumn("arrival", arrival)
         cuts = rows.approxQuantile("arrival", [cut / deliveries for cut in range(1, deliveries)], 0.01)
         delivery = sum((F.when(F.col("arrival") > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
         rows.select(*table.columns, delivery.alias("delivery")).write.partitionBy("delivery").parquet(
@@ -63,30 +69,31 @@ def _cut_into_deliveries(spark: SparkSession, data_dir: str, staging_dir: str, t
 
 def work_off(
     spark: SparkSession,
-    data_dir: str,
+    source: Feed,
     state_dir: str,
     tables: list[Table],
     follow: Callable[[Feed], StreamingQuery],
     batches: int = DEFAULT_BATCHES,
 ) -> None:
-    """Run a query over the given tables of `data_dir`, in about `batches` micro-batches, until none is left.
+    """Run a query over the given tables of `source`, in about `batches` micro-batches, until nothing is left.
 
     Plain folders of files are streamed where they lie, and a later call picks up only their new files.
     A single file or a versioned table cannot be, so its rows are delivered to a landing folder in the order
     they arrived; the query stops after each delivery and resumes from its checkpoint for the next.
     """
-    paths = [table.path(data_dir) for table in tables]
+    paths = [table.path(source.folder_of(table)) for table in tables]
     if all(folders.is_folder(spark, path) and not folders.versions(spark, path) for path in paths):
-        files = max(len(rows.inputFiles()) for rows in read_tables(spark, data_dir, *tables))
-        follow(Feed(data_dir, min(math.ceil(files / batches), Feed.files_per_batch))).awaitTermination()
+        files = max(len(read_table(spark, source.folder_of(table), table).inputFiles()) for table in tables)
+        files_per_batch = min(math.ceil(files / batches), source.files_per_batch)
+        follow(replace(source, files_per_batch=files_per_batch)).awaitTermination()
         return
 
-    feed = Feed(f"{state_dir}/landing")
-    cut = partial(_cut_into_deliveries, spark, data_dir, f"{state_dir}/staging", deliveries=batches)
+    landing = Feed(f"{state_dir}/landing")
+    cut = partial(_cut_into_deliveries, spark, source, f"{state_dir}/staging", deliveries=batches)
     staged = in_parallel(spark, *[partial(cut, table) for table in tables])
     for delivery in range(batches):
-        for table, source in zip(tables, staged, strict=True):
-            folders.make_folder(spark, table.path(feed.folder))
-            for file in folders.matching(spark, f"{source}/delivery={delivery}/*.parquet"):
-                folders.move(spark, file, f"{table.path(feed.folder)}/{delivery}-{file.rpartition('/')[2]}")
-        follow(feed).awaitTermination()
+        for table, deliveries in zip(tables, staged, strict=True):
+            folders.make_folder(spark, table.path(landing.folder))
+            for file in folders.matching(spark, f"{deliveries}/delivery={delivery}/*.parquet"):
+                folders.move(spark, file, f"{table.path(landing.folder)}/{delivery}-{file.rpartition('/')[2]}")
+        follow(landing).awaitTermination()

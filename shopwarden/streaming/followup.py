@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,8 +85,8 @@ def stream_open_tracking(
 ) -> DataFrame:
     """The open time and view count of every message that was hit, kept current as hits arrive."""
     folder = output_folder(spark, output_dir)
-    ledger_dir = ledger_dir or data_dir
-    work_off(spark, data_dir, folder, [REQUESTS], lambda feed: follow_opens(spark, feed, ledger_dir, folder))
+    follow = partial(follow_opens, spark, ledger_dir=ledger_dir or data_dir, state_dir=folder)
+    work_off(spark, Feed(data_dir), folder, [REQUESTS], follow)
     return open_table(spark, folder).read().drop("first_hit", "hits")
 
 
@@ -114,8 +115,8 @@ def stream_response_status(
 ) -> DataFrame:
     """The status of every notice that was updated by link. The latest update wins, whenever it arrives."""
     folder = output_folder(spark, output_dir)
-    ledger_dir = ledger_dir or data_dir
-    work_off(spark, data_dir, folder, [REQUESTS], lambda feed: follow_responses(spark, feed, ledger_dir, folder, desk))
+    follow = partial(follow_responses, spark, ledger_dir=ledger_dir or data_dir, state_dir=folder, desk=desk)
+    work_off(spark, Feed(data_dir), folder, [REQUESTS], follow)
     return response_table(spark, folder).read().drop("by_staff", "update_id")
 
 
@@ -157,6 +158,7 @@ def stream_unopened_notices(
     spark: SparkSession,
     data_dir: str,
     *,
+    ledger_dir: str | None = None,
     run_at: datetime = DEFAULT_RUN_AT,
     output_dir: str | None = None,
     desk: Desk = DEFAULT_DESK,
@@ -166,5 +168,6 @@ def stream_unopened_notices(
     An open that was in time but is delivered late withdraws its alert.
     """
     folder = output_folder(spark, output_dir)
-    work_off(spark, data_dir, folder, [TRACKING, REQUESTS], lambda feed: follow_unopened(spark, feed, folder, desk))
+    source = Feed(data_dir, ledger_dir=ledger_dir)
+    work_off(spark, source, folder, [TRACKING, REQUESTS], lambda feed: follow_unopened(spark, feed, folder, desk))
     return alert_table(spark, folder).read().where(F.col("deadline") <= instant(run_at)).drop("sent_at")

@@ -75,7 +75,7 @@ def stream_request_routing(
 ) -> DataFrame:
     """Classify arriving requests, fill in their defaults and land each exactly once, in a folder per kind."""
     folder = output_folder(spark, output_dir)
-    work_off(spark, data_dir, folder, [REQUESTS], lambda feed: follow_routing(spark, feed, folder, desk))
+    work_off(spark, Feed(data_dir), folder, [REQUESTS], lambda feed: follow_routing(spark, feed, folder, desk))
     return read_own(spark, folder, ROUTED_REQUESTS).select(ROUTED_REQUESTS.columns)
 
 
@@ -108,7 +108,7 @@ def follow_traffic(spark: SparkSession, feed: Feed, state_dir: str) -> Streaming
 def stream_request_traffic(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Requests per UTC hour and kind, to watch the endpoint after a dispatch. A late one counts in its own hour."""
     folder = output_folder(spark, output_dir)
-    work_off(spark, data_dir, folder, [REQUESTS], lambda feed: follow_traffic(spark, feed, folder))
+    work_off(spark, Feed(data_dir), folder, [REQUESTS], lambda feed: follow_traffic(spark, feed, folder))
     return traffic_table(spark, folder).read()
 
 
@@ -133,5 +133,5 @@ def stream_view_sessions(spark: SparkSession, data_dir: str, *, output_dir: str
     A late hit joins or bridges the sessions it belongs to, and the sessions that it supersedes are withdrawn.
     """
     folder = output_folder(spark, output_dir)
-    work_off(spark, data_dir, folder, [REQUESTS], lambda feed: follow_sessions(spark, feed, folder))
+    work_off(spark, Feed(data_dir), folder, [REQUESTS], lambda feed: follow_sessions(spark, feed, folder))
     return session_table(spark, folder).read()

@@ -133,9 +133,9 @@ def test_next_weeks_breaches_are_predicted_better_than_by_this_weeks(spark, larg
     assert area > roc_auc(outcomes, known.breaching_now) + 0.05
     assert brier < 0.6 * outcomes.var(ddof=0)
     quality = read_output(spark, tmp_path, "next_week_breach_quality")
-    recorded = keyed(quality, "predictor", "mean_squared_error", "roc_auc")
-    assert recorded.keys() == {"model", "baseline", "best_constant"}
-    assert recorded["model"] == pytest.approx((brier, area), abs=1e-3)
+    recorded = keyed(quality, "predictor", "mean_squared_error", "constant_error", "roc_auc")
+    assert recorded.keys() == {"model", "baseline"}
+    assert recorded["model"] == pytest.approx((brier, outcomes.var(ddof=0), area), abs=1e-4)
     assert len(list(Path(tmp_path).glob("next_week_breach_model/*/metadata"))) == 1
 
 
