@@ -66,6 +66,21 @@ def moment(text: str) -> datetime:
 
 _PARSERS = {date: (day, "YYYY-MM-DD|today"), datetime: (moment, "ISO-TIME|now")}
 
+# A forgotten option must not send notices for the library's fixed default week.
+_MUST_BE_GIVEN = {"run_date", "run_at", "mondays", "cutoff"}
+
+_MEANINGS = {
+    "run_date": "any day of the week to report on; a Sunday means the next day",
+    "run_at": "the time of the run; UTC unless it names a zone",
+    "mondays": "the weeks to merge",
+    "cutoff": "learn from messages sent before this time",
+    "start_date": "when streaks start counting, instead of the policy's date",
+    "market": "the market to score, instead of the policy's",
+    "output_dir": "folder to write to; by default a new one under spark.checkpoint.dir",
+    "ledger_dir": "folder of the tracking ledger and the notice logs",
+    "sheet_csv": "CSV file or folder to use instead of the report_sheet table",
+}
+
 
 def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
     hints = get_type_hints(job)
@@ -84,7 +99,8 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
             metavar=shape,
             nargs="*" if many else None,
             default=argparse.SUPPRESS,
-            required=parameter.default is parameter.empty,
+            required=parameter.default is parameter.empty or name in _MUST_BE_GIVEN,
+            help=_MEANINGS.get(name, f"default: {parameter.default}"),
         )
 
 

@@ -36,7 +36,8 @@ def notice_history(
     spark: SparkSession, data_dir: str, *, ledger_dir: str | None = None, desk: Desk = DEFAULT_DESK
 ) -> DataFrame:
     """The logged notices of every requested seller, numbered from the newest and formatted for reading."""
-    logs = read_logs(spark, ledger_dir or data_dir)
+    # Numbering stores its input, so the wide columns that are not shown are left out beforehand.
+    logs = read_logs(spark, ledger_dir or data_dir).drop("seller_name", "email", "defective_label", "appearance_label")
     return numbered_notices(logs, _requested(spark, data_dir), desk).select(
         "notice_type",
         "log_row",

@@ -66,7 +66,7 @@ class Journal:
 
     def merge_opens(self, tracking: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Publish the merged tracking ledger and the rejected opens. Returns the ledger and each open's outcome."""
-        matched = match_opens(open_hits(self.events(REQUESTS)), tracking)
+        matched = publish(match_opens(open_hits(self.events(REQUESTS)), tracking), self.folder, "open_outcomes")
         merged, _ = in_parallel(
             self.spark,
             lambda: publish(apply_opens(tracking, matched), self.folder, TRACKING.name),

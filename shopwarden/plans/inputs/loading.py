@@ -31,12 +31,14 @@ def _store(rows: DataFrame, folder: str, days: Collection[date | None]) -> None:
     )
 
 
-def load_history(rows: DataFrame, folder: str) -> None:
-    """Store snapshot rows by date and market, replacing the dates that `rows` holds and no others.
+def load_history(rows: DataFrame, folder: str) -> set[date | None]:
+    """Store snapshot rows by date and market, replacing and returning the dates that `rows` holds.
 
     Rows without a date, a market or a seller go to a quarantine table, whose dates are replaced likewise.
     """
-    _store(rows, folder, {row.date_kpi for row in rows.select("date_kpi").distinct().collect()})
+    days = {row.date_kpi for row in rows.select("date_kpi").distinct().collect()}
+    _store(rows, folder, days)
+    return days
 
 
 def reload_history_date(rows: DataFrame, folder: str, day: date, market: str | None = None) -> None:
@@ -58,14 +60,13 @@ def history_partitioned_load(
     output_dir: str | None = None,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Land all raw snapshots by date and market, load the given dates again, and return control totals.
+    """Land all raw snapshots by date and market, load those of the given dates again, and return control totals.
 
     A job that reads the output folder opens only the Mondays and the market that it scores.
     """
     raw = read_table(spark, data_dir, LOADED_HISTORY)
     folder = output_folder(spark, output_dir, apart_from=data_dir)
-    load_history(raw, folder)
-    for day in reload_dates:
+    for day in load_history(raw, folder).intersection(reload_dates):
         reload_history_date(raw, folder, day)
     return (
         read_output(spark, folder, LOADED_HISTORY.name, LOADED_HISTORY.schema)

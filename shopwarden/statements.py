@@ -6,24 +6,25 @@ A statement can use another by writing {{name}}, or {{name: argument}} for one t
 from __future__ import annotations
 
 import re
+from functools import cache
 from pathlib import Path
 
 _USE = re.compile(r"\{\{(\w+)(?:: ((?:(?!\{\{).)*?))?}}", re.DOTALL)
 
 
-def _text(use: re.Match[str]) -> str:
-    return f"({statement(use[1]).replace('$1', use[2] or '$1')})"
+@cache
+def _files() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
 def expand(sql: str) -> str:
     """Replace every use of another statement, innermost first."""
     while _USE.search(sql):
-        sql = _USE.sub(_text, sql)
+        sql = _USE.sub(lambda use: f"({statement(*use.groups())})", sql)
     return sql
 
 
-def statement(name: str) -> str:
+def statement(name: str, argument: str | None = None) -> str:
     """The statement in the package's `<name>.sql`, ready to run."""
-    for path in Path(__file__).parent.rglob(f"{name}.sql"):
-        return expand(path.read_text(encoding="utf-8"))
-    raise KeyError(f"there is no statement named {name}")
+    text = expand(_files()[name].read_text(encoding="utf-8"))
+    return text if argument is None else text.replace("$1", argument)

@@ -48,3 +48,9 @@ def test_the_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
     assert cli.jobs().keys() <= set(capsys.readouterr().out.split())
+
+
+def test_a_dispatch_must_be_told_the_time(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["weekly_run_end_to_end", "some folder"])
+    assert "required: --run-at" in capsys.readouterr().err

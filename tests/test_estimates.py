@@ -20,7 +20,7 @@ from shopwarden.plans.insights.markets import approx_breaching_sellers, approx_r
 from shopwarden.policy import DEFAULT_RUN_DATE
 from shopwarden.sources.schemas import HISTORY, LOADED_HISTORY, REQUESTS, TRACKING
 from shopwarden.sources.tables import read_output
-from shopwarden.statements import expand
+from shopwarden.statements import statement
 from tests.awkward import awkward_tables
 from tests.builders import SENT, hit, series, snapshot
 from tests.support import assert_matches_sql, columns, connect, deliver, keyed, tuples, write_tables
@@ -31,8 +31,8 @@ def data(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-def query(folder: str, sql: str) -> list[tuple]:
-    return connect(folder).sql(expand(sql)).fetchall()
+def query(folder: str, name: str) -> list[tuple]:
+    return connect(folder).sql(statement(name)).fetchall()
 
 
 def roc_auc(outcomes: pd.Series, scores: pd.Series) -> float:
@@ -51,24 +51,18 @@ def assert_quantiles(estimates: list[tuple], exact: list[tuple], shares: list[fl
 
 
 def test_rate_quantiles_are_within_half_a_percent_in_rank(spark, data):
-    exact = """SELECT market, date_kpi, metric, list(rate ORDER BY rate) FROM {{by_metric: {{monday_flags}}}}
-               WHERE delivered > 0 GROUP BY ALL"""
-    assert_quantiles(tuples(approx_rate_quantiles(spark, data)), query(data, exact), [0.5, 0.9, 0.99])
+    exact = query(data, "sorted_seller_rates")
+    assert_quantiles(tuples(approx_rate_quantiles(spark, data)), exact, [0.5, 0.9, 0.99])
 
 
 def test_times_to_open_are_within_half_a_percent_in_rank(spark, data):
-    exact = """
-        SELECT {{tokyo_week: sent_at}}, email_type, list(delay ORDER BY delay)
-        FROM (SELECT *, (epoch_us(least(first_hit, if(opened_at >= sent_at, opened_at, NULL))) - epoch_us(sent_at))
-                        // 1000000 AS delay FROM {{counted_opens}})
-        WHERE delay IS NOT NULL AND {{severity: email_type}} > 0 GROUP BY ALL"""
-    assert_quantiles(tuples(approx_time_to_open(spark, data)), query(data, exact), [0.5, 0.9])
+    exact = query(data, "sorted_open_delays")
+    assert_quantiles(tuples(approx_time_to_open(spark, data)), exact, [0.5, 0.9])
 
 
 def test_distinct_breaching_sellers_are_within_five_percent(spark, data):
-    exact = """SELECT market, date_kpi, list(seller_id) FILTER (defective_breach OR appearance_breach)
-               FROM {{monday_flags}} GROUP BY ALL"""
-    weeks = {(market, day): set(sellers or []) for market, day, sellers in query(data, exact)}
+    exact = query(data, "weekly_breaching_sellers")
+    weeks = {(market, day): set(sellers) for market, day, sellers in exact}
     estimates = tuples(approx_breaching_sellers(spark, data))
     assert [row[:3] for row in estimates] == sorted((*week, len(sellers)) for week, sellers in weeks.items())
     for market, day, _, *spans in estimates:
@@ -88,39 +82,17 @@ def test_a_hot_id_spread_thinly_over_many_files_is_found(spark, tmp_path):
 
 # Per model: the column it predicts, and a statement for all its other columns.
 MODELS = {
-    next_week_breach_model: (
-        "probability",
-        """SELECT seller_id, bool_or(longest_streak > 0) FILTER (date_kpi = '2025-09-01') AS breaching_now,
-                  bool_or(longest_streak > 0) FILTER (date_kpi = '2025-09-08') AS breached_next
-           FROM {{home_streaks}} GROUP BY seller_id HAVING breaching_now IS NOT NULL""",
-    ),
-    suspension_risk_model: (
-        "risk",
-        """SELECT * FROM (
-               SELECT seller_id, max(longest_streak) FILTER (date_kpi = '2025-08-11') AS longest_streak,
-                      bool_or(5 IN (defective_streak, appearance_streak)
-                              AND date_kpi BETWEEN '2025-08-12' AND '2025-09-08') AS reached_five
-               FROM {{home_streaks}} GROUP BY seller_id
-           ) WHERE longest_streak BETWEEN 1 AND 3""",
-    ),
-    defective_rate_forecast: (
-        "forecast",
-        """SELECT seller_id, max(defective_rate) FILTER (date_kpi = '2025-09-01') AS rate_now,
-                  max(defective_rate) FILTER (date_kpi = '2025-09-08' AND delivered >= 100) AS rate_next
-           FROM {{home_streaks}} GROUP BY seller_id HAVING rate_now IS NOT NULL""",
-    ),
-    open_propensity_model: (
-        "probability",
-        """SELECT tracking_id, opened IS NOT DISTINCT FROM 'Yes' AS was_opened
-           FROM email_tracking WHERE sent_at >= '2025-08-11 00:00:00+00'""",
-    ),
+    next_week_breach_model: ("probability", "next_week_outcomes"),
+    suspension_risk_model: ("risk", "suspension_outcomes"),
+    defective_rate_forecast: ("forecast", "next_week_rates"),
+    open_propensity_model: ("probability", "held_out_opens"),
 }
 
 
 def predictions(spark, model, folder: str, **options) -> pd.DataFrame:
     predicted, facts = MODELS[model]
     scored = model(spark, folder, **options)
-    assert_matches_sql(scored.drop(predicted), expand(facts), folder)
+    assert_matches_sql(scored.drop(predicted), statement(facts), folder)
     rows = scored.toArrow().to_pandas().set_index(scored.columns[0]).sort_index()
     assert rows[predicted].between(0, 1).all()
     return rows
@@ -209,11 +181,7 @@ def tightest_split(points: np.ndarray, segments: int, starts: int = 40) -> float
 def test_segments_are_tight(spark, request, tmp_path, tables):
     folder = request.getfixturevalue(tables)
     result = seller_segments(spark, folder, output_dir=tmp_path)
-    features = """SELECT seller_id, avg(defective_breach::INT) AS defective_share,
-                         avg(appearance_breach::INT) AS appearance_share,
-                         ln(1 + greatest(avg(delivered), 0)) AS log_volume
-                  FROM {{monday_flags}} WHERE market = 'JP' GROUP BY seller_id"""
-    assert_matches_sql(result.drop("segment"), expand(features), folder)
+    assert_matches_sql(result.drop("segment"), statement("seller_profiles"), folder)
 
     rows = result.toArrow().to_pandas().set_index("segment").drop(columns="seller_id")
     points = (rows - rows.mean()) / rows.std(ddof=0)
@@ -244,12 +212,7 @@ def test_the_prior_strength_maximises_the_likelihood(spark, request, tables):
     folder = request.getfixturevalue(tables)
     result = shrunk_defective_rates(spark, folder)
     ((mean, strength),) = set(tuples(result, "prior_mean", "prior_strength"))
-    expected = f"""
-        SELECT seller_id, defective, delivered, sum(defective) OVER () / sum(delivered) OVER () AS prior_mean,
-               '{strength}'::DOUBLE AS prior_strength,
-               (defective + prior_strength * prior_mean) / (delivered + prior_strength) AS shrunk_rate
-        FROM {{{{current_seller_status}}}} WHERE delivered > 0 AND defective BETWEEN 0 AND delivered"""
-    assert_matches_sql(result, expand(expected), folder)
+    assert_matches_sql(result, statement("rates_shrunk_by", repr(strength)), folder)
     counts = tuples(result, "defective", "delivered")
 
     def log_likelihood(s: float) -> float:

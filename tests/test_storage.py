@@ -163,6 +163,13 @@ def test_a_load_keeps_every_row_and_a_reload_touches_one_date(spark, tmp_path):
     assert stored() == ([(monday(2), "JP", "70")], 1)
 
 
+def test_loading_a_new_day_leaves_the_other_days_alone(spark, tmp_path):
+    for week in (26, 27):
+        data = write_tables(tmp_path / str(week), {LOADED_HISTORY: [snapshot("7", monday(week))]})
+        totals = history_partitioned_load(spark, data, output_dir=tmp_path / "out")
+    assert keyed(totals, "date_kpi", "n_rows") == {monday(26): 1, monday(27): 1}
+
+
 def test_a_load_refuses_to_write_over_its_input(spark, tmp_path):
     data = write_tables(tmp_path, {LOADED_HISTORY: series("7", "X")})
     with pytest.raises(ValueError, match="another output folder"):
