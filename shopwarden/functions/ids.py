@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shopwarden.functions import ColumnLike
+from shopwarden.functions import ColumnLike, column
 from shopwarden.functions.text import non_empty, trimmed
 
 # Suffix of some account IDs that sellers never see.
@@ -14,7 +14,9 @@ ACCOUNT_SUFFIX = "AP"
 
 def shown_id(seller_id: ColumnLike) -> Column:
     """A trimmed ID as reports and notices show it: without one trailing account suffix."""
-    return F.regexp_replace(seller_id, rf"{ACCOUNT_SUFFIX}\z", "")
+    seller_id = column(seller_id)
+    without_suffix = F.left(seller_id, F.length(seller_id) - len(ACCOUNT_SUFFIX))
+    return F.when(seller_id.endswith(ACCOUNT_SUFFIX), without_suffix).otherwise(seller_id)
 
 
 def text_id(seller_id: ColumnLike) -> Column:

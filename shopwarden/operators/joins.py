@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _KEY_HASH = "_key_hash"
+_PARTNER = "_partner"
 
 
 def skew_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
@@ -26,9 +27,14 @@ def skew_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str =
 def left_join_many(rows: DataFrame, many: DataFrame, key: Sequence[str]) -> DataFrame:
     """A left join whose right side may hold the hot key.
 
-    Spark never splits the right side of a left join, so matched and unmatched rows are found separately.
+    Spark never splits the right side of a left join, but it splits either side of an inner join. So the
+    rows without a match are given one partner made of nulls, and the join is an inner one.
     """
-    matched = skew_join(many, rows, key, "inner")
-    known = many.select(*key).distinct().withColumn("_matched", F.lit(True))
-    unmatched = skew_join(rows, known, key).where(F.col("_matched").isNull()).drop("_matched")
-    return unmatched.unionByName(matched, allowMissingColumns=True)
+    keyed = many.dropna(subset=list(key))
+    known = keyed.select(*key).distinct().withColumn("_known", F.lit(True))
+    # Unlike bare nulls, structs of nulls are equal to each other.
+    wanted = F.struct(*[F.when(F.col("_known"), F.col(name)).alias(name) for name in key])
+    seekers = skew_join(rows, known, key).withColumn(_PARTNER, wanted).drop("_known")
+    row_of_nulls = rows.sparkSession.range(1, numPartitions=1).select()
+    partners = keyed.unionByName(row_of_nulls, allowMissingColumns=True).withColumn(_PARTNER, F.struct(*key)).drop(*key)
+    return skew_join(seekers, partners, [_PARTNER], "inner").drop(_PARTNER)

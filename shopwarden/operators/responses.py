@@ -48,7 +48,8 @@ def all_updates(requests: DataFrame, manual: DataFrame, desk: Desk) -> DataFrame
 
 
 def _keyed(logs: DataFrame) -> DataFrame:
-    return logs.withColumn("ledger_key", ledger_key("seller_id")).where(F.col("ledger_key").isNotNull())
+    """The rows that a response could match. Their key is never null, so no join works it out again to check."""
+    return logs.where(trimmed("seller_id") != "").withColumn("ledger_key", or_empty(ledger_key("seller_id")))
 
 
 def first_notices(logs: DataFrame) -> DataFrame:

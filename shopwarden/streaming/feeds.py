@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from shopwarden.session import in_parallel
 from shopwarden.sources import folders
 from shopwarden.sources.schemas import HISTORY, REQUESTS, SHEET, TRACKING, Table
-from shopwarden.sources.tables import read_table
+from shopwarden.sources.tables import read_own, read_table
 
 DEFAULT_BATCHES = 3
 
@@ -53,18 +53,23 @@ class Feed:
         return writer.option("checkpointLocation", f"{state_dir}/checkpoints/{name}").trigger(**trigger).start()
 
 
-def _cut_into_deliveries(spark: SparkSession, source: Feed, staging_dir: str, table: Table, deliveries: int) -> str:
-    """Copy a table, once, into folders of consecutive arrivals. Returns the folder that holds them."""
-    staged = table.path(staging_dir)
-    if not folders.versions(spark, staged):
-        arrival = F.col(ARRIVAL_ORDER[table.name]).cast("double")
-        rows = read_table(spark, source.folder_of(table), table).withColumn("arrival", arrival)
-        cuts = rows.approxQuantile("arrival", [cut / deliveries for cut in range(1, deliveries)], 0.01)
-        delivery = sum((F.when(F.col("arrival") > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
-        rows.select(*table.columns, delivery.alias("delivery")).write.partitionBy("delivery").parquet(
-            folders.new_version(spark, staged)
-        )
-    return folders.current_version(spark, staged)
+def _not_yet_landed(rows: DataFrame, landing: Feed, table: Table) -> DataFrame:
+    if not folders.matching(rows.sparkSession, f"{table.path(landing.folder)}/*.parquet"):
+        return rows
+    landed = read_own(rows.sparkSession, landing.folder, table)
+    # Snapshot rows have no ID, and their repeats count. The other tables have their ID in the first column.
+    return rows.exceptAll(landed) if table.name == HISTORY.name else rows.join(landed, table.columns[0], "left_anti")
+
+
+def _cut_into_deliveries(spark: SparkSession, source: Feed, landing: Feed, table: Table, deliveries: int) -> str:
+    """Copy the rows that have not landed into folders of consecutive arrivals, and return the folder of those."""
+    rows = _not_yet_landed(read_table(spark, source.folder_of(table), table), landing, table)
+    rows = rows.withColumn("arrival", F.col(ARRIVAL_ORDER[table.name]).cast("double"))
+    cuts = rows.approxQuantile("arrival", [cut / deliveries for cut in range(1, deliveries)], 0.01)
+    delivery = sum((F.when(F.col("arrival") > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    staged = folders.new_version(spark, table.path(f"{landing.folder}-staging"))
+    rows.select(*table.columns, delivery.alias("delivery")).write.partitionBy("delivery").parquet(staged)
+    return staged
 
 
 def work_off(
@@ -77,9 +82,9 @@ def work_off(
 ) -> None:
     """Run a query over the given tables of `source`, in about `batches` micro-batches, until nothing is left.
 
-    Plain folders of files are streamed where they lie, and a later call picks up only their new files.
-    A single file or a versioned table cannot be, so its rows are delivered to a landing folder in the order
-    they arrived; the query stops after each delivery and resumes from its checkpoint for the next.
+    Plain folders of files are streamed where they lie. A single file or a versioned table cannot be, so
+    its rows are delivered to a landing folder in the order they arrived; the query stops after each
+    delivery and resumes from its checkpoint for the next. Either way, a later call takes only what is new.
     """
     paths = [table.path(source.folder_of(table)) for table in tables]
     if all(folders.is_folder(spark, path) and not folders.versions(spark, path) for path in paths):
@@ -89,7 +94,7 @@ def work_off(
         return
 
     landing = Feed(f"{state_dir}/landing")
-    cut = partial(_cut_into_deliveries, spark, source, f"{state_dir}/staging", deliveries=batches)
+    cut = partial(_cut_into_deliveries, spark, source, landing, deliveries=batches)
     staged = in_parallel(spark, *[partial(cut, table) for table in tables])
     for delivery in range(batches):
         for table, deliveries in zip(tables, staged, strict=True):
