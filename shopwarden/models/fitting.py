@@ -45,9 +45,8 @@ def fit_and_reload(
     labelled = examples.dropna(subset="label").withColumn("label", F.col("label").cast("double"))
     prior = literal_rows(spark, [{"label": label} for label in prior_labels])
     fitted = learner.fit(encode(union_all(labelled, prior).fillna(0.0)))
-    version = folders.new_version(spark, path)
-    fitted.save(version)
-    folders.mark(spark, version, folders.COMPLETE)
+    with folders.new_version(spark, path) as version:
+        fitted.save(version)
     saved = type(fitted).load(version)
     return lambda rows: saved.transform(encode(rows))
 

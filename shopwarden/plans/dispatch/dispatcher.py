@@ -45,8 +45,12 @@ class Dispatcher:
     def __post_init__(self) -> None:
         self.desk.endpoint()
 
+    @property
+    def _batches_dir(self) -> str:
+        return f"{self.ledgers.folder}/{MESSAGES.name}"
+
     def _batches(self, marker: str = folders.COMPLETE) -> list[str]:
-        return list(folders.versions(self.ledgers.spark, f"{self.ledgers.folder}/{MESSAGES.name}", marker).values())
+        return list(folders.versions(self.ledgers.spark, self._batches_dir, marker).values())
 
     def messages(self) -> DataFrame:
         """Every message that was ever accepted."""
@@ -55,8 +59,8 @@ class Dispatcher:
     def accept(self, sheet: DataFrame, run_at: datetime) -> None:
         """Store the sheet's messages that no earlier run has accepted. Their send time is fixed here."""
         new = collect_messages(sheet, run_at, self.desk).join(self.messages(), "tracking_id", "left_anti")
-        batch = folders.new_version(self.ledgers.spark, f"{self.ledgers.folder}/{MESSAGES.name}")
-        new.write.parquet(batch)
+        with folders.new_version(self.ledgers.spark, self._batches_dir) as batch:
+            new.write.parquet(batch)
 
     def finish(self) -> None:
         """Write whatever the accepted messages still lack, from stored data alone."""

@@ -1,13 +1,15 @@
 """Looking at folders on whatever file system Spark is configured for.
 
 Plain Parquet cannot be changed in place or swapped atomically. A table that changes is therefore a
-folder of numbered versions, and a version counts only once Spark has marked it complete. Nothing is
+folder of numbered versions, and a version counts only once it has been marked complete. Nothing is
 ever removed here: superseded and unfinished versions stay until their owner clears them.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -69,11 +71,17 @@ def versions(spark: SparkSession, path: str, marker: str = COMPLETE, number: int
     return {int(name.partition("=")[2].partition("-")[0]): f"{path}/{name}" for name in names}
 
 
-def new_version(spark: SparkSession, path: str, number: int | None = None) -> str:
-    """An unused folder for a version, by default the next. Every attempt gets a folder of its own."""
+@contextmanager
+def new_version(spark: SparkSession, path: str, number: int | None = None) -> Iterator[str]:
+    """A folder to write a version into, by default the next. It is marked complete if the block succeeds.
+
+    Every attempt gets a folder of its own, so a retry never meets what a failed one left behind.
+    """
     if number is None:
         number = max(versions(spark, path), default=0) + 1
-    return f"{path}/{VERSION}={number:08d}-{uuid.uuid4().hex[:8]}"
+    version = f"{path}/{VERSION}={number:08d}-{uuid.uuid4().hex[:8]}"
+    yield version
+    mark(spark, version, COMPLETE)
 
 
 def current_version(spark: SparkSession, path: str) -> str:

@@ -78,6 +78,9 @@ class KeyedTable:
             raise ValueError(f"{self.table.name} is already at or past revision {revision}")
         withdrawn = F.col(WITHDRAWN).eqNullSafe(True) if WITHDRAWN in rows.columns else F.lit(False)
         change = rows.select(*self.table.columns, *named(revision=F.lit(revision).cast("bigint"), withdrawn=withdrawn))
-        change.write.parquet(folders.new_version(self.spark, self._changes, revision))
-        if len(self._live_folders()[1]) >= self.compact_after:
-            self.read().write.parquet(folders.new_version(self.spark, self._snapshots, revision))
+        with folders.new_version(self.spark, self._changes, revision) as version:
+            change.write.parquet(version)
+        _, changes = self._live_folders()
+        if len(changes) >= self.compact_after:
+            with folders.new_version(self.spark, self._snapshots, revision) as version:
+                self.read().write.parquet(version)

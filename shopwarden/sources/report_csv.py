@@ -26,8 +26,8 @@ def write_report_csv(cells: DataFrame, path: str) -> str:
 
     Every file starts with the header row. If `cells` is sorted, the files follow each other in name order.
     """
-    version = folders.new_version(cells.sparkSession, path)
-    cells.select(REPORT.columns).write.options(**_DIALECT, quoteAll=True, lineSep="\n").csv(version)
+    with folders.new_version(cells.sparkSession, path) as version:
+        cells.select(REPORT.columns).write.options(**_DIALECT, quoteAll=True, lineSep="\n").csv(version)
     return version
 
 

@@ -5,6 +5,7 @@ No write overwrites or removes a file. Each table is assumed to have one writer
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -23,14 +24,15 @@ def _read_back(rows: DataFrame, path: str) -> DataFrame:
 
 def publish(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the next version of a table and return it read back. Until it is complete, readers see the last one."""
-    version = folders.new_version(rows.sparkSession, table_path(folder, name))
-    rows.write.partitionBy(*partition_by).parquet(version)
+    with folders.new_version(rows.sparkSession, table_path(folder, name)) as version:
+        rows.write.partitionBy(*partition_by).parquet(version)
     return _read_back(rows, version)
 
 
 def publish_text(rows: DataFrame, text: Column, folder: str, name: str) -> None:
     """Write the next version of a summary for people to read."""
-    rows.select(text).write.text(folders.new_version(rows.sparkSession, f"{folder}/{name}.txt"))
+    with folders.new_version(rows.sparkSession, f"{folder}/{name}.txt") as version:
+        rows.select(text).write.text(version)
 
 
 def not_yet_stored(rows: DataFrame, folder: str, table: Table, key: Sequence[str]) -> DataFrame:
@@ -39,7 +41,11 @@ def not_yet_stored(rows: DataFrame, folder: str, table: Table, key: Sequence[str
 
 def append(rows: DataFrame, folder: str, table: Table) -> None:
     """Append the table's declared columns. A missing table is created, even if there are no rows."""
-    rows.selectExpr(*table.columns).to(table.schema).write.mode("append").parquet(table.path(folder))
+    # Jobs share one staging folder unless their attempt IDs differ, and a commit publishes all that lies in it,
+    # including the finished tasks of a job that was killed.
+    own_staging = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
+    writer = rows.selectExpr(*table.columns).to(table.schema).write.options(**own_staging)
+    writer.mode("append").parquet(table.path(folder))
 
 
 def append_new(rows: DataFrame, folder: str, table: Table, key: Sequence[str]) -> None:
@@ -57,13 +63,13 @@ def replace_dates(
     """
     spark = rows.sparkSession
     path = table_path(folder, name)
-    version = folders.new_version(spark, path)
-    for day, partition in folders.current_dates(spark, path).items():
-        if covers(day):
-            folders.make_folder(spark, f"{version}/{partition.rpartition('/')[2]}")
     # Rebalancing brings a partition's rows together for few files, and splits a partition that is too large.
     clustered = rows.hint("rebalance", "date_kpi", *then_by)
-    clustered.write.mode("append").partitionBy("date_kpi", *then_by).parquet(version)
+    with folders.new_version(spark, path) as version:
+        for day, partition in folders.current_dates(spark, path).items():
+            if covers(day):
+                folders.make_folder(spark, f"{version}/{partition.rpartition('/')[2]}")
+        clustered.write.mode("append").partitionBy("date_kpi", *then_by).parquet(version)
     return _read_back(rows, version)
 
 
@@ -72,5 +78,5 @@ def write_batch(rows: DataFrame, folder: str, name: str, batch_id: int) -> None:
     spark = rows.sparkSession
     path = f"{folder}/{name}"
     if batch_id not in folders.versions(spark, path, number=batch_id):
-        batch = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        batch.write.parquet(folders.new_version(spark, path, batch_id))
+        with folders.new_version(spark, path, batch_id) as version:
+            rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.parquet(version)

@@ -67,8 +67,8 @@ def _cut_into_deliveries(spark: SparkSession, source: Feed, landing: Feed, table
     rows = rows.withColumn("arrival", F.col(ARRIVAL_ORDER[table.name]).cast("double"))
     cuts = rows.approxQuantile("arrival", [cut / deliveries for cut in range(1, deliveries)], 0.01)
     delivery = sum((F.when(F.col("arrival") > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
-    staged = folders.new_version(spark, table.path(f"{landing.folder}-staging"))
-    rows.select(*table.columns, delivery.alias("delivery")).write.partitionBy("delivery").parquet(staged)
+    with folders.new_version(spark, table.path(f"{landing.folder}-staging")) as staged:
+        rows.select(*table.columns, delivery.alias("delivery")).write.partitionBy("delivery").parquet(staged)
     return staged
 
 

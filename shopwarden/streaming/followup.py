@@ -30,11 +30,13 @@ _RESPONSE_NAMES = {"ts": "responded_at", "status": "resolution_status"}
 
 
 def open_table(spark: SparkSession, state_dir: str) -> KeyedTable:
+    """The open state of every message that was hit, with the tally of hits that it derives from."""
     schema = fields(tracking_id=TEXT, opened=TEXT, opened_at=INSTANT, view_count=LONG, first_hit=INSTANT, hits=LONG)
     return KeyedTable(spark, state_dir, Table("open_state", schema), ["tracking_id"])
 
 
 def response_table(spark: SparkSession, state_dir: str) -> KeyedTable:
+    """The last update of every notice that had one."""
     schema = fields(
         email_type=TEXT,
         log_row=LONG,
@@ -93,6 +95,8 @@ def stream_open_tracking(
 def follow_responses(
     spark: SparkSession, feed: Feed, ledger_dir: str, state_dir: str, desk: Desk = DEFAULT_DESK
 ) -> StreamingQuery:
+    """Each notice's stored last update is folded together with the batch's, so an older one cannot displace it."""
+
     def merge_batch(updates: DataFrame, batch_id: int) -> None:
         table = response_table(updates.sparkSession, state_dir)
         matched = materialize(match_responses(updates, read_logs(updates.sparkSession, ledger_dir)))
@@ -131,7 +135,7 @@ def follow_unopened(spark: SparkSession, feed: Feed, state_dir: str, desk: Desk
 
     def merge_batch(arrivals: DataFrame, batch_id: int) -> None:
         session = arrivals.sparkSession
-        table = alert_table(arrivals.sparkSession, state_dir)
+        table = alert_table(session, state_dir)
         if table.has_revision(batch_id):
             return
         opens = arrivals.dropna(subset="ts").select(EARLIER_OPENS.columns)
@@ -139,6 +143,7 @@ def follow_unopened(spark: SparkSession, feed: Feed, state_dir: str, desk: Desk
         earlier = read_own(session, state_dir, EARLIER_OPENS).where(F.col("ts") >= fresh.agg(F.min("sent_at")).scalar())
         append(opens, state_dir, EARLIER_OPENS)
 
+        # Only new messages, and stored alerts that this batch has opens for, can change.
         watched = union_all(fresh, table.rows_for(opens.select("tracking_id")))
         seen = (
             skew_join(union_all(opens, earlier), watched, ["tracking_id"], "inner")

@@ -65,6 +65,7 @@ def session_table(spark: SparkSession, state_dir: str) -> KeyedTable:
 
 
 def follow_routing(spark: SparkSession, feed: Feed, state_dir: str, desk: Desk = DEFAULT_DESK) -> StreamingQuery:
+    """Spark's file sink logs each batch's files, and readers of the table's folder see only those."""
     routed = classify_requests(feed.read(spark, REQUESTS), desk)
     writer = routed.writeStream.format("parquet").partitionBy("kind").option("path", ROUTED_REQUESTS.path(state_dir))
     return feed.start(writer, state_dir, "routing")
@@ -113,6 +114,8 @@ def stream_request_traffic(spark: SparkSession, data_dir: str, *, output_dir: st
 
 
 def follow_sessions(spark: SparkSession, feed: Feed, state_dir: str, gap: timedelta = SESSION_GAP) -> StreamingQuery:
+    """A batch's hits are merged with the stored sessions of the same messages."""
+
     def merge_batch(hits: DataFrame, batch_id: int) -> None:
         table = session_table(hits.sparkSession, state_dir)
         if table.has_revision(batch_id):

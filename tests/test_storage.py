@@ -25,7 +25,7 @@ from shopwarden.session import in_parallel, output_folder
 from shopwarden.sources.keyed import WITHDRAWN, KeyedTable
 from shopwarden.sources.report_csv import read_report_csv, write_report_csv
 from shopwarden.sources.schemas import CONTACTS, HISTORY, LOADED_HISTORY, LONG, REPORT, SELLERS, TEXT, Table, fields
-from shopwarden.sources.sinks import publish, replace_dates
+from shopwarden.sources.sinks import append_new, publish, replace_dates
 from shopwarden.sources.tables import SchemaMismatch, read_logs, read_output, read_table
 from tests.builders import LAST, LAST_LOG, START, monday, notice, series, snapshot
 from tests.support import columns, frame, keyed, records, tuples, write_tables
@@ -76,6 +76,22 @@ def test_a_failed_publication_leaves_the_previous_version(spark, tmp_path):
     assert tuples(read_output(spark, tmp_path, "numbers")) == [(3,)]
 
 
+def test_versions_count_where_spark_is_told_to_write_no_success_markers(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    for start in (1, 2):
+        publish(session.range(start, start + 1), tmp_path, "numbers")
+    assert tuples(read_output(session, tmp_path, "numbers")) == [(2,)]
+
+
+def test_what_a_killed_append_left_behind_is_not_published_with_the_retry(spark, tmp_path):
+    rows = [{"seller_id": "7", "email": "a@shop.example"}]
+    finished_task = Path(CONTACTS.path(tmp_path), "_temporary/0/task_202509150000_0001_m_000000")
+    write_tables(finished_task, {CONTACTS: rows})
+    append_new(frame(spark, CONTACTS, rows), tmp_path, CONTACTS, ["seller_id"])
+    assert records(read_table(spark, tmp_path, CONTACTS)) == rows
+
+
 def test_replacing_dates_is_all_or_nothing_and_removes_no_file(spark, tmp_path):
     def replace_all(rows):
         replace_dates(rows, tmp_path, "numbers", covers=lambda day: True)
