@@ -22,7 +22,8 @@ from shopwarden.sources.sinks import publish
 from shopwarden.sources.tables import read_ledger, read_table
 
 ATTRIBUTES = ["seller_tiering", "type_of_activity"]
-FEATURES = ["email_type", *ATTRIBUTES, "opened_share", "unopened_share"]
+RECORD = ["opened_share", "unopened_share"]
+FEATURES = ["email_type", *ATTRIBUTES, *RECORD]
 
 # Imaginary earlier messages that keep a short record from looking conclusive.
 _RECORD_DAMPING = 4
@@ -74,7 +75,7 @@ def open_propensity_model(
         .agg(*[F.min(attribute).alias(attribute) for attribute in ATTRIBUTES])
     )
     context = _earlier_record(messages).join(attributes, "ledger_key", "left")
-    examples = materialize(skew_join(messages, context, ["ledger_key", "week"]).fillna(0.0, FEATURES[-2:]))
+    examples = materialize(skew_join(messages, context, ["ledger_key", "week"]).fillna(0.0, RECORD))
 
     encoder = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=4096)
     score = fit_and_reload(classifier(), examples, encoder.transform, [0.0, 1.0], f"{folder}/{name}_model")

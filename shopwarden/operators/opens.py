@@ -45,3 +45,22 @@ def with_open_state(tallied: DataFrame) -> DataFrame:
 def apply_opens(tracking: DataFrame, matched: DataFrame) -> DataFrame:
     """The tracking ledger after the counted hits. Their order makes no difference."""
     return with_open_state(tracking.join(tally_opens(matched), "tracking_id", "left")).select(tracking.columns)
+
+
+def frequent_ids(hits: DataFrame, one_in: int) -> DataFrame:
+    """Each `tracking_id` that has at least one in `one_in` of the hits, with its number of `hits`.
+
+    A frequent-items sketch names at most 2 * `one_in` candidates, among them every such ID, and a second
+    pass counts just those. The long tail of IDs is counted as one and never shuffled.
+    """
+    sketch = hits.freqItems(["tracking_id"], support=0.5 / one_in)
+    candidates = sketch.select(F.explode("tracking_id_freqItems").alias("candidate"))
+    return (
+        hits.join(F.broadcast(candidates), F.col("tracking_id") == F.col("candidate"), "left")
+        .groupBy(F.col("candidate").alias("tracking_id"))
+        .agg(F.count("*").alias("hits"))
+        .agg(F.sum("hits").alias("all_hits"), F.collect_list(F.struct("tracking_id", "hits")).alias("counts"))
+        .select("all_hits", F.inline("counts"))
+        .where(F.isnotnull("tracking_id") & (F.col("hits") * one_in >= F.col("all_hits")))
+        .drop("all_hits")
+    )

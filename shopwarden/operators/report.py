@@ -26,8 +26,7 @@ def quality_report(
 
     The history is scanned once for both metrics, and only sellers on the ladder reach the joins.
     """
-    if policy.market is None:
-        raise ValueError("the report has no market column, so its policy must name one market")
+    policy.require_one_market()
     reported = active_sellers(standing(history, report_monday(run_date), policy), policy)
     rows = with_calendar(attach_contacts(enrich_sellers(reported, sellers, policy), contacts), "date_kpi", policy)
     shown = {"seller_id": shown_id("seller_id"), "final_email_action": F.col("final_action")}

@@ -13,7 +13,7 @@ from shopwarden.functions.ladder import any_breach
 from shopwarden.functions.numbers import QUANTILE_ACCURACY
 from shopwarden.functions.text import in_words, is_yes, trimmed
 from shopwarden.operators.engagement import engagement_by_type, engagement_statistics, with_send_week
-from shopwarden.operators.opens import apply_opens, match_opens, tally_opens
+from shopwarden.operators.opens import apply_opens, frequent_ids, match_opens, tally_opens
 from shopwarden.operators.requests import open_hits
 from shopwarden.operators.snapshots import flag_breaches, in_market, sum_snapshots, zero_undefined_rates
 from shopwarden.operators.summaries import ENGAGEMENT_SUMMARY
@@ -70,31 +70,14 @@ def approx_time_to_open(
 def approx_hot_tracking_ids(
     spark: SparkSession, data_dir: str, *, ledger_dir: str | None = None, one_in: int = 200
 ) -> DataFrame:
-    """The tracking IDs that take at least one in `one_in` of all hits, and so distort the view counts.
-
-    A frequent-items sketch names a bounded number of candidates, among them every such ID, and a second
-    pass counts just those. The long tail of IDs is never shuffled.
-    """
+    """The tracking IDs that take at least one in `one_in` of all hits, and so distort the view counts."""
     requests = read_table(spark, data_dir, REQUESTS)
     tracking = read_ledger(spark, ledger_dir or data_dir, TRACKING)
-    hits = open_hits(requests).select("tracking_id")
-    sketch = hits.freqItems(["tracking_id"], support=0.5 / one_in)
-    candidates = sketch.select(F.explode("tracking_id_freqItems").alias("candidate"))
-    counts = (
-        hits.join(F.broadcast(candidates), F.col("tracking_id") == F.col("candidate"), "left")
-        .groupBy(F.col("candidate").alias("tracking_id"))
-        .agg(F.count("*").alias("approx_hits"))
-    )
-    # At most 2 * `one_in` candidates, and one row for all other IDs.
-    hot = (
-        counts.agg(F.sum("approx_hits").alias("all_hits"), F.collect_list(F.struct(*counts.columns)).alias("ids"))
-        .select("all_hits", F.inline("ids"))
-        .where(F.col("tracking_id").isNotNull() & (F.col("approx_hits") * one_in >= F.col("all_hits")))
-    )
-    hot = materialize(hot)
+    hot = materialize(frequent_ids(open_hits(requests), one_in))
+    # There cannot be more than `one_in` of them.
     known = tracking.join(F.broadcast(hot), "tracking_id", "left_semi").withColumn("is_known", F.lit(True))
     return hot.join(known, "tracking_id", "left").select(
-        "tracking_id", "approx_hits", F.isnotnull("is_known").alias("is_known"), "seller_id"
+        "tracking_id", F.col("hits").alias("approx_hits"), F.isnotnull("is_known").alias("is_known"), "seller_id"
     )
 
 
@@ -111,6 +94,7 @@ def warning_effectiveness(
 
     The ledger knows only shown IDs, so snapshots of sellers that share one are added together.
     """
+    policy.require_one_market()
     history = read_table(spark, data_dir, HISTORY)
     tracking = read_ledger(spark, ledger_dir or data_dir, TRACKING)
     mondays = in_market(history.where(is_monday("date_kpi")), policy).withColumn("seller_id", shown_id("seller_id"))

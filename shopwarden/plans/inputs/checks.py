@@ -140,6 +140,7 @@ def seller_id_collisions(spark: SparkSession, data_dir: str, *, policy: Policy =
         .withColumn("shown_id", shown_id("seller_id"))
         .withColumn("ledger_key", shortest_number("shown_id"))
     )
+    # As a filter, the test for an empty key would be pushed down and work the key out for every raw row.
     sharing = F.when(F.col("ledger_key") != "", F.count("*")).alias("sellers_sharing")
     shared = sellers.groupBy("ledger_key").agg(sharing).where(F.col("sellers_sharing") > 1)
     return skew_join(sellers, shared, ["ledger_key"], "inner").select(*sellers.columns, "sellers_sharing")

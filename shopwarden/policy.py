@@ -138,6 +138,11 @@ class Policy:
             appearance=replace(self.appearance, limit=appearance_limit),
         )
 
+    def require_one_market(self) -> None:
+        """For jobs that meet the report or the ledgers, neither of which has a market column."""
+        if self.market is None:
+            raise ValueError("this job needs a policy that names one market")
+
     def for_all_markets(self) -> Policy:
         return replace(self, market=None)
 

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from inspect import signature
 from operator import itemgetter
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 import shopwarden
-from shopwarden.cli import jobs
+from shopwarden.cli import Job, jobs
+from shopwarden.sources.schemas import LOGS, TRACKING
 from shopwarden.statements import statement
 from tests.support import assert_matches_sql
 
@@ -37,13 +39,25 @@ LIKE_A_CLUSTER = {
 SETTINGS = {"medium_data": {}, "awkward_data": LIKE_A_CLUSTER, "empty_data": {}}
 
 
-def compare(spark: SparkSession, name: str, folder: str) -> None:
-    result = jobs()[name](spark, folder)
+def run_with_ledgers_apart(spark: SparkSession, job: Job, folder: str, scratch: Path) -> DataFrame:
+    """Run a job that only reads the ledgers with those in one folder and all other tables in another."""
+    ledgers = {table.name for table in (TRACKING, *LOGS.values())}
+    for table in Path(folder).iterdir():
+        link = scratch / ("ledgers" if table.stem in ledgers else "others") / table.name
+        link.parent.mkdir(exist_ok=True)
+        link.symlink_to(table)
+    return job(spark, str(scratch / "others"), ledger_dir=str(scratch / "ledgers"))
+
+
+def compare(spark: SparkSession, name: str, folder: str, scratch: Path | None = None) -> None:
+    job = jobs()[name]
+    reads_ledgers = "ledger_dir" in signature(job).parameters and "dispatch" not in f"{job.__module__}.{name}"
+    result = run_with_ledgers_apart(spark, job, folder, scratch) if scratch and reads_ledgers else job(spark, folder)
     assert_matches_sql(result.drop(*FREE_COLUMNS.get(name, [])), statement(name), folder)
 
 
 @pytest.fixture(scope="module")
-def comparisons(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+def comparisons(spark, request, tmp_path_factory) -> Iterator[dict[tuple[str, str], Future]]:
     """The selected comparisons, run several at a time because one small job leaves most cores idle."""
     sessions = {tables: spark.newSession() for tables in SETTINGS}
     for tables, settings in SETTINGS.items():
@@ -51,10 +65,11 @@ def comparisons(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
             sessions[tables].conf.set(key, value)
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {
-        (name, tables): pool.submit(compare, sessions[tables], name, request.getfixturevalue(tables))
-        for name, tables in map(itemgetter("name", "tables"), selected)
-    }
+    running = {}
+    for name, tables in map(itemgetter("name", "tables"), selected):
+        scratch = tmp_path_factory.mktemp(name) if tables == "awkward_data" else None
+        running[name, tables] = pool.submit(compare, sessions[tables], name, request.getfixturevalue(tables), scratch)
+    yield running
     pool.shutdown(cancel_futures=True)
 
 

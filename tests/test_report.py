@@ -128,6 +128,11 @@ def test_a_ladder_out_of_order_is_refused():
         Policy(last_warning_week=5)
 
 
+def test_a_report_cannot_mix_markets(spark):
+    with pytest.raises(ValueError, match="one market"):
+        report(spark, [], START, policy=DEFAULT_POLICY.for_all_markets())
+
+
 def test_a_rerun_replaces_only_its_monday(spark, tmp_path):
     def publish(name: str, history: list, week: int) -> list:
         data = write_tables(tmp_path / name, {HISTORY: history, SELLERS: [], CONTACTS: []})

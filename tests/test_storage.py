@@ -6,6 +6,7 @@ import json
 from datetime import timedelta
 from itertools import product
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from shopwarden.plans.inputs.loading import (
     reload_history_date,
     seller_directory,
 )
-from shopwarden.session import in_parallel, output_folder
+from shopwarden.session import in_parallel, output_folder, shared_folder
 from shopwarden.sources.keyed import WITHDRAWN, KeyedTable
 from shopwarden.sources.report_csv import read_report_csv, write_report_csv
 from shopwarden.sources.schemas import CONTACTS, HISTORY, LOADED_HISTORY, LONG, REPORT, SELLERS, TEXT, Table, fields
@@ -60,6 +61,16 @@ def test_default_output_goes_to_the_shared_folder(spark):
     assert second.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
 
 
+def test_only_a_single_machine_may_do_without_a_shared_folder():
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    session.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session)
+    session.sparkContext.master = "local[2]"
+    folder = shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+
+
 def test_parallel_actions_all_finish_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
