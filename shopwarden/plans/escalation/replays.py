@@ -33,7 +33,7 @@ from shopwarden.operators.streaks import (
 from shopwarden.policy import DEFAULT_POLICY, NO_ACTION, NOTICE_TYPES, SUSPENSION, Metric, Policy
 from shopwarden.session import output_folder
 from shopwarden.sources.schemas import HISTORY, LOADED_HISTORY
-from shopwarden.sources.sinks import replace_dates
+from shopwarden.sources.sinks import read_back, replace_dates
 from shopwarden.sources.tables import literal_rows, read_table, union_all
 
 
@@ -60,7 +60,8 @@ def escalation_backfill(
         .select("date_kpi", *policy.seller_key, "week_no", *policy.streaks, "final_action")
     )
     folder = output_folder(spark, output_dir)
-    return replace_dates(decisions, folder, "escalation_decisions", covers=lambda day: first <= day <= last)
+    version = replace_dates(decisions, folder, "escalation_decisions", covers=lambda day: first <= day <= last)
+    return read_back(decisions, version)
 
 
 def _weeks_as_loaded(history: DataFrame, policy: Policy) -> DataFrame:

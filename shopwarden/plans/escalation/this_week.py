@@ -19,7 +19,7 @@ from shopwarden.policy import DEFAULT_POLICY, DEFAULT_RUN_DATE, Policy
 from shopwarden.session import output_folder
 from shopwarden.sources.report_csv import write_report_csv
 from shopwarden.sources.schemas import CONTACTS, HISTORY, REPORT, SELLER_ATTRIBUTES, SELLERS
-from shopwarden.sources.sinks import replace_dates
+from shopwarden.sources.sinks import read_back, replace_dates
 from shopwarden.sources.tables import read_table, read_tables
 
 
@@ -42,7 +42,7 @@ def weekly_quality_report(
     folder = output_folder(spark, output_dir)
     history, sellers, contacts = read_tables(spark, data_dir, HISTORY, SELLERS, CONTACTS)
     report = quality_report(history, sellers, contacts, run_date, policy.scoped(market, start_date))
-    stored = replace_dates(report, folder, REPORT.name, covers=lambda day: day == monday)
+    stored = read_back(report, replace_dates(report, folder, REPORT.name, covers=lambda day: day == monday))
     write_report_csv(prioritize(stored).select(report_cells()), f"{folder}/{REPORT.name}_csv/{monday}")
     return stored
 
@@ -88,9 +88,9 @@ def all_markets_escalation(
     reported = active_sellers(standing(read_table(spark, data_dir, HISTORY), monday, policy), policy)
     decisions = reported.select("date_kpi", *policy.seller_key, *policy.rates, *policy.streaks, "final_action")
     folder = output_folder(spark, output_dir)
-    stored = replace_dates(decisions, folder, "market_escalations", lambda day: day == monday, then_by=["market"])
+    version = replace_dates(decisions, folder, "market_escalations", lambda day: day == monday, then_by=["market"])
     # Spark files an empty partition value under null. No decision has a null market, so nothing is confused.
-    return stored.drop("date_kpi").fillna({"market": ""})
+    return read_back(decisions, version).drop("date_kpi").fillna({"market": ""})
 
 
 def report_week_over_week(

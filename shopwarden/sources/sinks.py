@@ -17,7 +17,7 @@ from shopwarden.sources.schemas import Table, table_path
 from shopwarden.sources.tables import read_own
 
 
-def _read_back(rows: DataFrame, path: str) -> DataFrame:
+def read_back(rows: DataFrame, path: str) -> DataFrame:
     """What is stored under `path`, with the columns and types of `rows`."""
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
@@ -26,7 +26,7 @@ def publish(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str]
     """Write the next version of a table and return it read back. Until it is complete, readers see the last one."""
     with folders.new_version(rows.sparkSession, table_path(folder, name)) as version:
         rows.write.partitionBy(*partition_by).parquet(version)
-    return _read_back(rows, version)
+    return read_back(rows, version)
 
 
 def publish_text(rows: DataFrame, text: Column, folder: str, name: str) -> None:
@@ -55,11 +55,11 @@ def append_new(rows: DataFrame, folder: str, table: Table, key: Sequence[str]) -
 
 def replace_dates(
     rows: DataFrame, folder: str, name: str, covers: Callable[[date | None], bool], then_by: Sequence[str] = ()
-) -> DataFrame:
+) -> str:
     """Replace the `date_kpi` partitions that `rows` has, empty any others that `covers` accepts, and keep the rest.
 
     The new partitions form a version of their own, so they take over together or, after a failure, not at
-    all. Returns them read back.
+    all. Returns that version's folder.
     """
     spark = rows.sparkSession
     path = table_path(folder, name)
@@ -70,7 +70,7 @@ def replace_dates(
             if covers(day):
                 folders.make_folder(spark, f"{version}/{partition.rpartition('/')[2]}")
         clustered.write.mode("append").partitionBy("date_kpi", *then_by).parquet(version)
-    return _read_back(rows, version)
+    return version
 
 
 def write_batch(rows: DataFrame, folder: str, name: str, batch_id: int) -> None:
