@@ -12,13 +12,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwarden.functions import named, record
+from shopwarden.functions import named
 from shopwarden.functions.addresses import fold_ascii_case
 from shopwarden.functions.text import compose
+from shopwarden.operators.components import both_ways, connected_components
 from shopwarden.operators.directory import seller_contacts
 from shopwarden.operators.joins import skew_join
 from shopwarden.operators.routing import valid_recipients
-from shopwarden.session import in_parallel, output_folder
+from shopwarden.session import in_parallel, stored
 from shopwarden.sources.tables import union_all
 
 # Prefixes that keep sellers and addresses apart where both are nodes of one graph.
@@ -29,13 +30,6 @@ _ADDRESS = "a"
 _LONGEST_SHORTCUT = 2**30
 
 
-def _stored(rows: DataFrame) -> DataFrame:
-    """Write a pass out. Unlike a checkpoint, a table tells the next pass its true size, so it can pick its joins."""
-    path = output_folder(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def shared_addresses(contacts: DataFrame) -> DataFrame:
     """Each `seller_id` and valid `address` that another seller uses too, with its least user as `hub`."""
     recipients = valid_recipients(seller_contacts(contacts))
@@ -44,44 +38,10 @@ def shared_addresses(contacts: DataFrame) -> DataFrame:
     return skew_join(pairs, users.where(F.col("sellers") > 1).drop("sellers"), ["address"], "inner")
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.select(F.inline(F.array(record(node="node", other="other"), record(node="other", other="node"))))
-
-
-def _moved(rows: DataFrame, name: str, parents: DataFrame) -> DataFrame:
-    """Replace the named column by its parent, where it has one."""
-    joined = skew_join(rows, parents.select(F.col("node").alias(name), F.col("parent").alias("moved_to")), [name])
-    return joined.withColumn(name, F.coalesce("moved_to", name)).drop("moved_to")
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For each linked `node` of the (`node`, `other`) edges, a `component` label that just its component shares.
-
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node moves to whichever of itself and
-    its neighbours hashes lowest, with a new hash in each pass. That removes a constant share of the nodes
-    in expectation, so even a long chain needs only a logarithmic number of ever smaller passes.
-    """
-    is_link = F.col("node") != F.col("other")
-    edges = _stored(edges.select("node", "other").where(is_link))
-    passes: list[DataFrame] = []
-    while not edges.isEmpty():
-        ends = [record(rank=F.xxhash64(F.lit(len(passes)), end), id=end) for end in ("node", "other")]
-        parents = _stored(_both_ways(edges).groupBy("node").agg(F.min(F.least(*ends))["id"].alias("parent")))
-        passes.append(parents)
-        contracted = _moved(_moved(edges, "node", parents), "other", parents).where(is_link)
-        in_order = named(node=F.least("node", "other"), other=F.greatest("node", "other"))
-        edges = _stored(contracted.select(in_order).distinct())
-
-    labels = edges.toDF("node", "parent").limit(0)
-    for parents in reversed(passes):
-        labels = _moved(parents, "parent", labels)
-    return labels.withColumnRenamed("parent", "component")
-
-
 def seller_groups(contacts: DataFrame) -> DataFrame:
     """Every seller with its `group_id`, the least ID that it is connected to, and the `group_size`."""
     spokes = shared_addresses(contacts).select(named(node="seller_id", other="hub"))
-    members = _stored(connected_components(spokes).withColumnRenamed("node", "seller_id"))
+    members = stored(connected_components(spokes).withColumnRenamed("node", "seller_id"))
     groups = members.groupBy("component").agg(F.min("seller_id").alias("group_id"), F.count("*").alias("group_size"))
     sellers = seller_contacts(contacts).select("seller_id").distinct()
     return sellers.join(skew_join(members, groups, ["component"], "inner"), "seller_id", "left").select(
@@ -97,7 +57,7 @@ def _single_steps(edges: DataFrame) -> DataFrame:
     A walk goes from `node` to `other` and remembers its `second` and its `last_but_one` node.
     `in_chain` says that `node` has exactly two links, so a walk that arrives there has one way to go on.
     """
-    steps = _both_ways(edges)
+    steps = both_ways(edges)
     degrees = steps.groupBy("node").agg((F.count("*") == 2).alias("in_chain"))
     walk = {"length": F.lit(1).cast("bigint"), "second": F.col("other"), "last_but_one": F.col("node")}
     return skew_join(steps, degrees, ["node"], "inner").withColumns(walk)
@@ -122,7 +82,7 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     spark = edges.sparkSession
     has_improved = F.lit(True).alias("improved")
     start = sources.select("node", *named(distance=F.lit(0).cast("bigint"), source="node"), has_improved)
-    best, longest = in_parallel(spark, partial(_stored, start), partial(_stored, _single_steps(edges)))
+    best, longest = in_parallel(spark, partial(stored, start), partial(stored, _single_steps(edges)))
     walks = longest
     while not (frontier := best.where("improved")).isEmpty():
         offers = skew_join(walks, frontier, ["node"], "inner").select(
@@ -136,9 +96,9 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
             .select("node", "best.*")
         )
         if longest.isEmpty():
-            best = _stored(relaxed)
+            best = stored(relaxed)
         else:
-            best, longest = in_parallel(spark, partial(_stored, relaxed), partial(_stored, _doubled(longest)))
+            best, longest = in_parallel(spark, partial(stored, relaxed), partial(stored, _doubled(longest)))
             walks = walks.unionByName(longest)
     return best.drop("improved")
 
@@ -147,7 +107,7 @@ def hops_from(sellers: DataFrame, contacts: DataFrame) -> DataFrame:
     """Every seller linked to one of the given sellers, with the fewest `hops` and the least such seller, `nearest`."""
     seller_node = compose(_SELLER, F.col("seller_id"))
     edges = shared_addresses(contacts).select(named(node=seller_node, other=compose(_ADDRESS, F.col("address"))))
-    reached = nearest_sources(_stored(edges), sellers.select(seller_node.alias("node")).distinct())
+    reached = nearest_sources(stored(edges), sellers.select(seller_node.alias("node")).distinct())
     return reached.where(F.col("node").startswith(_SELLER)).select(
         F.substr("node", F.lit(len(_SELLER) + 1)).alias("seller_id"),
         (F.col("distance") / 2).cast("int").alias("hops"),

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shopwarden.operators import links
+from shopwarden.operators import components, links
 from shopwarden.operators.joins import left_join_many, skew_join
 from shopwarden.operators.ordering import SLICE, OrderedGroups, number_rows
 from shopwarden.operators.report import quality_report
@@ -124,14 +124,15 @@ def test_top_sellers_are_cut_down_before_the_shuffle(spark, small_data):
 @pytest.fixture
 def stored_passes(monkeypatch) -> list:
     """The number of rows of every intermediate table that the link operators store."""
-    sizes, store = [], links._stored
+    sizes, store = [], links.stored
 
     def counting(rows):
         stored = store(rows)
         sizes.append(stored.count())
         return stored
 
-    monkeypatch.setattr(links, "_stored", counting)
+    for module in (components, links):
+        monkeypatch.setattr(module, "stored", counting)
     return sizes
 
 
