@@ -31,11 +31,12 @@ def _groups(band: int, threshold: Fraction) -> int:
     """Into how many groups a frequent class is hashed where the larger set has from 2^(band - 1) tokens.
 
     Enough to keep the groups of a prefix small, and few enough that a whole set always has the coverage it
-    needs. With 0, sets are too small for combinations.
+    needs. If no number does both, as with tiny sets or a threshold far below 0.7, it is 0 and tokens sign singly.
     """
     smallest = 1 << band - 1
     least_overlap = math.ceil(threshold * math.ceil(threshold * smallest))
-    return min(math.ceil((1 - threshold) * smallest), (least_overlap - 1) // _IDLE_TOKENS)
+    wanted, affordable = math.ceil((1 - threshold) * smallest), (least_overlap - 1) // _IDLE_TOKENS
+    return min(wanted, affordable) if 2 * affordable >= wanted else 0
 
 
 def _combinations(tokens: np.ndarray, groups: int, coverage: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
