@@ -89,15 +89,27 @@ def output_folder(spark: SparkSession, chosen: str | None = None, apart_from: st
     return str(chosen).rstrip("/")
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder under the shared one, made for the block and removed after it."""
+    folder = output_folder(spark)
+    file_system, location = folders.locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, new_folder: str | None = None) -> DataFrame:
     """Like `materialize`, but as a table: it is compact, is read by column, and tells later joins its true size."""
-    path = output_folder(rows.sparkSession)
+    path = output_folder(rows.sparkSession, new_folder)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -22,45 +22,45 @@ VERSION = "table_version"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.mkdirs(location)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    file_system, destination = _locate(spark, target)
-    if not file_system.rename(_locate(spark, source)[1], destination):
+    file_system, destination = locate(spark, target)
+    if not file_system.rename(locate(spark, source)[1], destination):
         raise OSError(f"could not move {source} to {target}")
 
 
 def same_place(spark: SparkSession, first: str, second: str) -> bool:
-    places = [_locate(spark, path) for path in (first, second)]
+    places = [locate(spark, path) for path in (first, second)]
     return len({file_system.makeQualified(location).toString() for file_system, location in places}) == 1
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
 def mark(spark: SparkSession, folder: str, marker: str) -> None:
     """Leave an empty marker file in a folder."""
-    file_system, location = _locate(spark, f"{folder}/{marker}")
+    file_system, location = locate(spark, f"{folder}/{marker}")
     file_system.createNewFile(location)
 
 
