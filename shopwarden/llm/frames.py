@@ -2,22 +2,44 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopwarden.functions import ColumnLike, column, named
-from shopwarden.session import stored, temporary_setting
+from shopwarden.session import scratch_folder, stored, temporary_setting
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+
 
 def staged(rows: DataFrame) -> DataFrame:
     """Store a step's result in the shared folder, and free the shuffle files that it took to get there."""
     with temporary_setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        return stored(rows)
+        return stored(rows, _scratch.get() and f"{_scratch.get()}/{uuid.uuid4().hex}")
+
+
+def keeping_only_its_result(steps: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For a function of a DataFrame: stage its result, and remove the tables that it staged along the way."""
+
+    @wraps(steps)
+    def run(rows: DataFrame, *arguments: Any) -> DataFrame:
+        with scratch_folder(rows.sparkSession) as folder:
+            token = _scratch.set(folder)
+            try:
+                result = steps(rows, *arguments)
+            finally:
+                _scratch.reset(token)
+            return staged(result)
+
+    return run
 
 
 def bind(value: ColumnLike, body: Callable[[Column], Column]) -> Column:

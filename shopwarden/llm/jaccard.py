@@ -20,7 +20,7 @@ from xxhash import xxh3_128_digest
 
 from shopwarden.functions import named, record
 from shopwarden.llm.batches import map_portions, offsets_of
-from shopwarden.llm.frames import packed, staged, unpacked
+from shopwarden.llm.frames import keeping_only_its_result, packed, staged, unpacked
 from shopwarden.llm.prefixes import signatures
 from shopwarden.llm.shingles import RarityOrder
 from shopwarden.operators.components import connected_components
@@ -127,6 +127,7 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return skew_join(rows, components, ["node"]).withColumn("component", F.coalesce("component", "node"))
 
 
+@keeping_only_its_result
 def _grouped(docs: DataFrame, width: int, similarity: float) -> DataFrame:
     """Each row's `doc` and set `size`, the `first` document of its component, and the component's `members`."""
     threshold = Fraction(similarity).limit_denominator(10_000)
