@@ -26,6 +26,11 @@ _EM_STEPS = 60
 # Each term is charged this many toxic documents, so that one which only keeps bad company loses its weight.
 _SPARSITY = 0.75
 
+# What is assumed of abusive terms: how rare they are, how surely their texts are toxic, and how many a text has.
+_PRIOR_ODDS = 1e-4
+_PURITY = 0.95
+_TERMS_PER_TEXT = 8
+
 
 def _terms(vocabulary: pa.Array) -> Iterator[pa.Array]:
     """Each word, then its stems, written like `idio*`. A word too short for a stem has null."""
@@ -86,27 +91,44 @@ def _candidates(examples: DataFrame, toxic_share: float, max_terms: int) -> dict
     return dict(telling.orderBy(evidence.desc(), "term").limit(max_terms).select("term", "texts").collect())
 
 
+def _own_merits(text: np.ndarray, term: np.ndarray, texts_with: np.ndarray, toxic_share: float) -> np.ndarray:
+    """Each term's chance judged without the others, since insults come in groups and would explain each other away.
+
+    A text vouches for only a few terms in all, or the rare words of a much-copied toxic text would all count.
+    """
+    toxic = np.bincount(term, minlength=len(texts_with))
+    against = (texts_with - toxic) * np.log((1 - toxic_share) / (1 - _PURITY)) - np.log(_PRIOR_ODDS)
+
+    def is_abusive(toxic_texts: np.ndarray) -> np.ndarray:
+        return np.exp(-np.logaddexp(0, against - toxic_texts * np.log(_PURITY / toxic_share)))
+
+    suspects = np.bincount(text, is_abusive(toxic)[term])
+    vouched = np.bincount(term, (_TERMS_PER_TEXT / suspects.clip(_TERMS_PER_TEXT))[text], len(texts_with))
+    return is_abusive(vouched) * _PURITY * toxic / (texts_with + 1) * (toxic >= (1 + _PURITY) / 2 * texts_with)
+
+
 def _fit_chances(text: np.ndarray, term: np.ndarray, texts_with: np.ndarray, toxic: int, total: int) -> tuple:
     """Expectation maximisation: the blame for each toxic text is shared among its terms and the baseline."""
     chances = np.bincount(term, minlength=len(texts_with)) / (texts_with + 1)
     baseline = (toxic + 0.5) / (total + 2)
+    least = _own_merits(text, term, texts_with, baseline)
     for _ in range(_EM_STEPS):
         explained = 1 - (1 - baseline) * np.exp(np.bincount(text, np.log1p(-chances)[term], toxic))
         blame = np.bincount(term, chances[term] / explained[text], len(chances))
         chances = np.maximum(blame - _SPARSITY, 0.1 * blame) / texts_with
         baseline = ((baseline / explained).sum() + 0.5) / (total + 2)
-    return chances, float(baseline)
+    return np.maximum(chances, least), float(baseline)
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, *, max_examples: int = 20_000, max_terms: int = 2_000
+    docs: DataFrame, labels: DataFrame, *, max_examples: int = 20_000, max_terms: int = 5_000
 ) -> ToxicityModel:
     """Fit the character model on every `text`, and the lexicon on documents whose `doc_id` has a `toxic` label.
 
     The lexicon has at most `max_terms` terms and is learnt from a pseudorandom sample of at most `max_examples`
     labelled documents; that bounds what is broadcast and collected. Labels with a null are ignored, a document
-    with several labels is toxic if any says so, and of rows that share an ID one text is used. Without toxic
-    examples the lexicon is empty and every score is low.
+    with several labels is toxic if any says so, of rows that share an ID one text is used, and copies of a
+    text count once. Without toxic examples the lexicon is empty and every score is low.
     """
     spark = docs.sparkSession
     characters = CharacterModel.fit(docs)
@@ -122,6 +144,8 @@ def fit_toxicity_model(
         .withColumn("text", restored)
         .groupBy("doc_id", "toxic")
         .agg(F.max("text").alias("text"))
+        .select("toxic", "text")
+        .distinct()
     )
     total, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
     candidates = _candidates(examples, (toxic + 0.5) / (total + 1), max_terms)
