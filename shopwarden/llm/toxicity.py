@@ -73,8 +73,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms = pa.concat_arrays(list(_terms(words.vocabulary))).unique().drop_null()
         text, term = _occurrences(words, terms)
         in_toxic = term[batch["toxic"].to_numpy(zero_copy_only=False)[text]]
-        counts = {"texts": np.bincount(term, minlength=len(terms)), "toxic": np.bincount(in_toxic, minlength=len(terms))}
-        yield pa.RecordBatch.from_pydict({"term": terms, **counts})
+        texts, toxic = (np.bincount(found, minlength=len(terms)) for found in (term, in_toxic))
+        yield pa.RecordBatch.from_pydict({"term": terms, "texts": texts, "toxic": toxic})
 
 
 def _candidates(examples: DataFrame, toxic_share: float, max_terms: int) -> dict[str, int]:
