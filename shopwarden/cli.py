@@ -67,7 +67,7 @@ def moment(text: str) -> datetime:
 _PARSERS = {date: (day, "YYYY-MM-DD|today"), datetime: (moment, "ISO-TIME|now")}
 
 # A forgotten option must not send notices for the library's fixed default week.
-_MUST_BE_GIVEN = {"run_date", "run_at", "mondays", "cutoff"}
+_MUST_BE_GIVEN = {"run_date", "run_at", "mondays", "cutoff", "day"}
 
 _MEANINGS = {
     "run_date": "any day of the week to report on; a Sunday means the next day",
@@ -78,6 +78,11 @@ _MEANINGS = {
     "market": "the market to score, instead of the policy's",
     "output_dir": "folder to write to; by default a new one under spark.checkpoint.dir",
     "ledger_dir": "folder of the tracking ledger and the notice logs",
+    "day": "the snapshot date to replace",
+    "only_market": "replace just this market on that date",
+    "seller_ids": "the sellers to look up, instead of those that the request or update table names",
+    "draft": "an HTML body to check beside the stored templates",
+    "csv_dir": "folder of CSV files to use instead of the report_csv_files table",
     "sheet_csv": "CSV file or folder to use instead of the report_sheet table",
 }
 

@@ -12,12 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopwarden.functions import ColumnLike, column
+from shopwarden.functions import ColumnLike, column, named
 from shopwarden.functions.text import compose, escape_html, in_words, is_yes, non_empty
 from shopwarden.operators.history import numbered_messages, numbered_notices
+from shopwarden.operators.joins import skew_join
 from shopwarden.operators.triage import row_class
 from shopwarden.policy import Desk
-from shopwarden.session import in_parallel
+from shopwarden.session import in_parallel, materialize
 from shopwarden.sources.tables import union_all
 
 # A page holds up to this many messages and as many notices.
@@ -162,15 +163,22 @@ def paged_entries(
     )
 
 
+def with_page_count(pages: DataFrame) -> DataFrame:
+    """Give every page its seller's newest name and number of `pages`, so that none looks like the whole."""
+    pages = materialize(pages)
+    sellers = pages.groupBy("seller_id").agg(*named(seller_name=F.max("seller_name"), pages=F.max("page_no")))
+    return skew_join(pages.drop("seller_name"), sellers, ["seller_id"], "inner")
+
+
 def on_one_page(pages: DataFrame) -> DataFrame:
     """Put each seller's pages end to end. One value holds at most 2 GB, which is several million entries."""
-    return pages.groupBy("seller_id").agg(
-        F.min("page_no").alias("page_no"),
+    whole = pages.groupBy("seller_id").agg(
         F.sum("messages").alias("messages"),
         F.sum("notices").alias("notices"),
         F.max("seller_name").alias("seller_name"),
         *_lines_in_order("page_no"),
     )
+    return whole.withColumns({"page_no": F.lit(1), "pages": F.lit(1)})
 
 
 def written_out(pages: DataFrame, wording: Wording, name: str) -> DataFrame:
@@ -178,11 +186,11 @@ def written_out(pages: DataFrame, wording: Wording, name: str) -> DataFrame:
     found = F.col("messages") + F.col("notices") > 0
     account = wording.say(
         wording.account,
-        continued=F.when(F.col("page_no") > 1, in_words(", page {page_no}")),
+        continued=F.when(F.col("pages") > 1, in_words(", page {page_no} of {pages}")),
         message_part=F.when(F.col("messages") > 0, in_words(wording.messages)),
         notice_part=F.when(F.col("notices") > 0, in_words(wording.notices)),
     )
     text = F.when(found, account).otherwise(F.regexp_replace(wording.say(wording.not_found), r"\R", " "))
     return pages.select(
-        "seller_id", "page_no", found.alias("found"), "messages", "notices", "seller_name", text.alias(name)
+        "seller_id", "page_no", "pages", found.alias("found"), "messages", "notices", "seller_name", text.alias(name)
     )

@@ -8,14 +8,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopwarden.functions import first_match
+from shopwarden.functions import first_match, named
 from shopwarden.functions.dates import local_time_text
 from shopwarden.functions.ids import ledger_key, text_id
 from shopwarden.functions.ladder import severity
 from shopwarden.functions.numbers import percent
 from shopwarden.functions.text import is_yes, or_default
 from shopwarden.operators.joins import skew_join
-from shopwarden.operators.ordering import OrderedGroups
+from shopwarden.operators.ordering import SLICE, OrderedGroups
 from shopwarden.policy import NOTICE_TYPES, PENDING, Desk
 
 
@@ -81,36 +81,39 @@ def numbered_notices(logs: DataFrame, seller_ids: DataFrame, desk: Desk) -> Data
 def verify_sellers(seller_ids: DataFrame, logs: DataFrame, desk: Desk) -> DataFrame:
     """Per entered ID: whether it was ever sent a notice, and the type and date of each one in log order.
 
-    The answer lists a seller's notices in one row, so only three small fields of the sellers that were
-    asked about travel there. `matching_notices` gives the same facts as one row per notice.
+    A seller's notices are sorted and worded in slices, side by side, and only put end to end for the answer's
+    one row. `matching_notices` gives the same facts as one row per notice.
     """
     entered = seller_ids.withColumn("ledger_key", ledger_key("seller_id"))
-    entry = F.struct(severity("email_type").alias("severity"), "log_row", "sent_at")
-    lists = (
-        skew_join(logs.withColumn("ledger_key", ledger_key("seller_id")), entered, ["ledger_key"], "left_semi")
-        .groupBy("ledger_key")
-        .agg(F.sort_array(F.collect_list(entry)).alias("notices"))
-    )
-    email_types = F.lit([n.email_type for n in NOTICE_TYPES])
-    notices = F.coalesce("notices", F.array())
-    return entered.join(lists, "ledger_key", "left").select(
+    entry = F.struct(severity("email_type"), "log_row", "email_type", _sent_date(desk).alias("sent_date"))
+    in_order = F.sort_array(F.collect_list(entry))
+    lists = {"email_types": in_order["email_type"], "sent_dates": in_order["sent_date"]}
+    slices = _in_log_order().split(_notices_of(entered, logs)).groupBy("ledger_key", SLICE).agg(*named(**lists))
+    sellers = slices.groupBy("ledger_key").agg(F.sort_array(F.collect_list(F.struct(SLICE, *lists))).alias("slices"))
+    return entered.join(sellers, "ledger_key", "left").select(
         "seller_id",
-        F.col("notices").isNotNull().alias("seller_exists"),
-        F.transform(notices, lambda notice: F.element_at(email_types, notice.severity)).alias("email_types"),
-        F.transform(notices, lambda notice: _sent_date(notice.sent_at, desk)).alias("sent_dates"),
+        F.col("slices").isNotNull().alias("seller_exists"),
+        *[F.coalesce(F.flatten(f"slices.{name}"), F.array()).alias(name) for name in lists],
     )
 
 
 def matching_notices(seller_ids: DataFrame, logs: DataFrame, desk: Desk) -> DataFrame:
     """One row per entered ID and notice that it matches, with `choice_no` numbering them in log order."""
     entered = seller_ids.withColumn("ledger_key", ledger_key("seller_id"))
-    notices = logs.select(ledger_key("seller_id").alias("ledger_key"), "email_type", "log_row", "sent_at")
-    sellers = OrderedGroups(["ledger_key"], [severity("email_type"), "log_row"])
-    numbered = sellers.numbered(skew_join(notices, entered, ["ledger_key"], "left_semi"), "choice_no")
+    numbered = _in_log_order().numbered(_notices_of(entered, logs), "choice_no")
     return skew_join(numbered, entered, ["ledger_key"], "inner").select(
-        "seller_id", "choice_no", "email_type", "log_row", _sent_date(F.col("sent_at"), desk).alias("sent_date")
+        "seller_id", "choice_no", "email_type", "log_row", _sent_date(desk).alias("sent_date")
     )
 
 
-def _sent_date(sent_at: Column, desk: Desk) -> Column:
-    return F.coalesce(local_time_text(sent_at, desk.time_zone), F.lit("Unknown date"))
+def _notices_of(entered: DataFrame, logs: DataFrame) -> DataFrame:
+    notices = logs.select(ledger_key("seller_id").alias("ledger_key"), "email_type", "log_row", "sent_at")
+    return skew_join(notices, entered, ["ledger_key"], "left_semi")
+
+
+def _in_log_order() -> OrderedGroups:
+    return OrderedGroups(["ledger_key"], [severity("email_type"), "log_row"])
+
+
+def _sent_date(desk: Desk) -> Column:
+    return _time_or("sent_at", "Unknown date", desk)

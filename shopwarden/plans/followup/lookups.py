@@ -1,11 +1,22 @@
-"""Answering every history request and every entered seller ID in one go."""
+"""Looking sellers up: those given as `seller_ids`, or else all that were asked about, in one go."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopwarden.functions.ids import text_id
-from shopwarden.operators.accounts import ENTRIES_PER_PAGE, HTML, PLAIN_TEXT, on_one_page, paged_entries, written_out
+from shopwarden.operators.accounts import (
+    ENTRIES_PER_PAGE,
+    HTML,
+    PLAIN_TEXT,
+    on_one_page,
+    paged_entries,
+    with_page_count,
+    written_out,
+)
 from shopwarden.operators.history import matching_notices, numbered_messages, numbered_notices, verify_sellers
 from shopwarden.operators.requests import requested_sellers
 from shopwarden.policy import DEFAULT_DESK, Desk
@@ -13,32 +24,54 @@ from shopwarden.sources.schemas import MANUAL_UPDATES, REQUESTS, TRACKING
 from shopwarden.sources.tables import read_all_ledgers, read_ledger, read_logs, read_table
 
 
-def _requested(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requested_sellers(read_table(spark, data_dir, REQUESTS))
+def _distinct_ids(rows: DataFrame) -> DataFrame:
+    return rows.select(text_id("seller_id").alias("seller_id")).dropna().distinct()
+
+
+def _given(spark: SparkSession, seller_ids: Sequence[str]) -> DataFrame:
+    listed = F.explode(F.lit(list(seller_ids)).cast("array<string>")).alias("seller_id")
+    return _distinct_ids(spark.range(1, numPartitions=1).select(listed))
 
 
-def _entered(spark: SparkSession, data_dir: str) -> DataFrame:
-    ids = read_table(spark, data_dir, MANUAL_UPDATES).select(text_id("seller_id").alias("seller_id"))
-    return ids.dropna().distinct()
+def _requested(spark: SparkSession, data_dir: str, seller_ids: Sequence[str] | None) -> DataFrame:
+    if seller_ids is None:
+        return requested_sellers(read_table(spark, data_dir, REQUESTS))
+    return _given(spark, seller_ids)
+
+
+def _entered(spark: SparkSession, data_dir: str, seller_ids: Sequence[str] | None) -> DataFrame:
+    if seller_ids is None:
+        return _distinct_ids(read_table(spark, data_dir, MANUAL_UPDATES))
+    return _given(spark, seller_ids)
 
 
 def message_history(
-    spark: SparkSession, data_dir: str, *, ledger_dir: str | None = None, desk: Desk = DEFAULT_DESK
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    seller_ids: Sequence[str] | None = None,
+    ledger_dir: str | None = None,
+    desk: Desk = DEFAULT_DESK,
 ) -> DataFrame:
     """The messages of every requested seller, numbered from the newest, with their open state."""
     tracking = read_ledger(spark, ledger_dir or data_dir, TRACKING)
-    return numbered_messages(tracking, _requested(spark, data_dir), desk).select(
+    return numbered_messages(tracking, _requested(spark, data_dir, seller_ids), desk).select(
         "tracking_id", "seller_id", "message_no", "email", "email_type", "sent_text", "opened_text", "opened", "views"
     )
 
 
 def notice_history(
-    spark: SparkSession, data_dir: str, *, ledger_dir: str | None = None, desk: Desk = DEFAULT_DESK
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    seller_ids: Sequence[str] | None = None,
+    ledger_dir: str | None = None,
+    desk: Desk = DEFAULT_DESK,
 ) -> DataFrame:
     """The logged notices of every requested seller, numbered from the newest and formatted for reading."""
     # Numbering stores its input, so the wide columns that are not shown are left out beforehand.
     logs = read_logs(spark, ledger_dir or data_dir).drop("seller_name", "email", "defective_label", "appearance_label")
-    return numbered_notices(logs, _requested(spark, data_dir), desk).select(
+    return numbered_notices(logs, _requested(spark, data_dir, seller_ids), desk).select(
         "notice_type",
         "log_row",
         "seller_id",
@@ -56,55 +89,86 @@ def seller_history_page(
     spark: SparkSession,
     data_dir: str,
     *,
+    seller_ids: Sequence[str] | None = None,
     ledger_dir: str | None = None,
-    entries_per_page: int = ENTRIES_PER_PAGE,
     desk: Desk = DEFAULT_DESK,
 ) -> DataFrame:
-    """An escaped HTML page per requested seller, coloured by open state and response status.
+    """One escaped HTML page per requested seller, under its newest name, coloured by open state and status.
 
-    A seller with more than `entries_per_page` messages or notices continues on further rows; nothing is left out.
+    It is built in parallel parts, like `seller_history_digest`, and like that must fit one value of 2 GB.
     """
     tracking, logs = read_all_ledgers(spark, ledger_dir or data_dir)
-    pages = paged_entries(_requested(spark, data_dir), tracking, logs, HTML, desk, entries_per_page)
-    return written_out(pages, HTML, "html")
+    parts = paged_entries(_requested(spark, data_dir, seller_ids), tracking, logs, HTML, desk, ENTRIES_PER_PAGE)
+    return written_out(on_one_page(parts), HTML, "html").drop("page_no", "pages")
+
+
+def seller_history_html_pages(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    seller_ids: Sequence[str] | None = None,
+    ledger_dir: str | None = None,
+    entries_per_page: int = ENTRIES_PER_PAGE,
+    desk: Desk = DEFAULT_DESK,
+) -> DataFrame:
+    """Each requested seller's history as HTML pages of bounded length, each with the name and "page n of m"."""
+    tracking, logs = read_all_ledgers(spark, ledger_dir or data_dir)
+    pages = paged_entries(_requested(spark, data_dir, seller_ids), tracking, logs, HTML, desk, entries_per_page)
+    return written_out(with_page_count(pages), HTML, "html")
 
 
 def seller_history_text_pages(
     spark: SparkSession,
     data_dir: str,
     *,
+    seller_ids: Sequence[str] | None = None,
     ledger_dir: str | None = None,
     entries_per_page: int = ENTRIES_PER_PAGE,
     desk: Desk = DEFAULT_DESK,
 ) -> DataFrame:
     """Each requested seller's plain-text account in pages of bounded length, for histories of any size."""
     tracking, logs = read_all_ledgers(spark, ledger_dir or data_dir)
-    pages = paged_entries(_requested(spark, data_dir), tracking, logs, PLAIN_TEXT, desk, entries_per_page)
-    return written_out(pages, PLAIN_TEXT, "text")
+    pages = paged_entries(_requested(spark, data_dir, seller_ids), tracking, logs, PLAIN_TEXT, desk, entries_per_page)
+    return written_out(with_page_count(pages), PLAIN_TEXT, "text")
 
 
 def seller_history_digest(
-    spark: SparkSession, data_dir: str, *, ledger_dir: str | None = None, desk: Desk = DEFAULT_DESK
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    seller_ids: Sequence[str] | None = None,
+    ledger_dir: str | None = None,
+    desk: Desk = DEFAULT_DESK,
 ) -> DataFrame:
     """One plain-text account per requested seller of its messages, opens, notices and responses.
 
-    Its pages are built in parallel and only put end to end here. A seller with millions of entries no
+    Its parts are built in parallel and only put end to end here. A seller with millions of entries no
     longer fits one value; `seller_history_text_pages` has no such limit.
     """
     tracking, logs = read_all_ledgers(spark, ledger_dir or data_dir)
-    pages = paged_entries(_requested(spark, data_dir), tracking, logs, PLAIN_TEXT, desk, ENTRIES_PER_PAGE)
-    return written_out(on_one_page(pages), PLAIN_TEXT, "digest").drop("page_no")
+    parts = paged_entries(_requested(spark, data_dir, seller_ids), tracking, logs, PLAIN_TEXT, desk, ENTRIES_PER_PAGE)
+    return written_out(on_one_page(parts), PLAIN_TEXT, "digest").drop("page_no", "pages")
 
 
 def seller_verification(
-    spark: SparkSession, data_dir: str, *, ledger_dir: str | None = None, desk: Desk = DEFAULT_DESK
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    seller_ids: Sequence[str] | None = None,
+    ledger_dir: str | None = None,
+    desk: Desk = DEFAULT_DESK,
 ) -> DataFrame:
     """Which seller IDs entered by staff were ever sent a notice, with the types and dates as lists."""
-    return verify_sellers(_entered(spark, data_dir), read_logs(spark, ledger_dir or data_dir), desk)
+    return verify_sellers(_entered(spark, data_dir, seller_ids), read_logs(spark, ledger_dir or data_dir), desk)
 
 
 def seller_notice_choices(
-    spark: SparkSession, data_dir: str, *, ledger_dir: str | None = None, desk: Desk = DEFAULT_DESK
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    seller_ids: Sequence[str] | None = None,
+    ledger_dir: str | None = None,
+    desk: Desk = DEFAULT_DESK,
 ) -> DataFrame:
     """The numbered notices that each entered seller ID could refer to, one row each, however many there are."""
-    return matching_notices(_entered(spark, data_dir), read_logs(spark, ledger_dir or data_dir), desk)
+    return matching_notices(_entered(spark, data_dir, seller_ids), read_logs(spark, ledger_dir or data_dir), desk)

@@ -7,7 +7,7 @@ import pytest
 from shopwarden import cli
 from shopwarden.sources.schemas import CONTACTS, HISTORY, REPORT, SELLERS
 from shopwarden.sources.tables import read_table
-from tests.builders import monday, series
+from tests.builders import FIRST_LOG, monday, notice, series
 from tests.support import tuples, write_tables
 
 SETTINGS = """
@@ -44,6 +44,13 @@ def test_a_job_runs_with_options_and_settings(spark, tmp_path):
     assert tuples(read_table(spark, tmp_path / "out", REPORT)) == tuples(result)
 
 
+def test_named_sellers_are_looked_up_without_a_request_table(spark, tmp_path):
+    data = write_tables(tmp_path / "data", {FIRST_LOG: [notice(2)]})
+    cli.main(["seller_verification", data, f"--save={tmp_path}/result", "--seller-ids", "007", "8"])
+    result = spark.read.parquet(f"{tmp_path}/result")
+    assert tuples(result, "seller_id", "seller_exists") == [("007", True), ("8", False)]
+
+
 def test_the_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
