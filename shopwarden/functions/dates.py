@@ -77,6 +77,13 @@ def local_time_text(moment: ColumnLike, zone: str) -> Column:
     return F.translate(F.substring_index(wall_clock(moment, zone).cast("string"), ".", 1), "-", "/")
 
 
+def parse_local_time(text: ColumnLike, zone: str) -> Column:
+    """The instant that `local_time_text` stands for; null for any other text, or a time that does not exist."""
+    is_well_formed = column(text).rlike(r"\A[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z")
+    clock = F.when(is_well_formed, F.translate(text, "/", "-").try_cast("timestamp_ntz"))
+    return F.to_utc_timestamp(F.timestamp_seconds(F.timestamp_diff("SECOND", _epoch(), clock)), zone)
+
+
 def notice_date_text(moment: ColumnLike, zone: str) -> Column:
     return F.date_format(local_date(moment, zone), NOTICE_DATE_FORMAT)
 

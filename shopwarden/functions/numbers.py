@@ -29,14 +29,29 @@ def finite(value: ColumnLike) -> Column:
     return F.when(F.abs(value) < math.inf, column(value))
 
 
+def _whole_digits(magnitude: Column) -> Column:
+    """The exact digits of a large whole double, as its 62 leading bits times a power of two. Null beyond 2^124."""
+    scale = F.pow(2, F.greatest(F.floor(F.log2(magnitude)) - 61, F.lit(0)))
+    leading, power = (factor.try_cast("bigint").cast("decimal(19,0)") for factor in (magnitude / scale, scale))
+    return F.when(magnitude < 2.0**124, (leading * power).cast("string"))
+
+
 def two_decimals(value: Column) -> Column:
     """The exact value of a double as text with two decimals, ties away from zero.
 
     `format_number` works on the exact value too, but sends ties to the even digit. The only doubles
-    that are ties are the odd multiples of 1/8, so those are moved just past the tie first.
+    that are ties are the odd multiples of 1/8, so those are moved just past the tie first. It also gives
+    only the 17 digits that identify a double, so up to 37 digits, large values are put together in parts.
     """
-    nudge = F.when(F.abs(value) * 8 % 2 == 1, F.signum(value) / 256).otherwise(0.0)
-    return F.call_function("format_number", value + nudge, F.lit("0.00"))
+
+    def rounded(small: Column) -> Column:
+        nudge = F.when(F.abs(small) * 8 % 2 == 1, F.signum(small) / 256).otherwise(0.0)
+        return F.call_function("format_number", small + nudge, F.lit("0.00"))
+
+    fraction = F.abs(value) % 1
+    sign = F.when(value < 0, "-").otherwise("")
+    in_parts = F.concat(sign, _whole_digits(F.abs(value) - fraction), F.right(rounded(fraction), F.lit(3)))
+    return F.coalesce(F.when(F.abs(value) >= 2.0**45, in_parts), rounded(value))
 
 
 def percent(rate: ColumnLike) -> Column:
@@ -59,3 +74,9 @@ def plain_integer(cell: ColumnLike, otherwise: int | None = 0) -> Column:
     """A cell's value if it is an ASCII integer that fits 64 bits."""
     cell = column(cell)
     return F.coalesce(F.when(cell.rlike(r"\A-?[0-9]+\z"), cell.try_cast("bigint")), F.lit(otherwise))
+
+
+def written_double(cell: ColumnLike) -> Column:
+    """A cell's value if it is a number as programs write one, with or without an exponent; otherwise null."""
+    cell = column(cell)
+    return F.when(cell.rlike(r"\A(-?([0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?|Infinity)|NaN)\z"), cell.try_cast("double"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import html
 import math
 from datetime import date, datetime, timedelta, timezone
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Context, Decimal
 from fractions import Fraction
 from urllib.parse import quote
 from zoneinfo import ZoneInfo
@@ -56,6 +56,12 @@ def test_percentages_follow_the_exact_value_of_the_double(spark):
     assert evaluate(spark, numbers.percent("x"), x=rates) == expected
 
 
+def test_percentages_keep_every_digit_of_a_huge_value(spark):
+    rates = [sign * 1.2345678901234567 * 1.5**power for power in range(55, 197) for sign in (1, -1)]
+    exact = [Decimal(rate * 100).quantize(Decimal("0.01"), ROUND_HALF_UP, Context(prec=50)) for rate in rates]
+    assert evaluate(spark, numbers.percent("x"), x=rates) == [f"{value}%" for value in exact]
+
+
 def test_percentages_of_missing_values_are_zero(spark):
     assert evaluate(spark, numbers.percent("x"), x=[None, math.nan, -math.inf, -0.0]) == ["0.00%"] * 4
 
