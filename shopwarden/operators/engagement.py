@@ -16,9 +16,13 @@ from shopwarden.functions.text import is_yes
 from shopwarden.policy import NOTICE_TYPES, Desk
 
 
-def _views(among: Column) -> Column:
+def counted_views() -> Column:
     """Views are counted for opened messages only; a count on any other row is a leftover."""
-    return total(F.when(among & is_yes("opened"), F.col("view_count")))
+    return F.coalesce(F.when(is_yes("opened"), F.col("view_count")), F.lit(0))
+
+
+def _views(among: Column) -> Column:
+    return total(F.when(among, counted_views()))
 
 
 def _open_figures(among: Column, sent_name: str, opened_name: str, rate_name: str) -> list[Column]:

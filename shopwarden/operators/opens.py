@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwarden.functions import first_match
+from shopwarden.functions import first_match, named
 from shopwarden.operators.joins import skew_join
 from shopwarden.operators.requests import APPLIED, TOO_EARLY, accepted
 from shopwarden.policy import NO, YES
+from shopwarden.sources.tables import union_all
 
 UNKNOWN_ID = "unknown_id"
 
@@ -25,6 +26,11 @@ def tally_opens(matched: DataFrame) -> DataFrame:
     return accepted(matched).groupBy("tracking_id").agg(F.min("ts").alias("first_hit"), F.count("*").alias("hits"))
 
 
+def add_tallies(*tallies: DataFrame) -> DataFrame:
+    """The tally of several batches of hits together."""
+    return union_all(*tallies).groupBy("tracking_id").agg(*named(first_hit=F.min("first_hit"), hits=F.sum("hits")))
+
+
 def with_open_state(tallied: DataFrame) -> DataFrame:
     """Bring the ledger columns of rows that also carry a tally up to date.
 
@@ -42,9 +48,16 @@ def with_open_state(tallied: DataFrame) -> DataFrame:
     )
 
 
-def apply_opens(tracking: DataFrame, matched: DataFrame) -> DataFrame:
-    """The tracking ledger after the counted hits. Their order makes no difference."""
-    return with_open_state(tracking.join(tally_opens(matched), "tracking_id", "left")).select(tracking.columns)
+def apply_opens(tracking: DataFrame, tallies: DataFrame) -> DataFrame:
+    """The tracking ledger after the tallied hits. Their order makes no difference."""
+    return with_open_state(tracking.join(tallies, "tracking_id", "left")).select(tracking.columns)
+
+
+def hit_messages(hits: DataFrame, messages: DataFrame) -> DataFrame:
+    """The messages that have counted hits, with their tally. Their columns ride along, so one join is enough."""
+    matched = skew_join(hits.select("tracking_id", "ts"), messages, ["tracking_id"], "inner")
+    counted = matched.where(F.col("sent_at").isNull() | (F.col("ts") >= F.col("sent_at")))
+    return counted.groupBy(messages.columns).agg(*named(first_hit=F.min("ts"), hits=F.count("*")))
 
 
 def frequent_ids(hits: DataFrame, one_in: int) -> DataFrame:

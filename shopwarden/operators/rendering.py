@@ -12,11 +12,13 @@ from shopwarden.functions.dates import hours_after, notice_date_text
 from shopwarden.functions.ladder import is_email_type
 from shopwarden.functions.numbers import percent, rate_text
 from shopwarden.functions.text import compose, escape_html, or_empty, printf_pattern, url_component
+from shopwarden.operators.sheet import cell
 from shopwarden.policy import EMAIL_TYPES, FIRST_WARNING, Desk, Policy
-from shopwarden.sources.schemas import OUTBOX, REPORT_METRICS
+from shopwarden.sources.schemas import OUTBOX, REPORT, REPORT_METRICS
 
 ISSUE_VARIANTS = ("both", "defective", "appearance", "neither")
 TEMPLATE_PARTS = ("subject", "text_body", "html_body")
+PLACEHOLDER = r"\{([A-Za-z0-9_]+)}"
 
 
 def issue_variant() -> Column:
@@ -39,10 +41,10 @@ def suspension_schedule(sent_at: ColumnLike, desk: Desk) -> dict[str, Column]:
     }
 
 
-def notice_context(desk: Desk, policy: Policy) -> dict[str, Column]:
-    """The value of every placeholder that an HTML template may use. Text from the sheet is escaped."""
+def message_context(desk: Desk, policy: Policy) -> dict[str, Column]:
+    """The placeholders that a message fills: its report cells, escaped, and what follows from them."""
     schedule = suspension_schedule("sent_at", desk)
-    context = {name: escape_html(name) for name in ("seller_name", "seller_id", "time_period")}
+    context = {name: escape_html(cell(name)) for name in REPORT.columns}
     context |= {name: schedule[name] for name in ("suspension_date", "appeal_deadline")}
     context["longest_streak"] = F.greatest(*[block.weeks for block in REPORT_METRICS.values()])
     for metric in policy.metrics:
@@ -52,12 +54,18 @@ def notice_context(desk: Desk, policy: Policy) -> dict[str, Column]:
             f"{metric.name}_class": escape_html(F.lower(label)),
             f"{metric.name}_pct": percent(metric.rate),
             f"{metric.name}_weeks": F.col(REPORT_METRICS[metric.name].weeks),
-            f"{metric.name}_limit": compose(rate_text(F.lit(metric.limit * 100)), "%"),
-            f"{metric.name}_critical": compose(rate_text(F.lit(metric.critical * 100)), "%"),
+            f"has_{metric.name}_issue": F.col(label) != "",
         }
     return context
 
 
+def notice_context(desk: Desk, policy: Policy) -> dict[str, Column]:
+    """The value of every placeholder that an HTML template may use: the message's, and the policy's thresholds."""
+    rates = {f"{metric.name}_limit": metric.limit for metric in policy.metrics}
+    rates |= {f"{metric.name}_critical": metric.critical for metric in policy.metrics}
+    return message_context(desk, policy) | {name: compose(rate_text(F.lit(r * 100)), "%") for name, r in rates.items()}
+
+
 def _known_templates(templates: DataFrame) -> DataFrame:
     return templates.where(is_email_type("email_type") & F.col("issue_variant").isin(*ISSUE_VARIANTS))
 
@@ -96,6 +104,9 @@ def template_patterns(templates: DataFrame, html_placeholders: Iterable[str]) ->
 def render_notices(messages: DataFrame, templates: DataFrame, desk: Desk, policy: Policy) -> DataFrame:
     """Add `issue_variant`, `subject`, `text_body` and `html_body`. A part without any template is null."""
     context = notice_context(desk, policy)
+    named_in_html = F.explode(F.regexp_extract_all("html_body", F.lit(PLACEHOLDER))).alias("name")
+    used = templates.select(named_in_html).where(F.col("name").isin(*context)).distinct().collect()
+    context = {name: context[name] for (name,) in sorted(used)}
     return (
         messages.withColumn("issue_variant", issue_variant())
         .join(F.broadcast(template_patterns(templates, context)), ["email_type", "issue_variant"], "left")

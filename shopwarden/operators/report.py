@@ -71,10 +71,6 @@ def report_order() -> list[Column]:
     return [*keys, F.col("seller_id"), F.col("email"), F.xxhash64(*REPORT.columns), F.spark_partition_id()]
 
 
-def prioritize(report: DataFrame) -> DataFrame:
-    return report.orderBy(*report_order())
-
-
 def report_cells() -> list[Column]:
     """The report's columns as cell texts, which a dispatch reads back to the same values."""
     texts = {name: F.col(name).cast("string") for name in REPORT.columns}

@@ -100,11 +100,8 @@ def request_outcomes(requests: DataFrame, opens: DataFrame, updates: DataFrame,
     from_links = updates.where(~F.col("by_staff")).withColumnRenamed("update_id", "request_id")
     lookups = skew_join(history_lookups(requests), known_sellers.withColumn("outcome", F.lit("found")), ["seller_id"])
     served = {OPEN: opens, UPDATE: from_links, LOOKUP: lookups.fillna({"outcome": "not_found"})}
-    malformed = parameter("action") == UPDATE
-    rest = requests.where(request_kind().isin(INVALID, UNRECOGNISED)).select(
-        "request_id",
-        F.when(malformed, UPDATE).otherwise("other").alias("kind"),
-        F.when(malformed, INVALID).otherwise("ignored").alias("outcome"),
+    rest = requests.where(request_kind() == UNRECOGNISED).select(
+        "request_id", F.lit("other").alias("kind"), F.lit("ignored").alias("outcome")
     )
     answers = [rows.select("request_id", F.lit(kind).alias("kind"), "outcome") for kind, rows in served.items()]
     return union_all(*answers, rest)

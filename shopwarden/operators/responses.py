@@ -6,6 +6,8 @@ in that type's log.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,19 +18,31 @@ from shopwarden.functions.ladder import is_email_type
 from shopwarden.functions.text import or_empty, trimmed
 from shopwarden.operators.joins import skew_join
 from shopwarden.operators.ordering import OrderedGroups
-from shopwarden.operators.requests import APPLIED, TOO_EARLY, UPDATE, accepted, asks_for, parameter, update_values
+from shopwarden.operators.requests import APPLIED, INVALID, TOO_EARLY, UPDATE, accepted, parameter, update_values
 from shopwarden.policy import NOTICE_TYPES, YES, Desk
+from shopwarden.sources.schemas import FLAG, INSTANT, LONG, TEXT, fields
 from shopwarden.sources.tables import union_all
 
 NOTICE_KEY = ["email_type", "log_row"]
 
 # Updates take effect by time; at the same instant, a link comes before a member of staff.
-UPDATE_ORDER = ["ts", "by_staff", "update_id"]
+_ORDER_FIELDS = {"ts": INSTANT, "by_staff": FLAG, "update_id": LONG}
+UPDATE_ORDER = list(_ORDER_FIELDS)
+
+# What any number of updates of one notice come to: the last one, the last one with notes, and how many they are.
+ANSWER_FIELDS = {
+    "last": fields(**_ORDER_FIELDS, status=TEXT),
+    "noted": fields(**_ORDER_FIELDS, notes=TEXT),
+    "updates": LONG,
+}
+
+UNKNOWN_SELLER = "unknown_seller"
+TYPE_NOT_SENT = "type_not_sent"
 
 
 def link_updates(requests: DataFrame, desk: Desk) -> DataFrame:
-    """The well-formed update requests, in the same columns as `staff_updates`."""
-    return requests.where(asks_for(UPDATE)).select(
+    """Every update request, malformed ones too, in the same columns as `staff_updates`."""
+    return requests.where(parameter("action") == UPDATE).select(
         "ts",
         F.lit(False).alias("by_staff"),
         F.col("request_id").alias("update_id"),
@@ -57,7 +71,7 @@ def first_notices(logs: DataFrame) -> DataFrame:
     return _keyed(logs).groupBy("email_type", "ledger_key").agg(F.min("log_row").alias("log_row")).select(NOTICE_KEY)
 
 
-def _targets_by_seller(logs: DataFrame) -> DataFrame:
+def response_targets(logs: DataFrame) -> DataFrame:
     """One row per notified seller, with the row number and send time of its first notice of each type."""
     firsts = []
     for notice in NOTICE_TYPES:
@@ -70,8 +84,8 @@ def _of_named_type(suffix: str) -> Column:
     return first_match((F.col("email_type") == n.email_type, F.col(f"{n.stem}_{suffix}")) for n in NOTICE_TYPES)
 
 
-def match_responses(updates: DataFrame, logs: DataFrame) -> DataFrame:
-    """Add the `log_row` that each update aims at, if there is one, and its `outcome`.
+def match_responses(updates: DataFrame, targets: DataFrame) -> DataFrame:
+    """Add the `log_row` that each update aims at among the `response_targets`, if any, and its `outcome`.
 
     Staff are told whether the seller or only the type was wrong; a link just finds no seller in that log.
     """
@@ -79,46 +93,39 @@ def match_responses(updates: DataFrame, logs: DataFrame) -> DataFrame:
     target = _of_named_type("row")
     failures = [
         (by_staff & (F.col("seller_id") == ""), "no_seller_id"),
+        (~by_staff & ((or_empty("seller_id") == "") | (or_empty("email_type") == "")), INVALID),
         (~by_staff & ~is_email_type("email_type"), "unknown_type"),
-        (by_staff & F.col("notified") & target.isNull(), "type_not_sent"),
-        (target.isNull(), "unknown_seller"),
+        (by_staff & F.col("notified") & target.isNull(), TYPE_NOT_SENT),
+        (target.isNull(), UNKNOWN_SELLER),
         (F.col("status") == "", "no_status"),
         (F.col("ts") < _of_named_type("sent"), TOO_EARLY),
     ]
     keyed = updates.withColumn("ledger_key", ledger_key("seller_id"))
-    return skew_join(keyed, _targets_by_seller(logs), ["ledger_key"]).select(
+    return skew_join(keyed, targets, ["ledger_key"]).select(
         *updates.columns, target.alias("log_row"), first_match(failures, APPLIED).alias("outcome")
     )
 
 
-def fold_updates(updates: DataFrame) -> DataFrame:
-    """Per notice: its last update, its last non-empty notes, and the number of `updates`.
+def as_answers(updates: DataFrame) -> DataFrame:
+    """Add the `ANSWER_FIELDS` of each update by itself."""
+    noted = F.when(F.col("notes") != "", F.struct(*UPDATE_ORDER, "notes"))
+    return updates.withColumns({"last": F.struct(*UPDATE_ORDER, "status"), "noted": noted, "updates": F.lit(1)})
 
-    The result can be folded again together with later updates, which gives the same as folding all at once.
-    """
-    order = F.struct(*UPDATE_ORDER)
-    weight = F.coalesce("updates", F.lit(1)) if "updates" in updates.columns else F.lit(1)
-    return (
-        updates.groupBy(NOTICE_KEY)
-        .agg(
-            F.max(F.struct(*UPDATE_ORDER, "status")).alias("last"),
-            F.max_by("notes", F.when(F.col("notes") != "", order)).alias("notes"),
-            F.sum(weight).alias("updates"),
-        )
-        .select(*NOTICE_KEY, "last.*", "notes", "updates")
-    )
+
+def fold_answers(answers: DataFrame, key: Sequence[str] = NOTICE_KEY) -> DataFrame:
+    """One answer per notice. Folding that with further answers, however late, equals folding all at once."""
+    return answers.groupBy(*key).agg(*named(last=F.max("last"), noted=F.max("noted"), updates=F.sum("updates")))
 
 
-def apply_responses(logs: DataFrame, matched: DataFrame) -> DataFrame:
-    """The logs after the accepted updates. Any status, even 'Pending', counts as a response."""
-    answers = fold_updates(accepted(matched)).withColumnRenamed("notes", "new_notes")
+def apply_responses(logs: DataFrame, answers: DataFrame) -> DataFrame:
+    """The logs after the given answers. Any status, even 'Pending', counts as a response."""
     changes = {
-        "responded_at": F.coalesce("ts", "responded_at"),
-        "response_received": F.when(F.col("ts").isNotNull(), YES).otherwise(F.col("response_received")),
-        "resolution_status": F.coalesce("status", "resolution_status"),
-        "notes": F.coalesce("new_notes", "notes"),
+        "responded_at": F.coalesce("last.ts", "responded_at"),
+        "response_received": F.when(F.col("last").isNotNull(), YES).otherwise(F.col("response_received")),
+        "resolution_status": F.coalesce("last.status", "resolution_status"),
+        "notes": F.coalesce("noted.notes", "notes"),
     }
-    return logs.join(answers, NOTICE_KEY, "left").withColumns(changes).select(logs.columns)
+    return logs.join(fold_answers(answers), NOTICE_KEY, "left").withColumns(changes).select(logs.columns)
 
 
 def status_timeline(matched: DataFrame) -> DataFrame:

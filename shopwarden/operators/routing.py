@@ -7,14 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwarden.functions import first_match
+from shopwarden.functions import first_match, named
 from shopwarden.functions.addresses import count_valid_addresses, is_valid_address
 from shopwarden.functions.dates import instant
 from shopwarden.functions.ids import stable_id
 from shopwarden.functions.ladder import is_email_type, notice_counters
 from shopwarden.functions.numbers import plain_decimal, plain_integer
 from shopwarden.functions.text import trimmed
-from shopwarden.operators.sheet import data_rows, full_rows, is_full_width, with_named_cells
+from shopwarden.operators.sheet import data_rows, full_rows, is_full_width, sheet_week, with_named_cells
 from shopwarden.policy import NO, NO_ACTION, PENDING, Desk
 from shopwarden.sources.schemas import MESSAGES, REPORT_METRICS, TRACKING
 
@@ -47,20 +47,23 @@ def route_dispatch(sheet: DataFrame) -> DataFrame:
         .withColumn("valid", count_valid_addresses("email"))
         .withColumn("outcome", first_match(outcomes, SENT))
         .select(
-            "row_no",
+            *sheet.columns,
             "outcome",
             F.when(outcome == ERROR, problem).alias("reason"),
             F.when(outcome == SENT, action).alias("email_type"),
             F.when(outcome == SENT, F.col("valid")).otherwise(0).alias("recipients"),
-            "cells",
         )
     )
 
 
+def needs_repair() -> Column:
+    return F.col("outcome").isin(SHORT_ROW, NO_EMAIL, ERROR)
+
+
 def rejected_rows(routed: DataFrame) -> DataFrame:
     """The rows that somebody has to repair before they can be sent, with the reason."""
-    bad = routed.where(F.col("outcome").isin(SHORT_ROW, NO_EMAIL, ERROR))
-    return bad.select("row_no", "cells", F.coalesce("reason", "outcome").alias("reason"))
+    filed = named(reason=F.coalesce("reason", "outcome"), sheet_week=sheet_week())
+    return routed.where(needs_repair()).select("row_no", "cells", *filed)
 
 
 def dispatch_stats(routed: DataFrame) -> DataFrame:
@@ -112,7 +115,7 @@ def collect_messages(sheet: DataFrame, sent_at: datetime, desk: Desk) -> DataFra
             f"{name}_label": F.col(block.label),
             block.weeks: plain_integer(block.weeks),
         }
-    return with_named_cells(first_rows).withColumns(values).select(MESSAGES.columns)
+    return with_named_cells(first_rows).withColumns({**values, "sheet_week": sheet_week()}).select(MESSAGES.columns)
 
 
 def explode_recipients(rows: DataFrame) -> DataFrame:

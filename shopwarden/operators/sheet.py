@@ -8,7 +8,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopwarden.functions import ColumnLike, first_match, record
+from shopwarden.functions import ColumnLike, column, first_match, record
+from shopwarden.functions.dates import week_monday
 from shopwarden.functions.ladder import notice_due
 from shopwarden.functions.numbers import percent, plain_decimal, plain_integer
 from shopwarden.functions.text import or_default
@@ -23,6 +24,11 @@ def is_full_width() -> Column:
     return F.size("cells") >= len(REPORT.columns)
 
 
+def cell(name: str) -> Column:
+    """The cell in the place of the named report column; '' if it is null or missing."""
+    return F.expr(f"coalesce(get(cells, {REPORT.columns.index(name)}), '')")
+
+
 def with_named_cells(rows: DataFrame) -> DataFrame:
     """Add the 20 report columns as text, by position. A null or missing cell is ''; nothing is trimmed."""
     return rows.selectExpr("*", *[f"coalesce(get(cells, {n}), '') AS {name}" for n, name in enumerate(REPORT.columns)])
@@ -48,9 +54,14 @@ def as_sheet(rows: DataFrame, cells: Column, order: Sequence[ColumnLike]) -> Dat
     return numbered.select((F.col("row_no") + HEADER_ROW).alias("row_no"), cells.alias("cells"))
 
 
-def _real_date(cell: str) -> Column:
+def _real_date(text: ColumnLike) -> Column:
     # A cast alone would also accept '2025-9' and '2025-09-15 tbd'.
-    return F.when(F.col(cell).rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.col(cell).try_cast("date"))
+    return F.when(column(text).rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), column(text).try_cast("date"))
+
+
+def sheet_week() -> Column:
+    """The Monday of a row's date cell, under which a dispatch files the row; null if the cell is no date."""
+    return week_monday(_real_date(cell("date_kpi")))
 
 
 def normalize_report(rows: DataFrame, run_date: date) -> DataFrame:

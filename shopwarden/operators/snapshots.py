@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shopwarden.functions import ColumnLike, record, total
 from shopwarden.functions.dates import is_monday, week_monday
+from shopwarden.functions.ids import shown_id
 from shopwarden.functions.ladder import is_breach
 from shopwarden.functions.numbers import issue_rate
 from shopwarden.functions.text import or_empty, trimmed
@@ -95,6 +96,13 @@ def flags_on(history: DataFrame, monday: date, policy: Policy) -> DataFrame:
     return flag_breaches(sum_snapshots(in_market(current_snapshot(history, monday), policy), policy), policy)
 
 
+def flags_by_shown_id(history: DataFrame, policy: Policy) -> DataFrame:
+    """Every Monday's figures under the IDs that the ledgers know; sellers that share one are added together."""
+    policy.require_one_market()
+    mondays = in_market(history.where(is_monday("date_kpi")), policy).withColumn("seller_id", shown_id("seller_id"))
+    return zero_undefined_rates(flag_breaches(sum_snapshots(mondays, policy), policy), policy)
+
+
 def per_metric(
     rows: DataFrame, policy: Policy, keep: Sequence[ColumnLike], **values: Callable[[Metric], ColumnLike]
 ) -> DataFrame:

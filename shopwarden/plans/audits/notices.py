@@ -15,7 +15,7 @@ from shopwarden.operators.directory import seller_contacts
 from shopwarden.operators.engagement import with_send_week
 from shopwarden.operators.joins import skew_join
 from shopwarden.operators.ordering import OrderedGroups
-from shopwarden.operators.responses import all_updates, match_responses, misdirected
+from shopwarden.operators.responses import all_updates, match_responses, misdirected, response_targets
 from shopwarden.operators.routing import valid_recipients
 from shopwarden.operators.streaks import notices_due
 from shopwarden.policy import DEFAULT_DESK, DEFAULT_POLICY, FIRST_WARNING, LAST_WARNING, SUSPENSION, Desk, Policy
@@ -122,7 +122,7 @@ def misdirected_responses(
     """
     logs = read_logs(spark, ledger_dir or data_dir)
     updates = all_updates(*read_tables(spark, data_dir, REQUESTS, MANUAL_UPDATES), desk)
-    return misdirected(match_responses(updates, logs), logs, desk)
+    return misdirected(match_responses(updates, response_targets(logs)), logs, desk)
 
 
 def suspension_due_process(spark: SparkSession, data_dir: str) -> DataFrame:

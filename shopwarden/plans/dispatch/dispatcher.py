@@ -3,14 +3,18 @@
 Its writes go to several tables with no transaction around them. So the new messages are stored first,
 as one batch, and everything else is derived from that batch. The batch is marked as dispatched only
 when all tables are complete, and every run also finishes any earlier batch that is not.
+
+A message's date cell is part of its identity, so messages are filed by its week. A sheet is compared only
+with the weeks that it has rows for, and a batch only with its own ledger files.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopwarden.functions.text import in_words
@@ -21,18 +25,26 @@ from shopwarden.operators.routing import (
     rejected_rows,
     route_dispatch,
 )
+from shopwarden.operators.sheet import data_rows, sheet_week
 from shopwarden.operators.summaries import DISPATCH_SUMMARY, side_by_side
 from shopwarden.plans.dispatch.ledgers import Ledgers
 from shopwarden.policy import DEFAULT_DESK, DEFAULT_POLICY, Desk, Policy
-from shopwarden.session import in_parallel
+from shopwarden.session import in_parallel, materialize
 from shopwarden.sources import folders
-from shopwarden.sources.schemas import MESSAGES, REJECTED_ROWS
-from shopwarden.sources.sinks import append_new, publish, publish_text
+from shopwarden.sources.schemas import MESSAGES, OUTBOX, REJECTED_ROWS, TEXT, TRACKING, Table
+from shopwarden.sources.sinks import append, publish, publish_text
 from shopwarden.sources.tables import read_folders, union_all
 
 DISPATCHED = "_DISPATCHED"
 
 
+def _in_weeks_of(sheet: DataFrame) -> Column:
+    """A filter on `sheet_week` that Spark applies to folders. There is one value per week with rows."""
+    weeks = {week for (week,) in data_rows(sheet).select(sheet_week()).distinct().collect()}
+    week = F.col("sheet_week")
+    return week.isin(*weeks - {None}) | (week.isNull() & F.lit(None in weeks))
+
+
 @dataclass(frozen=True)
 class Dispatcher:
     """Turns sheets into ledger rows and an outbox. It sends no mail: a mail service reads the outbox."""
@@ -49,37 +61,48 @@ class Dispatcher:
     def _batches_dir(self) -> str:
         return f"{self.ledgers.folder}/{MESSAGES.name}"
 
-    def _batches(self, marker: str = folders.COMPLETE) -> list[str]:
-        return list(folders.versions(self.ledgers.spark, self._batches_dir, marker).values())
+    def _batches(self, marker: str = folders.COMPLETE) -> dict[int, str]:
+        return folders.versions(self.ledgers.spark, self._batches_dir, marker)
+
+    def _read(self, batches: Iterable[str]) -> DataFrame:
+        schema = MESSAGES.extended(**{folders.VERSION: TEXT}).schema
+        return read_folders(self.ledgers.spark, list(batches), schema, basePath=self._batches_dir)
 
     def messages(self) -> DataFrame:
         """Every message that was ever accepted."""
-        return read_folders(self.ledgers.spark, self._batches(), MESSAGES.schema)
+        return self._read(self._batches().values())
 
     def accept(self, sheet: DataFrame, run_at: datetime) -> None:
-        """Store the sheet's messages that no earlier run has accepted. Their send time is fixed here."""
-        new = collect_messages(sheet, run_at, self.desk).join(self.messages(), "tracking_id", "left_anti")
-        with folders.new_version(self.ledgers.spark, self._batches_dir) as batch:
-            new.write.parquet(batch)
-
-    def finish(self) -> None:
-        """Write whatever the accepted messages still lack, from stored data alone."""
-        spark = self.ledgers.spark
-        ledgers = self.ledgers
-        unfinished = sorted(set(self._batches()) - set(self._batches(DISPATCHED)))
-        if not unfinished:
-            return
-        messages = read_folders(spark, unfinished, MESSAGES.schema)
+        """Store the sheet's messages that no earlier run has accepted, if any. Their send time is fixed here."""
+        known = self.messages().where(_in_weeks_of(sheet)) if self._batches() else self.messages()
+        new = materialize(collect_messages(sheet, run_at, self.desk).join(known, "tracking_id", "left_anti"))
+        if not new.isEmpty():
+            with folders.new_version(self.ledgers.spark, self._batches_dir) as batch:
+                new.hint("rebalance", "sheet_week").write.partitionBy("sheet_week").parquet(batch)
+
+    def _finish_batch(self, number: int, batch: str) -> None:
+        ledgers, messages = self.ledgers.of_batches(number), self._read([batch])
         in_parallel(
-            spark,
+            ledgers.spark,
             lambda: ledgers.append_tracking(messages),
             lambda: ledgers.append_notice_logs(messages),
             lambda: ledgers.append_rejected_addresses(messages),
         )
         # The outbox comes last, so that no mail can leave before an open or a response could be recorded.
         ledgers.append_outbox(messages, self.templates, self.desk, self.policy)
-        for batch in unfinished:
-            folders.mark(spark, batch, DISPATCHED)
+        folders.mark(ledgers.spark, batch, DISPATCHED)
+
+    def finish(self) -> None:
+        """Write whatever the accepted messages still lack, from stored data alone."""
+        for number, batch in sorted(self._batches().items() - self._batches(DISPATCHED).items()):
+            self._finish_batch(number, batch)
+        self.ledgers.create_missing()
+
+    def _set_aside(self, sheet: DataFrame) -> None:
+        known = self.ledgers.read(REJECTED_ROWS).where(_in_weeks_of(sheet))
+        new = materialize(rejected_rows(route_dispatch(sheet)).join(known, ["row_no", "cells"], "left_anti"))
+        if not new.isEmpty():
+            append(new.hint("rebalance", "sheet_week"), self.ledgers.folder, REJECTED_ROWS, partition_by=["sheet_week"])
 
     def dispatch(self, sheet: DataFrame, run_at: datetime) -> None:
         """Accept and finish a sheet, and set its bad rows aside with their reasons."""
@@ -88,20 +111,23 @@ class Dispatcher:
             self.accept(sheet, run_at)
             self.finish()
 
-        def set_aside() -> None:
-            append_new(rejected_rows(route_dispatch(sheet)), self.ledgers.folder, REJECTED_ROWS, ["row_no", "cells"])
-
-        in_parallel(self.ledgers.spark, deliver, set_aside)
+        in_parallel(self.ledgers.spark, deliver, lambda: self._set_aside(sheet))
 
-    def belonging_to(self, sheet: DataFrame, stored: DataFrame) -> DataFrame:
-        """The stored rows of this sheet's messages, whichever run wrote them."""
+    def stored_rows(self, sheet: DataFrame, *tables: Table) -> list[DataFrame]:
+        """Each table's rows for this sheet's messages, from the files of whichever batches hold them."""
         tracking_ids = assign_tracking(sheet, self.desk).select("tracking_id").distinct()
-        return stored.join(tracking_ids, "tracking_id", "left_semi")
+        batches = self._batches()
+        if len(batches) > 1:
+            messages = self.messages().where(_in_weeks_of(sheet)).join(tracking_ids, "tracking_id", "left_semi")
+            holding = tuple(name for (name,) in messages.select(folders.VERSION).distinct().collect())
+            batches = [number for number, batch in batches.items() if batch.endswith(holding)]
+        ledgers = self.ledgers.of_batches(*batches)
+        return [ledgers.read(table).join(tracking_ids, "tracking_id", "left_semi") for table in tables]
 
     def counters(self, sheet: DataFrame) -> DataFrame:
         """One row: what became of the sheet's rows, and how many rows its messages have in storage."""
-        stored = {"tracking_rows": self.ledgers.tracking(), "outbox_rows": self.ledgers.outbox()}
-        sizes = [self.belonging_to(sheet, rows).agg(F.count("*").alias(name)) for name, rows in stored.items()]
+        stored = zip(["tracking_rows", "outbox_rows"], self.stored_rows(sheet, TRACKING, OUTBOX), strict=True)
+        sizes = [rows.agg(F.count("*").alias(name)) for name, rows in stored]
         return side_by_side(dispatch_stats(route_dispatch(sheet)), *sizes)
 
     def stock(self) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,27 +16,45 @@ from shopwarden.policy import NOTICE_TYPES, Desk, NoticeType, Policy
 from shopwarden.session import in_parallel
 from shopwarden.sources import folders
 from shopwarden.sources.schemas import DISPATCH_LOGS, LOGS, OUTBOX, REJECTED_ADDRESSES, TRACKING, Table
-from shopwarden.sources.sinks import append, append_new, not_yet_stored
+from shopwarden.sources.sinks import append
 from shopwarden.sources.tables import empty_table, read_ledger, read_own, require_unmerged, union_all, union_logs
 
 RECIPIENT_KEY = ["tracking_id", "recipient_pos"]
 
+_BATCH = "batch"
+_NOT_OF_A_BATCH = [f"{_BATCH[:at]}[^{letter}]*" for at, letter in enumerate(_BATCH)]
+
+# A log's marker files start with this, and end with a row number up to which numbers are taken.
+_NUMBERED_TO = "_numbered_to_"
+
 
 @dataclass(frozen=True)
 class Ledgers:
     """Tables that only ever grow. Each append adds just the rows that are missing, so any can be repeated.
 
+    A dispatch names its files after its batch of messages. No message is in two batches, so the view that
+    `of_batches` gives leaves the files of all other batches unopened, however many weeks they cover.
     A table that does not exist yet reads as empty, and the first append creates it, rows or not.
     """
 
     spark: SparkSession
     folder: str
+    batches: tuple[int, ...] | None = None
 
     def __post_init__(self) -> None:
-        require_unmerged(self.spark, self.folder)
+        if self.batches is None:
+            require_unmerged(self.spark, self.folder)
+
+    def of_batches(self, *batches: int) -> Ledgers:
+        """A view of these batches' files and of those that no batch wrote. It appends in the first one's name."""
+        return replace(self, batches=batches)
 
     def read(self, table: Table) -> DataFrame:
-        return read_own(self.spark, self.folder, table)
+        if self.batches is None:
+            return read_own(self.spark, self.folder, table)
+        names = [*[f"{_BATCH}-{batch:08d}-*" for batch in self.batches], *_NOT_OF_A_BATCH]
+        rows = read_own(self.spark, self.folder, table, pathGlobFilter=f"{{{','.join(names)}}}")
+        return rows if rows.inputFiles() else empty_table(self.spark, table.schema)
 
     def tracking(self) -> DataFrame:
         return self.read(TRACKING)
@@ -47,47 +65,74 @@ class Ledgers:
     def outbox(self) -> DataFrame:
         return self.read(OUTBOX)
 
+    def _missing(self, rows: DataFrame, table: Table, key: list[str]) -> DataFrame:
+        return rows.join(self.read(table).select(key), key, "left_anti")
+
+    def _append(self, rows: DataFrame, table: Table) -> None:
+        append(rows, self.folder, table, file_name=f"{_BATCH}-{self.batches[0]:08d}" if self.batches else "part")
+
+    def create_missing(self) -> None:
+        for table in (TRACKING, *DISPATCH_LOGS.values(), REJECTED_ADDRESSES, OUTBOX):
+            if not folders.exists(self.spark, table.path(self.folder)):
+                self.of_batches(0)._append(empty_table(self.spark, table.schema), table)
+
     def adopt_tracking(self, source_dir: str) -> None:
         """Take over the rows of a tracking ledger that was kept elsewhere until now."""
-        append_new(read_ledger(self.spark, source_dir, TRACKING), self.folder, TRACKING, ["tracking_id"])
+        self._append(self._missing(read_ledger(self.spark, source_dir, TRACKING), TRACKING, ["tracking_id"]), TRACKING)
 
     def adopt_logs(self, source_dir: str) -> None:
-        """Take over the rows of the three logs that were kept elsewhere. Do this before the first dispatch."""
+        """Take over the rows of the three logs that were kept elsewhere. Do this before the first dispatch.
+
+        They belong to no message, so they are filed as batch 0, which no dispatch opens.
+        """
 
         def adopt(notice: NoticeType) -> None:
             log = DISPATCH_LOGS[notice]
-            earlier = read_ledger(self.spark, source_dir, LOGS[notice])
+            earlier = union_all(empty_table(self.spark, log.schema), read_ledger(self.spark, source_dir, LOGS[notice]))
             dispatched = self.read(log).dropna(subset="tracking_id")
             if not earlier.join(dispatched, "log_row", "left_semi").isEmpty():
                 raise ValueError(f"{log.name}: a dispatch has already used row numbers that {source_dir} holds")
-            append_new(union_all(empty_table(self.spark, log.schema), earlier), self.folder, log, ["log_row"])
+            self._take_numbers(log, earlier.agg(F.max("log_row")).first()[0] or 0)
+            self.of_batches(0)._append(self._missing(earlier, log, ["log_row"]), log)
 
         if folders.same_place(self.spark, source_dir, self.folder):
             return
         in_parallel(self.spark, *[partial(adopt, notice) for notice in NOTICE_TYPES])
 
+    def _take_numbers(self, log: Table, up_to: int) -> None:
+        folders.mark(self.spark, log.path(self.folder), f"{_NUMBERED_TO}{up_to}")
+
+    def _last_number(self, log: Table) -> int:
+        """The markers answer for the files of batches; any other files are asked themselves."""
+        markers = folders.matching(self.spark, f"{log.path(self.folder)}/{_NUMBERED_TO}*")
+        others = self.of_batches().read(log)
+        highest = others.agg(F.max("log_row")).first()[0] if others.inputFiles() else None
+        return max([highest or 0, *[int(marker.rpartition(_NUMBERED_TO)[2]) for marker in markers]])
+
     def append_tracking(self, messages: DataFrame) -> None:
-        append_new(tracking_entries(messages), self.folder, TRACKING, ["tracking_id"])
+        self._append(self._missing(tracking_entries(messages), TRACKING, ["tracking_id"]), TRACKING)
 
     def append_notice_logs(self, messages: DataFrame, notices: Iterable[NoticeType] = NOTICE_TYPES) -> None:
         """One row per valid recipient in its type's log, in sheet order and after all earlier rows."""
         logged = self.logs().select(RECIPIENT_KEY).dropna()
-        missing = valid_recipients(messages).join(logged, RECIPIENT_KEY, "left_anti")
+        missing = valid_recipients(messages.drop("cells")).join(logged, RECIPIENT_KEY, "left_anti")
         entries = number_rows(log_entries(missing), ["sent_at", "row_no", *RECIPIENT_KEY], "position")
+        last_positions = dict(entries.groupBy("email_type").max("position").collect())
 
         def append_log(notice: NoticeType) -> None:
             log = DISPATCH_LOGS[notice]
-            last_row = F.coalesce(self.read(log).agg(F.max("log_row")).scalar(), F.lit(0))
+            last_row = self._last_number(log)
+            self._take_numbers(log, last_row + last_positions.get(notice.email_type, 0))
             own = entries.where(F.col("email_type") == notice.email_type)
-            append(own.withColumn("log_row", last_row + F.col("position")), self.folder, log)
+            self._append(own.withColumn("log_row", last_row + F.col("position")), log)
 
         in_parallel(self.spark, *[partial(append_log, notice) for notice in notices])
 
     def append_rejected_addresses(self, messages: DataFrame) -> None:
         invalid = explode_recipients(messages).where(~F.col("is_valid"))
-        append_new(invalid, self.folder, REJECTED_ADDRESSES, RECIPIENT_KEY)
+        self._append(self._missing(invalid, REJECTED_ADDRESSES, RECIPIENT_KEY), REJECTED_ADDRESSES)
 
     def append_outbox(self, messages: DataFrame, templates: DataFrame, desk: Desk, policy: Policy) -> None:
         """Render the mails that the outbox lacks. Bodies are made after the comparison and never shuffled."""
-        missing = not_yet_stored(valid_recipients(messages), self.folder, OUTBOX, RECIPIENT_KEY)
-        append(outbox_rows(missing, templates, desk, policy), self.folder, OUTBOX)
+        missing = self._missing(valid_recipients(messages), OUTBOX, RECIPIENT_KEY)
+        self._append(outbox_rows(missing, templates, desk, policy), OUTBOX)

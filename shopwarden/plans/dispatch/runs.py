@@ -17,7 +17,7 @@ from shopwarden.plans.dispatch.sheets import read_sheet
 from shopwarden.plans.escalation.this_week import weekly_quality_report
 from shopwarden.policy import DEFAULT_DESK, DEFAULT_POLICY, DEFAULT_RUN_AT, DEFAULT_RUN_DATE, Desk, Policy
 from shopwarden.session import output_folder
-from shopwarden.sources.schemas import LOG_SCHEMA, TEMPLATES, TRACKING
+from shopwarden.sources.schemas import LOG_SCHEMA, OUTBOX, TEMPLATES, TRACKING
 from shopwarden.sources.tables import read_table
 
 DEFAULT_MONDAY_RUN = datetime.combine(DEFAULT_RUN_DATE, time(), timezone.utc)
@@ -64,7 +64,8 @@ def notice_outbox(
     dispatcher = open_dispatcher(spark, data_dir, ledger_dir, desk, policy)
     sheet = read_sheet(spark, data_dir, sheet_csv)
     dispatcher.dispatch(sheet, run_at)
-    return dispatcher.belonging_to(sheet, dispatcher.ledgers.outbox()).select(
+    (mails,) = dispatcher.stored_rows(sheet, OUTBOX)
+    return mails.select(
         "row_no", "recipient_pos", "recipient", "subject", "text_body", "sender_name", "reply_to", "tracking_id"
     )
 
@@ -91,7 +92,7 @@ def weekly_run_end_to_end(
     report = weekly_quality_report(spark, data_dir, run_date=run_date, output_dir=folder, policy=policy)
     sheet = as_sheet(report, F.array(*report_cells()), report_order())
     dispatcher.run(sheet, run_at)
-    mails = dispatcher.belonging_to(sheet, dispatcher.ledgers.outbox())
+    (mails,) = dispatcher.stored_rows(sheet, OUTBOX)
     return mails.select("seller_id", "email_type", "email", "recipient_pos", "recipient")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from shopwarden.operators.sheet import (
     with_named_cells,
 )
 from shopwarden.operators.summaries import READINESS_SUMMARY, side_by_side
-from shopwarden.policy import DEFAULT_DESK, DEFAULT_POLICY, DEFAULT_RUN_AT, Desk, Policy
+from shopwarden.policy import DEFAULT_DESK, DEFAULT_POLICY, DEFAULT_RUN_AT, SUSPENSION, Desk, Policy
 from shopwarden.session import in_parallel, output_folder
 from shopwarden.sources.report_csv import read_report_csv, write_report_csv
 from shopwarden.sources.schemas import REPORT, SHEET, TEMPLATES
@@ -113,14 +113,20 @@ def mail_quota_plan(
     run_at: datetime = DEFAULT_RUN_AT,
     desk: Desk = DEFAULT_DESK,
 ) -> DataFrame:
-    """On which day each of the sheet's mails can go out under the mail service's daily quota, severest first."""
+    """On which day each of the sheet's mails can go out under the mail service's daily quota, severest first.
+
+    `after_suspension` flags a suspension notice that would leave later than the day which it announces.
+    """
     if daily_quota < 1:
         raise ValueError("the daily quota must allow at least one mail")
     messages = collect_messages(read_sheet(spark, data_dir, sheet_csv), run_at, desk)
     mails = valid_recipients(messages).select("row_no", "recipient_pos", "email_type", "recipient")
     queue = number_rows(mails, [severity("email_type").desc(), "row_no", "recipient_pos"], "send_no")
     days_waited = ((F.col("send_no") - 1) / daily_quota).cast("int")
-    return queue.withColumn("send_date", F.date_add(F.lit(desk.date_at(run_at)), days_waited))
+    send_date = F.date_add(F.lit(desk.date_at(run_at)), days_waited)
+    announced = desk.date_at(run_at + timedelta(hours=desk.suspension_starts_hours))
+    too_late = (F.col("email_type") == SUSPENSION.email_type) & (send_date > announced)
+    return queue.withColumns({"send_date": send_date, "after_suspension": too_late})
 
 
 def notice_html_bodies(

@@ -12,12 +12,12 @@ from shopwarden.functions.dates import WEEK, report_monday
 from shopwarden.functions.ladder import any_breach, is_reported, ladder_action, notice_counters
 from shopwarden.operators.directory import enrich_sellers
 from shopwarden.operators.ordering import number_rows
-from shopwarden.operators.report import metrics_breaching, prioritize, quality_report, report_cells, urgency
+from shopwarden.operators.report import metrics_breaching, quality_report, report_cells, report_order, urgency
 from shopwarden.operators.snapshots import count_columns, flags_on
 from shopwarden.operators.streaks import active_sellers, by_week, so_far, standing, weekly_streaks
 from shopwarden.policy import DEFAULT_POLICY, DEFAULT_RUN_DATE, Policy
 from shopwarden.session import output_folder
-from shopwarden.sources.report_csv import write_report_csv
+from shopwarden.sources.report_csv import export_report_csv
 from shopwarden.sources.schemas import CONTACTS, HISTORY, REPORT, SELLER_ATTRIBUTES, SELLERS
 from shopwarden.sources.sinks import read_back, replace_dates
 from shopwarden.sources.tables import read_table, read_tables
@@ -36,14 +36,15 @@ def weekly_quality_report(
     """Publish the weekly report: rates, streaks, labels and the notice due for every seller on the ladder.
 
     The Monday's partition of `quality_report` is replaced and no other. A CSV copy, most urgent row first,
-    goes to `quality_report_csv/<Monday>`. The report has no market column: use one `output_dir` per market.
+    goes to `quality_report_csv/<Monday>`; if it is large, in parts that join to one file under one header.
+    The report has no market column: use one `output_dir` per market.
     """
     monday = report_monday(run_date)
     folder = output_folder(spark, output_dir)
     history, sellers, contacts = read_tables(spark, data_dir, HISTORY, SELLERS, CONTACTS)
     report = quality_report(history, sellers, contacts, run_date, policy.scoped(market, start_date))
     stored = read_back(report, replace_dates(report, folder, REPORT.name, covers=lambda day: day == monday))
-    write_report_csv(prioritize(stored).select(report_cells()), f"{folder}/{REPORT.name}_csv/{monday}")
+    export_report_csv(stored, report_cells(), report_order(), f"{folder}/{REPORT.name}_csv/{monday}")
     return stored
 
 

@@ -7,21 +7,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwarden.functions.dates import is_monday, seconds_between
-from shopwarden.functions.ids import shown_id
+from shopwarden.functions.dates import seconds_between
 from shopwarden.functions.ladder import any_breach
 from shopwarden.functions.numbers import QUANTILE_ACCURACY
 from shopwarden.functions.text import in_words, is_yes, trimmed
-from shopwarden.operators.engagement import engagement_by_type, engagement_statistics, with_send_week
-from shopwarden.operators.opens import apply_opens, frequent_ids, match_opens, tally_opens
+from shopwarden.operators.engagement import counted_views, engagement_by_type, engagement_statistics, with_send_week
+from shopwarden.operators.opens import frequent_ids, hit_messages, with_open_state
 from shopwarden.operators.requests import open_hits
-from shopwarden.operators.snapshots import flag_breaches, in_market, sum_snapshots, zero_undefined_rates
+from shopwarden.operators.snapshots import flags_by_shown_id
 from shopwarden.operators.summaries import ENGAGEMENT_SUMMARY
 from shopwarden.policy import DEFAULT_DESK, DEFAULT_POLICY, DEFAULT_RUN_AT, Desk, Policy
 from shopwarden.session import materialize, output_folder
 from shopwarden.sources.schemas import HISTORY, REQUESTS, TRACKING
 from shopwarden.sources.sinks import publish, publish_text
-from shopwarden.sources.tables import read_ledger, read_table
+from shopwarden.sources.tables import read_ledger, read_table, require_unmerged, union_all
 
 
 def email_statistics(
@@ -42,11 +41,26 @@ def notice_type_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_engagement_trend(
     spark: SparkSession, data_dir: str, *, ledger_dir: str | None = None, desk: Desk = DEFAULT_DESK
 ) -> DataFrame:
-    """Open rates and views by send week and notice type, counting requests that the ledger does not reflect yet."""
-    requests = read_table(spark, data_dir, REQUESTS)
-    tracking = read_ledger(spark, ledger_dir or data_dir, TRACKING)
-    messages = with_send_week(tracking, desk)
-    return engagement_by_type(apply_opens(messages, match_opens(open_hits(requests), messages)), also_by=["send_week"])
+    """Open rates and views by send week and notice type, counting requests that the ledger does not reflect yet.
+
+    The ledger's own figures need no join. To them is added what the hits change, which takes one.
+    A merged ledger is refused, because the requests may be in it already.
+    """
+    require_unmerged(spark, ledger_dir or data_dir)
+    messages = with_send_week(read_ledger(spark, ledger_dir or data_dir, TRACKING), desk).drop("email", "seller_id")
+    before = {"was_opened": is_yes("opened"), "had_views": counted_views()}
+    hit = with_open_state(hit_messages(open_hits(read_table(spark, data_dir, REQUESTS)), messages).withColumns(before))
+    key = ["send_week", "email_type"]
+    gains = hit.groupBy(key).agg(
+        F.count_if(is_yes("opened") & ~F.col("was_opened")).alias("opened"),
+        F.sum(counted_views() - F.col("had_views")).alias("views"),
+    )
+    return (
+        union_all(engagement_by_type(messages, also_by=["send_week"]), gains)
+        .groupBy(key)
+        .agg(*[F.sum(name).alias(name) for name in ("sent", "opened", "views")])
+        .withColumn("open_rate", F.try_divide("opened", "sent"))
+    )
 
 
 def approx_time_to_open(
@@ -55,13 +69,13 @@ def approx_time_to_open(
     """The median and 90th percentile of the seconds until a first open, by send week and notice type."""
     requests = read_table(spark, data_dir, REQUESTS)
     tracking = read_ledger(spark, ledger_dir or data_dir, TRACKING)
-    messages = with_send_week(tracking, desk)
-    first_open = F.least("first_hit", F.when(F.col("opened_at") >= F.col("sent_at"), F.col("opened_at")))
+    messages = with_send_week(tracking, desk).select("tracking_id", "send_week", "email_type", "sent_at", "opened_at")
+    stored_opens = messages.where(F.col("opened_at") >= F.col("sent_at")).withColumnRenamed("opened_at", "first_hit")
     quantiles = F.percentile_approx("delay", [0.5, 0.9], QUANTILE_ACCURACY)
     return (
-        messages.join(tally_opens(match_opens(open_hits(requests), messages)), "tracking_id", "left")
-        .withColumn("delay", seconds_between("sent_at", first_open))
-        .dropna(subset="delay")
+        union_all(stored_opens, hit_messages(open_hits(requests), messages.drop("opened_at")))
+        .groupBy("tracking_id", "send_week", "email_type")
+        .agg(F.min(seconds_between("sent_at", "first_hit")).alias("delay"))
         .groupBy("send_week", "email_type")
         .agg(F.count("*").alias("n_opened"), quantiles[0].alias("p50_seconds"), quantiles[1].alias("p90_seconds"))
     )
@@ -94,11 +108,9 @@ def warning_effectiveness(
 
     The ledger knows only shown IDs, so snapshots of sellers that share one are added together.
     """
-    policy.require_one_market()
     history = read_table(spark, data_dir, HISTORY)
     tracking = read_ledger(spark, ledger_dir or data_dir, TRACKING)
-    mondays = in_market(history.where(is_monday("date_kpi")), policy).withColumn("seller_id", shown_id("seller_id"))
-    weeks = zero_undefined_rates(flag_breaches(sum_snapshots(mondays, policy), policy), policy)
+    weeks = flags_by_shown_id(history, policy)
     figures = F.struct(*policy.rates, (~any_breach(policy)).alias("clean"))
     before = weeks.select("seller_id", F.col("date_kpi").alias("send_week"), figures.alias("before"))
     after = weeks.select("seller_id", F.col("date_kpi").alias("later_week"), figures.alias("after"))

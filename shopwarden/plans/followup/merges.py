@@ -2,13 +2,12 @@
 
 The ledgers that a dispatch appends to are never changed. Each backlog of events is added to a journal
 in the output folder, every event once by its ID, and the merged ledgers are published there as ledgers
-plus journal. So a rerun counts nothing twice, backlogs may overlap or come out of order, and the output
-folder can be handed to any job that reads ledgers.
+plus the journal's tallies. So a rerun counts nothing twice, backlogs may overlap or come out of order, and
+the output folder can be handed to any job that only reads ledgers.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,24 +16,34 @@ from pyspark.sql import functions as F
 from shopwarden.functions.text import is_yes
 from shopwarden.operators.history import known_sellers
 from shopwarden.operators.opens import apply_opens, match_opens
-from shopwarden.operators.requests import LOOKUP, accepted, open_hits, rejected, request_outcomes
+from shopwarden.operators.requests import LOOKUP, open_hits, request_outcomes
 from shopwarden.operators.responses import (
     NOTICE_KEY,
     all_updates,
     apply_responses,
     first_notices,
-    fold_updates,
+    link_updates,
     match_responses,
+    response_targets,
+    staff_updates,
     status_timeline,
 )
+from shopwarden.plans.followup.journals import (
+    is_waiting,
+    open_journal,
+    quarantine_changes,
+    rejected_requests,
+    update_journal,
+)
 from shopwarden.policy import DEFAULT_DESK, Desk
-from shopwarden.session import in_parallel, output_folder
+from shopwarden.session import in_parallel, output_folder, stored
+from shopwarden.sources.keyed import Wanted
 from shopwarden.sources.schemas import LOGS, MANUAL_UPDATES, REQUESTS, TRACKING, Table
-from shopwarden.sources.sinks import append_new, publish
+from shopwarden.sources.sinks import publish
 from shopwarden.sources.tables import (
+    read_all_ledgers,
     read_ledger,
     read_logs,
-    read_own,
     read_table,
     read_tables,
     require_unmerged,
@@ -42,68 +51,38 @@ from shopwarden.sources.tables import (
 )
 
 
-@dataclass(frozen=True)
-class Journal:
-    """The events recorded in a folder, and the merged ledgers that are published beside them."""
-
-    spark: SparkSession
-    folder: str
-    desk: Desk = DEFAULT_DESK
-
-    @property
-    def _events_dir(self) -> str:
-        """A folder of their own, so that no job takes applied events for a backlog."""
-        return f"{self.folder}/journal"
-
-    def record(self, source_dir: str, table: Table) -> DataFrame:
-        """Add a backlog's events that are not recorded yet, and return the backlog."""
-        backlog = read_table(self.spark, source_dir, table)
-        append_new(backlog, self._events_dir, table, key=table.columns[:1])
-        return backlog
-
-    def events(self, table: Table) -> DataFrame:
-        return read_own(self.spark, self._events_dir, table)
-
-    def merge_opens(self, tracking: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Publish the merged tracking ledger and the rejected opens. Returns the ledger and each open's outcome."""
-        matched = publish(match_opens(open_hits(self.events(REQUESTS)), tracking), self.folder, "open_outcomes")
-        merged, _ = in_parallel(
-            self.spark,
-            lambda: publish(apply_opens(tracking, matched), self.folder, TRACKING.name),
-            lambda: publish(rejected(matched), self.folder, "rejected_opens"),
-        )
-        return merged, matched
-
-    def merge_responses(self, logs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Publish the three merged logs and the rejected updates. Returns the logs and each update's outcome."""
-        updates = all_updates(self.events(REQUESTS), self.events(MANUAL_UPDATES), self.desk)
-        matched = publish(match_responses(updates, logs), self.folder, "update_outcomes")
-        merged = apply_responses(logs, matched)
-
-        def publish_log(email_type: str, log: Table) -> DataFrame:
-            return publish(merged.where(F.col("email_type") == email_type).select(log.columns), self.folder, log.name)
-
-        *stored, _ = in_parallel(
-            self.spark,
-            *[partial(publish_log, notice.email_type, log) for notice, log in LOGS.items()],
-            lambda: publish(rejected(matched), self.folder, "rejected_updates"),
-        )
-        return union_logs(dict(zip(LOGS, stored, strict=True))), matched
-
-
-def _journal(spark: SparkSession, output_dir: str | None, ledger_dir: str, desk: Desk = DEFAULT_DESK) -> Journal:
+def _merge_folder(spark: SparkSession, output_dir: str | None, ledger_dir: str) -> str:
     require_unmerged(spark, ledger_dir)
-    return Journal(spark, output_folder(spark, output_dir, apart_from=ledger_dir), desk)
+    return output_folder(spark, output_dir, apart_from=ledger_dir)
+
+
+def merge_opens(hits: DataFrame, tracking: DataFrame, folder: str) -> DataFrame:
+    """Add hits to the folder's journal, and publish and return the merged tracking ledger."""
+    journal = open_journal(hits.sparkSession, folder)
+    journal.merge(hits, lambda events: match_opens(events, tracking))
+    return publish(apply_opens(tracking, journal.tallies.read()), folder, TRACKING.name)
+
+
+def merge_responses(updates: DataFrame, logs: DataFrame, folder: str) -> DataFrame:
+    """Add updates to the folder's journal, and publish and return the three merged logs."""
+    journal = update_journal(updates.sparkSession, folder)
+    journal.merge(updates, lambda events: match_responses(events, response_targets(logs)))
+    merged = apply_responses(logs, journal.tallies.read())
+
+    def publish_log(email_type: str, log: Table) -> DataFrame:
+        return publish(merged.where(F.col("email_type") == email_type).select(log.columns), folder, log.name)
+
+    writes = [partial(publish_log, notice.email_type, log) for notice, log in LOGS.items()]
+    return union_logs(dict(zip(LOGS, in_parallel(updates.sparkSession, *writes), strict=True)))
 
 
 def open_tracking_merge(
     spark: SparkSession, data_dir: str, *, ledger_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """The tracking ledger with the requests' opens merged in: first open time, opened flag and view count."""
-    journal = _journal(spark, output_dir, ledger_dir or data_dir)
-    journal.record(data_dir, REQUESTS)
-    merged, _ = journal.merge_opens(read_ledger(spark, ledger_dir or data_dir, TRACKING))
-    return merged
+    folder = _merge_folder(spark, output_dir, ledger_dir or data_dir)
+    hits = open_hits(read_table(spark, data_dir, REQUESTS))
+    return merge_opens(hits, read_ledger(spark, ledger_dir or data_dir, TRACKING), folder)
 
 
 def response_status_merge(
@@ -115,40 +94,27 @@ def response_status_merge(
     desk: Desk = DEFAULT_DESK,
 ) -> DataFrame:
     """The three logs with the status updates from links and from staff merged in."""
-    journal = _journal(spark, output_dir, ledger_dir or data_dir, desk)
-    logs, *_ = in_parallel(
-        spark,
-        lambda: read_logs(spark, ledger_dir or data_dir),
-        lambda: journal.record(data_dir, REQUESTS),
-        lambda: journal.record(data_dir, MANUAL_UPDATES),
-    )
-    merged, _ = journal.merge_responses(logs)
-    return merged.select(
+    folder = _merge_folder(spark, output_dir, ledger_dir or data_dir)
+    updates = all_updates(*read_tables(spark, data_dir, REQUESTS, MANUAL_UPDATES), desk)
+    return merge_responses(updates, read_logs(spark, ledger_dir or data_dir), folder).select(
         *NOTICE_KEY, "seller_id", "sent_at", "responded_at", "response_received", "resolution_status", "notes"
     )
 
 
 def manual_status_updates(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    ledger_dir: str | None = None,
-    output_dir: str | None = None,
-    desk: Desk = DEFAULT_DESK,
+    spark: SparkSession, data_dir: str, *, ledger_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Apply the updates that staff typed in, and say for each where it landed or why it failed.
 
     `is_final` marks the last one that staff made to a notice.
     """
-    journal = _journal(spark, output_dir, ledger_dir or data_dir, desk)
-    logs, backlog = in_parallel(
-        spark, lambda: read_logs(spark, ledger_dir or data_dir), lambda: journal.record(data_dir, MANUAL_UPDATES)
-    )
-    _, matched = journal.merge_responses(logs)
-    typed_in = matched.where("by_staff")
-    finals = fold_updates(accepted(typed_in)).select("update_id", F.lit(True).alias("is_final"))
+    folder = _merge_folder(spark, output_dir, ledger_dir or data_dir)
+    updates = staff_updates(read_table(spark, data_dir, MANUAL_UPDATES))
+    merge_responses(updates, read_logs(spark, ledger_dir or data_dir), folder)
+    journal = update_journal(spark, folder)
+    finals = journal.tallies.read().where("by_staff").select("last.update_id", F.lit(True).alias("is_final"))
     return (
-        typed_in.join(backlog, "update_id", "left_semi")
+        journal.outcomes_of(updates)
         .join(finals, "update_id", "left")
         .select("update_id", "seller_id", "status", "log_row", "outcome", F.isnotnull("is_final").alias("is_final"))
     )
@@ -164,25 +130,31 @@ def web_request_handling(
 ) -> DataFrame:
     """Work off the request backlog in `data_dir`: apply opens and updates, and give every request's outcome.
 
-    Requests that could not be served are kept, with their outcome and parameters, in `rejected_requests`.
+    Requests that could not be served are kept, with their outcome and parameters, in `rejected_requests`
+    until a later dispatch adds the ledger row that they wait for.
     """
-    ledger_dir = ledger_dir or data_dir
-    journal = _journal(spark, output_dir, ledger_dir, desk)
-    backlog, tracking, logs = in_parallel(
-        spark,
-        lambda: journal.record(data_dir, REQUESTS),
-        lambda: read_ledger(spark, ledger_dir, TRACKING),
-        lambda: read_logs(spark, ledger_dir),
-    )
-    (_, opens), (_, updates) = in_parallel(
-        spark, lambda: journal.merge_opens(tracking), lambda: journal.merge_responses(logs)
+    folder = _merge_folder(spark, output_dir, ledger_dir or data_dir)
+    backlog = read_table(spark, data_dir, REQUESTS)
+    tracking, logs = read_all_ledgers(spark, ledger_dir or data_dir)
+    quarantine = rejected_requests(spark, folder)
+    waiting = quarantine.read().where(is_waiting()).join(backlog, "request_id", "left_anti")
+    requests = backlog.union(waiting.select(REQUESTS.columns))
+
+    def opens() -> DataFrame:
+        merge_opens(open_hits(backlog), tracking, folder)
+        return open_journal(spark, folder).outcomes_of(open_hits(requests))
+
+    def updates() -> DataFrame:
+        merge_responses(link_updates(backlog, desk), logs, folder)
+        return update_journal(spark, folder).outcomes_of(link_updates(requests, desk))
+
+    outcomes = stored(request_outcomes(requests, *in_parallel(spark, opens, updates), known_sellers(tracking, logs)))
+    earlier = quarantine.rows_for(Wanted(outcomes.select("request_id")))
+    decided = outcomes.where(F.col("kind") != LOOKUP).join(
+        earlier.select("request_id", F.col("outcome").alias("earlier_outcome")), "request_id", "left"
     )
-    requests = journal.events(REQUESTS)
-    outcomes = request_outcomes(requests, opens, updates, known_sellers(tracking, logs))
-    outcomes = publish(outcomes, journal.folder, "request_outcomes")
-    not_served = rejected(outcomes.where(F.col("kind") != LOOKUP))
-    publish(requests.join(not_served, "request_id"), journal.folder, "rejected_requests")
-    return outcomes.join(backlog, "request_id", "left_semi")
+    quarantine.upsert(requests.join(quarantine_changes(decided), "request_id"), quarantine.next_revision())
+    return outcomes.join(waiting, "request_id", "left_anti")
 
 
 def notice_log_consolidation(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -205,5 +177,5 @@ def resolution_status_timeline(
 ) -> DataFrame:
     """Rebuild the history that the logs overwrite: which status each notice had, from when to when."""
     updates = all_updates(*read_tables(spark, data_dir, REQUESTS, MANUAL_UPDATES), desk)
-    timeline = status_timeline(match_responses(updates, read_logs(spark, ledger_dir or data_dir)))
+    timeline = status_timeline(match_responses(updates, response_targets(read_logs(spark, ledger_dir or data_dir))))
     return publish(timeline, output_folder(spark, output_dir), "status_history")

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,20 +16,27 @@ from shopwarden.operators.snapshots import current_snapshot
 from shopwarden.policy import DEFAULT_POLICY, DEFAULT_RUN_DATE, Policy
 from shopwarden.session import in_parallel, output_folder
 from shopwarden.sources.schemas import LOADED_HISTORY, SELLER_ATTRIBUTES, SELLERS
-from shopwarden.sources.sinks import publish, replace_dates
-from shopwarden.sources.tables import read_output, read_table, union_all
+from shopwarden.sources.sinks import publish, replace_dates, replace_market
+from shopwarden.sources.tables import read_dates, read_table
 
 HISTORY_QUARANTINE = "quality_history_quarantine"
 
+# The quarantine is divided by a copy of the market, since a folder's name cannot tell an empty one from none.
+_FILED_UNDER = {LOADED_HISTORY.name: "market", HISTORY_QUARANTINE: "filed_under"}
 
-def _store(rows: DataFrame, folder: str, days: Collection[date | None]) -> None:
+
+def _store(rows: DataFrame, write: Callable[[DataFrame, str, str], object]) -> None:
+    """Have `write` store the rows with a full key and those without, given each table's name and market column."""
     has_key = F.isnotnull("date_kpi") & non_empty("market").isNotNull() & F.isnotnull("seller_id")
-    placed = rows.where(has_key).withColumn("seller_id", trimmed("seller_id"))
-    in_parallel(
-        rows.sparkSession,
-        lambda: replace_dates(placed, folder, LOADED_HISTORY.name, lambda day: day in days, then_by=["market"]),
-        lambda: replace_dates(rows.where(~has_key), folder, HISTORY_QUARANTINE, lambda day: day in days),
-    )
+    tables = {
+        LOADED_HISTORY.name: rows.where(has_key).withColumn("seller_id", trimmed("seller_id")),
+        HISTORY_QUARANTINE: rows.where(~has_key).withColumn("filed_under", F.col("market")),
+    }
+    in_parallel(rows.sparkSession, *[partial(write, own, name, _FILED_UNDER[name]) for name, own in tables.items()])
+
+
+def _store_dates(rows: DataFrame, folder: str, days: Collection[date | None]) -> None:
+    _store(rows, lambda own, name, market: replace_dates(own, folder, name, lambda day: day in days, [market]))
 
 
 def load_history(rows: DataFrame, folder: str) -> set[date | None]:
@@ -37,19 +45,27 @@ def load_history(rows: DataFrame, folder: str) -> set[date | None]:
     Rows without a date, a market or a seller go to a quarantine table, whose dates are replaced likewise.
     """
     days = {row.date_kpi for row in rows.select("date_kpi").distinct().collect()}
-    _store(rows, folder, days)
+    _store_dates(rows, folder, days)
     return days
 
 
 def reload_history_date(rows: DataFrame, folder: str, day: date, market: str | None = None) -> None:
     """Make the rows dated `day` all that is stored for that date, or for just one market on that date."""
     rows = current_snapshot(rows, day)
-    if market is not None:
-        in_that_market = F.col("market").eqNullSafe(market)
-        names = (LOADED_HISTORY.name, HISTORY_QUARANTINE)
-        stored = union_all(*[read_output(rows.sparkSession, folder, name, rows.schema) for name in names])
-        rows = union_all(rows.where(in_that_market), current_snapshot(stored, day).where(~in_that_market))
-    _store(rows, folder, {day})
+    if market:
+        rows = rows.where(F.col("market") == market)
+        _store(rows, lambda own, name, column: replace_market(own, folder, name, day, column, market))
+    else:
+        _store_dates(rows, folder, {day})
+
+
+def _control_totals(history: DataFrame, policy: Policy) -> DataFrame:
+    return history.groupBy("market", "date_kpi").agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("seller_id").alias("n_sellers"),
+        *[total(metric.source).alias(metric.name) for metric in policy.metrics],
+        total("nb_orderline_delivered_30d").alias("delivered"),
+    )
 
 
 def history_partitioned_load(
@@ -62,22 +78,33 @@ def history_partitioned_load(
 ) -> DataFrame:
     """Land all raw snapshots by date and market, load those of the given dates again, and return control totals.
 
-    A job that reads the output folder opens only the Mondays and the market that it scores.
+    A job that reads the output folder opens only the Mondays and the market that it scores. To correct a
+    loaded table, use `history_reload`.
     """
     raw = read_table(spark, data_dir, LOADED_HISTORY)
     folder = output_folder(spark, output_dir, apart_from=data_dir)
     for day in load_history(raw, folder).intersection(reload_dates):
         reload_history_date(raw, folder, day)
-    return (
-        read_output(spark, folder, LOADED_HISTORY.name, LOADED_HISTORY.schema)
-        .groupBy("market", "date_kpi")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct("seller_id").alias("n_sellers"),
-            *[total(metric.source).alias(metric.name) for metric in policy.metrics],
-            total("nb_orderline_delivered_30d").alias("delivered"),
-        )
-    )
+    return _control_totals(read_dates(spark, folder, LOADED_HISTORY.name), policy)
+
+
+def history_reload(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    day: date = DEFAULT_RUN_DATE,
+    only_market: str | None = None,
+    output_dir: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Replace one date of a loaded history, or one market on it, and return just its control totals.
+
+    Nothing else of the stored table is read or written.
+    """
+    folder = output_folder(spark, output_dir, apart_from=data_dir)
+    reload_history_date(read_table(spark, data_dir, LOADED_HISTORY), folder, day, only_market)
+    stored = read_dates(spark, folder, LOADED_HISTORY.name, only=day)
+    return _control_totals(stored.where(F.col("market") == only_market) if only_market else stored, policy)
 
 
 def seller_directory(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

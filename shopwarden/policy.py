@@ -164,6 +164,7 @@ class Desk:
     suspension_reply_hours: int = 24
     suspension_starts_hours: int = 48
     appeal_hours: int = 120
+    suspension_days: int = 30
 
     def endpoint(self) -> str:
         """The base URL, which must be set before any link is built."""

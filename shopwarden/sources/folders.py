@@ -7,9 +7,11 @@ ever removed here: superseded and unfinished versions stay until their owner cle
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from collections import ChainMap
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -19,6 +21,12 @@ COMPLETE = "_SUCCESS"
 # Versions are named like partitions, so that Spark can read folders of several versions in one scan.
 VERSION = "table_version"
 
+# Marks a version that replaces single markets of its dates, and leaves the dates' other markets as they were.
+SINGLE_MARKETS = "_SINGLE_MARKETS"
+
+# A partitioned version's columns. Neither folder names nor a version without rows could tell them.
+SCHEMA = "_schema.json"
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -42,10 +50,20 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    file_system, destination = locate(spark, target)
-    if not file_system.rename(locate(spark, source)[1], destination):
-        raise OSError(f"could not move {source} to {target}")
+def size(spark: SparkSession, *paths: str) -> int:
+    """The bytes in the given files and folders."""
+    places = [locate(spark, path) for path in paths]
+    return sum(file_system.getContentSummary(location).getLength() for file_system, location in places)
+
+
+def change_stamp(spark: SparkSession, *paths: str) -> str:
+    """A name that changes when one of the given files is replaced, or a file is added to one of the folders."""
+    facts = []
+    for path in paths:
+        file_system, location = locate(spark, path)
+        if file_system.exists(location):
+            facts.append((str(path), size(spark, path), file_system.getFileStatus(location).getModificationTime()))
+    return hashlib.sha256(repr(facts).encode()).hexdigest()[:16]
 
 
 def same_place(spark: SparkSession, first: str, second: str) -> bool:
@@ -64,6 +82,24 @@ def mark(spark: SparkSession, folder: str, marker: str) -> None:
     file_system.createNewFile(location)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def partition_name(spark: SparkSession, column: str, value: object) -> str:
+    """The name that Spark gives the folder of a partition column's value."""
+    utilities = getattr(spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
+    return utilities.getPartitionPathString(column, str(value))
+
+
 def versions(spark: SparkSession, path: str, marker: str = COMPLETE, number: int | None = None) -> dict[int, str]:
     """By version number, the folders under `path` that carry the marker; only one, if `number` is given."""
     digits = "*" if number is None else f"{number:08d}"
@@ -90,13 +126,28 @@ def current_version(spark: SparkSession, path: str) -> str:
     return found[max(found)] if found else path
 
 
-def current_dates(spark: SparkSession, path: str) -> dict[date | None, str]:
-    """For a table whose versions are divided by `date_kpi`: each date's folder in the newest version that has it."""
-    complete = set(versions(spark, path).values())
+def _market_folders(spark: SparkSession, date_folder: str) -> dict[str, str]:
+    names = [found.rpartition("/")[2] for found in matching(spark, f"{date_folder}/*=*")]
+    return {name: f"{date_folder}/{name}" for name in names}
+
+
+def current_dates(spark: SparkSession, path: str, only: date | None = None) -> dict[date | None, list[str]]:
+    """For a table whose versions are divided by `date_kpi`: the folders that now hold each date, or `only` one.
+
+    That is the date's folder in the newest version that has it. Where single markets were replaced since,
+    it is the newest folder of each market.
+    """
+    complete, by_market = (set(versions(spark, path, marker).values()) for marker in (COMPLETE, SINGLE_MARKETS))
+    layers: dict[str, list[str]] = {}
+    for found in matching(spark, f"{path}/{VERSION}=*/date_kpi={only or '*'}") if complete else []:
+        name, partition = found.split("/")[-2:]
+        if (version := f"{path}/{name}") in complete:
+            below = layers.get(partition, []) if version in by_market else []
+            layers[partition] = [*below, f"{version}/{partition}"]
     current = {}
-    for found in matching(spark, f"{path}/{VERSION}=*/date_kpi=*") if complete else []:
-        version, partition = found.split("/")[-2:]
+    for partition, stack in layers.items():
+        if len(stack) > 1:
+            stack = list(ChainMap(*[_market_folders(spark, layer) for layer in reversed(stack)]).values())
         day = partition.partition("=")[2]
-        if f"{path}/{version}" in complete:
-            current[None if day == _NULL_PARTITION else date.fromisoformat(day)] = f"{path}/{version}/{partition}"
+        current[None if day == _NULL_PARTITION else date.fromisoformat(day)] = stack
     return current

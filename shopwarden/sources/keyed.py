@@ -2,85 +2,142 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwarden.functions import named
 from shopwarden.sources import folders
-from shopwarden.sources.schemas import FLAG, LONG, Table
-from shopwarden.sources.tables import empty_table
+from shopwarden.sources.schemas import FLAG, INT, LONG, Table
+from shopwarden.sources.tables import read_folders
 
 # Set this column to true in an upserted row to take its key out of the table.
 WITHDRAWN = "withdrawn"
 
+BUCKET = "bucket"
+_BUCKETS = 4096
+_BROADCAST_BYTES = 32 << 20
+
+
+def _bucket(key: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(_BUCKETS)).cast("int")
+
+
+def in_buckets(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add a hash bucket of the key and bring each bucket's rows together, so that a file holds few buckets."""
+    return rows.withColumn(BUCKET, _bucket(key)).hint("rebalance", BUCKET)
+
+
+class Wanted:
+    """Keys to look up in stored tables that may be far larger."""
+
+    def __init__(self, keys: DataFrame) -> None:
+        self.keys = keys.distinct()
+
+    @cached_property
+    def _bytes_by_bucket(self) -> dict[int, int]:
+        size = F.octet_length(F.concat_ws("", *self.keys.columns)) + 16 * len(self.keys.columns)
+        return dict(self.keys.groupBy(_bucket(self.keys.columns)).agg(F.sum(size)).collect())
+
+    def among(self, rows: DataFrame) -> DataFrame:
+        """The rows with these keys, of a table that was written `in_buckets` of the same columns.
+
+        Parquet skips the files that hold none of the keys' buckets. If the keys are measured to be small
+        they are broadcast, and the table is not shuffled either.
+        """
+        if not self._bytes_by_bucket:
+            return rows.limit(0)
+        if len(self._bytes_by_bucket) < _BUCKETS // 4:
+            rows = rows.where(f"{BUCKET} IN ({', '.join(map(str, self._bytes_by_bucket))})")
+        is_small = sum(self._bytes_by_bucket.values()) <= _BROADCAST_BYTES
+        return rows.join(F.broadcast(self.keys) if is_small else self.keys, self.keys.columns, "left_semi")
+
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table with one row per key.
+    """A stored table with one row per key, looked up by `lookup_key`, which is by default the whole key.
 
     An upsert writes only the changed rows, under a revision number such as a micro-batch ID. It takes
-    effect completely or not at all, and `has_revision` tells a retry whether it did. After
-    `compact_after` upserts the table is written out whole, which bounds what a read has to combine.
+    effect completely or not at all, and `has_revision` tells a retry whether it did. Every `compact_after`
+    upserts are combined, which bounds what a read has to open. The whole table is written anew only once
+    the changes have grown to half its size.
     """
 
     spark: SparkSession
     folder: str
     table: Table
     key: Sequence[str]
+    lookup_key: Sequence[str] = ()
     compact_after: int = 16
 
-    @property
-    def _changes(self) -> str:
-        return f"{self.folder}/{self.table.name}/changes"
-
-    @property
-    def _snapshots(self) -> str:
-        return f"{self.folder}/{self.table.name}/snapshots"
+    def _path(self, kind: str) -> str:
+        return f"{self.folder}/{self.table.name}/{kind}"
 
     def last_revision(self) -> int | None:
-        stored = folders.versions(self.spark, self._changes) | folders.versions(self.spark, self._snapshots)
-        return max(stored, default=None)
+        return max(folders.versions(self.spark, self._path("changes")), default=None)
 
-    def has_revision(self, revision: int) -> bool:
+    def next_revision(self) -> int:
         last = self.last_revision()
-        return last is not None and revision <= last
+        return 0 if last is None else last + 1
 
-    def _live_folders(self) -> tuple[str | None, list[str]]:
-        """The newest snapshot, if any, and the changes made since."""
-        snapshots = folders.versions(self.spark, self._snapshots)
-        taken_at = max(snapshots, default=-1)
-        changes = folders.versions(self.spark, self._changes)
-        return snapshots.get(taken_at), [path for revision, path in changes.items() if revision > taken_at]
+    def has_revision(self, revision: int) -> bool:
+        return revision < self.next_revision()
 
-    def read(self) -> DataFrame:
+    def _live_folders(self) -> tuple[list[str], list[str]]:
+        """The newest snapshot, if any, and the changes made since, the earlier of which may be combined."""
+        kinds = ("snapshots", "combined", "changes")
+        snapshots, combined, changes = (folders.versions(self.spark, self._path(kind)) for kind in kinds)
+        taken_at, combined_at = max(snapshots, default=-1), max(combined, default=-1)
+        since = {at: path for at, path in (changes | combined).items() if at > taken_at and at >= combined_at}
+        return [snapshots[taken_at]] if snapshots else [], list(since.values())
+
+    def _stored(self, paths: Sequence[str]) -> DataFrame:
+        return read_folders(self.spark, paths, self.table.extended(revision=LONG, withdrawn=FLAG, bucket=INT).schema)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        values = [name for name in [*self.table.columns, WITHDRAWN] if name not in self.key]
+        return rows.groupBy(*self.key).agg(*[F.max_by(name, "revision").alias(name) for name in values])
+
+    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         snapshot, changes = self._live_folders()
-        schema = self.table.schema
-        base = self.spark.read.schema(schema).parquet(snapshot) if snapshot else empty_table(self.spark, schema)
-        if not changes:
-            return base
-        newest = self.spark.read.schema(self.table.extended(revision=LONG, withdrawn=FLAG).schema).parquet(*changes)
+        base, newest = (narrow(self._stored(paths)) if paths else self._stored([]) for paths in (snapshot, changes))
         if len(changes) > 1:
-            values = [name for name in [*self.table.columns, WITHDRAWN] if name not in self.key]
-            newest = newest.groupBy(*self.key).agg(*[F.max_by(name, "revision").alias(name) for name in values])
-        untouched = base.join(newest, list(self.key), "left_anti")
-        return newest.where(~F.col(WITHDRAWN)).select(self.table.columns).unionByName(untouched)
+            newest = self._newest(newest)
+        untouched = base.join(newest, list(self.key), "left_anti").select(self.table.columns)
+        return newest.where(~F.col(WITHDRAWN)).select(self.table.columns).union(untouched)
+
+    def read(self) -> DataFrame:
+        return self._current(lambda rows: rows)
+
+    def rows_for(self, wanted: Wanted) -> DataFrame:
+        """The stored rows with the given values of the lookup key. Other rows are dropped as they are read."""
+        if wanted.keys.columns != list(self.lookup_key or self.key):
+            raise ValueError(f"{self.table.name} is not looked up by {', '.join(wanted.keys.columns)}")
+        return self._current(wanted.among)
+
+    def changed_in(self, revision: int) -> DataFrame:
+        """The rows that one upsert inserted or replaced."""
+        paths = folders.versions(self.spark, self._path("changes"), number=revision).values()
+        return self._stored(list(paths)).where(~F.col(WITHDRAWN)).select(self.table.columns)
 
-    def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows that agree with a row of `wanted` in all of its columns, which must be key columns."""
-        return self.read().join(wanted.distinct(), wanted.columns, "left_semi")
+    def _write(self, rows: DataFrame, kind: str, revision: int) -> None:
+        withdrawn = F.col(WITHDRAWN).eqNullSafe(True) if WITHDRAWN in rows.columns else F.lit(False)
+        rows = rows.select(*self.table.columns, *named(revision=F.lit(revision).cast("bigint"), withdrawn=withdrawn))
+        with folders.new_version(self.spark, self._path(kind), revision) as version:
+            in_buckets(rows, self.lookup_key or self.key).write.parquet(version)
 
     def upsert(self, rows: DataFrame, revision: int) -> None:
         """Insert, replace or withdraw one row per key. Revisions must rise."""
         if self.has_revision(revision):
             raise ValueError(f"{self.table.name} is already at or past revision {revision}")
-        withdrawn = F.col(WITHDRAWN).eqNullSafe(True) if WITHDRAWN in rows.columns else F.lit(False)
-        change = rows.select(*self.table.columns, *named(revision=F.lit(revision).cast("bigint"), withdrawn=withdrawn))
-        with folders.new_version(self.spark, self._changes, revision) as version:
-            change.write.parquet(version)
-        _, changes = self._live_folders()
-        if len(changes) >= self.compact_after:
-            with folders.new_version(self.spark, self._snapshots, revision) as version:
-                self.read().write.parquet(version)
+        self._write(rows, "changes", revision)
+        snapshot, changes = self._live_folders()
+        if len(changes) < self.compact_after:
+            return
+        if 2 * folders.size(self.spark, *changes) < folders.size(self.spark, *snapshot):
+            self._write(self._newest(self._stored(changes)), "combined", revision)
+        else:
+            self._write(self.read(), "snapshots", revision)

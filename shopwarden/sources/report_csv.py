@@ -1,17 +1,19 @@
-"""The report as CSV files, in which a cell's position says what it is."""
+"""Sheets as CSV files, in which a cell's position says what it is."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwarden.functions.text import or_empty
 from shopwarden.sources import folders
 from shopwarden.sources.schemas import REPORT, TEXT, fields
+from shopwarden.sources.tables import literal_rows, union_all
 
 # RFC 4180 quoting, with no trimming and no backslash escapes, so that any text survives.
 _DIALECT = {
-    "header": True,
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
@@ -20,28 +22,63 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Marks a folder whose files are consecutive parts of one CSV file, so that only the first has the header.
+_ONE_HEADER = "_ONE_HEADER"
 
-def write_report_csv(cells: DataFrame, path: str) -> str:
-    """Write 20 text columns as the next version under `path`, and return that version's folder.
+
+def _write(cells: DataFrame, folder: str, header: bool) -> None:
+    cells.write.options(**_DIALECT, header=header, quoteAll=True, lineSep="\n").csv(folder)
+
+
+def write_sheet_csv(cells: DataFrame, path: str) -> str:
+    """Write text columns as the next version under `path`, and return that version's folder.
 
     Every file starts with the header row. If `cells` is sorted, the files follow each other in name order.
     """
     with folders.new_version(cells.sparkSession, path) as version:
-        cells.select(REPORT.columns).write.options(**_DIALECT, quoteAll=True, lineSep="\n").csv(version)
+        _write(cells, version, header=True)
     return version
 
 
-def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Every data row as an array of up to 20 `cells`, with its `file` and its `position` for ordering.
+def write_report_csv(cells: DataFrame, path: str) -> str:
+    return write_sheet_csv(cells.select(REPORT.columns), path)
 
-    Header names are ignored. A row that was too short in the file comes back short, not padded.
+
+def export_report_csv(rows: DataFrame, cells: Sequence[Column], order: Sequence[Column], path: str) -> str:
+    """Write the rows' 20 `cells` in order under a single header row: in name order, the files join to one CSV."""
+    header = literal_rows(rows.sparkSession, [{"is_header": True}])
+    lines = union_all(rows, header).orderBy(F.col("is_header").asc_nulls_last(), *order)
+    titled = zip(REPORT.columns, cells, strict=True)
+    texts = lines.select([F.when(F.col("is_header"), name).otherwise(cell).alias(name) for name, cell in titled])
+    with folders.new_version(rows.sparkSession, path) as version:
+        _write(texts, version, header=False)
+        folders.mark(rows.sparkSession, version, _ONE_HEADER)
+    return version
+
+
+def read_sheet_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Every data row as an array of `cells`, one per column at most, with its `file` and `position` for ordering.
+
+    Header names are ignored. A row that was too short in the file comes back short, not padded. Cells may
+    hold line breaks, so each file is read by one task.
     """
-    schema = fields(**dict.fromkeys([*REPORT.columns, "misshapen"], TEXT))
-    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, columnNameOfCorruptRecord="misshapen")
+    schema = fields(**dict.fromkeys([*columns, "misshapen"], TEXT))
     separators = F.regexp_count(F.regexp_replace("misshapen", '"[^"]*"', ""), F.lit(","))
-    width = F.coalesce(separators + 1, F.lit(len(REPORT.columns)))
-    return reader.csv(folders.current_version(spark, path)).select(
-        F.slice(F.array(*map(or_empty, REPORT.columns)), 1, width).alias("cells"),
-        F.col("_metadata.file_path").alias("file"),
-        F.monotonically_increasing_id().alias("position"),
-    )
+    width = F.coalesce(separators + 1, F.lit(len(columns)))
+
+    def read(paths: list[str], header: bool) -> DataFrame:
+        reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, columnNameOfCorruptRecord="misshapen")
+        return reader.csv(paths, header=header).select(
+            F.slice(F.array(*map(or_empty, columns)), 1, width).alias("cells"),
+            F.col("_metadata.file_path").alias("file"),
+            F.monotonically_increasing_id().alias("position"),
+        )
+
+    path = folders.current_version(spark, path)
+    is_one_file = folders.is_folder(spark, path) and folders.exists(spark, f"{path}/{_ONE_HEADER}")
+    first, *rest = folders.matching(spark, f"{path}/*.csv") if is_one_file else [path]
+    return read([first], header=True).union(read(rest, header=False)) if rest else read([first], header=True)
+
+
+def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
+    return read_sheet_csv(spark, path, REPORT.columns)

@@ -107,6 +107,8 @@ REPORT_METRICS = {
 
 SHEET = Table("report_sheet", fields(row_no=LONG, cells=T.ArrayType(TEXT)))
 
+CSV_FILES = Table("report_csv_files", fields(file_id=LONG, content=TEXT))
+
 TEMPLATES = Table(
     "notice_templates",
     fields(template_name=TEXT, email_type=TEXT, issue_variant=TEXT, subject=TEXT, text_body=TEXT, html_body=TEXT),
@@ -159,13 +161,14 @@ MESSAGES = Table(
         tracking_id=TEXT,
         row_no=LONG,
         date_text=TEXT,
-        time_period=TEXT,
         seller_id=TEXT,
         seller_name=TEXT,
         email_type=TEXT,
         email=TEXT,
         **_FIGURES_AS_SENT,
         sent_at=INSTANT,
+        cells=T.ArrayType(TEXT),
+        sheet_week=DATE,
     ),
 )
 
@@ -189,7 +192,7 @@ OUTBOX = Table(
     ),
 )
 
-REJECTED_ROWS = Table("rejected_rows", fields(row_no=LONG, cells=T.ArrayType(TEXT), reason=TEXT))
+REJECTED_ROWS = Table("rejected_rows", fields(row_no=LONG, cells=T.ArrayType(TEXT), reason=TEXT, sheet_week=DATE))
 REJECTED_ADDRESSES = Table(
     "rejected_addresses", fields(tracking_id=TEXT, recipient_pos=INT, row_no=LONG, seller_id=TEXT, recipient=TEXT)
 )

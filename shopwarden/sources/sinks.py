@@ -35,22 +35,28 @@ def publish_text(rows: DataFrame, text: Column, folder: str, name: str) -> None:
         rows.select(text).write.text(version)
 
 
-def not_yet_stored(rows: DataFrame, folder: str, table: Table, key: Sequence[str]) -> DataFrame:
-    return rows.join(read_own(rows.sparkSession, folder, table).select(*key), list(key), "left_anti")
-
-
-def append(rows: DataFrame, folder: str, table: Table) -> None:
+def append(
+    rows: DataFrame, folder: str, table: Table, *, partition_by: Sequence[str] = (), file_name: str = "part"
+) -> None:
     """Append the table's declared columns. A missing table is created, even if there are no rows."""
     # Jobs share one staging folder unless their attempt IDs differ, and a commit publishes all that lies in it,
     # including the finished tasks of a job that was killed.
     own_staging = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
     writer = rows.selectExpr(*table.columns).to(table.schema).write.options(**own_staging)
+    writer = writer.option("mapreduce.output.basename", file_name).partitionBy(*partition_by)
     writer.mode("append").parquet(table.path(folder))
 
 
 def append_new(rows: DataFrame, folder: str, table: Table, key: Sequence[str]) -> None:
     """Append the rows whose key the table does not hold yet."""
-    append(not_yet_stored(rows, folder, table, key), folder, table)
+    append(rows.join(read_own(rows.sparkSession, folder, table).select(*key), list(key), "left_anti"), folder, table)
+
+
+def _write_dates(rows: DataFrame, version: str, then_by: Sequence[str]) -> None:
+    folders.write_text(rows.sparkSession, f"{version}/{folders.SCHEMA}", rows.schema.json())
+    # Rebalancing brings a partition's rows together for few files, and splits a partition that is too large.
+    clustered = rows.hint("rebalance", "date_kpi", *then_by)
+    clustered.write.mode("append").partitionBy("date_kpi", *then_by).parquet(version)
 
 
 def replace_dates(
@@ -63,16 +69,22 @@ def replace_dates(
     """
     spark = rows.sparkSession
     path = table_path(folder, name)
-    # Rebalancing brings a partition's rows together for few files, and splits a partition that is too large.
-    clustered = rows.hint("rebalance", "date_kpi", *then_by)
     with folders.new_version(spark, path) as version:
-        for day, partition in folders.current_dates(spark, path).items():
-            if covers(day):
-                folders.make_folder(spark, f"{version}/{partition.rpartition('/')[2]}")
-        clustered.write.mode("append").partitionBy("date_kpi", *then_by).parquet(version)
+        for day in filter(covers, folders.current_dates(spark, path)):
+            folders.make_folder(spark, f"{version}/{folders.partition_name(spark, 'date_kpi', day or '')}")
+        _write_dates(rows, version, then_by)
     return version
 
 
+def replace_market(rows: DataFrame, folder: str, name: str, day: date, market_column: str, market: str) -> None:
+    """Make `rows`, which must all be of that date and market, the whole of it. Nothing else is written."""
+    spark = rows.sparkSession
+    with folders.new_version(spark, table_path(folder, name)) as version:
+        folders.make_folder(spark, f"{version}/date_kpi={day}/{folders.partition_name(spark, market_column, market)}")
+        folders.mark(spark, version, folders.SINGLE_MARKETS)
+        _write_dates(rows, version, [market_column])
+
+
 def write_batch(rows: DataFrame, folder: str, name: str, batch_id: int) -> None:
     """Store a micro-batch's rows under its ID, unless an earlier attempt at that batch already did."""
     spark = rows.sparkSession

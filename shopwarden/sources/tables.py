@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import partial, reduce
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,15 +54,22 @@ def union_all(*frames: DataFrame) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
 
 
-def read_output(spark: SparkSession, folder: str, name: str, schema: StructType | None = None) -> DataFrame:
+def read_dates(spark: SparkSession, folder: str, name: str, only: date | None = None) -> DataFrame:
+    """A table that is replaced date by date, as it is now. With `only`, no other date's folders are even listed."""
+    path = table_path(folder, name)
+    described = folders.read_text(spark, f"{folders.current_version(spark, path)}/{folders.SCHEMA}")
+    schema = StructType.fromJson(json.loads(described))
+    paths = list(chain(*folders.current_dates(spark, path, only).values()))
+    return read_folders(spark, paths, schema, basePath=path).select(schema.fieldNames())
+
+
+def read_output(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Any table of a folder as it is now: plain Parquet, its newest version, or the newest version of each date."""
     path = table_path(folder, name)
-    reader = spark.read.schema(schema) if schema else spark.read
     newest = folders.current_version(spark, path)
-    dates = folders.current_dates(spark, path) if newest != path else {}
-    if dates:
-        return reader.option("basePath", path).parquet(*dates.values()).drop(folders.VERSION)
-    return reader.parquet(newest)
+    if newest != path and folders.exists(spark, f"{newest}/{folders.SCHEMA}"):
+        return read_dates(spark, folder, name)
+    return spark.read.parquet(newest)
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
@@ -80,16 +90,16 @@ def read_ledger(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return empty_table(spark, table.schema)
 
 
-def read_own(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+def read_own(spark: SparkSession, folder: str, table: Table, **options: str) -> DataFrame:
     """An append-only table that only this library writes, so its schema needs no check. Empty if missing."""
     if folders.exists(spark, table.path(folder)):
-        return spark.read.schema(table.schema).parquet(table.path(folder))
+        return spark.read.schema(table.schema).options(**options).parquet(table.path(folder))
     return empty_table(spark, table.schema)
 
 
-def read_folders(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+def read_folders(spark: SparkSession, paths: Sequence[str], schema: StructType, **options: str) -> DataFrame:
     """The rows of several folders with one schema. No folders give no rows."""
-    return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
+    return spark.read.schema(schema).options(**options).parquet(*paths) if paths else empty_table(spark, schema)
 
 
 def read_batches(spark: SparkSession, folder: str, name: str) -> DataFrame:

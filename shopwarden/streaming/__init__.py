@@ -5,6 +5,6 @@ whatever a data folder holds, stops, and returns the stored result.
 
 No event is ever too late, so there are no watermarks. State that grows with sellers or messages could
 then never leave Spark's state store; it is kept in keyed tables instead, of which a micro-batch
-rewrites only the rows it touches. A batch that is replayed after a stop finds its own revision there
-and changes nothing.
+reads and writes only the rows it touches. A batch that is replayed after a stop finds its own revision
+there and changes nothing.
 """

@@ -17,8 +17,8 @@ from shopwarden.plans.dispatch.dispatcher import Dispatcher
 from shopwarden.plans.dispatch.runs import open_dispatcher
 from shopwarden.policy import DEFAULT_DESK, DEFAULT_POLICY, DEFAULT_RUN_AT, Desk, Policy
 from shopwarden.session import output_folder
-from shopwarden.sources.keyed import KeyedTable
-from shopwarden.sources.schemas import DATE, HISTORY, LOADED_HISTORY, LONG, SHEET, TEXT, Table, fields
+from shopwarden.sources.keyed import KeyedTable, Wanted
+from shopwarden.sources.schemas import DATE, HISTORY, LONG, SHEET, TEXT, Table, fields
 from shopwarden.sources.sinks import write_batch
 from shopwarden.streaming.feeds import Feed, work_off
 
@@ -46,7 +46,7 @@ def follow_streaks(spark: SparkSession, feed: Feed, state_dir: str, policy: Poli
             return
         sums = (
             sum_snapshots(rows, policy)
-            .unionByName(table.rows_for(rows.select(seller)).select(*seller, F.inline("weeks")))
+            .unionByName(table.rows_for(Wanted(rows.select(seller))).select(*seller, F.inline("weeks")))
             .repartition(*seller)
             .groupBy(*seller, "date_kpi")
             .agg(*[F.sum(name).alias(name) for name in counts])
@@ -69,9 +69,12 @@ def follow_streaks(spark: SparkSession, feed: Feed, state_dir: str, policy: Poli
 def stream_streak_state(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Every seller's streaks and due notice, kept current as snapshot rows arrive, late ones included."""
+    """Every seller's streaks and due notice, kept current as snapshot rows arrive, late ones included.
+
+    It follows the raw rows, to which a correction is one more row. A loaded history replaces rows and is refused.
+    """
     folder = output_folder(spark, output_dir)
-    work_off(spark, Feed(data_dir), folder, [LOADED_HISTORY], lambda feed: follow_streaks(spark, feed, folder, policy))
+    work_off(spark, Feed(data_dir), [HISTORY], lambda feed: follow_streaks(spark, feed, folder, policy))
     return standing_table(spark, folder, policy).read().drop("weeks")
 
 
@@ -101,7 +104,7 @@ def stream_notice_dispatch(
     dispatcher = open_dispatcher(spark, data_dir, ledger_dir, desk, policy)
     ledgers = dispatcher.ledgers
     follow = partial(follow_sheet, spark, dispatcher=dispatcher, clock=lambda: run_at)
-    work_off(spark, Feed(data_dir), ledgers.folder, [SHEET], follow)
+    work_off(spark, Feed(data_dir), [SHEET], follow)
     return ledgers.outbox().select(
         "date_text", "seller_id", "email_type", "email", "recipient_pos", "recipient", "tracking_id"
     )

@@ -1,35 +1,24 @@
-"""Where a stream's files arrive, and how a stored table is played to a stream."""
+"""Where a stream's files arrive."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shopwarden.session import in_parallel
 from shopwarden.sources import folders
-from shopwarden.sources.schemas import HISTORY, REQUESTS, SHEET, TRACKING, Table
+from shopwarden.sources.schemas import TRACKING, Table
 from shopwarden.sources.tables import read_own, read_table
 
 DEFAULT_BATCHES = 3
 
-# The column that tells in which order a table's rows arrived.
-ARRIVAL_ORDER: Mapping[str, str] = {
-    HISTORY.name: "loaded_at",
-    REQUESTS.name: "request_id",
-    SHEET.name: "row_no",
-    TRACKING.name: "sent_at",
-}
-
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder in which every table is a subfolder that Parquet files are dropped into.
+    """A folder in which every table is a subfolder that Parquet files are dropped into, and never changed.
 
     With `every`, such as "1 minute", a query keeps running. Without it, it takes what has arrived and stops.
     The tracking ledger is taken from `ledger_dir` if that is given.
@@ -44,8 +33,18 @@ class Feed:
         return self.ledger_dir if self.ledger_dir and table == TRACKING else self.folder
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
-        reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(table.path(self.folder_of(table)))
+        """A stream cannot take back rows that it has seen, so a table that is replaced in place is refused."""
+        path = table.path(self.folder_of(table))
+        if not folders.is_folder(spark, path) or folders.versions(spark, path):
+            raise ValueError(f"{path} is not a folder that files are only added to, so it cannot be streamed")
+        return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", self.files_per_batch).parquet(path)
+
+    def count_files(self, spark: SparkSession, table: Table) -> int:
+        """How many files have arrived. If there are any, their columns are checked."""
+        files = len(read_own(spark, self.folder_of(table), table).inputFiles())
+        if files:
+            read_table(spark, self.folder_of(table), table)
+        return files
 
     def start(self, writer: DataStreamWriter, state_dir: str, name: str) -> StreamingQuery:
         """Start a query, or carry on where the query of that name stopped."""
@@ -53,52 +52,13 @@ class Feed:
         return writer.option("checkpointLocation", f"{state_dir}/checkpoints/{name}").trigger(**trigger).start()
 
 
-def _not_yet_landed(rows: DataFrame, landing: Feed, table: Table) -> DataFrame:
-    if not folders.matching(rows.sparkSession, f"{table.path(landing.folder)}/*.parquet"):
-        return rows
-    landed = read_own(rows.sparkSession, landing.folder, table)
-    # Snapshot rows have no ID, and their repeats count. The other tables have their ID in the first column.
-    return rows.exceptAll(landed) if table.name == HISTORY.name else rows.join(landed, table.columns[0], "left_anti")
-
-
-def _cut_into_deliveries(spark: SparkSession, source: Feed, landing: Feed, table: Table, deliveries: int) -> str:
-    """Copy the rows that have not landed into folders of consecutive arrivals, and return the folder of those."""
-    rows = _not_yet_landed(read_table(spark, source.folder_of(table), table), landing, table)
-    rows = rows.withColumn("arrival", F.col(ARRIVAL_ORDER[table.name]).cast("double"))
-    cuts = rows.approxQuantile("arrival", [cut / deliveries for cut in range(1, deliveries)], 0.01)
-    delivery = sum((F.when(F.col("arrival") > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
-    with folders.new_version(spark, table.path(f"{landing.folder}-staging")) as staged:
-        rows.select(*table.columns, delivery.alias("delivery")).write.partitionBy("delivery").parquet(staged)
-    return staged
-
-
 def work_off(
     spark: SparkSession,
-    source: Feed,
-    state_dir: str,
+    feed: Feed,
     tables: list[Table],
     follow: Callable[[Feed], StreamingQuery],
     batches: int = DEFAULT_BATCHES,
 ) -> None:
-    """Run a query over the given tables of `source`, in about `batches` micro-batches, until nothing is left.
-
-    Plain folders of files are streamed where they lie. A single file or a versioned table cannot be, so
-    its rows are delivered to a landing folder in the order they arrived; the query stops after each
-    delivery and resumes from its checkpoint for the next. Either way, a later call takes only what is new.
-    """
-    paths = [table.path(source.folder_of(table)) for table in tables]
-    if all(folders.is_folder(spark, path) and not folders.versions(spark, path) for path in paths):
-        files = max(len(read_table(spark, source.folder_of(table), table).inputFiles()) for table in tables)
-        files_per_batch = min(math.ceil(files / batches), source.files_per_batch)
-        follow(replace(source, files_per_batch=files_per_batch)).awaitTermination()
-        return
-
-    landing = Feed(f"{state_dir}/landing")
-    cut = partial(_cut_into_deliveries, spark, source, landing, deliveries=batches)
-    staged = in_parallel(spark, *[partial(cut, table) for table in tables])
-    for delivery in range(batches):
-        for table, deliveries in zip(tables, staged, strict=True):
-            folders.make_folder(spark, table.path(landing.folder))
-            for file in folders.matching(spark, f"{deliveries}/delivery={delivery}/*.parquet"):
-                folders.move(spark, file, f"{table.path(landing.folder)}/{delivery}-{file.rpartition('/')[2]}")
-        follow(landing).awaitTermination()
+    """Run a query until the tables' files are used up; a first run takes `batches` micro-batches or more."""
+    files = max(1, *[feed.count_files(spark, table) for table in tables])
+    follow(replace(feed, files_per_batch=min(math.ceil(files / batches), feed.files_per_batch))).awaitTermination()

@@ -2,31 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from datetime import datetime
-from functools import partial
+from functools import lru_cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shopwarden.functions import named
 from shopwarden.functions.dates import hours_after, instant
+from shopwarden.functions.ids import ledger_key
 from shopwarden.operators.joins import skew_join
-from shopwarden.operators.opens import match_opens, tally_opens, with_open_state
+from shopwarden.operators.opens import add_tallies, match_opens, tally_opens, with_open_state
 from shopwarden.operators.requests import accepted, open_hits, rejected
-from shopwarden.operators.responses import NOTICE_KEY, fold_updates, link_updates, match_responses
+from shopwarden.operators.responses import (
+    ANSWER_FIELDS,
+    NOTICE_KEY,
+    as_answers,
+    fold_answers,
+    link_updates,
+    match_responses,
+    response_targets,
+)
 from shopwarden.policy import DEFAULT_DESK, DEFAULT_RUN_AT, Desk
 from shopwarden.session import in_parallel, materialize, output_folder
-from shopwarden.sources.keyed import WITHDRAWN, KeyedTable
-from shopwarden.sources.schemas import FLAG, INSTANT, LONG, REQUESTS, TEXT, TRACKING, Table, fields
+from shopwarden.sources import folders
+from shopwarden.sources.keyed import WITHDRAWN, KeyedTable, Wanted, in_buckets
+from shopwarden.sources.schemas import INSTANT, INT, LOGS, LONG, REQUESTS, TEXT, TRACKING, Table, fields
 from shopwarden.sources.sinks import append, write_batch
-from shopwarden.sources.tables import read_ledger, read_logs, read_own, union_all
+from shopwarden.sources.tables import read_ledger, read_logs, read_own, require_unmerged, union_all
 from shopwarden.streaming.feeds import Feed, work_off
 
 # Opens are kept for messages that arrive after them. A replayed batch may repeat rows, which does no harm here.
-EARLIER_OPENS = Table("earlier_opens", fields(tracking_id=TEXT, ts=INSTANT))
-
-# The stored names of a notice's last update.
-_RESPONSE_NAMES = {"ts": "responded_at", "status": "resolution_status"}
+EARLIER_OPENS = Table("earlier_opens", fields(tracking_id=TEXT, ts=INSTANT, bucket=INT, week=LONG))
 
 
 def open_table(spark: SparkSession, state_dir: str) -> KeyedTable:
@@ -37,16 +46,7 @@ def open_table(spark: SparkSession, state_dir: str) -> KeyedTable:
 
 def response_table(spark: SparkSession, state_dir: str) -> KeyedTable:
     """The last update of every notice that had one."""
-    schema = fields(
-        email_type=TEXT,
-        log_row=LONG,
-        updates=LONG,
-        responded_at=INSTANT,
-        resolution_status=TEXT,
-        notes=TEXT,
-        by_staff=FLAG,
-        update_id=LONG,
-    )
+    schema = fields(email_type=TEXT, log_row=LONG, **ANSWER_FIELDS)
     return KeyedTable(spark, state_dir, Table("response_state", schema), NOTICE_KEY)
 
 
@@ -64,19 +64,38 @@ def _store_batch(table: KeyedTable, changed: DataFrame, matched: DataFrame, quar
     in_parallel(table.spark, *writes)
 
 
+def _ledger_index(
+    spark: SparkSession, state_dir: str, sources: Iterable[str], key: str, derive: Callable[[], DataFrame]
+) -> Callable[[], KeyedTable]:
+    """Access to what `derive` makes of some ledgers, by key. It is stored anew only when their files change."""
+    sources = list(sources)
+
+    @lru_cache(maxsize=1)
+    def as_of(stamp: str) -> KeyedTable:
+        rows = derive()
+        index = KeyedTable(spark, f"{state_dir}/by_{key}", Table(stamp, rows.schema), [key])
+        if not index.has_revision(0):
+            index.upsert(rows, 0)
+        return index
+
+    return lambda: as_of(folders.change_stamp(spark, *sources))
+
+
 def follow_opens(spark: SparkSession, feed: Feed, ledger_dir: str, state_dir: str) -> StreamingQuery:
-    """The ledger is looked at anew for every batch, so messages registered in the meantime are known."""
+    """Every batch looks up its own messages, among them any that were registered in the meantime."""
+    require_unmerged(spark, ledger_dir)
+
+    def ledger() -> DataFrame:
+        return read_ledger(spark, ledger_dir, TRACKING).drop("email", "seller_id", "email_type")
+
+    index = _ledger_index(spark, state_dir, [TRACKING.path(ledger_dir)], "tracking_id", ledger)
 
     def merge_batch(hits: DataFrame, batch_id: int) -> None:
         table = open_table(hits.sparkSession, state_dir)
-        tracking = read_ledger(hits.sparkSession, ledger_dir, TRACKING)
-        messages = materialize(tracking.join(hits.select("tracking_id").distinct(), "tracking_id", "left_semi"))
+        wanted = Wanted(hits.select("tracking_id"))
+        messages = materialize(index().rows_for(wanted))
         matched = match_opens(hits, messages)
-        tallies = (
-            union_all(tally_opens(matched), table.rows_for(messages.select("tracking_id")))
-            .groupBy("tracking_id")
-            .agg(F.min("first_hit").alias("first_hit"), F.sum("hits").alias("hits"))
-        )
+        tallies = add_tallies(tally_opens(matched), table.rows_for(wanted))
         _store_batch(table, with_open_state(tallies.join(messages, "tracking_id")), matched, "rejected_opens", batch_id)
 
     return feed.start(open_hits(feed.read(spark, REQUESTS)).writeStream.foreachBatch(merge_batch), state_dir, "opens")
@@ -88,7 +107,7 @@ def stream_open_tracking(
     """The open time and view count of every message that was hit, kept current as hits arrive."""
     folder = output_folder(spark, output_dir)
     follow = partial(follow_opens, spark, ledger_dir=ledger_dir or data_dir, state_dir=folder)
-    work_off(spark, Feed(data_dir), folder, [REQUESTS], follow)
+    work_off(spark, Feed(data_dir), [REQUESTS], follow)
     return open_table(spark, folder).read().drop("first_hit", "hits")
 
 
@@ -96,13 +115,15 @@ def follow_responses(
     spark: SparkSession, feed: Feed, ledger_dir: str, state_dir: str, desk: Desk = DEFAULT_DESK
 ) -> StreamingQuery:
     """Each notice's stored last update is folded together with the batch's, so an older one cannot displace it."""
+    logs = [log.path(ledger_dir) for log in LOGS.values()]
+    index = _ledger_index(spark, state_dir, logs, "ledger_key", lambda: response_targets(read_logs(spark, ledger_dir)))
 
     def merge_batch(updates: DataFrame, batch_id: int) -> None:
         table = response_table(updates.sparkSession, state_dir)
-        matched = materialize(match_responses(updates, read_logs(updates.sparkSession, ledger_dir)))
-        earlier = table.rows_for(accepted(matched).select(NOTICE_KEY))
-        earlier = earlier.withColumnsRenamed({stored: name for name, stored in _RESPONSE_NAMES.items()})
-        changed = fold_updates(union_all(accepted(matched), earlier)).withColumnsRenamed(_RESPONSE_NAMES)
+        targets = index().rows_for(Wanted(updates.select(ledger_key("seller_id").alias("ledger_key"))))
+        matched = materialize(match_responses(updates, targets))
+        earlier = table.rows_for(Wanted(accepted(matched).select(NOTICE_KEY)))
+        changed = fold_answers(union_all(as_answers(accepted(matched)), earlier))
         _store_batch(table, changed, matched, "rejected_updates", batch_id)
 
     updates = link_updates(feed.read(spark, REQUESTS), desk)
@@ -120,8 +141,22 @@ def stream_response_status(
     """The status of every notice that was updated by link. The latest update wins, whenever it arrives."""
     folder = output_folder(spark, output_dir)
     follow = partial(follow_responses, spark, ledger_dir=ledger_dir or data_dir, state_dir=folder, desk=desk)
-    work_off(spark, Feed(data_dir), folder, [REQUESTS], follow)
-    return response_table(spark, folder).read().drop("by_staff", "update_id")
+    work_off(spark, Feed(data_dir), [REQUESTS], follow)
+    last = named(responded_at="last.ts", resolution_status="last.status", notes="noted.notes")
+    return response_table(spark, folder).read().select(*NOTICE_KEY, "updates", *last)
+
+
+def _week(moment: str) -> Column:
+    return F.floor(F.unix_seconds(moment) / (7 * 24 * 3600))
+
+
+def _opens_ahead_of(messages: DataFrame, state_dir: str) -> DataFrame:
+    """The stored opens of messages that have just arrived. Weeks before the first of them was sent stay unread."""
+    opens = read_own(messages.sparkSession, state_dir, EARLIER_OPENS)
+    (first_week,) = messages.agg(F.min(_week("sent_at"))).first()
+    if first_week is None:
+        return opens.limit(0)
+    return Wanted(messages.select("tracking_id")).among(opens.where(F.col("week") >= first_week))
 
 
 def follow_unopened(spark: SparkSession, feed: Feed, state_dir: str, desk: Desk = DEFAULT_DESK) -> StreamingQuery:
@@ -138,13 +173,13 @@ def follow_unopened(spark: SparkSession, feed: Feed, state_dir: str, desk: Desk
         table = alert_table(session, state_dir)
         if table.has_revision(batch_id):
             return
-        opens = arrivals.dropna(subset="ts").select(EARLIER_OPENS.columns)
+        opens = arrivals.dropna(subset="ts").select("tracking_id", "ts", _week("ts").alias("week"))
         fresh = arrivals.dropna(subset="deadline").select(*table.table.columns, F.lit(True).alias("is_new"))
-        earlier = read_own(session, state_dir, EARLIER_OPENS).where(F.col("ts") >= fresh.agg(F.min("sent_at")).scalar())
-        append(opens, state_dir, EARLIER_OPENS)
+        earlier = _opens_ahead_of(fresh, state_dir)
+        append(in_buckets(opens, ["tracking_id"]), state_dir, EARLIER_OPENS, partition_by=["week"])
 
         # Only new messages, and stored alerts that this batch has opens for, can change.
-        watched = union_all(fresh, table.rows_for(opens.select("tracking_id")))
+        watched = union_all(fresh, table.rows_for(Wanted(opens.select("tracking_id"))))
         seen = (
             skew_join(union_all(opens, earlier), watched, ["tracking_id"], "inner")
             .where(F.col("ts").between(F.col("sent_at"), F.col("deadline")))
@@ -174,5 +209,5 @@ def stream_unopened_notices(
     """
     folder = output_folder(spark, output_dir)
     source = Feed(data_dir, ledger_dir=ledger_dir)
-    work_off(spark, source, folder, [TRACKING, REQUESTS], lambda feed: follow_unopened(spark, feed, folder, desk))
+    work_off(spark, source, [TRACKING, REQUESTS], lambda feed: follow_unopened(spark, feed, folder, desk))
     return alert_table(spark, folder).read().where(F.col("deadline") <= instant(run_at)).drop("sent_at")

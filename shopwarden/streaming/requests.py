@@ -20,8 +20,8 @@ from shopwarden.operators.requests import (
 )
 from shopwarden.operators.sessions import hit_bursts, merge_sessions, with_session_start
 from shopwarden.policy import DEFAULT_DESK, Desk
-from shopwarden.session import output_folder, temporary_setting
-from shopwarden.sources.keyed import WITHDRAWN, KeyedTable
+from shopwarden.session import output_folder
+from shopwarden.sources.keyed import WITHDRAWN, KeyedTable, Wanted
 from shopwarden.sources.schemas import INSTANT, LONG, REQUESTS, TEXT, Table, fields
 from shopwarden.sources.tables import read_own, union_all
 from shopwarden.streaming.feeds import Feed, work_off
@@ -61,7 +61,7 @@ def traffic_table(spark: SparkSession, state_dir: str) -> KeyedTable:
 
 def session_table(spark: SparkSession, state_dir: str) -> KeyedTable:
     schema = fields(tracking_id=TEXT, first_hit=INSTANT, last_hit=INSTANT, hits=LONG)
-    return KeyedTable(spark, state_dir, Table("view_sessions", schema), ["tracking_id", "first_hit"])
+    return KeyedTable(spark, state_dir, Table("view_sessions", schema), ["tracking_id", "first_hit"], ["tracking_id"])
 
 
 def follow_routing(spark: SparkSession, feed: Feed, state_dir: str, desk: Desk = DEFAULT_DESK) -> StreamingQuery:
@@ -76,14 +76,17 @@ def stream_request_routing(
 ) -> DataFrame:
     """Classify arriving requests, fill in their defaults and land each exactly once, in a folder per kind."""
     folder = output_folder(spark, output_dir)
-    work_off(spark, Feed(data_dir), folder, [REQUESTS], lambda feed: follow_routing(spark, feed, folder, desk))
+    work_off(spark, Feed(data_dir), [REQUESTS], lambda feed: follow_routing(spark, feed, folder, desk))
     return read_own(spark, folder, ROUTED_REQUESTS).select(ROUTED_REQUESTS.columns)
 
 
 def follow_traffic(spark: SparkSession, feed: Feed, state_dir: str) -> StreamingQuery:
     """The counts are one small row per hour, so these do live in Spark's state store."""
+    # A query takes its number of state stores from this setting, which no other job is to inherit.
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", TRAFFIC_STATE_PARTITIONS)
     hours = (
-        feed.read(spark, REQUESTS)
+        feed.read(session, REQUESTS)
         .withColumn("kind", request_kind())
         .groupBy(F.window("ts", "1 hour"))
         .agg(
@@ -101,15 +104,13 @@ def follow_traffic(spark: SparkSession, feed: Feed, state_dir: str) -> Streaming
         else:
             table.upsert(changed, batch_id)
 
-    # A query takes its number of state stores from this setting when it first starts.
-    with temporary_setting(spark, "spark.sql.shuffle.partitions", TRAFFIC_STATE_PARTITIONS):
-        return feed.start(hours.writeStream.outputMode("update").foreachBatch(upsert_hours), state_dir, "traffic")
+    return feed.start(hours.writeStream.outputMode("update").foreachBatch(upsert_hours), state_dir, "traffic")
 
 
 def stream_request_traffic(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Requests per UTC hour and kind, to watch the endpoint after a dispatch. A late one counts in its own hour."""
     folder = output_folder(spark, output_dir)
-    work_off(spark, Feed(data_dir), folder, [REQUESTS], lambda feed: follow_traffic(spark, feed, folder))
+    work_off(spark, Feed(data_dir), [REQUESTS], lambda feed: follow_traffic(spark, feed, folder))
     return traffic_table(spark, folder).read()
 
 
@@ -121,7 +122,7 @@ def follow_sessions(spark: SparkSession, feed: Feed, state_dir: str, gap: timede
         if table.has_revision(batch_id):
             return
         bursts = hit_bursts(hits, gap).withColumn("is_new", F.lit(True))
-        spans = with_session_start(union_all(bursts, table.rows_for(hits.select("tracking_id"))), gap)
+        spans = with_session_start(union_all(bursts, table.rows_for(Wanted(hits.select("tracking_id")))), gap)
         changed = merge_sessions(spans, F.bool_or("is_new").alias("is_new")).where("is_new")
         superseded = spans.where(F.isnull("is_new") & (F.col("first_hit") != F.col("session_start")))
         table.upsert(union_all(changed, superseded.withColumn(WITHDRAWN, F.lit(True))), batch_id)
@@ -136,5 +137,5 @@ def stream_view_sessions(spark: SparkSession, data_dir: str, *, output_dir: str
     A late hit joins or bridges the sessions it belongs to, and the sessions that it supersedes are withdrawn.
     """
     folder = output_folder(spark, output_dir)
-    work_off(spark, Feed(data_dir), folder, [REQUESTS], lambda feed: follow_sessions(spark, feed, folder))
+    work_off(spark, Feed(data_dir), [REQUESTS], lambda feed: follow_sessions(spark, feed, folder))
     return session_table(spark, folder).read()

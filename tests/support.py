@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
@@ -113,6 +115,19 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def counting_rows(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block has ended: how many rows its Spark stages have `read` from files and `shuffled`."""
+    context = spark.sparkContext._jsc.sc()
+    counts, first_stage = Counter(), context.dagScheduler().nextStageId()
+    yield counts
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first_stage, context.dagScheduler().nextStageId()):
+        if spark.sparkContext.statusTracker().getStageInfo(number):
+            stage = context.statusStore().lastStageAttempt(number)
+            counts.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 def text_of(folder: Path | str, name: str) -> str:
     """The newest version of a summary."""
     newest = max(Path(folder, f"{name}.txt").iterdir())

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cache
 from inspect import signature
 from operator import itemgetter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,6 +51,17 @@ def run_with_ledgers_apart(spark: SparkSession, job: Job, folder: str, scratch:
     return job(spark, str(scratch / "others"), ledger_dir=str(scratch / "ledgers"))
 
 
+def in_several_files(folder: str, landing: Path) -> str:
+    """The same tables, each as a folder of three files that a stream can take one by one."""
+    for path in Path(folder).glob("*.parquet"):
+        rows = pq.read_table(path)
+        (landing / path.name).mkdir()
+        for part in range(3):
+            start, end = (cut * len(rows) // 3 for cut in (part, part + 1))
+            pq.write_table(rows[start:end], landing / path.name / f"{part}.parquet")
+    return str(landing)
+
+
 def compare(spark: SparkSession, name: str, folder: str, scratch: Path | None = None) -> None:
     job = jobs()[name]
     reads_ledgers = "ledger_dir" in signature(job).parameters and "dispatch" not in f"{job.__module__}.{name}"
@@ -65,10 +78,13 @@ def comparisons(spark, request, tmp_path_factory) -> Iterator[dict[tuple[str, st
             sessions[tables].conf.set(key, value)
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=4)
+    delivered = cache(lambda folder: in_several_files(folder, tmp_path_factory.mktemp("landing")))
     running = {}
     for name, tables in map(itemgetter("name", "tables"), selected):
         scratch = tmp_path_factory.mktemp(name) if tables == "awkward_data" else None
-        running[name, tables] = pool.submit(compare, sessions[tables], name, request.getfixturevalue(tables), scratch)
+        folder = request.getfixturevalue(tables)
+        folder = delivered(folder) if name.startswith("stream_") else folder
+        running[name, tables] = pool.submit(compare, sessions[tables], name, folder, scratch)
     yield running
     pool.shutdown(cancel_futures=True)
 

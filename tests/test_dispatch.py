@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -108,14 +109,37 @@ def test_bad_rows_and_addresses_are_set_aside(dispatched):
     assert tuples(dispatched.read(schemas.REJECTED_ADDRESSES), "row_no", "recipient") == [(3, "bad"), (5, "bad")]
 
 
-def test_a_rerun_adds_no_rows(spark, data, dispatched):
-    before = contents(dispatched)
+def test_a_rerun_adds_no_rows_and_no_files(spark, data, dispatched):
+    before, files = contents(dispatched), set(Path(dispatched.folder).rglob("*"))
     assert notice_outbox(spark, data, ledger_dir=dispatched.folder, run_at=AN_HOUR_LATER).count() == 5
-    assert contents(dispatched) == before
+    assert contents(dispatched) == before and set(Path(dispatched.folder).rglob("*")) == files
     assert dispatched.read(schemas.REJECTED_ROWS).count() == 5
     assert dispatched.read(schemas.REJECTED_ADDRESSES).count() == 2
 
 
+def test_a_new_week_opens_no_file_of_an_earlier_week(spark, data, tmp_path):
+    folder = tmp_path / "ledgers"
+    notice_dispatch_run(spark, data, ledger_dir=folder)
+    # The test spoils its own earlier files, so that reading any of them would fail.
+    earlier = {path: path.read_bytes() for path in folder.rglob("*.parquet") if path.is_file()}
+    for path in earlier:
+        path.write_bytes(b"not to be opened")
+    rows = [sheet_row(n, email=email, date_kpi="2025-09-22") for n, email in [(2, "a@shop.example"), (3, "bad")]]
+    next_week = write_tables(tmp_path / "next", {SHEET: rows, TEMPLATES: templates()})
+    assert tuples(notice_dispatch_run(spark, next_week, ledger_dir=folder), "tracking_rows", "outbox_rows") == [(2, 1)]
+    for path, content in earlier.items():
+        path.write_bytes(content)
+    assert tuples(read_table(spark, folder, FIRST_LOG), "log_row") == [(1,), (2,)]
+    both_weeks = write_tables(tmp_path / "both", {SHEET: [rows[0], ROWS[2]], TEMPLATES: templates()})
+    assert tuples(notice_dispatch_run(spark, both_weeks, ledger_dir=folder), "tracking_rows", "outbox_rows") == [(2, 3)]
+
+
+def test_a_dispatch_does_not_repeat_what_was_registered_by_hand(spark, data, dispatched, tmp_path):
+    for job in (tracking_ledger_append, notice_log_append, notice_dispatch_run):
+        job(spark, data, ledger_dir=tmp_path)
+    assert contents(Ledgers(spark, str(tmp_path))) == contents(dispatched)
+
+
 @pytest.mark.parametrize("step", ["append_tracking", "append_notice_logs", "append_outbox"])
 def test_a_dispatch_that_stopped_inside_a_write_is_finished_without_the_sheet(
     spark, data, dispatched, tmp_path, monkeypatch, step
@@ -239,3 +263,8 @@ def test_a_quota_delays_the_mildest_mails(spark, data):
         *[(LAST, 16)] * 2,
         (FIRST, 17),
     ]
+
+
+def test_a_suspension_notice_that_would_leave_after_its_own_date_is_flagged(spark, data):
+    plan = mail_quota_plan(spark, data, daily_quota=1, desk=Desk(suspension_starts_hours=12))
+    assert [late for _, late in tuples(plan, "send_no", "after_suspension")] == [False, True, False, False, False]

@@ -12,8 +12,15 @@ from shopwarden import Desk
 from shopwarden.operators.accounts import PLAIN_TEXT, on_one_page, paged_entries, written_out
 from shopwarden.operators.requests import requested_sellers
 from shopwarden.plans.audits.notices import misdirected_responses
-from shopwarden.plans.followup.engagement import email_statistics
-from shopwarden.plans.followup.lookups import seller_history_digest, seller_history_page, seller_history_text_pages
+from shopwarden.plans.followup import merges
+from shopwarden.plans.followup.engagement import email_statistics, weekly_engagement_trend
+from shopwarden.plans.followup.journals import open_journal, rejected_requests, update_journal
+from shopwarden.plans.followup.lookups import (
+    seller_history_digest,
+    seller_history_html_pages,
+    seller_history_page,
+    seller_history_text_pages,
+)
 from shopwarden.plans.followup.merges import (
     manual_status_updates,
     open_tracking_merge,
@@ -21,8 +28,10 @@ from shopwarden.plans.followup.merges import (
     web_request_handling,
 )
 from shopwarden.plans.followup.worklists import quick_action_links, response_triage
+from shopwarden.sources.keyed import KeyedTable
 from shopwarden.sources.schemas import LOG_SCHEMA, MANUAL_UPDATES, REQUESTS, TRACKING
 from shopwarden.sources.tables import read_all_ledgers, read_output, read_table
+from shopwarden.streaming.followup import stream_open_tracking
 from tests.builders import (
     FIRST,
     FIRST_LOG,
@@ -57,7 +66,7 @@ def test_overlapping_backlogs_count_each_open_once(spark, tmp_path):
     assert merge("first", first)["a"] == ("Yes", after(hours=2), 2)
     merged = merge("second", [*first[1:], hit(5, "a", after(hours=1)), hit(6, "b", SENT)])
     assert merged == {"a": ("Yes", after(hours=1), 3), "b": ("Yes", SENT, 1), "c": ("No", None, 0)}
-    rejects = keyed(read_output(spark, out, "rejected_opens"), "request_id", "outcome")
+    rejects = keyed(open_journal(spark, out).quarantine.read(), "request_id", "outcome")
     assert rejects == {3: "too_early", 4: "unknown_id"}
 
     (figures,) = records(email_statistics(spark, out, run_at=after(days=7), output_dir=out))
@@ -71,8 +80,68 @@ def test_ledgers_and_their_merged_form_cannot_be_mixed_up(spark, tmp_path):
     with pytest.raises(ValueError, match="another output folder"):
         open_tracking_merge(spark, data, output_dir=data)
     open_tracking_merge(spark, data, output_dir=f"{data}/merged")
-    with pytest.raises(ValueError, match="merged ledgers"):
-        open_tracking_merge(spark, data, ledger_dir=f"{data}/merged")
+    for job in (open_tracking_merge, weekly_engagement_trend, stream_open_tracking):
+        with pytest.raises(ValueError, match="merged ledgers"):
+            job(spark, data, ledger_dir=f"{data}/merged")
+
+
+def test_a_second_backlog_matches_only_new_and_waiting_events(spark, tmp_path, monkeypatch):
+    first = [hit(1, "a", SENT), hit(2, "later", SENT), hit(3, "a", after(hours=-1)), link_update(4, SENT, "8")]
+    second = [first[0], first[2], hit(5, "a", SENT)]
+    ledgers, out = write_tables(tmp_path / "ledgers", {TRACKING: [message("a")]}), str(tmp_path / "out")
+    web_request_handling(spark, write_tables(tmp_path / "first", {REQUESTS: first}), ledger_dir=ledgers, output_dir=out)
+
+    matched, match = [], merges.match_opens
+
+    def watching(hits, tracking):
+        matched.append(tuples(hits, "request_id"))
+        return match(hits, tracking)
+
+    monkeypatch.setattr(merges, "match_opens", watching)
+    write_tables(tmp_path / "ledgers", {TRACKING: [message("a"), message("later")], FIRST_LOG: [notice(2, "8")]})
+    results = []
+    for backlog, folder in [(second, out), ([*first, second[-1]], f"{out}-at-once")]:
+        data = write_tables(tmp_path / str(len(backlog)), {REQUESTS: backlog})
+        assert web_request_handling(spark, data, ledger_dir=ledgers, output_dir=folder).count() == len(backlog)
+        tables = [read_table(spark, folder, ledger) for ledger in (TRACKING, FIRST_LOG)]
+        results.append([*map(tuples, tables), tuples(rejected_requests(spark, folder).read(), "request_id", "outcome")])
+    assert matched[0] == [(2,), (5,)]
+    assert results[0] == results[1] and results[0][-1] == [(3, "too_early")]
+
+
+def test_a_merge_that_stopped_between_its_tables_is_finished_by_the_next(spark, tmp_path, monkeypatch):
+    data = write_tables(tmp_path, {TRACKING: [message("a")], REQUESTS: [hit(1, "a", SENT)]})
+    upsert = KeyedTable.upsert
+
+    def stop_before_the_tallies(table, *rest):
+        if table.table.name == "open_tallies":
+            raise ConnectionError("stopped")
+        upsert(table, *rest)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(KeyedTable, "upsert", stop_before_the_tallies)
+        open_tracking_merge(spark, data, output_dir=tmp_path / "out")
+    write_tables(tmp_path, {REQUESTS: [hit(2, "a", SENT)]})
+    assert tuples(open_tracking_merge(spark, data, output_dir=tmp_path / "out"), "view_count") == [(2,)]
+
+
+def test_notes_that_arrive_late_still_beat_older_notes(spark, tmp_path):
+    first = [staff_update(1, after(hours=1), "Pending", "old"), staff_update(2, after(hours=3), "Resolved")]
+    for backlog in (first, [staff_update(3, after(hours=2), "In Progress", "newer")]):
+        data = write_tables(tmp_path, {FIRST_LOG: [notice(2)], MANUAL_UPDATES: backlog})
+        finals = tuples(manual_status_updates(spark, data, output_dir=tmp_path / "out"), "update_id", "is_final")
+    assert finals == [(3, False)]
+    log = read_table(spark, tmp_path / "out", FIRST_LOG)
+    assert tuples(log, "resolution_status", "notes") == [("Resolved", "newer")]
+
+
+def test_every_update_request_is_applied_or_quarantined(spark, medium_data, tmp_path):
+    response_status_merge(spark, medium_data, output_dir=tmp_path)
+    journal = update_journal(spark, str(tmp_path))
+    applied = sum(updates for (updates,) in tuples(journal.tallies.read().where("NOT by_staff"), "updates"))
+    rejects = tuples(journal.quarantine.read().where("NOT by_staff"), "outcome")
+    asked = read_table(spark, medium_data, REQUESTS).where("params.action = 'updateResponse'").count()
+    assert applied + len(rejects) == asked and ("invalid",) in rejects
 
 
 def test_a_response_changes_only_the_first_row_and_blank_notes_keep_the_earlier(spark, tmp_path):
@@ -91,7 +160,7 @@ def test_a_response_changes_only_the_first_row_and_blank_notes_keep_the_earlier(
     for job in (response_status_merge, manual_status_updates):
         job(spark, data, output_dir=out)
         assert keyed(read_table(spark, out, FIRST_LOG), "log_row", "seller_name", *RESPONSE) == expected
-        rejects = keyed(read_output(spark, out, "rejected_updates"), "update_id", "outcome")
+        rejects = keyed(update_journal(spark, out).quarantine.read(), "update_id", "outcome")
         assert rejects == {3: "no_status", 4: "type_not_sent"}
 
 
@@ -136,7 +205,7 @@ def test_requests_that_cannot_be_served_are_quarantined(spark, tmp_path):
 
     next_backlog = write_tables(tmp_path / "next", {REQUESTS: [*requests[:2], hit(7, "y", SENT)]})
     web_request_handling(spark, next_backlog, ledger_dir=data, output_dir=out)
-    assert keyed(read_output(spark, out, "rejected_requests"), "request_id", "outcome") == {**rejects, 7: "unknown_id"}
+    assert keyed(rejected_requests(spark, out).read(), "request_id", "outcome") == {**rejects, 7: "unknown_id"}
     assert tuples(read_table(spark, out, TRACKING), "view_count") == [(1,)]
 
 
@@ -213,3 +282,14 @@ def test_pages_hold_every_entry_once(spark, awkward_data, many_slices):
     short_pages = paged_entries(requested, tracking, logs, PLAIN_TEXT, Desk(), entries_per_page=3)
     joined = written_out(on_one_page(short_pages), PLAIN_TEXT, "digest")
     assert keyed(joined, "seller_id", "messages", "notices", "digest") == whole
+
+
+def test_a_long_history_is_one_page_or_pages_that_say_what_they_are(spark, tmp_path):
+    log = [notice(n, seller_name=f"Name {n}", sent_at=after(minutes=n)) for n in range(2001)]
+    data = write_tables(tmp_path, {FIRST_LOG: log})
+    ((name, html),) = tuples(seller_history_page(spark, data, seller_ids=["7"]), "seller_name", "html")
+    assert name == "Name 2000" and "<h1>History of seller 7</h1><p>Name 2000</p>" in html
+    assert re.findall(r'<li value="(\d+)"', html) == list(map(str, range(1, 2002)))
+    pages = keyed(seller_history_html_pages(spark, data, seller_ids=["7"]), "page_no", "html")
+    assert [page.count("<li ") for page in pages.values()] == [2000, 1]
+    assert all(f"page {number} of 2</h1><p>Name 2000</p>" in page for number, page in pages.items())

@@ -11,19 +11,22 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from shopwarden import Policy
 from shopwarden.plans.dispatch.sheets import dispatch_routing, read_sheet
 from shopwarden.plans.escalation.replays import escalation_backfill
 from shopwarden.plans.escalation.series import incremental_streak_upsert, weekly_breach_flags
+from shopwarden.plans.escalation.this_week import weekly_quality_report
 from shopwarden.plans.inputs.checks import input_validation
 from shopwarden.plans.inputs.loading import (
     HISTORY_QUARANTINE,
     history_partitioned_load,
+    history_reload,
     load_history,
     reload_history_date,
     seller_directory,
 )
 from shopwarden.session import in_parallel, output_folder, shared_folder
-from shopwarden.sources.keyed import WITHDRAWN, KeyedTable
+from shopwarden.sources.keyed import WITHDRAWN, KeyedTable, Wanted
 from shopwarden.sources.report_csv import read_report_csv, write_report_csv
 from shopwarden.sources.schemas import CONTACTS, HISTORY, LOADED_HISTORY, LONG, REPORT, SELLERS, TEXT, Table, fields
 from shopwarden.sources.sinks import append_new, publish, replace_dates
@@ -132,6 +135,16 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, tmp_p
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), Table("state", fields(key=LONG, value=LONG)), ["key"], compact_after=2)
+    table.upsert(spark.range(100_000).selectExpr("id AS key", "id AS value"), 0)
+    for revision, (key, value) in enumerate([(1, 10), (2, None), (3, 30), (3, 31), (4, None), (4, 40)], start=1):
+        row = spark.range(key, key + 1).select(F.col("id").alias("key"), F.lit(value).cast("long").alias("value"))
+        table.upsert(row.withColumn(WITHDRAWN, F.isnull("value")), revision)
+    assert dict(tuples(table.rows_for(Wanted(spark.range(6).toDF("key"))))) == {0: 0, 1: 10, 3: 31, 4: 40, 5: 5}
+    assert table.read().count() == 99_999 and len(list(tmp_path.glob("state/snapshots/*"))) == 1
+
+
 def test_an_upsert_takes_effect_once_or_not_at_all(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), Table("state", fields(key=LONG, value=LONG)), ["key"])
     rows = spark.range(1).select(F.col("id").alias("key"), F.col("id").alias("value"))
@@ -190,6 +203,29 @@ def test_a_load_keeps_every_row_and_a_reload_touches_one_date(spark, tmp_path):
     assert stored() == ([(monday(2), "JP", "70")], 1)
 
 
+def test_one_market_and_date_is_replaced_alone(spark, tmp_path):
+    def reload(rows: list, market: str) -> list[tuple]:
+        data = write_tables(tmp_path / "raw", {LOADED_HISTORY: rows})
+        return tuples(history_reload(spark, data, day=START, only_market=market, output_dir=out), "market", "defective")
+
+    out = tmp_path / "out"
+    rows = [row for market in ("081", "033") for row in series("7", "XX", market=market)]
+    history_partitioned_load(spark, write_tables(tmp_path / "raw", {LOADED_HISTORY: rows}), output_dir=out)
+    before = set(out.rglob("part-*"))
+    assert reload([{**row, "nb_defective_issue": 1} for row in rows], "081") == [("081", 1)]
+    assert {path.parts[-3:-1] for path in set(out.rglob("part-*")) - before} == {(f"date_kpi={START}", "market=081")}
+    flags = weekly_breach_flags(spark, str(out), policy=Policy(market="081"))
+    assert tuples(flags, "date_kpi", "defective_breach") == [(START, False), (monday(2), True)]
+    assert reload([], "033") == [] and reload(series("7", "X", market="a/b=%"), "a/b=%") == [("a/b=%", 50)]
+    stored = tuples(read_table(spark, out, LOADED_HISTORY), "date_kpi", "market")
+    assert stored == [(START, "081"), (START, "a/b=%"), (monday(2), "033"), (monday(2), "081")]
+
+
+def test_a_report_without_rows_reads_back_empty(spark, empty_data, tmp_path):
+    weekly_quality_report(spark, empty_data, output_dir=tmp_path)
+    assert tuples(read_table(spark, tmp_path, REPORT)) == []
+
+
 def test_loading_a_new_day_leaves_the_other_days_alone(spark, tmp_path):
     for week in (26, 27):
         data = write_tables(tmp_path / str(week), {LOADED_HISTORY: [snapshot("7", monday(week))]})
