@@ -12,19 +12,20 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwarden.functions import named
+from shopwarden.functions import named, record
 from shopwarden.functions.addresses import fold_ascii_case
 from shopwarden.functions.text import compose
 from shopwarden.operators.components import both_ways, connected_components
 from shopwarden.operators.directory import seller_contacts
 from shopwarden.operators.joins import skew_join
 from shopwarden.operators.routing import valid_recipients
-from shopwarden.session import in_parallel, stored
-from shopwarden.sources.tables import union_all
+from shopwarden.session import in_parallel, materialize, output_folder, stored
+from shopwarden.sources.keyed import KeyedTable, Wanted, in_buckets
+from shopwarden.sources.schemas import Table
 
-# Prefixes that keep sellers and addresses apart where both are nodes of one graph.
+# Prefixes that keep sellers and their circles apart where both are nodes of one graph.
 _SELLER = "s"
-_ADDRESS = "a"
+_CIRCLE = "c"
 
 # Shortcuts around a ring could be doubled for ever. Any distance can still be covered by several shorter ones.
 _LONGEST_SHORTCUT = 2**30
@@ -73,40 +74,60 @@ def _doubled(walks: DataFrame) -> DataFrame:
     )
 
 
+def _offers(walks: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The best answer that one walk from the frontier brings to each node. Other nodes' walks are not read."""
+    steps = skew_join(Wanted(frontier.select("node")).among(walks), frontier, ["node"], "inner")
+    offer = record(distance=F.col("distance") + F.col("length"), source="source")
+    return steps.groupBy(F.col("other").alias("node")).agg(F.min(offer).alias("best")).select("node", "best.*")
+
+
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """For every `node` that a source node reaches: its `distance`, and the least `source` at that distance.
 
-    In each pass, the nodes whose answer has just improved offer it to their neighbours. Alongside,
-    shortcuts along chains double in length, so a chain costs a logarithmic number of passes, not one per link.
+    In each pass, the nodes whose answer has just improved offer it to their neighbours, and only answers that
+    improve are written. So a pass costs what its frontier costs. Alongside, shortcuts along chains double in
+    length, so a chain takes a logarithmic number of passes, not one per link.
     """
     spark = edges.sparkSession
-    has_improved = F.lit(True).alias("improved")
-    start = sources.select("node", *named(distance=F.lit(0).cast("bigint"), source="node"), has_improved)
-    best, longest = in_parallel(spark, partial(stored, start), partial(stored, _single_steps(edges)))
+    start = sources.select("node", *named(distance=F.lit(0).cast("bigint"), source="node"))
+    best = KeyedTable(spark, output_folder(spark), Table("nearest", start.schema), ["node"])
+
+    def by_node(walks: DataFrame) -> DataFrame:
+        return stored(in_buckets(walks, ["node"]))
+
+    def relax(walks: DataFrame, frontier: DataFrame) -> None:
+        offers = materialize(_offers(walks, frontier))
+        answer = F.struct("distance", "source")
+        known = best.rows_for(Wanted(offers.select("node"))).select("node", answer.alias("known"))
+        better = offers.join(known, "node", "left").where(F.isnull("known") | (answer < F.col("known")))
+        best.upsert(better, best.next_revision())
+
+    _, longest = in_parallel(spark, partial(best.upsert, start, 0), partial(by_node, _single_steps(edges)))
     walks = longest
-    while not (frontier := best.where("improved")).isEmpty():
-        offers = skew_join(walks, frontier, ["node"], "inner").select(
-            *named(node="other", distance=F.col("distance") + F.col("length")), "source", has_improved
-        )
-        # On a tie the known answer wins, because false sorts before true.
-        relaxed = (
-            union_all(best.withColumn("improved", F.lit(False)), offers)
-            .groupBy("node")
-            .agg(F.min(F.struct("distance", "source", "improved")).alias("best"))
-            .select("node", "best.*")
-        )
+    while not (frontier := best.changed_in(best.last_revision())).isEmpty():
         if longest.isEmpty():
-            best = stored(relaxed)
+            relax(walks, frontier)
         else:
-            best, longest = in_parallel(spark, partial(stored, relaxed), partial(stored, _doubled(longest)))
+            _, longest = in_parallel(spark, partial(relax, walks, frontier), partial(by_node, _doubled(longest)))
             walks = walks.unionByName(longest)
-    return best.drop("improved")
+    return best.read()
+
+
+def _circles(contacts: DataFrame) -> DataFrame:
+    """Each `seller_id` with every `circle` it is in: a set of sellers who share an address, or several.
+
+    A circle is named by a 128-bit hash of its sellers, so addresses with the same sellers become one.
+    """
+    shared = stored(shared_addresses(contacts).drop("hub"))
+    halves = [F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "seller_id"))) for seed in (0, 1)]
+    names = shared.groupBy("address").agg(F.concat_ws("-", *halves).alias("circle"))
+    return skew_join(shared, names, ["address"], "inner").select("seller_id", "circle").distinct()
 
 
 def hops_from(sellers: DataFrame, contacts: DataFrame) -> DataFrame:
     """Every seller linked to one of the given sellers, with the fewest `hops` and the least such seller, `nearest`."""
     seller_node = compose(_SELLER, F.col("seller_id"))
-    edges = shared_addresses(contacts).select(named(node=seller_node, other=compose(_ADDRESS, F.col("address"))))
+    edges = _circles(contacts).select(named(node=seller_node, other=compose(_CIRCLE, F.col("circle"))))
     reached = nearest_sources(stored(edges), sellers.select(seller_node.alias("node")).distinct())
     return reached.where(F.col("node").startswith(_SELLER)).select(
         F.substr("node", F.lit(len(_SELLER) + 1)).alias("seller_id"),

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shopwarden.cli import jobs
 from shopwarden.operators import components, links
 from shopwarden.operators.joins import left_join_many, skew_join
 from shopwarden.operators.ordering import SLICE, OrderedGroups, number_rows
@@ -19,10 +20,21 @@ from shopwarden.plans.escalation.this_week import over_cap_sellers, report_week_
 from shopwarden.plans.inputs.loading import load_history
 from shopwarden.plans.insights.markets import top_issue_contributors
 from shopwarden.policy import DEFAULT_RUN_DATE
-from shopwarden.sources.schemas import CONTACTS, HISTORY, LOADED_HISTORY, SELLERS
+from shopwarden.sources.keyed import KeyedTable, Wanted
+from shopwarden.sources.schemas import (
+    CONTACTS,
+    HISTORY,
+    LOADED_HISTORY,
+    LONG,
+    REQUESTS,
+    SELLERS,
+    TRACKING,
+    Table,
+    fields,
+)
 from shopwarden.sources.tables import read_tables
-from tests.builders import series
-from tests.support import columns, executed_plan, frame, keyed, tuples
+from tests.builders import FIRST_LOG, SENT, START, after, hit, link_update, message, notice, series, snapshot
+from tests.support import columns, counting_rows, deliver, executed_plan, frame, keyed, tuples
 
 # Thresholds under which a few megabytes are handled as terabytes would be.
 SMALL_CLUSTER = {
@@ -121,6 +133,34 @@ def test_top_sellers_are_cut_down_before_the_shuffle(spark, small_data):
     assert re.search(r"WindowGroupLimit.*20, Partial", executed_plan(top_issue_contributors(spark, small_data)))
 
 
+def test_a_lookup_skips_the_files_of_other_keys(spark, configure, tmp_path):
+    configure(SMALL_CLUSTER)
+    table = KeyedTable(spark, str(tmp_path), Table("state", fields(id=LONG)), ["id"])
+    table.upsert(spark.range(200_000), 0)
+    with counting_rows(spark) as rows:
+        assert tuples(table.rows_for(Wanted(spark.range(5, 7)))) == [(5,), (6,)]
+    assert rows["shuffled"] < 20 and 0 < rows["read"] < 40_000
+
+
+@pytest.mark.parametrize(
+    "name", ["open_tracking", "response_status", "view_sessions", "unopened_notices", "streak_state"]
+)
+def test_a_tiny_batch_does_not_pay_for_large_state_or_ledgers(spark, configure, tmp_path, name):
+    def arrive(numbers: range) -> None:
+        hits = [hit(n, str(n), after(days=3)) for n in numbers]
+        deliver(tmp_path, REQUESTS, hits + [link_update(-1 - n, SENT, str(n)) for n in numbers])
+        deliver(tmp_path, LOADED_HISTORY, [snapshot(str(n), START) for n in numbers])
+        jobs()[f"stream_{name}"](spark, str(tmp_path), output_dir=tmp_path / "state")
+
+    configure({**SMALL_CLUSTER, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    deliver(tmp_path, TRACKING, [message(str(n)) for n in range(20_000)])
+    deliver(tmp_path, FIRST_LOG, [notice(n, str(n)) for n in range(20_000)])
+    arrive(range(20_000))
+    with counting_rows(spark) as rows:
+        arrive(range(1))
+    assert rows["shuffled"] < 50 and 0 < rows["read"] < 5000
+
+
 @pytest.fixture
 def stored_passes(monkeypatch) -> list:
     """The number of rows of every intermediate table that the link operators store."""
@@ -145,12 +185,13 @@ def test_a_long_chain_and_a_large_agency_need_few_small_passes(spark, stored_pas
     assert len(stored_passes) < 35 and max(stored_passes) <= 4500
 
 
-def test_distances_along_a_long_chain_need_few_passes(spark, stored_passes):
-    chain = [{"seller_id": f"{n:03d}", "email": f"{n}@x.example,{n + 1}@x.example"} for n in range(401)]
+@pytest.mark.parametrize("hosts", [["x.example"], ["x.example", "y.example"]])
+def test_distances_along_a_long_chain_need_few_passes(spark, stored_passes, hosts):
+    chain = [{"seller_id": f"{n:03d}", "email": f"{n}@{host},{n + 1}@{host}"} for n in range(401) for host in hosts]
     hops = links.hops_from(columns(spark, seller_id=["400", "000"]), frame(spark, CONTACTS, chain))
     expected = {f"{n:03d}": min((n, "000"), (400 - n, "400")) for n in range(401)}
     assert keyed(hops, "seller_id", "hops", "nearest") == expected
-    assert len(stored_passes) < 30
+    assert len(stored_passes) < 15
 
 
 def test_distances_in_a_graph_of_rings_and_junctions_equal_a_plain_search(spark):
