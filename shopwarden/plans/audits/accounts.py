@@ -1,4 +1,4 @@
-"""Sellers that get around the ladder, through other accounts or by starting over."""
+"""Suspended sellers: who may return, and who gets around the ladder through other accounts or by starting over."""
 
 from __future__ import annotations
 
@@ -7,12 +7,15 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopwarden.functions.dates import instant
+from shopwarden.functions import first_match, named
+from shopwarden.functions.dates import hours_after, instant, local_date
 from shopwarden.functions.ids import shown_id, text_id
+from shopwarden.functions.ladder import any_breach
 from shopwarden.operators.directory import seller_contacts
 from shopwarden.operators.links import hops_from, seller_groups
+from shopwarden.operators.snapshots import flags_by_shown_id
 from shopwarden.operators.streaks import notices_due
-from shopwarden.policy import DEFAULT_POLICY, DEFAULT_RUN_AT, FIRST_WARNING, SUSPENSION, Policy
+from shopwarden.policy import DEFAULT_DESK, DEFAULT_POLICY, DEFAULT_RUN_AT, FIRST_WARNING, SUSPENSION, Desk, Policy
 from shopwarden.sources.schemas import CONTACTS, HISTORY, LOGS
 from shopwarden.sources.tables import read_ledger, read_table
 
@@ -28,13 +31,13 @@ def hops_to_suspended_seller(
     *,
     ledger_dir: str | None = None,
     run_at: datetime = DEFAULT_RUN_AT,
-    suspension_days: int = 30,
+    desk: Desk = DEFAULT_DESK,
 ) -> DataFrame:
     """Accounts through which a currently suspended seller could keep trading, by distance over shared addresses."""
     contacts = read_table(spark, data_dir, CONTACTS)
     in_force = (
         read_ledger(spark, ledger_dir or data_dir, LOGS[SUSPENSION])
-        .where(F.col("sent_at") >= instant(run_at - timedelta(days=suspension_days)))
+        .where(F.col("sent_at") >= instant(run_at - timedelta(days=desk.suspension_days)))
         .select(text_id("seller_id").alias("shown_id"))
         .distinct()
     )
@@ -60,3 +63,38 @@ def relapse_after_suspension(spark: SparkSession, data_dir: str, *, policy: Poli
         )
         .where(F.col("relapses") > 0)
     )
+
+
+def reinstatement_review(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    ledger_dir: str | None = None,
+    run_at: datetime = DEFAULT_RUN_AT,
+    policy: Policy = DEFAULT_POLICY,
+    desk: Desk = DEFAULT_DESK,
+) -> DataFrame:
+    """Which suspended sellers have served their minimum time and have improved enough to trade again.
+
+    The evidence is the latest Monday since the suspension began. A seller that delivered nothing has none.
+    """
+    suspended = (
+        read_ledger(spark, ledger_dir or data_dir, LOGS[SUSPENSION])
+        .where(F.col("sent_at") <= instant(run_at))
+        .groupBy(text_id("seller_id").alias("seller_id"))
+        .agg(hours_after(F.max("sent_at"), desk.suspension_starts_hours).alias("suspended_at"))
+        .dropna()
+        .withColumn("earliest_return_at", hours_after("suspended_at", 24 * desk.suspension_days))
+    )
+    history = read_table(spark, data_dir, HISTORY).where(F.col("date_kpi") <= desk.date_at(run_at))
+    week = F.struct("date_kpi", *policy.rates, "delivered", any_breach(policy).alias("breaching"))
+    latest = flags_by_shown_id(history, policy).groupBy("seller_id").agg(F.max(week).alias("latest"))
+    review = F.when(F.col("latest.date_kpi") > local_date("suspended_at", desk.time_zone), F.col("latest"))
+    verdicts = [
+        (F.col("earliest_return_at") > instant(run_at), "too_soon"),
+        (F.coalesce(review["delivered"], F.lit(0)) <= 0, "no_evidence"),
+        (review["breaching"], "still_breaching"),
+    ]
+    figures = named(review_date=review["date_kpi"], **{rate: review[rate] for rate in policy.rates})
+    verdict = first_match(verdicts, "eligible").alias("verdict")
+    return suspended.join(latest, "seller_id", "left").select(*suspended.columns, *figures, verdict)
