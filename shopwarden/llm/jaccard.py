@@ -1,7 +1,7 @@
 """Exact groups of near-duplicate documents, by the Jaccard similarity of their word shingles.
 
-Documents with equal sets are joined as one. Sets meet under their prefix signatures, and only sets that meet
-are ever shuffled. A bucket is never paired out: its sets are first verified against one leader, which connects
+Documents with equal sets are joined as one. Sets meet under their prefix signatures, and only those that meet
+are compared. A bucket is never paired out: its sets are first verified against one leader, which connects
 a crowd of near copies at linear cost, and then only against sets of other components that their sizes and
 prefix positions still allow. Links inside a component are skipped, since they cannot change it.
 """
@@ -57,17 +57,8 @@ def _signed(docs: DataFrame, order: Broadcast, threshold: Fraction) -> DataFrame
     return map_portions(docs, sign, f"doc {dict(docs.dtypes)['doc']}, {columns}")
 
 
-def _token_sets(docs: DataFrame, order: Broadcast) -> DataFrame:
-    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tokens = _lists(list(order.value.token_sets(batch["text"])), np.int64)
-            yield pa.RecordBatch.from_pydict({"node": batch["node"], "tokens": tokens})
-
-    return map_portions(docs.select("node", "text"), tokenize, "node long, tokens array<long>")
-
-
 def _shared_entries(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each `node` under each `signature` that it shares, with its `reach`: the largest size of a set first met there."""
+    """Each `node` under each `signature` that it shares. `reach` is the largest size of a partner met first there."""
     top, bottom = threshold.as_integer_ratio()
     size = F.col("size")
     entries = sets.select("node", "size", F.inline(F.arrays_zip("signatures", "lacking"))).select(
@@ -78,13 +69,18 @@ def _shared_entries(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return staged(skew_join(entries, shared.hint("shuffle_hash"), ["signature"], "inner"))
 
 
-def _verified(pairs: DataFrame, tokens: DataFrame, threshold: Fraction) -> DataFrame:
-    for end in ("node", "other"):
-        pairs = skew_join(pairs, tokens.toDF(end, f"{end}_tokens").hint("shuffle_hash"), [end], "inner")
-    top, bottom = threshold.as_integer_ratio()
-    shared = F.size(F.array_intersect("node_tokens", "other_tokens")).cast("long")
-    sizes = F.size("node_tokens").cast("long") + F.size("other_tokens")
-    return pairs.where(shared * (top + bottom) >= sizes * top).select("node", "other")
+def _verified(pairs: DataFrame, texts: DataFrame, order: Broadcast, threshold: Fraction) -> DataFrame:
+    """The pairs that reach the threshold. A text is half the size of its set, so sets are built after the shuffle."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = zip(*[order.value.token_sets(batch[name]) for name in ("text", "other_text")], strict=True)
+            counts = [(len(np.intersect1d(a, b, assume_unique=True)), len(a) + len(b)) for a, b in sets]
+            yield batch.select(["node", "other"]).filter([both >= threshold * (total - both) for both, total in counts])
+
+    for names in [("node", "text"), ("other", "other_text")]:
+        pairs = skew_join(pairs, texts.toDF(*names).hint("shuffle_hash"), names[:1], "inner")
+    return map_portions(pairs, verify, "node long, other long")
 
 
 def _can_be_smaller() -> Column:
@@ -96,6 +92,22 @@ def _in_reach(other: str) -> Column:
     return (F.col(other)["size"] <= F.col("reach")) & (F.col("size") <= F.col(other)["reach"])
 
 
+def _meets_smaller(cell: str) -> Column:
+    return (F.col(cell)["size"] <= F.col("size")) & _in_reach(cell)
+
+
+def _with_possible_partner(entries: DataFrame) -> DataFrame:
+    """The entries that have another set of their bucket in reach. An entry meets each size once, not each set."""
+    smaller = entries.where(_can_be_smaller())
+    summary = named(reach=F.max("reach"), low=F.min("node"), high=F.max("node"))
+    cells = smaller.groupBy("signature", "size").agg(*summary)
+    cells = cells.select("signature", F.struct("size", "reach", "low", "high").alias("cell"))
+    has_another = (F.col("cell.low") != F.col("node")) | (F.col("cell.high") != F.col("node"))
+    hits = staged(skew_join(entries, cells, ["signature"], "inner").where(has_another & _meets_smaller("cell")))
+    met = skew_join(smaller, hits.select("signature", "cell.size").distinct(), ["signature", "size"], "inner")
+    return staged(met.unionByName(hits.drop("cell")).distinct())
+
+
 def _each_pair_once(pairs: DataFrame, other: str) -> DataFrame:
     return pairs.select(named(node=F.least("node", other), other=F.greatest("node", other))).distinct()
 
@@ -116,8 +128,7 @@ def _pairs_across_components(entries: DataFrame) -> DataFrame:
     cells = cells.select("signature", F.struct("component", "size", "reach").alias("cell"))
     hits = (
         skew_join(entries, cells, ["signature"], "inner")
-        .where((F.col("component") != F.col("cell.component")) & (F.col("cell.size") <= F.col("size")))
-        .where(_in_reach("cell"))
+        .where((F.col("component") != F.col("cell.component")) & _meets_smaller("cell"))
         .select("signature", "cell.component", "cell.size", F.struct("node", "size", "reach").alias("larger"))
     )
     return _each_pair_once(skew_join(hits, smaller, key, "inner").where(_in_reach("larger")), "larger.node")
@@ -140,14 +151,14 @@ def _grouped(docs: DataFrame, width: int, similarity: float) -> DataFrame:
     sets = signed.where(F.col("size") > 0).groupBy("digest").agg(*named(doc=F.min("doc"), copies=F.count("*")), *of_any)
     sets = staged(sets.withColumn("node", F.monotonically_increasing_id()))
 
-    entries = _shared_entries(sets, threshold)
+    entries = _with_possible_partner(_shared_entries(sets, threshold))
     wanted = sets.select("node", "doc").join(entries.select("node").distinct(), "node")
-    tokens = staged(_token_sets(docs.join(wanted.hint("shuffle_hash"), "doc"), order))
+    texts = staged(docs.join(wanted.hint("shuffle_hash"), "doc").dropDuplicates(["doc"]).select("node", "text"))
 
-    links = staged(_verified(_pairs_with_leaders(entries), tokens, threshold))
+    links = staged(_verified(_pairs_with_leaders(entries), texts, order, threshold))
     components = staged(connected_components(links))
     others = _pairs_across_components(staged(_with_component(entries, components)))
-    bridges = staged(_verified(others, tokens, threshold))
+    bridges = staged(_verified(others, texts, order, threshold))
     if not bridges.isEmpty():
         components = connected_components(bridges.union(components))
 
