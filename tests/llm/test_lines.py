@@ -61,7 +61,19 @@ def test_lines_that_share_boilerplate_are_not_all_paired(spark, monkeypatch):
     assert sum(met) < 20 * len(lines)
 
 
-def test_only_the_first_line_of_each_class_stays(spark):
+def test_a_crowd_of_near_copies_is_linked_at_linear_cost(spark):
+    lines = [LINE[:at] + chr(0x4E00 + variant) + LINE[at + 1 :] for at in range(len(LINE)) for variant in range(60)]
+    crowd, draw = len(lines), random.Random(0)
+    lines += [f"{LINE[:at]}{draw.getrandbits(60):015x}{LINE[at + 15 :]}" for at in range(30) for _ in range(40)]
+    lines.append(lines[-1][:-2])
+    links = tuples(joining.edit_join(columns(spark, line_id=list(range(len(lines))), line=lines), 2, spanning=True))
+    least = least_connected(range(len(lines)), links)
+    assert list(least.values()) == [*[0] * crowd, *range(crowd, len(lines) - 1), len(lines) - 2]
+    assert len(links) < 10 * len(lines)
+
+
+@pytest.mark.parametrize("crowd", [2, 256])
+def test_only_the_first_line_of_each_class_stays(spark, crowd):
     draw = random.Random(1)
     bases = ["".join(draw.choices("ab cé", k=length)) + "." for length in (3, 19, 20, 21, 26, 40, 41)]
     texts = {
@@ -78,7 +90,8 @@ def test_only_the_first_line_of_each_class_stays(spark):
         doc_id: "\n".join(line for n, line in enumerate(lines) if (doc_id, n) in staying or not line.strip())
         for doc_id, lines in texts.items()
     }
-    result = dedup_lines(documents(spark, [(doc_id, "\n".join(lines)) for doc_id, lines in texts.items()]))
+    docs = documents(spark, [(doc_id, "\n".join(lines)) for doc_id, lines in texts.items()])
+    result = dedup_lines(docs, crowd=crowd)
     assert links and keyed(result, "doc_id", "text") == expected
     assert not any(name in executed_plan(result) for name in ("Python", "Arrow", "Cartesian", "NestedLoop"))
 
