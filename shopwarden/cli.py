@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime, timezone
 from functools import cache
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
@@ -28,14 +28,18 @@ def _is_job(function: Any) -> bool:
     return positional == ["spark", "data_dir"] and not function.__name__.startswith("_")
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """A module's jobs by name. A job is a public function of a session, a data folder and keyword options."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: f for name, f in functions if f.__module__ == module.__name__ and _is_job(f)}
+
+
 @cache
 def jobs() -> dict[str, Job]:
-    """Every job by name. A job is a public function of a session, a data folder and keyword options."""
     found = {}
     for package in (plans, streaming, models):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            functions = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
-            found |= {name: f for name, f in functions if f.__module__ == module.name and _is_job(f)}
+            found |= jobs_in(importlib.import_module(module.name))
     return dict(sorted(found.items()))
 
 
@@ -123,8 +127,8 @@ def _parser(available: dict[str, Job]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    available = jobs()
+def main(arguments: Sequence[str] | None = None, available: dict[str, Job] | None = None) -> None:
+    available = available or jobs()
     options = vars(_parser(available).parse_args(arguments))
     job = available[options.pop("job")]
     master = options.pop("master")
