@@ -13,7 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwarden.functions import ColumnLike, column
+from shopwarden.functions import ColumnLike
+from shopwarden.llm.frames import as_text
 
 PORTION_BYTES = 2 << 20
 
@@ -42,7 +43,7 @@ def map_portions(
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return work(batch[part] for batch in batches for part in portions(batch["text"], **options))
 
-    return docs.withColumn("text", F.coalesce("text", F.lit(""))).mapInArrow(task, schema)
+    return docs.withColumn("text", as_text("text")).mapInArrow(task, schema)
 
 
 def text_function(spark: SparkSession, work: Callable[[pa.Array], pa.Array], kind: str, text: ColumnLike) -> Column:
@@ -53,7 +54,7 @@ def text_function(spark: SparkSession, work: Callable[[pa.Array], pa.Array], kin
     def by_portion(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([work(texts[part]) for part in portions(texts)])
 
-    return by_portion(F.coalesce(column(text), F.lit("")))
+    return by_portion(as_text(text))
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

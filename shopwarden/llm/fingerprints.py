@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopwarden.functions import ColumnLike, column
-from shopwarden.llm.frames import bind
+from shopwarden.llm.frames import as_text, bind
 
 LANES = 128
 LANE_BITS = 24
@@ -46,7 +46,7 @@ def fingerprint(text: ColumnLike) -> Column:
     def entry(digest: Column, lane: Column) -> Column:
         return F.shiftright(F.xxhash64(lane, digest), 64 - ENTRY_BITS)
 
-    paragraphs = F.array_remove(F.split(F.coalesce(column(text), F.lit("")), "\n"), "")
+    paragraphs = F.array_remove(F.split(as_text(text), "\n"), "")
     digests = F.transform(paragraphs, lambda paragraph: F.unhex(F.sha2(paragraph, 256)))
     return F.transform(F.aggregate(digests, F.array_repeat(F.lit(0).cast("long"), LANES), add_vector), _reduced)
 

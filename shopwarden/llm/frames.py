@@ -42,6 +42,11 @@ def keeping_only_its_result(steps: Callable[..., DataFrame]) -> Callable[..., Da
     return run
 
 
+def as_text(value: ColumnLike) -> Column:
+    """A string that is empty for null. The cast is for columns of nothing but nulls, which files store untyped."""
+    return F.coalesce(column(value).cast("string"), F.lit(""))
+
+
 def bind(value: ColumnLike, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once. Spark would compute it anew in every call of a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -9,9 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopwarden.functions import ColumnLike, column, first_match
+from shopwarden.functions import ColumnLike, first_match
 from shopwarden.llm.bloom import BlockedBloomFilter
-from shopwarden.llm.frames import packed, staged, unpacked
+from shopwarden.llm.frames import as_text, packed, staged, unpacked
 from shopwarden.operators.joins import skew_join
 
 ALLOW = "allow"
@@ -44,7 +44,7 @@ class UrlRule:
 
 
 def _part(url: ColumnLike, number: int) -> Column:
-    return F.regexp_extract(F.coalesce(column(url), F.lit("")), _PARTS, number)
+    return F.regexp_extract(as_text(url), _PARTS, number)
 
 
 def url_host(url: ColumnLike) -> Column:
