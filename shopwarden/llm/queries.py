@@ -16,7 +16,7 @@ from shopwarden.llm.lines import dedup_lines
 from shopwarden.llm.mixing import Source, mix_sources
 from shopwarden.llm.packing import pack_pieces
 from shopwarden.llm.tokens import token_pieces
-from shopwarden.llm.toxicity import fit_toxicity_model, score_toxicity
+from shopwarden.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 from shopwarden.sources.tables import read_output
 
 SEQUENCE_LENGTH = 4096
@@ -34,9 +34,10 @@ def _held_out_of_toxicity() -> Column:
     return fold_of("doc_id", 5).eqNullSafe(0)
 
 
-def with_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Score documents with a model that has not seen the labels of a fifth of them."""
-    return score_toxicity(docs, fit_toxicity_model(docs, labels.where(~_held_out_of_toxicity())))
+def toxicity_model_of(spark: SparkSession, folder: str) -> ToxicityModel:
+    """A model of the folder's documents that has not seen the labels of a fifth of them."""
+    labels = read_output(spark, folder, "labels").where(~_held_out_of_toxicity())
+    return fit_toxicity_model(read_output(spark, folder, "documents"), labels)
 
 
 def packing_manifest(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
@@ -66,7 +67,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity score and verdict, and whether its label was held out of training."""
-    scored = with_toxicity(read_output(spark, data_dir, "documents"), read_output(spark, data_dir, "labels"))
+    scored = score_toxicity(read_output(spark, data_dir, "documents"), toxicity_model_of(spark, data_dir))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
     return scored.select(
         "doc_id", _held_out_of_toxicity().alias("held_out"), "score", predicted.alias("predicted"), "toxic_terms"

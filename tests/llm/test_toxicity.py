@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shopwarden.llm.batches import code_points, offsets_of
 from shopwarden.llm.deobfuscation import _Lattice
-from shopwarden.llm.queries import toxicity_scores, with_toxicity
+from shopwarden.llm.queries import toxicity_scores
 from shopwarden.llm.toxicity import fit_toxicity_model, score_toxicity
 from tests.llm.support import documents, with_clashing_columns
 from tests.support import columns, keyed, tuples
@@ -96,9 +96,9 @@ def test_held_out_accuracy(spark, large_data):
     assert right[1] > 0.88 and right[0] < 0.01
 
 
-def test_held_out_labels_have_no_effect(spark, small_data):
+def test_held_out_labels_have_no_effect(spark, small_data, tmp_path):
     docs, labels = (spark.read.parquet(f"{small_data}/{name}.parquet") for name in ("documents", "labels"))
     flipped = labels.withColumn("toxic", F.expr("if(crc32(string(doc_id)) % 5 = 0, 1 - toxic, toxic)"))
-    runs = [with_toxicity(docs, labels), with_toxicity(docs.repartition(3), flipped)]
-    scores = [tuples(scored, "doc_id", "score") for scored in runs]
-    assert scores[0] == scores[1]
+    flipped.write.parquet(f"{tmp_path}/labels.parquet")
+    docs.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    assert tuples(toxicity_scores(spark, str(tmp_path))) == tuples(toxicity_scores(spark, small_data))
