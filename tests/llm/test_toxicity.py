@@ -79,8 +79,11 @@ def test_odd_documents(spark, model):
 
 
 def test_odd_labels(spark):
-    docs = documents(spark, [*[(n, "nice fool" if n < 4 else "nice") for n in range(12)], (0, None), (None, "nice")])
-    labels = [*[(n, int(n < 4)) for n in range(12)], (0, 0), (5, None), (None, 1), (99, 1)]
+    texts = [f"{'nice ' * n}{'fool' * (n < 4)}" for n in range(12)]
+    copies = dict.fromkeys(range(20, 40), "much copied fool")
+    docs = documents(spark, [*enumerate(texts), *copies.items(), (0, None), (None, "nice")])
+    labels = [*[(n, int(n < 4)) for n in range(12)], *[(n, 1) for n in copies]]
+    labels += [(0, 0), (5, None), (None, 1), (99, 1)]
     fitted = fit_toxicity_model(*map(with_clashing_columns, [docs, spark.createDataFrame(labels, LABELS)]))
     assert set(fitted.lexicon) == {"fool", "fool*"}
     for corpus in (docs, documents(spark, [])):
