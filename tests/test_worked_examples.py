@@ -456,3 +456,15 @@ def test_verification_matches_numbers_loosely_and_lists_in_log_order(run, many_s
         ("07", 2, FIRST, 9, dates[1]),
         ("07", 3, SUSPEND, 2, dates[2]),
     ]
+
+
+def test_warning_effectiveness_follows_only_notices_with_both_snapshots(run):
+    def sent(name: str, seller_id: str, week: int, opened: str) -> dict:
+        return message(name, seller_id, sent_at=midnight(monday(week)), opened=opened)
+
+    tracking = [sent("a", "back", 20, "Yes"), sent("b", "back", 20, "No"), sent("c", "over", 20, "Yes")]
+    tracking += [sent("d", "gap", 21, "Yes"), sent("e", "gone", 25, "yes")]
+    assert run("warning_effectiveness", {TRACKING: tracking}) == [
+        (FIRST, False, 1, 0, 0, None, None, None, None),
+        (FIRST, True, 3, 2, 1, 0.05, 0.025, 0.0, 0.0),
+    ]
