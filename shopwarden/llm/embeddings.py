@@ -1,23 +1,26 @@
 """Near-duplicate vectors, found through a product-quantised inverted index.
 
 Every vector is coded in its nearest list and probes several lists. Table-lookup distances pick candidates,
-with an allowance for each code's own error, so no neighbour in a probed list is lost. Exact cosines decide.
+with an allowance for each code's own error, so no neighbour in a probed list is lost. Up to there only
+compact forms travel. Then the candidates alone fetch their full vectors, and exact cosines decide.
 
-Equal vectors are indexed once. A crowded list is cut into tiles of bounded size, and a tile reports counts and
-a spanning forest rather than its pairs.
+Equal vectors are indexed once. A crowded list is cut into tiles of bounded size, and no tile reports pairs:
+just which vectors have a candidate, and later their numbers of links and a spanning forest.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shopwarden.functions import named, record
 from shopwarden.llm.batches import expose_package
@@ -28,6 +31,7 @@ from shopwarden.operators.joins import skew_join
 
 _ROUNDING_ALLOWANCE = 2e-3
 _SAMPLE_ROWS_PER_LIST = 8
+_QUERIES_AT_ONCE = 256
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -44,8 +48,13 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _lists(matrix: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+def _as_binary(matrix: np.ndarray) -> pa.Array:
+    rows = pa.FixedSizeBinaryArray.from_buffers(pa.binary(matrix.shape[1]), len(matrix), [None, pa.py_buffer(matrix)])
+    return rows.cast(pa.binary())
+
+
+def _from_binary(rows: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(rows.to_numpy()), kind).reshape(len(rows), -1)
 
 
 def _fit(distinct: DataFrame, sample_size: int, subspaces: int) -> ProductQuantizer | None:
@@ -60,6 +69,8 @@ def _fit(distinct: DataFrame, sample_size: int, subspaces: int) -> ProductQuanti
 
 
 def _encode(distinct: DataFrame, quantizer: Broadcast, probes: int) -> DataFrame:
+    """Per vector: its nearest `lists`, its `code` in the first, and as a query its `sketch` of a byte per component."""
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             widths = batch["embedding"].value_lengths()
@@ -67,31 +78,75 @@ def _encode(distinct: DataFrame, quantizer: Broadcast, probes: int) -> DataFrame
                 rows = batch.filter(pc.equal(widths, width))
                 vectors = _unit(_matrix(rows["embedding"]))
                 lists = quantizer.value.nearest_lists(vectors, probes)
-                codes, errors = quantizer.value.encode(vectors, lists[:, 0])
-                for name, values in {"lists": _lists(lists), "code": _lists(codes.view(np.int8))}.items():
-                    rows = rows.append_column(name, values)
-                yield rows.append_column("error", pa.array(errors))
-
-    added = named(lists=F.array().cast("array<int>"), code=F.array().cast("array<byte>"), error=F.lit(0).cast("float"))
-    return distinct.mapInArrow(encode, distinct.select("*", *added).schema)
-
-
-def _tiles(index: DataFrame, tile_size: int) -> DataFrame:
-    """Each vector as a member of its own list and as a query of each list it probes, in every tile that needs it."""
-    visits = index.select("*", F.posexplode("lists").alias("rank", "list"))
-    is_home = F.col("rank") == 0
-    cuts = named(rows=F.ceil(F.count_if(is_home) / tile_size), columns=F.ceil(F.count("*") / tile_size))
-    visits = skew_join(visits, visits.groupBy("group", "list").agg(*cuts), ["group", "list"], "inner")
-    row, column = (F.pmod(F.xxhash64(F.lit(name), "node"), name) for name in ("rows", "columns"))
-    as_query = F.transform(indices(F.col("rows")), lambda n: record(is_member=F.lit(False), row=n, column=column))
-    as_member = F.transform(indices(F.col("columns")), lambda n: record(is_member=F.lit(True), row=row, column=n))
-    roles = F.inline(F.when(is_home, F.concat(as_query, as_member)).otherwise(as_query))
-    return visits.select("group", "list", roles, "node", "copies", "embedding", "lists", "code", "error")
-
-
-def _roots(first: np.ndarray, second: np.ndarray, size: int) -> np.ndarray:
-    """For each of `size` nodes, the least node that the given links connect it to."""
-    roots = np.arange(size)
+                codes, code_errors = quantizer.value.encode(vectors, lists[:, 0])
+                sketches = np.rint(127 * vectors / np.abs(vectors).max(axis=1, keepdims=True)).astype(np.int8)
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "node": rows["node"],
+                        "group": rows["group"],
+                        "lists": pa.ListArray.from_arrays(np.arange(len(rows) + 1) * lists.shape[1], lists.ravel()),
+                        "code": _as_binary(codes),
+                        "code_error": code_errors,
+                        "sketch": _as_binary(sketches),
+                        "sketch_error": np.linalg.norm(_unit(sketches) - vectors, axis=1).astype(np.float32),
+                    }
+                )
+
+    forms = "code binary, code_error float, sketch binary, sketch_error float"
+    vectors = distinct.select("node", F.xxhash64("group").alias("group"), "embedding")
+    return vectors.mapInArrow(encode, f"node long, group long, lists array<int>, {forms}")
+
+
+def _by_tile(
+    visits: DataFrame, size: int, compare: Callable[[pa.Table, pa.Table], dict], **result: pa.DataType
+) -> DataFrame:
+    """Compare each list's members with its queries, in tiles that have about `size` of either at most."""
+    cell, is_member, schema = ["group", "list"], F.col("is_member"), pa.schema(result)
+    cuts = {"rows": F.ceil(F.count_if(is_member) / size), "columns": F.ceil(F.count_if(~is_member) / size)}
+    crowded = staged(visits.groupBy(cell).agg(*named(**cuts)).where(F.col("rows") * F.col("columns") > 1))
+    rows, columns = (F.coalesce(name, F.lit(1)) for name in cuts)
+    own_row, own_column = (F.pmod(F.xxhash64("node"), count) for count in (rows, columns))
+    along_row = F.transform(indices(columns), lambda column: own_row * columns + column)
+    along_column = F.transform(indices(rows), lambda row: row * columns + own_column)
+    tiles = F.explode(F.when(is_member, along_row).otherwise(along_column)).alias("tile")
+
+    def compare_sides(tile: pa.Table) -> pa.Table:
+        members, queries = tile.filter(tile["is_member"]), tile.filter(pc.invert(tile["is_member"]))
+        if not len(members) or not len(queries):
+            return schema.empty_table()
+        return pa.table(compare(members, queries), schema=schema)
+
+    tiled = skew_join(visits, crowded, cell).select(*visits.columns, tiles)
+    return tiled.groupBy(*cell, "tile").applyInArrow(compare_sides, from_arrow_schema(schema))
+
+
+def _candidates(index: DataFrame, quantizer: Broadcast, threshold: float, tile_size: int) -> DataFrame:
+    """Each `node` that may have a link in a `list`, as a member of it or as a query."""
+
+    def look_up(members: pa.Table, queries: pa.Table) -> dict:
+        codes, home = _from_binary(members["form"], np.uint8), members["list"][0].as_py()
+        reach = math.sqrt(2 - 2 * threshold) + _ROUNDING_ALLOWANCE + members["error"].to_numpy()[:, None]
+        member_hit, hits = np.zeros(len(members), bool), []
+        for start in range(0, len(queries), _QUERIES_AT_ONCE):
+            some = queries.slice(start, _QUERIES_AT_ONCE)
+            distances = quantizer.value.distances(_unit(_from_binary(some["form"], np.int8)), home, codes)
+            near = distances <= reach + some["error"].to_numpy()
+            near &= members["node"].to_numpy()[:, None] != some["node"].to_numpy()
+            member_hit |= near.any(axis=1)
+            hits.append(some.filter(near.any(axis=0)))
+        found = pa.concat_tables([members.filter(member_hit), *hits])
+        return {name: found[name] for name in ("node", "list", "is_member")}
+
+    def visits(lists: Column, form: str) -> DataFrame:
+        role = named(list=lists, is_member=F.lit(form == "code"), form=form, error=f"{form}_error")
+        return index.select("group", "node", *role)
+
+    both = visits(F.col("lists")[0], "code").union(visits(F.explode("lists"), "sketch"))
+    return _by_tile(both, tile_size, look_up, node=pa.int64(), list=pa.int32(), is_member=pa.bool_()).distinct()
+
+
+def _joined(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Each node's least connected node, from what it was before the given links."""
     while (apart := roots[first] != roots[second]).any():
         first, second = roots[first[apart]], roots[second[apart]]
         np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
@@ -100,34 +155,24 @@ def _roots(first: np.ndarray, second: np.ndarray, size: int) -> np.ndarray:
     return roots
 
 
-def _links(members: pa.Table, queries: pa.Table, quantizer: ProductQuantizer, threshold: float) -> tuple:
-    """The row numbers of the linked members and queries that this tile answers for."""
-    coded, asking = (_scaled(_matrix(side["embedding"])) for side in (members, queries))
-    reach = math.sqrt(2 - 2 * threshold) + members["error"].to_numpy() + _ROUNDING_ALLOWANCE
-    distances = quantizer.distances(_unit(asking), members["list"][0].as_py(), _matrix(members["code"]).view(np.uint8))
-    member, query = np.nonzero(distances <= reach[:, None])
-    # If each probes the other's list, the pair is met twice. It counts where the member is the greater.
-    met_twice = (_matrix(members["lists"])[member] == _matrix(queries["lists"])[query, :1]).any(axis=1)
-    counts_here = ~met_twice | (members["node"].to_numpy()[member] > queries["node"].to_numpy()[query])
-    member, query = member[counts_here], query[counts_here]
-    (rows, row), (columns, column) = (np.unique(side, return_inverse=True) for side in (member, query))
-    products = (coded[rows] @ asking[columns].T)[row, column]
-    linked = products / np.sqrt(np.square(coded).sum(axis=1)[member] * np.square(asking).sum(axis=1)[query]) >= threshold
-    return member[linked], query[linked]
-
-
-def _search(tile: pa.Table, quantizer: ProductQuantizer, threshold: float) -> pa.Table:
+def _rerank(members: pa.Table, queries: pa.Table, threshold: float) -> dict:
     """Each `node` linked in a tile: its `links` there, copies counted, and the `root` of its component there."""
-    members, queries = tile.filter(tile["is_member"]), tile.filter(pc.invert(tile["is_member"]))
-    member = query = np.zeros(0, np.int64)
-    if len(members) and len(queries):
-        member, query = _links(members, queries, quantizer, threshold)
-    nodes = np.unique(tile["node"].to_numpy())
-    first = np.searchsorted(nodes, members["node"].to_numpy())[member]
-    second = np.searchsorted(nodes, queries["node"].to_numpy())[query]
-    links = np.bincount(first, queries["copies"].to_numpy()[query], len(nodes))
-    links = (links + np.bincount(second, members["copies"].to_numpy()[member], len(nodes))).astype(np.int64)
-    return pa.table({"node": nodes, "links": links, "root": nodes[_roots(first, second, len(nodes))]}).filter(links > 0)
+    nodes = np.union1d(members["node"], queries["node"])
+    roots, links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
+    vectors, member = _scaled(_matrix(members["embedding"])), np.searchsorted(nodes, members["node"])
+    squares, probed = np.square(vectors).sum(axis=1), _matrix(members["lists"])
+    for start in range(0, len(queries), _QUERIES_AT_ONCE):
+        some = queries.slice(start, _QUERIES_AT_ONCE)
+        asking, query = _scaled(_matrix(some["embedding"])), np.searchsorted(nodes, some["node"])
+        linked = vectors @ asking.T / np.sqrt(np.outer(squares, np.square(asking).sum(axis=1))) >= threshold
+        # If each probes the other's list, the pair is met twice. It counts where the member is the greater.
+        met_twice = (probed[:, :, None] == _matrix(some["lists"])[:, 0]).any(axis=1)
+        linked &= ~met_twice | (member[:, None] > query)
+        links[member] += linked @ some["copies"].to_numpy()
+        links[query] += members["copies"].to_numpy() @ linked
+        rows, columns = np.nonzero(linked & (roots[member][:, None] != roots[query]))
+        roots = _joined(roots, member[rows], query[columns])
+    return {"node": nodes[links > 0], "links": links[links > 0], "root": nodes[roots][links > 0]}
 
 
 def dedup_embeddings(
@@ -137,7 +182,7 @@ def dedup_embeddings(
     probes: int = 10,
     subspaces: int = 16,
     sample_size: int = 16_384,
-    tile_size: int = 1024,
+    tile_size: int = 8192,
 ) -> DataFrame:
     """Link rows of `vec_id`, `label` and `embedding` whose labels are equal and whose cosine reaches `threshold`.
 
@@ -162,11 +207,12 @@ def dedup_embeddings(
     distinct = staged(distinct.withColumn("node", F.monotonically_increasing_id()))
 
     quantizer = spark.sparkContext.broadcast(_fit(distinct, sample_size, subspaces))
-    index = staged(_encode(distinct.select("node", "group", "copies", "embedding"), quantizer, probes))
-    tiles = _tiles(index, tile_size).groupBy("group", "list", "row", "column")
-    found = staged(
-        tiles.applyInArrow(lambda tile: _search(tile, quantizer.value, threshold), "node long, links long, root long")
-    )
+    index = staged(_encode(distinct, quantizer, probes))
+    candidates = staged(_candidates(index, quantizer, threshold, tile_size))
+    in_full = distinct.select("node", "group", "copies", "embedding")
+    candidates = staged(candidates.join(index.select("node", "lists"), "node").join(in_full, "node"))
+    longs = dict.fromkeys(["node", "links", "root"], pa.int64())
+    found = staged(_by_tile(candidates, tile_size, partial(_rerank, threshold=threshold), **longs))
 
     components = connected_components(found.select("node", F.col("root").alias("other")).distinct())
     linked = staged(
