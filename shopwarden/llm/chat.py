@@ -85,8 +85,9 @@ def format_chats(rows: DataFrame, *, trained_role: str = "assistant", turns_per_
     rows = rows.select(*named(chat=F.struct("conv_id"), part=part, row=record(turn="turn", role=role, text=text)))
     parts = rows.repartition("chat", "part").groupBy("chat", "part").agg(F.collect_list("row").alias("rows"))
 
-    first_of_several = rows.where(F.col("part") > 0).select("chat", (0 * F.col("part")).alias("part")).distinct()
-    parts = parts.join(first_of_several.withColumn("goes_on", F.lit(True)), ["chat", "part"], "left")
+    with_first_part = F.explode(F.array(F.lit(0), "part")).alias("part")
+    of_several = rows.where(F.col("part") > 0).select("chat", with_first_part).distinct()
+    parts = parts.join(of_several.withColumn("has_others", F.lit(True)), ["chat", "part"], "left")
 
     def escaped(row: Column) -> Column:
         return record(role=escape(row["role"]), text=escape(row["text"]))
@@ -99,7 +100,7 @@ def format_chats(rows: DataFrame, *, trained_role: str = "assistant", turns_per_
         "chat.conv_id",
         "part",
         F.inline(F.array(bind(_merged(F.transform(F.sort_array("rows"), escaped)), sample))),
-        ((F.col("part") == 0) & F.col("goes_on").isNull()).alias("is_whole"),
+        F.isnull("has_others").alias("is_whole"),
     )
 
 
