@@ -75,27 +75,27 @@ def _examples(labelled: DataFrame, per_language: int, max_languages: int) -> Dat
     usable = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"))
     usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     usable = usable.withColumn("draw", F.xxhash64("text"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    # A first cut within slices of each language leaves little for the task that ranks the whole language.
-    in_slice = F.row_number().over(Window.partitionBy("lang", F.pmod("draw", F.lit(64))).orderBy("draw"))
-    draws = usable.select("lang", "draw").distinct()
-    for number in (in_slice, rank):
-        draws = draws.withColumn("rank", number).where(F.col("rank") <= per_language)
-    draws = staged(draws)
-    if draws.where(F.col("rank") == 1).count() > max_languages:
+    draws = staged(usable.select("lang", "draw").distinct())
+    sizes = staged(draws.groupBy("lang").agg(F.count("*").alias("texts")))
+    if sizes.count() > max_languages:
         raise ValueError(f"more than {max_languages} languages; check the labels, or raise max_languages")
+    # Draws are uniform, so a language's size tells how low its lowest lie. Only about that many are ranked.
+    is_low = F.col("draw") / 2.0**64 + 0.5 <= (2 * per_language + 50) / F.col("texts")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    draws = draws.join(F.broadcast(sizes), "lang").where(is_low).withColumn("rank", rank)
+    draws = draws.where(F.col("rank") <= per_language)
     return staged(usable.join(F.broadcast(draws), ["lang", "draw"]).select("lang", "rank", "text").distinct())
 
 
-def _landmarks(examples: DataFrame, spectrum: Spectrum, count: int) -> np.ndarray:
-    """The presence rows, as packed bits, of examples taken from the languages in turn."""
+def _landmarks(examples: DataFrame, spectrum: Spectrum, per_language: int) -> np.ndarray:
+    """The presence rows, as packed bits, of each language's first examples."""
 
     def as_bits(texts: pa.Array) -> pa.Array:
         return pa.array([np.packbits(row).tobytes() for present in spectrum.presence(texts) for row in present])
 
-    chosen = examples.orderBy("rank", "lang").limit(count)
+    chosen = examples.where(F.col("rank") <= per_language)
     rows = chosen.select(text_function(examples.sparkSession, as_bits, "binary", "text")).collect()
-    return np.array([np.frombuffer(bits, np.uint8) for (bits,) in rows])
+    return np.array([np.frombuffer(bits, np.uint8) for (bits,) in sorted(rows)])
 
 
 def fit_language_model(
@@ -116,7 +116,7 @@ def fit_language_model(
     languages = sorted(row.lang for row in examples.where(F.col("rank") == 1).select("lang").collect())
     if not languages:
         return LanguageModel(spectrum, [UNDETERMINED], np.zeros((1 << spectrum.bits, 1)))
-    bits = _landmarks(examples, spectrum, landmarks)
+    bits = _landmarks(examples, spectrum, max(1, landmarks // len(languages)))
     scales = 1 / np.sqrt(np.bitwise_count(bits).sum(axis=1))
 
     def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
