@@ -11,11 +11,11 @@ read back. Where a role or text contains a control string, a backslash is put af
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopwarden.functions import ColumnLike, column, named, record
-from shopwarden.llm.frames import bind
+from shopwarden.llm.frames import as_text, bind
 
 OPEN, SAY, MORE, CLOSE = "<turn>", "<say>", "<more>", "</turn>\n"
 
@@ -68,26 +68,38 @@ def _loss_spans(turns: Column, trained_role: Column) -> Column:
     return F.aggregate(turns, start, add_turn)["spans"]
 
 
+def _pieces(rows: DataFrame, size: int) -> DataFrame:
+    """Each part's `rows`, at most `size` to a `piece`. A crowd of tied rows is sorted on disk, never held whole."""
+    in_order = Window.partitionBy("chat", "part").orderBy("row")
+    piece = F.call_function("div", F.row_number().over(in_order) - 1, F.lit(size))
+    is_last = F.lead(F.lit(False), default=True).over(in_order)
+    return (
+        rows.withColumns({"piece": piece, "is_last": is_last})
+        .groupBy("chat", "part", "piece")
+        .agg(*named(rows=F.collect_list("row"), is_whole_part=F.bool_or("is_last") & (F.col("piece") == 0)))
+    )
+
+
 def format_chats(rows: DataFrame, *, trained_role: str = "assistant", turns_per_part: int = 512) -> DataFrame:
     """Format rows of `conv_id`, `turn`, `role` and `text`, with one shuffle of the texts.
 
-    Returns `conv_id`, `part`, `formatted`, `n_merged_turns`, `loss_spans` (`start` from 0 and `length`, in code
-    points, of each text of `trained_role`) and `is_whole`. A part covers `turns_per_part` turn numbers, so
-    an endless conversation is spread over many rows and tasks; its parts in order are its text. `is_whole`
-    says that part 0 is all there is.
+    Returns `conv_id`, `part`, `piece`, `formatted`, `n_merged_turns`, `loss_spans` (`start` from 0 and `length`,
+    in code points, of each text of `trained_role`) and `is_whole`. A part covers `turns_per_part` turn numbers,
+    so an endless conversation is spread over many rows and tasks. Where tied or missing numbers give a part more
+    rows than that, it comes in pieces of so many. In order of part and piece they are the conversation's text;
+    a turn that runs on is opened again, so each can be read by itself. `is_whole` says that there is only one.
 
     Null roles and texts count as empty. Rows are ordered by turn, nulls first, then by role and text;
     repeated rows all stay. Rows without `conv_id` form one conversation. Texts are never cut. Other columns
-    are ignored.
+    are ignored, and an empty table gives no rows.
     """
     part = F.greatest(F.call_function("div", F.col("turn").cast("long"), F.lit(turns_per_part)), F.lit(0))
-    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
-    rows = rows.select(*named(chat=F.struct("conv_id"), part=part, row=record(turn="turn", role=role, text=text)))
-    parts = rows.repartition("chat", "part").groupBy("chat", "part").agg(F.collect_list("row").alias("rows"))
+    row = record(turn="turn", role=as_text("role"), text=as_text("text"))
+    rows = rows.select(*named(chat=F.struct("conv_id"), part=part, row=row))
 
     with_first_part = F.explode(F.array(F.lit(0), "part")).alias("part")
-    of_several = rows.where(F.col("part") > 0).select("chat", with_first_part).distinct()
-    parts = parts.join(of_several.withColumn("has_others", F.lit(True)), ["chat", "part"], "left")
+    of_several = rows.where(F.col("part") > 0).select("chat", with_first_part, F.lit(True).alias("has_others"))
+    parts = _pieces(rows, turns_per_part).join(of_several.distinct(), ["chat", "part"], "left")
 
     def escaped(row: Column) -> Column:
         return record(role=escape(row["role"]), text=escape(row["text"]))
@@ -99,8 +111,9 @@ def format_chats(rows: DataFrame, *, trained_role: str = "assistant", turns_per_
     return parts.select(
         "chat.conv_id",
         "part",
+        "piece",
         F.inline(F.array(bind(_merged(F.transform(F.sort_array("rows"), escaped)), sample))),
-        F.isnull("has_others").alias("is_whole"),
+        (F.col("is_whole_part") & F.isnull("has_others")).alias("is_whole"),
     )
 
 

@@ -17,7 +17,7 @@ def read_back(chats) -> dict:
     """Per conversation, its (role, text) rows and the texts under its loss mask."""
     parsed = chats.withColumns({"rows": parse_rows("formatted"), "loss": loss_texts("formatted", "loss_spans")})
     found = {}
-    for part in sorted(records(parsed), key=lambda part: part["part"]):
+    for part in sorted(records(parsed), key=lambda part: (part["part"], part["piece"])):
         rows, loss = found.setdefault(part["conv_id"], ([], []))
         rows += [(row["role"], row["text"]) for row in part["rows"]]
         loss += part["loss"]
@@ -57,6 +57,24 @@ def test_an_endless_conversation_is_formatted_in_bounded_parts(spark):
     assert read_back(chats)[1][1] == [str(turn) for turn in range(5000) if turn % 3]
 
 
+def test_a_crowd_of_null_tied_or_repeated_turns_is_formatted_in_bounded_pieces(spark):
+    unnumbered = [(None, None, "user", f"{number:03d}") for number in range(250)]
+    repeated = [(1, 0, "user", "go"), *[(1, 1, "assistant", "again")] * 230, (1, 1, "user", "stop")]
+    full = [(2, 7, "user", f"{number:03d}") for number in range(100)]
+    chats = format_chats(spark.createDataFrame((unnumbered + repeated + full)[::-1], SCHEMA), turns_per_part=100)
+    sized = chats.withColumn("rows", F.size(parse_rows("formatted")))
+    assert tuples(sized, "conv_id", "piece", "rows", "is_whole") == [
+        *[(1, 0, 100, False), (1, 1, 100, False), (1, 2, 32, False)],
+        (2, 0, 100, True),
+        *[(None, 0, 100, False), (None, 1, 100, False), (None, 2, 50, False)],
+    ]
+    assert read_back(chats) == {
+        None: ([row[2:] for row in unnumbered], []),
+        1: ([row[2:] for row in repeated], ["again"] * 230),
+        2: ([row[2:] for row in full], []),
+    }
+
+
 def test_odd_rows(spark):
     long_text = "<" + "\\" * 300_000 + "say>"
     rows = [
