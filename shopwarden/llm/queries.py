@@ -51,7 +51,7 @@ def packing_manifest(docs: DataFrame, tokenizer_file: str | None = None) -> Data
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that occur earlier in the corpus, exactly or within two edits."""
+    """Every document without the lines that occur earlier in the corpus, exactly or within 5% or two edits."""
     return dedup_lines(read_output(spark, data_dir, "documents").select("doc_id", "text"))
 
 

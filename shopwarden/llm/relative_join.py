@@ -1,0 +1,156 @@
+"""Links between lines that differ by a small share of their length, by segment partitioning. Spark SQL only.
+
+A line that may take `edits` edits is indexed under `edits` + 1 disjoint segments, as in `edit_join`. A near copy
+holds one of them untouched, with no more edits on either side than there are segments there.
+
+Probing each length and shift apart would take a cubic number of probes. So all lines of a band of lengths have
+segments of one width, laid from both ends inwards. The nth segment from an end then lies within n characters of the
+same place whatever the lengths. Where those ranges overlap, neighbouring segments form a zone that shares its
+probes, so a line has about as many probes in a band as characters, or fewer.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shopwarden.functions import named
+from shopwarden.llm.edit_distance import is_within, may_be_within, parity_sketch
+from shopwarden.llm.frames import keeping_only_its_result, staged
+from shopwarden.operators.components import connected_components
+from shopwarden.operators.joins import skew_join
+from shopwarden.sources.tables import union_all
+
+_BAND_RATIO = 1.35
+
+# The number of each zone's first segment, counted from an end of the line. No string outgrows the last zone.
+_ZONES = [*range(9), *(int(9 * 1.5**step) for step in range(47))]
+
+# Spark walks a string from its start to find a place, so probes are cut from runs of this many places.
+_RUN = 32
+
+# Probes take some 15 times the room of their compressed text, so they are shuffled in passes, a share at a time.
+_PASS_CHARACTERS = 20_000_000
+_MOST_PASSES = 16
+
+# Longer lines may take so many edits that a sketch would seldom rule them out.
+_SKETCHED_LENGTH = 256
+
+
+def _edits(length: Column, percent: int) -> Column:
+    return F.floor(length.cast("long") * percent / 100)
+
+
+def _entries(lines: DataFrame, percent: int, shortest: int, turn: int, passes: int, *, probing: bool) -> DataFrame:
+    """The `bucket` of each of a line's own segments, or of each of its probes, in the zones of one pass."""
+    length, band, cell, width = F.col("length"), F.col("band"), F.col("cell"), F.col("width")
+    first, last, run, run_end = F.col("first"), F.col("last"), F.col("run"), F.col("run_end")
+    longest = F.floor(length.cast("long") * 100 / (100 - percent)) if probing else length
+    bands = [F.floor(F.log(_BAND_RATIO, F.greatest(end, F.lit(shortest)) / shortest)) for end in (length, longest)]
+    least_length = F.floor(shortest * F.pow(F.lit(_BAND_RATIO), band))
+    # A cell is a zone at one of the two ends. The passes take a band's cells in turn.
+    first_cell = F.pmod(turn - 5 * band, F.lit(passes)).cast("int")
+    last_cell = F.least(_edits(longest, percent), F.lit(2 * len(_ZONES) - 3)).cast("int")
+    cells = F.sequence(first_cell, F.greatest(first_cell, last_cell), F.lit(passes))
+    zones, zone, side = F.lit(_ZONES).cast("array<long>"), F.shiftright(cell, 1), cell % 2
+    innermost = F.shiftright(_edits(longest, percent) - side, 1)
+    slack, step = (1, F.lit(1)) if probing else (0, width)
+    piece_start = F.when(side == 0, run).otherwise(length - run - run_end - width) + 1
+    substring = F.col("piece").substr((F.col("at") + 1).cast("int"), width.cast("int"))
+    return (
+        lines.where(longest >= shortest)
+        .withColumn("band", F.explode(F.sequence(*bands)))
+        .withColumn("width", F.floor(100 * least_length / (percent * least_length + 100)))
+        .withColumn("cell", F.explode(cells))
+        .withColumns({"first": zones[zone], "last": F.least(zones[zone + 1] - 1, innermost)})
+        .where(first <= last)
+        .withColumn("run", F.explode(F.sequence(first * (width - slack), last * (width + slack), step * _RUN)))
+        .withColumn("run_end", F.least(last * (width + slack) - run, step * (_RUN - 1)))
+        .withColumn("piece", F.col("line").substr(F.greatest(piece_start, F.lit(1)), run_end + width))
+        .withColumn("at", F.explode(F.sequence(F.lit(0), run_end, step)))
+        .select("line_id", F.xxhash64(band, cell, substring).alias("bucket"))
+    )
+
+
+def _hits(lines: DataFrame, percent: int, shortest: int, turn: int, passes: int) -> DataFrame:
+    """The probes that meet another line's segment, with their bucket's `leader` and whether it is `shared`."""
+    index = (
+        _entries(lines, percent, shortest, turn, passes, probing=False)
+        .groupBy("bucket")
+        .agg(*named(leader=F.min("line_id"), shared=F.min("line_id") < F.max("line_id")))
+    )
+    probed = _entries(lines, percent, shortest, turn, passes, probing=True)
+    # The index is dealt out anew, on a key of its own, so that adaptive execution may split a hot bucket's probes.
+    same_bucket = F.bitwise_not(F.col("probed.bucket")) == F.bitwise_not(F.col("index.bucket"))
+    met = probed.alias("probed").join(index.alias("index").hint("shuffle_hash"), same_bucket)
+    return met.where("shared OR line_id != leader").select("probed.bucket", "line_id", "leader", "shared").distinct()
+
+
+def _with_ends(pairs: DataFrame, lines: DataFrame, *wanted: str) -> DataFrame:
+    for end in ("node", "other"):
+        ends = lines.select(named(**{end: "line_id"}, **{f"{end}_{name}": name for name in wanted}))
+        pairs = skew_join(pairs, ends.hint("shuffle_hash"), [end], "inner")
+    return pairs
+
+
+def _allowed(percent: int) -> Column:
+    return _edits(F.greatest("node_length", "other_length"), percent)
+
+
+def _close_in_length(pairs: DataFrame, percent: int) -> DataFrame:
+    return (
+        pairs.where(F.abs(F.col("node_length") - F.col("other_length")) <= _allowed(percent))
+        .select(named(node=F.least("node", "other"), other=F.greatest("node", "other")))
+        .distinct()
+    )
+
+
+@keeping_only_its_result
+def _verified(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+    wanted = staged(pairs.select(F.explode(F.array("node", "other")).alias("line_id")).distinct())
+    pairs = _with_ends(pairs, staged(lines.join(wanted, "line_id", "left_semi")), "line", "length")
+    return pairs.where(is_within("node_line", "other_line", _allowed(percent))).select("node", "other")
+
+
+def _unlinked_pairs(hits: DataFrame, lines: DataFrame, links: DataFrame, percent: int, shortest: int) -> DataFrame:
+    """In buckets of several indexed lines, the likely pairs that `links` do not connect yet."""
+    hits = hits.where("shared").select("bucket", "line_id")
+    families = connected_components(links).withColumnRenamed("node", "line_id")
+    sketch = F.when(F.col("length") <= _SKETCHED_LENGTH, parity_sketch("line"))
+    lines = staged(
+        lines.join(staged(hits.select("line_id").distinct()), "line_id", "left_semi")
+        .join(families, "line_id", "left")
+        .withColumns({"family": F.coalesce("component", "line_id"), "sketch": sketch})
+    )
+
+    def described(entries: DataFrame, end: str) -> DataFrame:
+        traits = {f"{end}_{name}": name for name in ("family", "length", "sketch")}
+        return entries.join(lines, "line_id").select("bucket", *named(**{end: "line_id"}, **traits))
+
+    index = staged(described(_entries(lines, percent, shortest, 0, 1, probing=False).distinct(), "other"))
+    # Probes meet families before they meet lines, so the members of one family are never paired.
+    listed = index.select("bucket", "other_family").distinct()
+    strangers = skew_join(described(hits, "node"), listed, ["bucket"], "inner")
+    pairs = skew_join(strangers.where("node_family != other_family"), index, ["bucket", "other_family"], "inner")
+    likely = F.coalesce(may_be_within(F.col("node_sketch"), F.col("other_sketch"), _allowed(percent)), F.lit(True))
+    return _close_in_length(pairs.where("node_length <= other_length").where(likely), percent)
+
+
+@keeping_only_its_result
+def relative_edit_links(lines: DataFrame, percent: int, shortest: int) -> DataFrame:
+    """(`node`, `other`) IDs that connect all lines whose edit distance is at most `percent` of the longer one.
+
+    `lines` has a unique `line_id` and a distinct `line`. Pairs of two lines under `shortest` characters are not
+    looked for, and pairs that others already connect may be left out.
+    """
+    lines = staged(lines.select("line_id", "line", F.length("line").alias("length")))
+    (characters,) = lines.agg(F.sum("length")).first()
+    passes = min(math.ceil((characters or 1) / _PASS_CHARACTERS), _MOST_PASSES)
+    hits = union_all(*[staged(_hits(lines, percent, shortest, turn, passes)) for turn in range(passes)])
+    led = hits.where("line_id != leader").select(named(node="line_id", other="leader")).distinct()
+    tried = staged(_close_in_length(_with_ends(led, lines, "length"), percent))
+    links = _verified(tried, lines, percent)
+    rest = _unlinked_pairs(hits, lines, links, percent, shortest).join(tried, ["node", "other"], "left_anti")
+    return union_all(links, _verified(staged(rest), lines, percent))

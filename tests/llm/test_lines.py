@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopwarden.llm import edit_join as joining
-from shopwarden.llm.edit_distance import banded_distance, may_be_within, parity_sketch
+from shopwarden.llm import relative_join
+from shopwarden.llm.edit_distance import banded_distance, is_within, may_be_within, parity_sketch
 from shopwarden.llm.lines import dedup_lines
 from tests.llm.support import CLASHING, documents, edited, least_connected, levenshtein, with_clashing_columns
 from tests.support import columns, executed_plan, keyed, tuples
@@ -35,6 +36,14 @@ def test_banded_distance_equals_the_full_table(spark, limit):
         assert passed or distance > limit
 
 
+def test_long_shared_ends_change_no_distance(spark):
+    pairs = list(combinations(["", "a", "é😀", "abab", "xbé😀", "😀😀b"], 2))
+    firsts, seconds = ([f"{LINE * 50}{middle}{LINE * 50}" for middle in side] for side in zip(*pairs, strict=True))
+    rows = columns(spark, n=list(range(len(pairs))), first=firsts, second=seconds)
+    found = keyed(rows.select("n", is_within("first", "second", F.lit(2)).alias("near")), "n", "near")
+    assert found == {n: levenshtein(*pair) <= 2 for n, pair in enumerate(pairs)}
+
+
 @pytest.mark.parametrize(("edits", "crowd"), [(1, 2), (2, 4), (3, 256)])
 def test_the_join_finds_exactly_the_near_pairs(spark, edits, crowd):
     draw = random.Random(edits)
@@ -96,7 +105,31 @@ def test_only_the_first_line_of_each_class_stays(spark, crowd):
     assert not any(name in executed_plan(result) for name in ("Python", "Arrow", "Cartesian", "NestedLoop"))
 
 
-def test_odd_documents(spark):
+def test_the_edits_allowed_grow_with_the_length(spark, monkeypatch):
+    # Made up: random lines, each with a copy corrupted up to the limit or just past it, half with a shared start.
+    monkeypatch.setattr(relative_join, "_PASS_CHARACTERS", 40_000)
+    draw, pairs = random.Random(2), []
+    for length in [*range(55, 64), 79, 80, 81, 100, 108, 146, 198, 268, 362, 480, 700]:
+        for excess in (0, 1):
+            for new, dropped in [("X", 1), ("X", 0), ("", 1), (None, 0)] * 2:
+                line = (draw.choice(["", LINE[:25]]) + "".join(draw.choices("abcd é😀", k=length)))[:length]
+                edits, copy = length // 20 + excess, list(line)
+                if new is None:
+                    copy = edited(draw, line, edits + 1, "Xè😁")
+                else:
+                    width = length // (edits + 1)
+                    for segment in sorted(draw.sample(range(edits + 1), edits), reverse=True):
+                        at = segment * width + width // 2
+                        copy[at : at + dropped] = new
+                pairs.append((line, "".join(copy)))
+    expected = {n: [1] if levenshtein(*pair) <= max(map(len, pair)) // 20 else [] for n, pair in enumerate(pairs)}
+    result = dedup_lines(documents(spark, enumerate(map("\n".join, pairs))))
+    assert keyed(result, "doc_id", "removed_lines") == expected
+    assert 100 < sum(map(len, expected.values())) < len(pairs) - 80
+
+
+@pytest.mark.parametrize("edit_percent", [0, 5])
+def test_odd_documents(spark, edit_percent):
     long_line = "".join(random.Random(0).choices("abcdef", k=100_000))
     rows = [
         (None, "from a row without ID"),
@@ -111,7 +144,8 @@ def test_odd_documents(spark):
         (7, f"{long_line[:-1]}x\n{long_line[:-4]}wxyz"),
         (8, "again\n" * 30_000),
     ]
-    result = dedup_lines(with_clashing_columns(documents(spark, rows)).withColumn("N_LINES", F.lit("replaced")))
+    docs = with_clashing_columns(documents(spark, rows)).withColumn("N_LINES", F.lit("replaced"))
+    result = dedup_lines(docs, edit_percent=edit_percent)
     assert tuples(result, "doc_id", "text", "n_lines", "removed_lines") == [
         (1, None, 0, []),
         (2, "", 1, []),
@@ -120,7 +154,7 @@ def test_odd_documents(spark):
         *[(5, "a repeated row", 1, [])] * 2,
         (5, "same ID, other text", 2, [1]),
         (6, long_line, 1, []),
-        (7, f"{long_line[:-4]}wxyz", 2, [0]),
+        (7, "", 2, [0, 1]) if edit_percent else (7, f"{long_line[:-4]}wxyz", 2, [0]),
         (8, "again\n", 30_001, list(range(1, 30_000))),
         (None, "from a row without ID", 1, []),
     ]
