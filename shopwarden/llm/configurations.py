@@ -15,7 +15,8 @@ Configuration = tuple[tuple[int, int], ...]
 
 _LEARNING_RATE = 0.05
 _STEP_SHARE = 0.5
-_PRICED_LENGTHS = 48
+_FIRST_DRAW = 48
+_PRICE_TOLERANCE = 1e-9
 _ROUNDINGS = 2
 
 
@@ -42,13 +43,37 @@ def best_configuration(lengths: np.ndarray, prices: np.ndarray, stock: np.ndarra
     return taken
 
 
+def full_or_best_configuration(
+    lengths: np.ndarray, prices: np.ndarray, stock: np.ndarray, capacity: int, core: np.ndarray
+) -> np.ndarray:
+    """A configuration that leaves no room, or else one as dear as `best_configuration` finds among all lengths.
+
+    Pricing starts with the lengths at the places `core`. No configuration is worth more than the whole capacity at
+    the best price per token, and a length that loses more against that rate than the best configuration so far
+    cannot be part of a better one. While room is left, the core grows to hold every length not ruled out that way.
+    """
+    rates = prices / lengths
+    best_rate = rates[stock > 0].max(initial=0)
+    losses = best_rate * lengths - prices
+    taken = np.zeros(len(lengths), np.int64)
+    while True:
+        taken[core] = best_configuration(lengths[core], prices[core], stock[core], capacity)
+        hopeful = (stock > 0) & (losses < best_rate * capacity - taken @ prices - _PRICE_TOLERANCE)
+        if taken @ lengths == capacity or hopeful[core].sum() == hopeful.sum():
+            return taken
+        places = np.flatnonzero(hopeful)
+        by_rate = places[np.argsort(-rates[places], kind="stable")]
+        core = np.union1d(np.flatnonzero(taken), by_rate[: 4 * len(core) + 1])
+
+
 def solve_fractional(demand: np.ndarray, capacity: int) -> Counter[Configuration]:
     """Amounts of configurations that cover `demand[length]`, but for less than one piece of each length.
 
     Multiplicative weights for a covering program (Plotkin, Shmoys and Tardos, 1995; Young, 2001). A length's
     price starts at the room it takes, falls exponentially as its demand gets covered, and is dropped once
-    that is done. Each step prices configurations around the dearest length, on a draw of the lengths that
-    still fit beside it, and takes the best until some length has gained a fixed share of its demand.
+    that is done. Each step prices configurations around the dearest length: on a draw of the lengths that
+    still fit beside it, and on all of them if the draw leaves room. It takes the best until some length has gained
+    a fixed share of its demand. Prices per token differ by under 5%, so a full configuration is that near the best.
     """
     random = np.random.default_rng(0)
     prices = np.arange(capacity + 1, dtype=np.float64)
@@ -58,12 +83,13 @@ def solve_fractional(demand: np.ndarray, capacity: int) -> Counter[Configuration
         dearest = int(wanted[prices[wanted].argmax()])
         room = capacity - dearest
         others = wanted[: np.searchsorted(wanted, room, side="right")]
-        if len(others) > _PRICED_LENGTHS:
+        core = np.arange(len(others))
+        if len(others) > _FIRST_DRAW:
             turn = random.exponential(size=len(others)) / (uncovered[others] * prices[others])
             turn[-1] = 0
-            others = others[np.argpartition(turn, _PRICED_LENGTHS)[:_PRICED_LENGTHS]]
+            core = np.argpartition(turn, _FIRST_DRAW)[:_FIRST_DRAW]
         stock = uncovered[others].astype(np.int64) - (others == dearest)
-        taken = best_configuration(others, prices[others], stock, room)
+        taken = full_or_best_configuration(others, prices[others], stock, room, core)
         chosen = Counter(dict(zip(others.tolist(), taken.tolist(), strict=True))) + Counter([dearest])
         lengths, copies = np.array(list(chosen.items())).T
         amount = min((uncovered[lengths] / copies).min(), max(1, _STEP_SHARE * (demand[lengths] / copies).min()))

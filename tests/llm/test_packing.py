@@ -17,7 +17,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from shopwarden.llm.configurations import best_configuration, plan_sequences
+from shopwarden.llm.configurations import (
+    best_configuration,
+    full_or_best_configuration,
+    plan_sequences,
+    solve_fractional,
+)
 from shopwarden.llm.packing import assemble_sequences, pack_pieces
 from shopwarden.llm.queries import TOKENIZER_NAME, packed_sequences
 from shopwarden.llm.tokens import TextEncoder, token_pieces
@@ -67,6 +72,25 @@ def test_pricing_equals_trying_every_configuration(kinds):
     assert tuple(taken) in options and taken @ prices == max(option @ prices for option in options)
 
 
+def test_room_is_left_only_by_the_best_configuration_of_all_lengths():
+    draw = np.random.default_rng(0)
+    for _ in range(500):
+        lengths = draw.choice(np.arange(20, 200), draw.integers(1, 40), replace=False)
+        prices, stock = lengths * draw.uniform(0.95, 1, len(lengths)), draw.integers(0, 3, len(lengths))
+        taken = full_or_best_configuration(lengths, prices, stock, 200, np.array([0]))
+        best = best_configuration(lengths, prices, stock, 200) @ prices
+        assert (taken <= stock).all() and taken @ lengths <= 200
+        assert taken @ lengths == 200 or taken @ prices == pytest.approx(best)
+
+
+def test_a_rare_length_that_alone_fills_a_sequence_is_found():
+    demand = np.zeros(1025, np.int64)
+    demand[2:400:2] = 10_000
+    demand[[101, 623]] = 1
+    (around_longest,) = [held for held in solve_fractional(demand, 1024) if (623, 1) in held]
+    assert sum(length * copies for length, copies in around_longest) == 1024
+
+
 @settings(deadline=None)
 @given(st.dictionaries(st.integers(1, 50), st.integers(1, 9) | st.integers(1, 10**12), max_size=15))
 def test_a_plan_holds_exactly_its_histogram(counts):
