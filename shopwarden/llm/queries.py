@@ -8,13 +8,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopwarden.functions import named
+from shopwarden.llm.bpe import BpeCodec, encode_texts
 from shopwarden.llm.embeddings import dedup_embeddings
 from shopwarden.llm.frames import fold_of
 from shopwarden.llm.jaccard import jaccard_groups
 from shopwarden.llm.language import fit_language_model, identify_languages
 from shopwarden.llm.lines import dedup_lines
 from shopwarden.llm.mixing import Source, mix_sources
+from shopwarden.llm.negatives import mine_hard_negatives
 from shopwarden.llm.packing import pack_pieces
+from shopwarden.llm.runs import find_runs
 from shopwarden.llm.tokens import token_pieces
 from shopwarden.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 from shopwarden.sources.tables import read_output
@@ -40,13 +44,16 @@ def toxicity_model_of(spark: SparkSession, folder: str) -> ToxicityModel:
     return fit_toxicity_model(read_output(spark, folder, "documents"), labels)
 
 
+def _tokenizer_file(chosen: str | None) -> str:
+    return chosen or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
+
+
 def packing_manifest(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Where each piece of each document goes, with a checksum in place of its token IDs.
 
     The tokenizer is by default the word-level one in the folder that TOKENIZER_DIR names.
     """
-    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
-    pieces = token_pieces(docs, tokenizer_file, max_tokens=SEQUENCE_LENGTH, end_id=END_OF_DOCUMENT_ID)
+    pieces = token_pieces(docs, _tokenizer_file(tokenizer_file), max_tokens=SEQUENCE_LENGTH, end_id=END_OF_DOCUMENT_ID)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
 
 
@@ -90,3 +97,21 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = fold_of("doc_id", 4).eqNullSafe(2)
     predicted = identify_languages(docs, fit_language_model(docs.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document repeats the same words four times or more in a row, and its text without the repeats."""
+    return find_runs(read_output(spark, data_dir, "documents"))
+
+
+def token_digests(spark: SparkSession, data_dir: str, *, tokenizer_file: str | None = None) -> DataFrame:
+    """Every document's number of tokens, with SHA-256 digests of its IDs and of the text that they decode to."""
+    codec = BpeCodec(_tokenizer_file(tokenizer_file))
+    return encode_texts(read_output(spark, data_dir, "documents"), codec, and_back=True).select(
+        "doc_id", "n_tokens", *named(ids_sha256=F.sha2("ids", 256), decoded_sha256=F.sha2("decoded", 256))
+    )
+
+
+def hard_negatives(spark: SparkSession, data_dir: str, *, anchor_every: int = 100) -> DataFrame:
+    """For the vectors whose ID is a multiple of `anchor_every`: five positives, each with five hard negatives."""
+    return mine_hard_negatives(read_output(spark, data_dir, "embeddings"), F.col("vec_id") % anchor_every == 0)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 import string
 from collections.abc import Hashable, Iterable, Mapping, Sequence
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,3 +78,20 @@ def least_connected(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dict:
         low, high = sorted(map(root, ends))
         parent[high] = low
     return {node: root(node) for node in parent}
+
+
+def plain_runs(words: list[str], min_length: int = 6, min_exponent: float = 4) -> tuple[list[tuple], str]:
+    """The (start, length, period) of every run, found by trying each period, and the words that the runs leave."""
+    ids, periods = np.unique(np.array(words, object), return_inverse=True)[1], {}
+    for period in range(1, int(len(words) / min_exponent) + 1):
+        edges = np.flatnonzero(np.diff(ids[period:] == ids[:-period], prepend=False, append=False))
+        stretches = np.column_stack([edges[::2], edges[1::2] - edges[::2] + period])
+        for start, length in stretches[stretches[:, 1] >= max(min_length, min_exponent * period)].tolist():
+            periods.setdefault((start, length), period)
+    runs = sorted(((*stretch, period) for stretch, period in periods.items()), key=lambda run: (run[0], run[2]))
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return runs, " ".join(word for at, word in enumerate(words) if at not in dropped)
+
+
+def sha256_of(value: str | bytes) -> str:
+    return hashlib.sha256(value.encode() if isinstance(value, str) else value).hexdigest()
