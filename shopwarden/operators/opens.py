@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopwarden.functions import first_match, named
@@ -14,16 +16,16 @@ from shopwarden.sources.tables import union_all
 UNKNOWN_ID = "unknown_id"
 
 
-def match_opens(hits: DataFrame, tracking: DataFrame) -> DataFrame:
-    """Add each hit's `outcome`: a hit counts unless its ID is unknown or it precedes the sending."""
-    messages = tracking.select("tracking_id", "sent_at", F.lit(True).alias("known"))
+def match_opens(hits: DataFrame, tracking: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Add the ledger columns to `keep` and the `outcome`: a hit counts unless its ID is unknown or it is too early."""
+    messages = tracking.select("tracking_id", "sent_at", *keep, F.lit(True).alias("known"))
     outcome = first_match([(F.col("known").isNull(), UNKNOWN_ID), (F.col("ts") < F.col("sent_at"), TOO_EARLY)], APPLIED)
-    return skew_join(hits, messages, ["tracking_id"]).select(*hits.columns, outcome.alias("outcome"))
+    return skew_join(hits, messages, ["tracking_id"]).select(*hits.columns, *keep, outcome.alias("outcome"))
 
 
-def tally_opens(matched: DataFrame) -> DataFrame:
-    """Per message, the number of counted `hits` and the time of the `first_hit`."""
-    return accepted(matched).groupBy("tracking_id").agg(F.min("ts").alias("first_hit"), F.count("*").alias("hits"))
+def tally_opens(matched: DataFrame, *also: Column) -> DataFrame:
+    """Per message, the number of counted `hits`, the time of the `first_hit` and any further aggregates."""
+    return accepted(matched).groupBy("tracking_id").agg(*named(first_hit=F.min("ts"), hits=F.count("*")), *also)
 
 
 def add_tallies(*tallies: DataFrame) -> DataFrame:

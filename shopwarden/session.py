@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -17,6 +19,8 @@ from shopwarden.sources import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
+
 # Results do not depend on these settings; speed and disk use do.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -29,6 +33,9 @@ SESSION_SETTINGS = {
     # Micro-batches and graph passes repeat their plans; these two let them reuse the compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Stream state grows with sellers and messages, so it is kept off the heap, and a batch saves only its changes.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # Without Hadoop's native library, every local file created or renamed starts subprocesses. These settings do
@@ -38,6 +45,7 @@ SINGLE_MACHINE_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.files.openCostInBytes": "1m",
 }
 
@@ -54,6 +62,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def expose_package(spark: SparkSession) -> None:
+    """Let Python workers also look for this package where the application found it, as in a plain checkout.
+
+    Executors on other machines need it installed, or shipped with `--py-files`.
+    """
+    environment = spark.sparkContext.environment
+    paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).resolve().parents[1])]
+    environment["PYTHONPATH"] = os.pathsep.join(filter(None, dict.fromkeys(paths)))
+
+
 @contextmanager
 def temporary_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
     before = spark.conf.get(key)

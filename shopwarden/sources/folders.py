@@ -7,7 +7,6 @@ ever removed here: superseded and unfinished versions stay until their owner cle
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 from collections import ChainMap
 from collections.abc import Iterator
@@ -56,16 +55,6 @@ def size(spark: SparkSession, *paths: str) -> int:
     return sum(file_system.getContentSummary(location).getLength() for file_system, location in places)
 
 
-def change_stamp(spark: SparkSession, *paths: str) -> str:
-    """A name that changes when one of the given files is replaced, or a file is added to one of the folders."""
-    facts = []
-    for path in paths:
-        file_system, location = locate(spark, path)
-        if file_system.exists(location):
-            facts.append((str(path), size(spark, path), file_system.getFileStatus(location).getModificationTime()))
-    return hashlib.sha256(repr(facts).encode()).hexdigest()[:16]
-
-
 def same_place(spark: SparkSession, first: str, second: str) -> bool:
     places = [locate(spark, path) for path in (first, second)]
     return len({file_system.makeQualified(location).toString() for file_system, location in places}) == 1

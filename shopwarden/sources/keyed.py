@@ -61,9 +61,8 @@ class KeyedTable:
     """A stored table with one row per key, looked up by `lookup_key`, which is by default the whole key.
 
     An upsert writes only the changed rows, under a revision number such as a micro-batch ID. It takes
-    effect completely or not at all, and `has_revision` tells a retry whether it did. Every `compact_after`
-    upserts are combined, which bounds what a read has to open. The whole table is written anew only once
-    the changes have grown to half its size.
+    effect completely or not at all, and `has_revision` tells a retry whether it did. After every `compact_after`
+    upserts the table is written anew as one snapshot, if the changes have grown to half its size.
     """
 
     spark: SparkSession
@@ -87,12 +86,10 @@ class KeyedTable:
         return revision < self.next_revision()
 
     def _live_folders(self) -> tuple[list[str], list[str]]:
-        """The newest snapshot, if any, and the changes made since, the earlier of which may be combined."""
-        kinds = ("snapshots", "combined", "changes")
-        snapshots, combined, changes = (folders.versions(self.spark, self._path(kind)) for kind in kinds)
-        taken_at, combined_at = max(snapshots, default=-1), max(combined, default=-1)
-        since = {at: path for at, path in (changes | combined).items() if at > taken_at and at >= combined_at}
-        return [snapshots[taken_at]] if snapshots else [], list(since.values())
+        """The newest snapshot, if any, and the changes made since."""
+        snapshots, changes = (folders.versions(self.spark, self._path(kind)) for kind in ("snapshots", "changes"))
+        taken_at = max(snapshots, default=-1)
+        return [snapshots[taken_at]] if snapshots else [], [path for at, path in changes.items() if at > taken_at]
 
     def _stored(self, paths: Sequence[str]) -> DataFrame:
         return read_folders(self.spark, paths, self.table.extended(revision=LONG, withdrawn=FLAG, bucket=INT).schema)
@@ -135,9 +132,6 @@ class KeyedTable:
             raise ValueError(f"{self.table.name} is already at or past revision {revision}")
         self._write(rows, "changes", revision)
         snapshot, changes = self._live_folders()
-        if len(changes) < self.compact_after:
-            return
-        if 2 * folders.size(self.spark, *changes) < folders.size(self.spark, *snapshot):
-            self._write(self._newest(self._stored(changes)), "combined", revision)
-        else:
+        is_due = len(changes) % self.compact_after == 0
+        if is_due and 2 * folders.size(self.spark, *changes) >= folders.size(self.spark, *snapshot):
             self._write(self.read(), "snapshots", revision)

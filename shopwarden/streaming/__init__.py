@@ -3,8 +3,7 @@
 Each job comes as a pair. `follow_*` starts the query on a `Feed` and returns it. `stream_*` works off
 whatever a data folder holds, stops, and returns the stored result.
 
-No event is ever too late, so there are no watermarks. State that grows with sellers or messages could
-then never leave Spark's state store; it is kept in keyed tables instead, of which a micro-batch
-reads and writes only the rows it touches. A batch that is replayed after a stop finds its own revision
-there and changes nothing.
+Working state lives in Spark's state store. No event is ever too late, so there are no watermarks; the state of one
+seller or message is bounded by the calendar, however many rows it has. Results are upserted into tables that no
+stream reads back. A batch that is replayed after a stop finds its own revision there and changes nothing.
 """

@@ -5,65 +5,64 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime
 from functools import partial
+from operator import add
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import ArrayType
 
-from shopwarden.operators.snapshots import count_columns, flag_breaches, in_market, sum_snapshots, weekly_history
+from shopwarden.functions import named
+from shopwarden.operators.snapshots import count_columns, flag_breaches, in_market, weekly_history
 from shopwarden.operators.streaks import with_streaks
 from shopwarden.plans.dispatch.dispatcher import Dispatcher
 from shopwarden.plans.dispatch.runs import open_dispatcher
 from shopwarden.policy import DEFAULT_DESK, DEFAULT_POLICY, DEFAULT_RUN_AT, Desk, Policy
 from shopwarden.session import output_folder
-from shopwarden.sources.keyed import KeyedTable, Wanted
+from shopwarden.sources.keyed import KeyedTable
 from shopwarden.sources.schemas import DATE, HISTORY, LONG, SHEET, TEXT, Table, fields
 from shopwarden.sources.sinks import write_batch
 from shopwarden.streaming.feeds import Feed, work_off
+from shopwarden.streaming.state import Entries, combined_in_tasks, folded_by_key, upserting
 
 
 def standing_table(spark: SparkSession, state_dir: str, policy: Policy = DEFAULT_POLICY) -> KeyedTable:
-    """Each seller's standing, with the sums of its Mondays in `weeks` so that a late row can be added to its own."""
+    """Each seller's streaks and due notice on its latest observed Monday."""
     schema = fields(
         **dict.fromkeys(policy.seller_key, TEXT),
         last_monday=DATE,
         **dict.fromkeys(policy.streaks, LONG),
         final_action=TEXT,
-        weeks=ArrayType(fields(date_kpi=DATE, **dict.fromkeys(count_columns(policy), LONG))),
     )
     return KeyedTable(spark, state_dir, Table("seller_standing", schema), policy.seller_key)
 
 
+def _summed_by_monday(weeks: Entries) -> Entries:
+    sums: dict[int, list[int]] = {}
+    for monday, *counts in weeks:
+        sums[monday] = list(map(add, sums[monday], counts)) if monday in sums else counts
+    return [[monday, *counts] for monday, counts in sorted(sums.items())]
+
+
 def follow_streaks(spark: SparkSession, feed: Feed, state_dir: str, policy: Policy = DEFAULT_POLICY) -> StreamingQuery:
-    """A batch is summed per seller and Monday first; only the sellers in it are scored again."""
-    seller = policy.seller_key
-    counts = count_columns(policy)
-
-    def merge_batch(rows: DataFrame, batch_id: int) -> None:
-        table = standing_table(rows.sparkSession, state_dir, policy)
-        if table.has_revision(batch_id):
-            return
-        sums = (
-            sum_snapshots(rows, policy)
-            .unionByName(table.rows_for(Wanted(rows.select(seller))).select(*seller, F.inline("weeks")))
-            .repartition(*seller)
-            .groupBy(*seller, "date_kpi")
-            .agg(*[F.sum(name).alias(name) for name in counts])
-        )
-        standing = (
-            with_streaks(flag_breaches(sums, policy), policy)
-            .groupBy(seller)
-            .agg(
-                F.max("date_kpi").alias("last_monday"),
-                *[F.max_by(name, "date_kpi").alias(name) for name in [*policy.streaks, "final_action"]],
-                F.collect_list(F.struct("date_kpi", *counts)).alias("weeks"),
-            )
-        )
-        table.upsert(standing, batch_id)
+    """A seller's state is the sums of its Mondays, so a late row revises its own Monday and every streak after it.
 
+    Only the sellers that a batch has rows of are scored again, by the same operators as in the weekly report.
+    """
+    seller = policy.seller_key
+    sources = [*[metric.source for metric in policy.metrics], "nb_orderline_delivered_30d"]
+    counts = {name: F.coalesce(source, F.lit(0)) for name, source in zip(count_columns(policy), sources, strict=True)}
     mondays = in_market(weekly_history(feed.read(spark, HISTORY), policy.start_date), policy)
-    return feed.start(mondays.writeStream.foreachBatch(merge_batch), state_dir, "streaks")
+    rows = mondays.select(*seller, *named(monday=F.unix_date("date_kpi").cast("long"), **counts))
+    sums = combined_in_tasks(rows, [*seller, "monday"], **dict.fromkeys(counts, "sum"))
+
+    def as_standing(changed: DataFrame) -> DataFrame:
+        last_monday = F.date_from_unix_date(F.array_max("after.monday").cast("int")).alias("last_monday")
+        weeks = changed.select(*seller, last_monday, F.inline("after"))
+        flags = flag_breaches(weeks.withColumn("date_kpi", F.date_from_unix_date(F.col("monday").cast("int"))), policy)
+        return with_streaks(flags, policy).where(F.col("date_kpi") == F.col("last_monday"))
+
+    changes = folded_by_key(sums, seller, _summed_by_monday)
+    return feed.start(upserting(changes, standing_table(spark, state_dir, policy), as_standing), state_dir, "streaks")
 
 
 def stream_streak_state(
@@ -75,7 +74,7 @@ def stream_streak_state(
     """
     folder = output_folder(spark, output_dir)
     work_off(spark, Feed(data_dir), [HISTORY], lambda feed: follow_streaks(spark, feed, folder, policy))
-    return standing_table(spark, folder, policy).read().drop("weeks")
+    return standing_table(spark, folder, policy).read()
 
 
 def follow_sheet(

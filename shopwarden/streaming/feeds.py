@@ -39,12 +39,17 @@ class Feed:
             raise ValueError(f"{path} is not a folder that files are only added to, so it cannot be streamed")
         return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", self.files_per_batch).parquet(path)
 
-    def count_files(self, spark: SparkSession, table: Table) -> int:
-        """How many files have arrived. If there are any, their columns are checked."""
-        files = len(read_own(spark, self.folder_of(table), table).inputFiles())
-        if files:
+    def so_far(self, spark: SparkSession, table: Table) -> DataFrame:
+        """What has arrived, as a plain table. If there are any files, their columns are checked."""
+        rows = read_own(spark, self.folder_of(table), table)
+        if rows.inputFiles():
             read_table(spark, self.folder_of(table), table)
-        return files
+        return rows
+
+    def paced(self, spark: SparkSession, tables: list[Table], batches: int = DEFAULT_BATCHES) -> Feed:
+        """The same feed, such that a first run over the tables' files takes `batches` micro-batches or more."""
+        files = max(1, *[len(self.so_far(spark, table).inputFiles()) for table in tables])
+        return replace(self, files_per_batch=min(math.ceil(files / batches), self.files_per_batch))
 
     def start(self, writer: DataStreamWriter, state_dir: str, name: str) -> StreamingQuery:
         """Start a query, or carry on where the query of that name stopped."""
@@ -52,13 +57,6 @@ class Feed:
         return writer.option("checkpointLocation", f"{state_dir}/checkpoints/{name}").trigger(**trigger).start()
 
 
-def work_off(
-    spark: SparkSession,
-    feed: Feed,
-    tables: list[Table],
-    follow: Callable[[Feed], StreamingQuery],
-    batches: int = DEFAULT_BATCHES,
-) -> None:
-    """Run a query until the tables' files are used up; a first run takes `batches` micro-batches or more."""
-    files = max(1, *[feed.count_files(spark, table) for table in tables])
-    follow(replace(feed, files_per_batch=min(math.ceil(files / batches), feed.files_per_batch))).awaitTermination()
+def work_off(spark: SparkSession, feed: Feed, tables: list[Table], follow: Callable[[Feed], StreamingQuery]) -> None:
+    """Run a query, in several micro-batches, until the tables' files are used up."""
+    follow(feed.paced(spark, tables)).awaitTermination()

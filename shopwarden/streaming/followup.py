@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from datetime import datetime
-from functools import lru_cache, partial
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shopwarden.functions import named
 from shopwarden.functions.dates import hours_after, instant
-from shopwarden.functions.ids import ledger_key
-from shopwarden.operators.joins import skew_join
-from shopwarden.operators.opens import add_tallies, match_opens, tally_opens, with_open_state
-from shopwarden.operators.requests import accepted, open_hits, rejected
+from shopwarden.operators.opens import match_opens, tally_opens, with_open_state
+from shopwarden.operators.requests import open_hits
 from shopwarden.operators.responses import (
-    ANSWER_FIELDS,
     NOTICE_KEY,
     as_answers,
     fold_answers,
@@ -26,79 +22,63 @@ from shopwarden.operators.responses import (
     response_targets,
 )
 from shopwarden.policy import DEFAULT_DESK, DEFAULT_RUN_AT, Desk
-from shopwarden.session import in_parallel, materialize, output_folder
-from shopwarden.sources import folders
-from shopwarden.sources.keyed import WITHDRAWN, KeyedTable, Wanted, in_buckets
-from shopwarden.sources.schemas import INSTANT, INT, LOGS, LONG, REQUESTS, TEXT, TRACKING, Table, fields
-from shopwarden.sources.sinks import append, write_batch
-from shopwarden.sources.tables import read_ledger, read_logs, read_own, require_unmerged, union_all
+from shopwarden.session import output_folder
+from shopwarden.sources.keyed import WITHDRAWN, KeyedTable
+from shopwarden.sources.schemas import FLAG, INSTANT, LONG, REQUESTS, TEXT, TRACKING, Table, fields
+from shopwarden.sources.tables import read_logs, require_unmerged, union_all
 from shopwarden.streaming.feeds import Feed, work_off
+from shopwarden.streaming.intake import Intake, Relay
+from shopwarden.streaming.spans import hit_spans, merge_spans
+from shopwarden.streaming.state import Entries, folded_by_key, upserting
 
-# Opens are kept for messages that arrive after them. A replayed batch may repeat rows, which does no harm here.
-EARLIER_OPENS = Table("earlier_opens", fields(tracking_id=TEXT, ts=INSTANT, bucket=INT, week=LONG))
+_OPEN_STATE = {"opened": TEXT, "opened_at": INSTANT, "view_count": LONG}
+
+
+def open_intake(spark: SparkSession, state_dir: str) -> Intake:
+    """Every hit on a tracking image so far. Its quarantine has those of unknown messages and those before a send."""
+    hits = Table("opens", fields(request_id=LONG, ts=INSTANT, tracking_id=TEXT))
+    return Intake(spark, str(state_dir), hits, "request_id", _OPEN_STATE)
+
+
+def update_intake(spark: SparkSession, state_dir: str) -> Intake:
+    """Every status update by link so far. Its quarantine has those that found no notice to change."""
+    texts = dict.fromkeys(["seller_id", "email_type", "status", "notes"], TEXT)
+    updates = Table("updates", fields(update_id=LONG, ts=INSTANT, by_staff=FLAG, **texts))
+    return Intake(spark, str(state_dir), updates, "update_id", {"log_row": LONG})
 
 
 def open_table(spark: SparkSession, state_dir: str) -> KeyedTable:
-    """The open state of every message that was hit, with the tally of hits that it derives from."""
-    schema = fields(tracking_id=TEXT, opened=TEXT, opened_at=INSTANT, view_count=LONG, first_hit=INSTANT, hits=LONG)
-    return KeyedTable(spark, state_dir, Table("open_state", schema), ["tracking_id"])
+    """The open state of every message that was hit."""
+    return KeyedTable(spark, state_dir, Table("open_state", fields(tracking_id=TEXT, **_OPEN_STATE)), ["tracking_id"])
 
 
 def response_table(spark: SparkSession, state_dir: str) -> KeyedTable:
     """The last update of every notice that had one."""
-    schema = fields(email_type=TEXT, log_row=LONG, **ANSWER_FIELDS)
+    last = {"responded_at": INSTANT, "resolution_status": TEXT, "notes": TEXT}
+    schema = fields(email_type=TEXT, log_row=LONG, updates=LONG, **last)
     return KeyedTable(spark, state_dir, Table("response_state", schema), NOTICE_KEY)
 
 
 def alert_table(spark: SparkSession, state_dir: str) -> KeyedTable:
     """Every message that has not been seen in time so far. It is an alert once its deadline has passed."""
-    schema = fields(tracking_id=TEXT, seller_id=TEXT, email_type=TEXT, deadline=INSTANT, sent_at=INSTANT)
+    schema = fields(tracking_id=TEXT, seller_id=TEXT, email_type=TEXT, deadline=INSTANT)
     return KeyedTable(spark, state_dir, Table("unopened_notices", schema), ["tracking_id"])
 
 
-def _store_batch(table: KeyedTable, changed: DataFrame, matched: DataFrame, quarantine: str, batch_id: int) -> None:
-    """Upsert a batch's changes and quarantine its rejects. After a stop, only the missing one is written."""
-    writes = [lambda: write_batch(rejected(matched), table.folder, quarantine, batch_id)]
-    if not table.has_revision(batch_id):
-        writes.append(lambda: table.upsert(changed, batch_id))
-    in_parallel(table.spark, *writes)
-
-
-def _ledger_index(
-    spark: SparkSession, state_dir: str, sources: Iterable[str], key: str, derive: Callable[[], DataFrame]
-) -> Callable[[], KeyedTable]:
-    """Access to what `derive` makes of some ledgers, by key. It is stored anew only when their files change."""
-    sources = list(sources)
-
-    @lru_cache(maxsize=1)
-    def as_of(stamp: str) -> KeyedTable:
-        rows = derive()
-        index = KeyedTable(spark, f"{state_dir}/by_{key}", Table(stamp, rows.schema), [key])
-        if not index.has_revision(0):
-            index.upsert(rows, 0)
-        return index
-
-    return lambda: as_of(folders.change_stamp(spark, *sources))
-
+def follow_opens(spark: SparkSession, feed: Feed, ledger_dir: str, state_dir: str) -> Relay:
+    """Join hits with five columns of the ledger, and keep the first time and the count per message as an aggregate.
 
-def follow_opens(spark: SparkSession, feed: Feed, ledger_dir: str, state_dir: str) -> StreamingQuery:
-    """Every batch looks up its own messages, among them any that were registered in the meantime."""
+    The ledger's files are listed at each start. Hits on a message that is registered later wait in the quarantine
+    and are counted after the next start.
+    """
     require_unmerged(spark, ledger_dir)
+    match = partial(match_opens, tracking=Feed(ledger_dir).so_far(spark, TRACKING), keep=list(_OPEN_STATE))
 
-    def ledger() -> DataFrame:
-        return read_ledger(spark, ledger_dir, TRACKING).drop("email", "seller_id", "email_type")
-
-    index = _ledger_index(spark, state_dir, [TRACKING.path(ledger_dir)], "tracking_id", ledger)
-
-    def merge_batch(hits: DataFrame, batch_id: int) -> None:
-        table = open_table(hits.sparkSession, state_dir)
-        wanted = Wanted(hits.select("tracking_id"))
-        messages = materialize(index().rows_for(wanted))
-        matched = match_opens(hits, messages)
-        tallies = add_tallies(tally_opens(matched), table.rows_for(wanted))
-        _store_batch(table, with_open_state(tallies.join(messages, "tracking_id")), matched, "rejected_opens", batch_id)
+    def tally(hits: DataFrame) -> DataStreamWriter:
+        tallies = tally_opens(hits, *[F.max_by(name, "request_id").alias(name) for name in _OPEN_STATE])
+        return upserting(with_open_state(tallies), open_table(spark, state_dir))
 
-    return feed.start(open_hits(feed.read(spark, REQUESTS)).writeStream.foreachBatch(merge_batch), state_dir, "opens")
+    return open_intake(spark, state_dir).follow(feed, open_hits(feed.read(spark, REQUESTS)), match, tally)
 
 
 def stream_open_tracking(
@@ -107,27 +87,26 @@ def stream_open_tracking(
     """The open time and view count of every message that was hit, kept current as hits arrive."""
     folder = output_folder(spark, output_dir)
     follow = partial(follow_opens, spark, ledger_dir=ledger_dir or data_dir, state_dir=folder)
-    work_off(spark, Feed(data_dir), [REQUESTS], follow)
-    return open_table(spark, folder).read().drop("first_hit", "hits")
+    work_off(spark, Feed(data_dir), [REQUESTS], lambda feed: follow(feed).tallying)
+    return open_table(spark, folder).read()
 
 
 def follow_responses(
     spark: SparkSession, feed: Feed, ledger_dir: str, state_dir: str, desk: Desk = DEFAULT_DESK
-) -> StreamingQuery:
-    """Each notice's stored last update is folded together with the batch's, so an older one cannot displace it."""
-    logs = [log.path(ledger_dir) for log in LOGS.values()]
-    index = _ledger_index(spark, state_dir, logs, "ledger_key", lambda: response_targets(read_logs(spark, ledger_dir)))
+) -> Relay:
+    """Join updates with the notices they aim at, and keep the count and the latest by time per notice as an aggregate.
+
+    An update that arrives late is counted but cannot displace a later one. The logs' files are listed at each
+    start, and updates of a notice that is logged later are applied after the next.
+    """
+    match = partial(match_responses, targets=response_targets(read_logs(spark, ledger_dir)))
 
-    def merge_batch(updates: DataFrame, batch_id: int) -> None:
-        table = response_table(updates.sparkSession, state_dir)
-        targets = index().rows_for(Wanted(updates.select(ledger_key("seller_id").alias("ledger_key"))))
-        matched = materialize(match_responses(updates, targets))
-        earlier = table.rows_for(Wanted(accepted(matched).select(NOTICE_KEY)))
-        changed = fold_answers(union_all(as_answers(accepted(matched)), earlier))
-        _store_batch(table, changed, matched, "rejected_updates", batch_id)
+    def tally(updates: DataFrame) -> DataStreamWriter:
+        last = named(responded_at="last.ts", resolution_status="last.status", notes="noted.notes")
+        answers = fold_answers(as_answers(updates)).select(*NOTICE_KEY, "updates", *last)
+        return upserting(answers, response_table(spark, state_dir))
 
-    updates = link_updates(feed.read(spark, REQUESTS), desk)
-    return feed.start(updates.writeStream.foreachBatch(merge_batch), state_dir, "responses")
+    return update_intake(spark, state_dir).follow(feed, link_updates(feed.read(spark, REQUESTS), desk), match, tally)
 
 
 def stream_response_status(
@@ -141,57 +120,51 @@ def stream_response_status(
     """The status of every notice that was updated by link. The latest update wins, whenever it arrives."""
     folder = output_folder(spark, output_dir)
     follow = partial(follow_responses, spark, ledger_dir=ledger_dir or data_dir, state_dir=folder, desk=desk)
-    work_off(spark, Feed(data_dir), [REQUESTS], follow)
-    last = named(responded_at="last.ts", resolution_status="last.status", notes="noted.notes")
-    return response_table(spark, folder).read().select(*NOTICE_KEY, "updates", *last)
+    work_off(spark, Feed(data_dir), [REQUESTS], lambda feed: follow(feed).tallying)
+    return response_table(spark, folder).read()
 
 
-def _week(moment: str) -> Column:
-    return F.floor(F.unix_seconds(moment) / (7 * 24 * 3600))
+def _watch(spans: Entries, period: timedelta) -> Entries:
+    """One message's state. The message itself is a span without hits, from its sending to its deadline.
+
+    Until it arrives, its opens are kept as spans with no pause longer than that `period`. Such a span cannot
+    reach across the period without a hit inside it. Afterwards one span that overlaps it is all that matters.
+    """
+    opens = merge_spans([span for span in spans if span[2]], period)
+    message = min((span for span in spans if not span[2]), default=None)
+    if message is None:
+        return opens
+    return [message, *[span for span in opens if span[0] <= message[1] and message[0] <= span[1]][:1]]
 
 
-def _opens_ahead_of(messages: DataFrame, state_dir: str) -> DataFrame:
-    """The stored opens of messages that have just arrived. Weeks before the first of them was sent stay unread."""
-    opens = read_own(messages.sparkSession, state_dir, EARLIER_OPENS)
-    (first_week,) = messages.agg(F.min(_week("sent_at"))).first()
-    if first_week is None:
-        return opens.limit(0)
-    return Wanted(messages.select("tracking_id")).among(opens.where(F.col("week") >= first_week))
+def _is_unseen(state: str) -> Column:
+    return F.col(state)["hits"] == F.array(F.lit(0).cast("long"))
 
 
 def follow_unopened(spark: SparkSession, feed: Feed, state_dir: str, desk: Desk = DEFAULT_DESK) -> StreamingQuery:
-    """Messages and opens are read as one stream, because either may arrive first."""
+    """Messages and opens meet in the state store, because either may arrive first."""
+    period, table = timedelta(hours=desk.suspension_starts_hours), alert_table(spark, state_dir)
     messages = (
         feed.read(spark, TRACKING)
         .dropna(subset="sent_at")
         .withColumn("deadline", hours_after("sent_at", desk.suspension_starts_hours))
         .where(~F.col("opened_at").between(F.col("sent_at"), F.col("deadline")).eqNullSafe(True))
     )
+    as_span = named(first=F.unix_micros("sent_at"), last=F.unix_micros("deadline"), hits=F.lit(0).cast("long"))
+    spans = hit_spans(open_hits(feed.read(spark, REQUESTS)), period).union(messages.select("tracking_id", *as_span))
+    verdicts = (
+        folded_by_key(spans, ["tracking_id"], partial(_watch, period=period))
+        .where(_is_unseen("before") != _is_unseen("after"))
+        .select("tracking_id", _is_unseen("before").alias(WITHDRAWN))
+    )
+
+    def as_alerts(batch: DataFrame) -> DataFrame:
+        """An alert is raised only by the batch that brings its message, so the message's details need no state."""
+        details = [F.max(name).alias(name) for name in batch.columns if name not in table.key]
+        return batch.groupBy(*table.key).agg(*details).dropna(subset=WITHDRAWN)
 
-    def merge_batch(arrivals: DataFrame, batch_id: int) -> None:
-        session = arrivals.sparkSession
-        table = alert_table(session, state_dir)
-        if table.has_revision(batch_id):
-            return
-        opens = arrivals.dropna(subset="ts").select("tracking_id", "ts", _week("ts").alias("week"))
-        fresh = arrivals.dropna(subset="deadline").select(*table.table.columns, F.lit(True).alias("is_new"))
-        earlier = _opens_ahead_of(fresh, state_dir)
-        append(in_buckets(opens, ["tracking_id"]), state_dir, EARLIER_OPENS, partition_by=["week"])
-
-        # Only new messages, and stored alerts that this batch has opens for, can change.
-        watched = union_all(fresh, table.rows_for(Wanted(opens.select("tracking_id"))))
-        seen = (
-            skew_join(union_all(opens, earlier), watched, ["tracking_id"], "inner")
-            .where(F.col("ts").between(F.col("sent_at"), F.col("deadline")))
-            .select("tracking_id", F.lit(True).alias(WITHDRAWN))
-            .distinct()
-        )
-        raised = F.isnotnull("is_new") & F.isnull(WITHDRAWN)
-        withdrawn = F.isnull("is_new") & F.isnotnull(WITHDRAWN)
-        table.upsert(watched.join(seen, "tracking_id", "left").where(raised | withdrawn), batch_id)
-
-    arrivals = union_all(messages, open_hits(feed.read(spark, REQUESTS)))
-    return feed.start(arrivals.writeStream.foreachBatch(merge_batch), state_dir, "unopened")
+    changes = union_all(verdicts, messages.select(table.table.columns))
+    return feed.start(upserting(changes, table, as_alerts), state_dir, "unopened")
 
 
 def stream_unopened_notices(
@@ -210,4 +183,4 @@ def stream_unopened_notices(
     folder = output_folder(spark, output_dir)
     source = Feed(data_dir, ledger_dir=ledger_dir)
     work_off(spark, source, [TRACKING, REQUESTS], lambda feed: follow_unopened(spark, feed, folder, desk))
-    return alert_table(spark, folder).read().where(F.col("deadline") <= instant(run_at)).drop("sent_at")
+    return alert_table(spark, folder).read().where(F.col("deadline") <= instant(run_at))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shopwarden.functions import record
 from shopwarden.operators.requests import (
     INVALID,
     LOOKUP,
@@ -18,13 +20,14 @@ from shopwarden.operators.requests import (
     open_hits,
     request_kind,
 )
-from shopwarden.operators.sessions import hit_bursts, merge_sessions, with_session_start
 from shopwarden.policy import DEFAULT_DESK, Desk
 from shopwarden.session import output_folder
-from shopwarden.sources.keyed import WITHDRAWN, KeyedTable, Wanted
+from shopwarden.sources.keyed import WITHDRAWN, KeyedTable
 from shopwarden.sources.schemas import INSTANT, LONG, REQUESTS, TEXT, Table, fields
-from shopwarden.sources.tables import read_own, union_all
+from shopwarden.sources.tables import read_own
 from shopwarden.streaming.feeds import Feed, work_off
+from shopwarden.streaming.spans import hit_spans, merge_spans
+from shopwarden.streaming.state import folded_by_key, upserting
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -61,7 +64,7 @@ def traffic_table(spark: SparkSession, state_dir: str) -> KeyedTable:
 
 def session_table(spark: SparkSession, state_dir: str) -> KeyedTable:
     schema = fields(tracking_id=TEXT, first_hit=INSTANT, last_hit=INSTANT, hits=LONG)
-    return KeyedTable(spark, state_dir, Table("view_sessions", schema), ["tracking_id", "first_hit"], ["tracking_id"])
+    return KeyedTable(spark, state_dir, Table("view_sessions", schema), ["tracking_id", "first_hit"])
 
 
 def follow_routing(spark: SparkSession, feed: Feed, state_dir: str, desk: Desk = DEFAULT_DESK) -> StreamingQuery:
@@ -81,7 +84,7 @@ def stream_request_routing(
 
 
 def follow_traffic(spark: SparkSession, feed: Feed, state_dir: str) -> StreamingQuery:
-    """The counts are one small row per hour, so these do live in Spark's state store."""
+    """The state is one small row of counts per hour."""
     # A query takes its number of state stores from this setting, which no other job is to inherit.
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", TRAFFIC_STATE_PARTITIONS)
@@ -95,16 +98,7 @@ def follow_traffic(spark: SparkSession, feed: Feed, state_dir: str) -> Streaming
         )
         .withColumn("hour_start", F.col("window.start"))
     )
-
-    def upsert_hours(changed: DataFrame, batch_id: int) -> None:
-        table = traffic_table(changed.sparkSession, state_dir)
-        if table.has_revision(batch_id):
-            # The state store advances only if the batch is computed, even when its result is already stored.
-            changed.write.format("noop").mode("append").save()
-        else:
-            table.upsert(changed, batch_id)
-
-    return feed.start(hours.writeStream.outputMode("update").foreachBatch(upsert_hours), state_dir, "traffic")
+    return feed.start(upserting(hours, traffic_table(spark, state_dir)), state_dir, "traffic")
 
 
 def stream_request_traffic(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -114,21 +108,29 @@ def stream_request_traffic(spark: SparkSession, data_dir: str, *, output_dir: st
     return traffic_table(spark, folder).read()
 
 
+def _session_changes() -> Column:
+    """The sessions that are new or longer after a batch, and those that it has made part of an earlier one."""
+
+    def sessions(spans: Column, withdrawn: bool) -> Column:
+        def session(span: Column) -> Column:
+            times = {f"{end}_hit": F.timestamp_micros(span[end]) for end in ("first", "last")}
+            return record(**times, hits=span["hits"], **{WITHDRAWN: F.lit(withdrawn)})
+
+        return F.transform(spans, session)
+
+    superseded = F.filter("gone", lambda span: ~F.array_contains("new.first", span["first"]))
+    return F.concat(sessions(F.col("new"), withdrawn=False), sessions(superseded, withdrawn=True))
+
+
 def follow_sessions(spark: SparkSession, feed: Feed, state_dir: str, gap: timedelta = SESSION_GAP) -> StreamingQuery:
-    """A batch's hits are merged with the stored sessions of the same messages."""
-
-    def merge_batch(hits: DataFrame, batch_id: int) -> None:
-        table = session_table(hits.sparkSession, state_dir)
-        if table.has_revision(batch_id):
-            return
-        bursts = hit_bursts(hits, gap).withColumn("is_new", F.lit(True))
-        spans = with_session_start(union_all(bursts, table.rows_for(Wanted(hits.select("tracking_id")))), gap)
-        changed = merge_sessions(spans, F.bool_or("is_new").alias("is_new")).where("is_new")
-        superseded = spans.where(F.isnull("is_new") & (F.col("first_hit") != F.col("session_start")))
-        table.upsert(union_all(changed, superseded.withColumn(WITHDRAWN, F.lit(True))), batch_id)
-
-    hits = open_hits(feed.read(spark, REQUESTS))
-    return feed.start(hits.writeStream.foreachBatch(merge_batch), state_dir, "sessions")
+    """A message's state is its sessions. Spark's own session windows would need a watermark, and so lose late hits."""
+    spans = hit_spans(open_hits(feed.read(spark, REQUESTS)), gap)
+    changes = (
+        folded_by_key(spans, ["tracking_id"], partial(merge_spans, gap=gap))
+        .withColumns({"new": F.array_except("after", "before"), "gone": F.array_except("before", "after")})
+        .select("tracking_id", F.inline(_session_changes()))
+    )
+    return feed.start(upserting(changes, session_table(spark, state_dir)), state_dir, "sessions")
 
 
 def stream_view_sessions(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
