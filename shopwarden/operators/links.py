@@ -12,16 +12,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwarden.functions import named, record
+from shopwarden.functions import named
 from shopwarden.functions.addresses import fold_ascii_case
 from shopwarden.functions.text import compose
 from shopwarden.operators.components import both_ways, connected_components
 from shopwarden.operators.directory import seller_contacts
 from shopwarden.operators.joins import skew_join
 from shopwarden.operators.routing import valid_recipients
-from shopwarden.session import in_parallel, materialize, output_folder, stored
-from shopwarden.sources.keyed import KeyedTable, Wanted, in_buckets
-from shopwarden.sources.schemas import Table
+from shopwarden.session import in_parallel, output_folder, stored
+from shopwarden.sources.tables import read_folders
 
 # Prefixes that keep sellers and their circles apart where both are nodes of one graph.
 _SELLER = "s"
@@ -74,43 +73,52 @@ def _doubled(walks: DataFrame) -> DataFrame:
     )
 
 
-def _offers(walks: DataFrame, frontier: DataFrame) -> DataFrame:
-    """The best answer that one walk from the frontier brings to each node. Other nodes' walks are not read."""
-    steps = skew_join(Wanted(frontier.select("node")).among(walks), frontier, ["node"], "inner")
-    offer = record(distance=F.col("distance") + F.col("length"), source="source")
-    return steps.groupBy(F.col("other").alias("node")).agg(F.min(offer).alias("best")).select("node", "best.*")
+def _offers(walks: DataFrame, answers: DataFrame) -> DataFrame:
+    """What one walk from the answered nodes brings to others. Those have yet to pass it on."""
+    steps = skew_join(walks, answers, ["node"], "inner")
+    further = F.col("distance") + F.col("length")
+    return steps.select(*named(node="other", distance=further, source="source", pending=F.lit(True)))
+
+
+def _best(answers: DataFrame) -> DataFrame:
+    best = F.min(F.struct("distance", "source", "pending")).alias("best")
+    return answers.groupBy("node").agg(best).select("node", "best.*")
+
+
+def _improvements(walks: DataFrame, frontier: DataFrame, known: DataFrame) -> DataFrame:
+    """The answers within two walks of the frontier that beat all `known` ones."""
+    near = _best(_offers(walks, frontier))
+    offers = _best(near.withColumn("pending", F.lit(False)).union(_offers(walks, near)))
+    answer = F.struct("distance", "source")
+    is_settled = (F.col("node") == F.col("settled")) & (F.col("known") <= answer)
+    return offers.join(known.select(*named(settled="node", known=answer)), is_settled, "left_anti")
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """For every `node` that a source node reaches: its `distance`, and the least `source` at that distance.
 
-    In each pass, the nodes whose answer has just improved offer it to their neighbours, and only answers that
-    improve are written. So a pass costs what its frontier costs. Alongside, shortcuts along chains double in
-    length, so a chain takes a logarithmic number of passes, not one per link.
+    In each pass, the nodes whose answer has just improved pass it on over two links, which is from seller to seller,
+    and the answers that improve are appended to a table. Alongside, shortcuts along chains double in length, so a
+    chain takes a logarithmic number of passes, not one per link.
     """
-    spark = edges.sparkSession
-    start = sources.select("node", *named(distance=F.lit(0).cast("bigint"), source="node"))
-    best = KeyedTable(spark, output_folder(spark), Table("nearest", start.schema), ["node"])
-
-    def by_node(walks: DataFrame) -> DataFrame:
-        return stored(in_buckets(walks, ["node"]))
+    spark, passes = edges.sparkSession, []
+    start = sources.select("node", *named(distance=F.lit(0).cast("bigint"), source="node", pending=F.lit(True)))
+    folder, answers_of = output_folder(spark), partial(read_folders, spark, schema=start.schema)
 
-    def relax(walks: DataFrame, frontier: DataFrame) -> None:
-        offers = materialize(_offers(walks, frontier))
-        answer = F.struct("distance", "source")
-        known = best.rows_for(Wanted(offers.select("node"))).select("node", answer.alias("known"))
-        better = offers.join(known, "node", "left").where(F.isnull("known") | (answer < F.col("known")))
-        best.upsert(better, best.next_revision())
+    def append(answers: DataFrame) -> None:
+        passes.append(f"{folder}/{len(passes)}")
+        answers.write.parquet(passes[-1])
 
-    _, longest = in_parallel(spark, partial(best.upsert, start, 0), partial(by_node, _single_steps(edges)))
+    _, longest = in_parallel(spark, partial(append, start), partial(stored, _single_steps(edges)))
     walks = longest
-    while not (frontier := best.changed_in(best.last_revision())).isEmpty():
+    while not (frontier := answers_of(passes[-1:]).where("pending")).isEmpty():
+        relax = partial(append, _improvements(walks, frontier, answers_of(passes)))
         if longest.isEmpty():
-            relax(walks, frontier)
+            relax()
         else:
-            _, longest = in_parallel(spark, partial(relax, walks, frontier), partial(by_node, _doubled(longest)))
+            _, longest = in_parallel(spark, relax, partial(stored, _doubled(longest)))
             walks = walks.unionByName(longest)
-    return best.read()
+    return _best(answers_of(passes)).drop("pending")
 
 
 def _circles(contacts: DataFrame) -> DataFrame:
@@ -128,7 +136,7 @@ def hops_from(sellers: DataFrame, contacts: DataFrame) -> DataFrame:
     """Every seller linked to one of the given sellers, with the fewest `hops` and the least such seller, `nearest`."""
     seller_node = compose(_SELLER, F.col("seller_id"))
     edges = _circles(contacts).select(named(node=seller_node, other=compose(_CIRCLE, F.col("circle"))))
-    reached = nearest_sources(stored(edges), sellers.select(seller_node.alias("node")).distinct())
+    reached = nearest_sources(edges, sellers.select(seller_node.alias("node")).distinct())
     return reached.where(F.col("node").startswith(_SELLER)).select(
         F.substr("node", F.lit(len(_SELLER) + 1)).alias("seller_id"),
         (F.col("distance") / 2).cast("int").alias("hops"),
