@@ -15,7 +15,7 @@ WITH parts AS (
 SELECT template_name, is_draft, part, placeholder, occurrences,
        placeholder IN (SELECT column_name FROM (DESCRIBE SELECT * EXCLUDE (row_no) FROM {{sheet_cells}}))
        OR placeholder IN ('longest_streak', 'suspension_date', 'appeal_deadline')
-       OR regexp_full_match(placeholder, '(defective|appearance)_(pct|label|class|weeks)')
+       OR regexp_full_match(placeholder, '(defective|appearance)_(pct|label|class|weeks|limit|critical)')
        OR regexp_full_match(placeholder, 'has_(defective|appearance)_issue') AS known,
        (SELECT count(*) FROM messages m
         WHERE u.is_draft OR m.email_type = u.email_type AND m.issue_variant = u.issue_variant) AS messages,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwarden.functions import named
-from shopwarden.operators.rendering import PLACEHOLDER, TEMPLATE_PARTS, issue_variant, message_context
+from shopwarden.operators.rendering import PLACEHOLDER, TEMPLATE_PARTS, issue_variant, notice_context
 from shopwarden.operators.routing import collect_messages
 from shopwarden.operators.sheet import cell
 from shopwarden.plans.dispatch.sheets import read_sheet
@@ -42,7 +42,7 @@ def audit_placeholders(templates: DataFrame, sheet: DataFrame, draft: str | None
     )
     return uses.join(F.broadcast(audiences), F.col("audience").eqNullSafe(F.col("readers")), "left").select(
         *("template_name", "is_draft", "part", "placeholder", "occurrences"),
-        F.col("placeholder").isin(*message_context(DEFAULT_DESK, DEFAULT_POLICY)).alias("known"),
+        F.col("placeholder").isin(*notice_context(DEFAULT_DESK, DEFAULT_POLICY)).alias("known"),
         F.coalesce("messages", F.lit(0)).alias("messages"),
         F.coalesce(F.try_element_at("blanks", F.col("placeholder")), F.lit(0)).alias("blank_messages"),
     )
