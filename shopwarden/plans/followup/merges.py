@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwarden.functions.text import is_yes
+from shopwarden.operators.carriers import notice_progress
 from shopwarden.operators.history import known_sellers
 from shopwarden.operators.opens import apply_opens, match_opens
 from shopwarden.operators.requests import LOOKUP, open_hits, request_outcomes
@@ -157,6 +158,37 @@ def web_request_handling(
     return outcomes.join(waiting, "request_id", "left_anti")
 
 
+def follow_up(
+    requests: DataFrame, manual: DataFrame, ledger_dir: str, output_dir: str | None = None, desk: Desk = DEFAULT_DESK
+) -> DataFrame:
+    """Merge requests and staff updates into the ledgers, and publish every notice's progress as `notice_progress`."""
+    spark = requests.sparkSession
+    folder = _merge_folder(spark, output_dir, ledger_dir)
+    tracking, logs = read_all_ledgers(spark, ledger_dir)
+    merged = in_parallel(
+        spark,
+        partial(merge_responses, all_updates(requests, manual, desk), logs, folder),
+        partial(merge_opens, open_hits(requests), tracking, folder),
+    )
+    return publish(notice_progress(*merged), folder, "notice_progress")
+
+
+def follow_up_run(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    ledger_dir: str | None = None,
+    output_dir: str | None = None,
+    desk: Desk = DEFAULT_DESK,
+) -> DataFrame:
+    """The whole follow-up: apply pending opens and answers, and say of every logged notice how far it got.
+
+    A notice is resolved, answered, opened or unopened, or untracked if no message is known to have carried it.
+    """
+    requests, manual = read_tables(spark, data_dir, REQUESTS, MANUAL_UPDATES)
+    return follow_up(requests, manual, ledger_dir or data_dir, output_dir, desk).drop("seller_id", "email")
+
+
 def notice_log_consolidation(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """The three logs as one typed table, stored by notice type, marking the rows that a response can change."""
     logs = read_logs(spark, data_dir)
