@@ -5,6 +5,8 @@ Every pass is stored in the shared folder, which keeps plans short and survives
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,22 +34,24 @@ def _parents(edges: DataFrame, seed: int) -> DataFrame:
     return both.select("node", F.least("pick", "next_pick")["id"].alias("parent"))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, store: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """For each linked `node` of the (`node`, `other`) edges, a `component` label that just its component shares.
 
     The label is one of the component's nodes. Randomised contraction (Bögeholz, Brand and Todor, 2020)
     removes a constant share of the nodes in each pass, so even a long chain needs only a logarithmic number
     of ever smaller passes. Moving two steps at once finishes a star or a clique in a single pass.
+    A caller that clears its working tables afterwards gives its own way to `store` them.
     """
+    store = store or stored
     is_link = F.col("node") != F.col("other")
-    edges = stored(edges.select("node", "other").where(is_link))
+    edges = store(edges.select("node", "other").where(is_link))
     passes: list[DataFrame] = []
     while not edges.isEmpty():
-        parents = stored(_parents(edges, seed=len(passes)))
+        parents = store(_parents(edges, seed=len(passes)))
         passes.append(parents)
         contracted = _moved(_moved(edges, "node", parents), "other", parents).where(is_link)
         in_order = named(node=F.least("node", "other"), other=F.greatest("node", "other"))
-        edges = stored(contracted.select(in_order).distinct())
+        edges = store(contracted.select(in_order).distinct())
 
     labels = edges.toDF("node", "parent").limit(0)
     for parents in reversed(passes):
