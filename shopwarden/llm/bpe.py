@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shopwarden.llm.automaton import MergeAutomaton
-from shopwarden.llm.batches import Words, expose_package, map_portions, offsets_of, portions
+from shopwarden.llm.batches import Words, map_portions, offsets_of, portions
 from shopwarden.llm.tokens import ID_BYTES
+from shopwarden.session import expose_package
 
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
