@@ -2,14 +2,19 @@
 
 Every character has a few readings: itself, a letter that it resembles, a word break, or nothing at all. Those
 form a lattice. The restored text is the lattice's cheapest path, where a path pays for each disguise that it
-assumes and for how unlikely a character language model finds what it spells.
+assumes and for how unlikely a character language model finds what it spells. A writer who has begun to space out or
+stretch a word is likely to go on, so a path pays in full only for entering either habit.
 """
 
 from __future__ import annotations
 
 import string
 import unicodedata
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +30,16 @@ LOOKALIKES = {
     "!": "i", "$": "s", "(": "c", "+": "t", "@": "a", "|": "il", "€": "e",
 }
 
-# What the channel charges for each reading, in nats.
-_LOOKALIKE_COST = 2.5
-_LOOKALIKE_AS_ITSELF_COST = 2.5
-_SEPARATOR_COST = 3.0
-_REPEAT_COST = 6.0
-_FURTHER_REPEAT_COST = 0.5
+# Costs are whole thousandths of a nat, so that sums are exact.
+_NAT = 1000
+
+# What the channel charges for each reading.
+_LOOKALIKE_COST = 2500
+_LOOKALIKE_AS_ITSELF_COST = 2500
+_SEPARATOR_COST = 3000
+_REPEAT_COST = 6000
+_HABIT_COST = 300
+_RULED_OUT = -1
 
 # The language model's alphabet: a word break, a to z without accents, any other letter, and any digit.
 _BREAK, _OTHER_LETTER, _DIGIT = 0, 27, 28
@@ -39,8 +48,21 @@ _ORDER = 4
 _CONTEXT_BITS = _SYMBOL_BITS * (_ORDER - 1)
 _LAST_SYMBOL = (1 << _SYMBOL_BITS) - 1
 
+# A state is the last three symbols spelt and these flags: a separator was dropped just now, or one symbol ago, or a
+# repeat was dropped in this word.
+_CONTEXT = (1 << _CONTEXT_BITS) - 1
+_JUST_SPACED, _SPACED_BEFORE, _STRETCHED = (1 << _CONTEXT_BITS + flag for flag in range(3))
+_STATE_BITS = _CONTEXT_BITS + 3
+_ANY_STATE = -1
+
+# Long words are decoded in stretches of this length side by side, which changes the speed and never the result.
+_STRETCH = 96
+_GUESSING_ROUNDS = 8
+
+# Of a run of one character, so many can be meant.
+_LONGEST_RUN = 16
+
 _NOTHING = 0
-_LONGEST_LATTICE = 96
 _SHORTEST_SPACED_WORD = 3
 _SINGLE_CHARACTER = r"""^["'(]?.[.,;:!?"')]*$"""
 
@@ -97,21 +119,23 @@ def _with_spaced_words(words: Words) -> Words:
 
 @dataclass(frozen=True)
 class _Lattice:
-    """Per character and reading: the code point that it spells, its symbol and its cost, infinite if ruled out.
+    """Per character and reading: the code point that it spells, its symbol and its cost, unless it is ruled out.
 
-    The readings are the character as it is, two lookalike letters, and nothing.
+    The readings are the character as it is, two lookalike letters, and nothing. The last is cheap in a state
+    that has one of the character's `habits`.
     """
 
     spelt: np.ndarray
     symbols: np.ndarray
     costs: np.ndarray
+    habits: np.ndarray
 
     @classmethod
     def of(cls, points: np.ndarray, lengths: np.ndarray) -> _Lattice:
         characters, numbers = _alphabet(points)
         spelt = np.full((len(characters), 4), _NOTHING, np.uint32)
         symbols = np.full(spelt.shape, -1, np.int8)
-        costs = np.full(spelt.shape, np.inf, np.float32)
+        costs = np.full(spelt.shape, _RULED_OUT, np.int32)
         for row, character in enumerate(characters):
             as_it_is = character if _symbol(character) != _BREAK else " "
             for reading, letter in enumerate(as_it_is + LOOKALIKES.get(character, "")):
@@ -125,12 +149,40 @@ class _Lattice:
         repeats = follows & (points == np.roll(points, 1))
         costs[follows & is_break & np.roll(follows, -1), -1] = _SEPARATOR_COST
         costs[repeats & ~is_break, -1] = _REPEAT_COST
-        costs[repeats & np.roll(repeats, 1), -1] = _FURTHER_REPEAT_COST
-        return cls(spelt, symbols, costs)
+        costs[repeats & (np.roll(repeats, 1) | np.roll(repeats, -1) & ~is_break), -1] = _HABIT_COST
+        return cls(spelt, symbols, costs, np.where(is_break, _JUST_SPACED | _SPACED_BEFORE, _STRETCHED))
+
+
+def _without_endless_runs(points: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    run_starts = np.flatnonzero((places_within(lengths) == 0) | (points != np.roll(points, 1)))
+    kept = places_within(np.diff(run_starts, append=len(points))) < _LONGEST_RUN
+    return points[kept], np.diff(offsets_of(kept)[offsets_of(lengths)])
+
+
+class _Paths(NamedTuple):
+    """The cheapest path into each state of each stretch, with the state in which it entered the stretch."""
+
+    stretch: np.ndarray
+    state: np.ndarray
+    cost: np.ndarray
+    origin: np.ndarray
+
+    def take(self, which: np.ndarray) -> _Paths:
+        return _Paths(*(values[which] for values in self))
+
+
+class _Step(NamedTuple):
+    """Paths after reading one more character: its place, the reading, the path before, and if the stretch is over."""
+
+    paths: _Paths
+    at: np.ndarray
+    reading: np.ndarray
+    parent: np.ndarray
+    is_last: np.ndarray
 
 
 def _cheapest_of_each(keys: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """In key order, where each key has its lowest cost."""
+    """In key order, the first place where each key has its lowest cost."""
     order = np.argsort(keys, kind="stable")
     firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
     lowest = np.repeat(np.minimum.reduceat(costs[order], firsts), np.diff(firsts, append=len(keys)))
@@ -140,15 +192,21 @@ def _cheapest_of_each(keys: np.ndarray, costs: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """The cost in nats of each symbol after each three, within a word."""
+    """The cost of each symbol after each three, within a word."""
 
     costs: np.ndarray
 
+    @staticmethod
+    def count(docs: DataFrame) -> np.ndarray:
+        """How often each character n-gram occurs in all whole `text`s."""
+        return count_over_texts(docs, 1 << _SYMBOL_BITS * _ORDER, _add_ngrams)
+
     @classmethod
-    def fit(cls, docs: DataFrame) -> CharacterModel:
-        """Count the character n-grams of every whole `text`, and smooth them by Witten and Bell's method."""
-        width = 1 << _SYMBOL_BITS
-        counts = count_over_texts(docs, width**_ORDER, _add_ngrams)
+    def of(cls, counts: np.ndarray, expected: Sequence[str] = (), share: float = 0) -> CharacterModel:
+        """Smooth the counts by Witten and Bell's method, after adding `expected` words up to a `share` of them."""
+        width, extra = 1 << _SYMBOL_BITS, np.zeros_like(counts)
+        _add_ngrams(extra, pa.array([" ".join(expected)]))
+        counts = counts + extra * (share * counts.sum() / max(extra.sum(), 1))
         # A break after a break is the same break.
         counts[0] = 0
         likelihood = np.full((1, width), 1 / width)
@@ -158,57 +216,116 @@ class CharacterModel:
             shorter = np.tile(likelihood, (len(seen) // len(likelihood), 1))
             likelihood = (seen + kinds * shorter) / (seen.sum(axis=1, keepdims=True) + kinds)
         likelihood[0, 0] = 1
-        return cls(-np.log(likelihood).ravel().astype(np.float32))
+        return cls(np.rint(-_NAT * np.log(likelihood)).ravel().astype(np.int32))
 
     def restore(self, texts: pa.Array) -> pa.Array:
-        """Each text as its restored words: lower case, without punctuation, and with spaces between them."""
+        """Each text as its restored words: lower case, without punctuation, and with spaces between them.
+
+        The path is the cheapest through a whole word of any length. Of equally cheap ones it is always the same.
+        """
         words = self.restore_words(texts)
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, words.vocabulary.take(words.ids)), " ")
 
     def restore_words(self, texts: pa.Array) -> Words:
         """Like `restore`, with each distinct word or spaced-out run decoded and held once."""
         words = _with_spaced_words(Words.of(texts))
-        points, lengths = code_points(_folded(words.vocabulary))
+        points, lengths = _without_endless_runs(*code_points(_folded(words.vocabulary)))
         lattice = _Lattice.of(points, lengths)
-        # A very long word is decoded in stretches, which keeps the number of steps small.
-        starts = np.flatnonzero(places_within(lengths) % _LONGEST_LATTICE == 0)
-        ends = np.append(starts[1:], len(points))[: len(starts)]
-        choices = offsets_of(np.isfinite(lattice.costs[:, 1]) | np.isfinite(lattice.costs[:, -1]))
-        in_doubt = choices[ends] > choices[starts]
-        spelt = lattice.spelt[np.arange(len(points)), self._viterbi(lattice, starts[in_doubt], ends[in_doubt])]
+        spelt = lattice.spelt[np.arange(len(points)), self._viterbi(lattice, lengths)]
         lines = np.insert(spelt, np.cumsum(lengths), ord("\n"))
         joined = lines[lines != _NOTHING].astype("<u4").tobytes().decode("utf-32-le")
         restored = pc.ascii_trim_whitespace(pc.split_pattern(pa.array([joined]), "\n").flatten()[:-1])
         return Words(restored, words.ids, words.offsets)
 
-    def _viterbi(self, lattice: _Lattice, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Each character's reading on the cheapest path through its stretch. All stretches advance together.
-
-        A state is a stretch and the last three symbols spelt in it. No state is pruned, so the path is exact.
+    def _steps(self, lattice: _Lattice, starts: np.ndarray, ends: np.ndarray, paths: _Paths) -> Iterator[_Step]:
+        """Extend the paths to the ends of their stretches, all together. No state is pruned."""
+        for taken in count():
+            parent = np.flatnonzero(starts[paths.stretch] + taken < ends[paths.stretch])
+            if not len(parent):
+                return
+            at = starts[paths.stretch[parent]] + taken
+            which, reading = np.nonzero(lattice.costs.take(at, axis=0) != _RULED_OUT)
+            parent, at = parent[which], at[which]
+            stretch, state, cost, origin = paths.take(parent)
+            symbol, habits = lattice.symbols[at, reading], lattice.habits[at]
+            drops, ngram = symbol < 0, (state & _CONTEXT) << _SYMBOL_BITS | (symbol & _LAST_SYMBOL)
+            cost += np.where(drops & (state & habits > 0), _HABIT_COST, lattice.costs[at, reading])
+            cost += self.costs[ngram] * ~drops
+            flags = state & _STRETCHED | (state & _JUST_SPACED > 0) * _SPACED_BEFORE
+            state = np.where(drops, state | habits & ~_SPACED_BEFORE, (ngram & _CONTEXT | flags) * (symbol != _BREAK))
+            best = _cheapest_of_each(stretch << _STATE_BITS | state, cost)
+            paths = _Paths(stretch, state, cost, origin).take(best)
+            yield _Step(paths, at[best], reading[best], parent[best], at[best] + 1 == ends[paths.stretch])
+
+    def _closing_cost(self, state: np.ndarray) -> np.ndarray:
+        return self.costs[(state & _CONTEXT) << _SYMBOL_BITS]
+
+    @cached_property
+    def _greatest_lead(self) -> int:
+        """No continuation costs more than this much more from one state than from another."""
+        return _ORDER * int(self.costs.max()) + _SEPARATOR_COST + _REPEAT_COST
+
+    def _contenders(self, costs: dict[int, int]) -> dict[int, int]:
+        """The states that can still lie on a cheapest path, each with how far it is behind the best."""
+        lowest = min(costs.values())
+        return {
+            state: cost - lowest
+            for state, cost in costs.items()
+            if cost <= min(lowest + self._greatest_lead, costs.get(state | _STRETCHED, cost))
+        }
+
+    def _entry_states(self, lattice: _Lattice, starts: np.ndarray, ends: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """The state in which the cheapest path through its whole `word` enters each stretch.
+
+        Every stretch begins with a guess of the costs that it is entered with, and is decoded again while its
+        predecessor hands over others. Paths soon forget where they began, so two rounds are usually enough
+        (Maleki, Musuvathi and Mytkowicz, 2014). A word in which they do not is finished from left to right.
         """
-        stretch = np.arange(len(starts))
-        context, cost = np.zeros(len(starts), np.int64), np.zeros(len(starts), np.float32)
-        steps = []
-        while len(stretch):
-            at = starts[stretch] + len(steps)
-            parent, reading = np.nonzero(np.isfinite(lattice.costs.take(at, axis=0)))
-            stretch, context, at = stretch[parent], context[parent], at[parent]
-            symbol = lattice.symbols[at, reading]
-            spells = symbol >= 0
-            ngram = (context << _SYMBOL_BITS) | (symbol & _LAST_SYMBOL)
-            cost = cost[parent] + lattice.costs[at, reading] + self.costs[ngram] * spells
-            context = np.where(spells, (ngram & ((1 << _CONTEXT_BITS) - 1)) * (symbol != _BREAK), context)
-            is_last = at + 1 == ends[stretch]
-            cost += self.costs[context << _SYMBOL_BITS] * is_last
-            best = _cheapest_of_each((stretch << _CONTEXT_BITS) | (context * ~is_last), cost)
-            finished, going_on = best[is_last[best]], best[~is_last[best]]
-            steps.append((at, reading, parent, finished, going_on))
-            stretch, context, cost = stretch[going_on], context[going_on], cost[going_on]
-
-        readings = np.zeros(len(lattice.costs), np.int8)
-        on_path = np.zeros(0, np.int64)
-        for at, reading, parent, finished, going_on in reversed(steps):
-            chosen = np.concatenate([going_on[on_path], finished])
-            readings[at[chosen]] = reading[chosen]
-            on_path = parent[chosen]
+        has_next = np.diff(word, append=-1) == 0
+        stale = set(np.flatnonzero(has_next | np.roll(has_next, 1)).tolist())
+        entries, exits = {stretch: {0: 0} for stretch in stale}, {}
+        for rounds in count():
+            if not stale:
+                break
+            leftmost = {word[stretch]: stretch for stretch in sorted(stale, reverse=True)}
+            due = sorted(stale if rounds < _GUESSING_ROUNDS else leftmost.values())
+            entering = np.array([(stretch, *entry, entry[0]) for stretch in due for entry in entries[stretch].items()])
+            exits |= {stretch: {} for stretch in due}
+            for step in self._steps(lattice, starts, ends, _Paths(*entering.T)):
+                for stretch, state, cost, origin in np.column_stack(step.paths.take(step.is_last)).tolist():
+                    exits[stretch][state] = cost, origin
+            stale -= set(due)
+            for stretch in filter(has_next.__getitem__, due):
+                handed_over = self._contenders({state: cost for state, (cost, _) in exits[stretch].items()})
+                if handed_over != entries[stretch + 1]:
+                    entries[stretch + 1] = handed_over
+                    stale.add(stretch + 1)
+
+        entered = np.zeros(len(starts), np.int64)
+        for stretch, reached in sorted(exits.items(), reverse=True):
+            closed = ((cost + self._closing_cost(state), state) for state, (cost, _) in reached.items())
+            _, entered[stretch] = reached[entered[stretch + 1] if has_next[stretch] else min(closed)[1]]
+        return entered
+
+    def _viterbi(self, lattice: _Lattice, lengths: np.ndarray) -> np.ndarray:
+        """Each character's reading on the cheapest path through its word."""
+        n_stretches, offsets = -(-lengths // _STRETCH), offsets_of(lengths)
+        # A word in which every character has one reading needs no decoding.
+        n_stretches *= np.diff(offsets_of(np.maximum(lattice.costs[:, 1], lattice.costs[:, -1]) >= 0)[offsets]) > 0
+        word = np.repeat(np.arange(len(lengths)), n_stretches)
+        starts = offsets[word] + _STRETCH * places_within(n_stretches)
+        ends = np.minimum(starts + _STRETCH, offsets[word + 1])
+        entered = self._entry_states(lattice, starts, ends, word)
+        left_in = np.where(ends < offsets[word + 1], np.roll(entered, -1), _ANY_STATE)
+        beginning = _Paths(np.arange(len(starts)), entered, np.zeros_like(entered), entered)
+
+        readings, on_path = np.zeros(len(lattice.costs), np.int8), np.zeros(0, np.int64)
+        for paths, at, reading, parent, is_last in reversed(list(self._steps(lattice, starts, ends, beginning))):
+            wanted = left_in[paths.stretch]
+            ending = np.flatnonzero(is_last & ((wanted == paths.state) | (wanted == _ANY_STATE)))
+            if len(ending):
+                stretch, state, cost, _ = paths.take(ending)
+                on_path = np.append(on_path, ending[_cheapest_of_each(stretch, cost + self._closing_cost(state))])
+            readings[at[on_path]] = reading[on_path]
+            on_path = parent[on_path]
         return readings

@@ -7,6 +7,7 @@ in any language that the labels cover.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,6 +32,9 @@ _PRIOR_ODDS = 1e-4
 _PURITY = 0.95
 _TERMS_PER_TEXT = 8
 
+# People disguise abusive words far more often than others, so the decoder expects this share of them.
+_DISGUISED_SHARE = 0.05
+
 
 def _terms(vocabulary: pa.Array) -> Iterator[pa.Array]:
     """Each word, then its stems, written like `idio*`. A word too short for a stem has null."""
@@ -88,7 +92,10 @@ def _candidates(examples: DataFrame, toxic_share: float, max_terms: int) -> dict
 
     evidence = surprise(toxic, toxic_share) + surprise(texts - toxic, 1 - toxic_share)
     telling = counts.where((toxic >= 2) & (toxic > texts * (1 + toxic_share) / 2))
-    return dict(telling.orderBy(evidence.desc(), "term").limit(max_terms).select("term", "texts").collect())
+    best = telling.orderBy(evidence.desc(), "term").limit(max_terms + 1).select("term", "texts").collect()
+    if len(best) > max_terms:
+        warnings.warn(f"max_terms={max_terms} leaves out {telling.count() - max_terms} telling terms", stacklevel=3)
+    return dict(best[:max_terms])
 
 
 def _own_merits(text: np.ndarray, term: np.ndarray, texts_with: np.ndarray, toxic_share: float) -> np.ndarray:
@@ -126,13 +133,14 @@ def fit_toxicity_model(
     """Fit the character model on every `text`, and the lexicon on documents whose `doc_id` has a `toxic` label.
 
     The lexicon has at most `max_terms` terms and is learnt from a pseudorandom sample of at most `max_examples`
-    labelled documents; that bounds what is broadcast and collected. Labels with a null are ignored, a document
-    with several labels is toxic if any says so, of rows that share an ID one text is used, and copies of a
-    text count once. Without toxic examples the lexicon is empty and every score is low.
+    labelled documents; that bounds what is broadcast and collected. If more terms speak for toxicity, a warning
+    says how many of the weakest are left out. Labels with a null are ignored, a document with several labels is
+    toxic if any says so, of rows that share an ID one text is used, and copies of a text count once. Without toxic
+    examples the lexicon is empty and every score is low.
     """
     spark = docs.sparkSession
-    characters = CharacterModel.fit(docs)
-    shared = spark.sparkContext.broadcast(characters)
+    ngrams = CharacterModel.count(docs)
+    shared = spark.sparkContext.broadcast(CharacterModel.of(ngrams))
     labels = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     labels = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
     sample = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -159,14 +167,16 @@ def fit_toxicity_model(
     text, term = np.array([(n, term) for n, (row,) in enumerate(found) for term in row], np.int64).reshape(-1, 2).T
     chances, baseline = _fit_chances(text, term, np.array(list(candidates.values())), toxic, total)
     lexicon = {name: chance for name, chance in zip(candidates, chances.tolist(), strict=True) if chance > 0.001}
-    return ToxicityModel(characters, lexicon, baseline)
+    abusive = [word for word, chance in lexicon.items() if chance >= 0.5 and not word.endswith("*")]
+    return ToxicityModel(CharacterModel.of(ngrams, abusive, _DISGUISED_SHARE), lexicon, baseline)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, the chance from 0 to 1 that the whole `text` is toxic, and the `toxic_terms` behind it.
 
     Nothing is shuffled. Null and empty texts get the model's baseline, and repeated rows equal scores. Other
-    columns pass through and never affect a score; those named like a result are replaced.
+    columns pass through and never affect a score; those named like a result are replaced. Texts and words of any
+    length are decoded whole, in linear time. An empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kind = "score double, terms array<string>"

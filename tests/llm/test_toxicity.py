@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from itertools import product
 
@@ -10,9 +11,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shopwarden.llm import deobfuscation
 from shopwarden.llm.batches import code_points, offsets_of
-from shopwarden.llm.deobfuscation import _Lattice
-from shopwarden.llm.queries import toxicity_scores
+from shopwarden.llm.deobfuscation import _HABIT_COST, _RULED_OUT, _Lattice
+from shopwarden.llm.queries import toxicity_model_of, toxicity_scores
 from shopwarden.llm.toxicity import fit_toxicity_model, score_toxicity
 from tests.llm.support import documents, with_clashing_columns
 from tests.support import columns, keyed, tuples
@@ -39,6 +41,8 @@ def model(spark):
         ("f0000ol", "fool"),
         ("such a l o s e r.", "such a loser"),
         ("s.t.u.p.1.d", "stupid"),
+        ("lloosseerr", "loser"),
+        ("good,friend,1d10t", "good friend idiot"),
         ("idi\N{ZERO WIDTH SPACE}ot ｆｏｏｌ", "idiot fool"),
         ("Good people will call soon, in 2024!", "good people will call soon in 2024"),
         ("3 well-known", "3 well known"),
@@ -49,23 +53,78 @@ def test_disguises_are_undone_and_plain_words_left_alone(model, written, meant):
     assert model.characters.restore(pa.array(["a b", written, "c"])).to_pylist() == ["a b", meant, "c"]
 
 
-def test_the_decoder_finds_the_cheapest_of_all_paths(model):
-    draw = random.Random(0)
-    words = ["".join(draw.choices("o01l.i!t", k=draw.randint(1, 6))) for _ in range(200)]
+def path_cost(model, lattice: _Lattice, places: range, readings) -> int:
+    """What the channel and the language model charge for reading a word in one way."""
+    total, context, since_separator, stretched = 0, 0, math.inf, False
+    for at, reading in zip(places, readings, strict=True):
+        symbol, cost = int(lattice.symbols[at, reading]), int(lattice.costs[at, reading])
+        if symbol >= 0:
+            total += cost + int(model.characters.costs[context * 32 + symbol])
+            context, since_separator = (context * 32 + symbol) % 32**3, since_separator + 1
+            if symbol == 0:
+                context, since_separator, stretched = 0, math.inf, False
+        elif lattice.symbols[at, 0] == 0:
+            total, since_separator = total + (_HABIT_COST if since_separator <= 1 else cost), 0
+        else:
+            total, stretched = total + (_HABIT_COST if stretched else cost), True
+    return total + int(model.characters.costs[context * 32])
+
+
+def decoded(model, words: list[str]) -> tuple[_Lattice, list[range], list[int]]:
+    """The words' lattice, each word's places in it, and the cost of the path that the decoder takes."""
     points, lengths = code_points(pa.array(words))
     lattice, offsets = _Lattice.of(points, lengths), offsets_of(lengths)
-    chosen = model.characters._viterbi(lattice, offsets[:-1], offsets[1:])
+    chosen, places = model.characters._viterbi(lattice, lengths), list(map(range, offsets[:-1], offsets[1:]))
+    return lattice, places, [path_cost(model, lattice, own, chosen[own]) for own in places]
+
+
+@pytest.mark.parametrize("stretch", [1, 4, 96])
+def test_the_decoder_finds_the_cheapest_of_all_paths(model, monkeypatch, stretch):
+    monkeypatch.setattr(deobfuscation, "_STRETCH", stretch)
+    draw = random.Random(0)
+    lattice, words, costs = decoded(model, ["".join(draw.choices("o01l.i!t", k=n % 7 + 1)) for n in range(200)])
+    for places, cost in zip(words, costs, strict=True):
+        paths = product(*[np.flatnonzero(lattice.costs[at] != _RULED_OUT) for at in places])
+        assert cost == min(path_cost(model, lattice, places, path) for path in paths)
 
-    def cost(places: range, readings) -> float:
-        total, context = lattice.costs[places, readings].sum(), 0
-        for symbol in [*[int(symbol) for symbol in lattice.symbols[places, readings] if symbol >= 0], 0]:
-            total += model.characters.costs[context * 32 + symbol]
-            context = (context * 32 + symbol) % 32**3 if symbol else 0
-        return total
 
-    for places in map(range, offsets[:-1], offsets[1:]):
-        paths = product(*[np.flatnonzero(np.isfinite(lattice.costs[at])) for at in places])
-        assert cost(places, chosen[places]) == pytest.approx(min(cost(places, path) for path in paths), rel=1e-5)
+@pytest.mark.parametrize("guessing_rounds", [1, 8])
+def test_stretches_change_nothing_in_a_long_word(model, monkeypatch, guessing_rounds):
+    monkeypatch.setattr(deobfuscation, "_GUESSING_ROUNDS", guessing_rounds)
+    draw = random.Random(0)
+    words = ["".join(draw.choices(letters, k=700)) for letters in ("o01l.i!t", "0123456789", "abcdefghi,")]
+    words += ["10" * 400, "a" + "-=" * 400 + "b"]
+    in_stretches = decoded(model, words)[2]
+    monkeypatch.setattr(deobfuscation, "_STRETCH", 1000)
+    assert in_stretches == decoded(model, words)[2]
+
+
+def test_the_score_is_a_noisy_or_of_the_words_and_stems_that_occur(spark, model):
+    draw = random.Random(0)
+    texts = [draw.choices([*CLEAN.split(), *INSULTS, "idiotic", "foolish"], k=n % 20) for n in range(100)]
+    scored = score_toxicity(documents(spark, enumerate(map(" ".join, texts))), model)
+    for number, score, evidence in tuples(scored, "doc_id", "score", "toxic_terms"):
+        stems = [f"{word[:length]}*" for word in texts[number] for length in (4, 5) if len(word) >= length]
+        terms = {*texts[number], *stems} & model.lexicon.keys()
+        assert score == pytest.approx(1 - (1 - model.baseline) * math.prod(1 - model.lexicon[term] for term in terms))
+        assert sorted(evidence) == sorted(terms)
+
+
+def test_disguised_words_score_like_plain_ones_at_any_position(spark, large_data):
+    fitted = toxicity_model_of(spark, large_data)
+    abusive = [word for word, chance in fitted.lexicon.items() if chance >= 0.5 and "*" not in word]
+    disguises = [
+        lambda word: word.translate(str.maketrans("oieast", "013457")),
+        " ".join,
+        ".".join,
+        lambda word: word[:2] + word[2] * 4 + word[3:],
+        lambda word: "".join(letter * 2 for letter in word),
+    ]
+    settings = ["{}", "such a {} and", "the,and," * 11 + "the,{}", "the,and," * 500 + "{},the"]
+    for disguise, setting in product(disguises, settings):
+        if "," not in setting or " " not in disguise("word"):
+            scores = fitted.score(pa.array([setting.format(disguise(word)) for word in abusive])).field("score")
+            assert np.mean(scores.to_numpy() >= 0.5) >= 0.9, setting.format(disguise("word"))[-30:]
 
 
 def test_odd_documents(spark, model):
@@ -86,6 +145,8 @@ def test_odd_labels(spark):
     labels += [(0, 0), (5, None), (None, 1), (99, 1)]
     fitted = fit_toxicity_model(*map(with_clashing_columns, [docs, spark.createDataFrame(labels, LABELS)]))
     assert set(fitted.lexicon) == {"fool", "fool*"}
+    with pytest.warns(UserWarning, match="leaves out 1 telling"):
+        fit_toxicity_model(docs, spark.createDataFrame(labels, LABELS), max_terms=1)
     for corpus in (docs, documents(spark, [])):
         unlabelled = fit_toxicity_model(corpus, spark.createDataFrame([], LABELS))
         assert all(score < 0.5 for (score,) in tuples(score_toxicity(docs, unlabelled), "score"))
