@@ -11,11 +11,12 @@ read back. Where a role or text contains a control string, a backslash is put af
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopwarden.functions import ColumnLike, column, named, record
-from shopwarden.llm.frames import as_text, bind
+from shopwarden.llm.frames import as_text, bind, broadcast_if_few, staged
+from shopwarden.operators.ordering import OrderedGroups
 
 OPEN, SAY, MORE, CLOSE = "<turn>", "<say>", "<more>", "</turn>\n"
 
@@ -44,9 +45,15 @@ def _merged(rows: Column) -> Column:
     return F.aggregate(rows, F.array().cast("array<struct<role:string,texts:array<string>>>"), add)
 
 
+def _opening(turn: Column, carries_on: Column) -> Column:
+    return F.when(carries_on, MORE).otherwise(F.concat(F.lit(OPEN), turn["role"], F.lit(SAY)))
+
+
 def _rendered(turns: Column) -> Column:
-    def render(turn: Column) -> Column:
-        return F.concat(F.lit(OPEN), turn["role"], F.lit(SAY), F.array_join(turn["texts"], MORE), F.lit(CLOSE))
+    def render(turn: Column, number: Column) -> Column:
+        opening = _opening(turn, (number == 0) & F.isnotnull("open_role"))
+        closing = F.when((number == F.size(turns) - 1) & F.col("stays_open"), "").otherwise(CLOSE)
+        return F.concat(opening, F.array_join(turn["texts"], MORE), closing)
 
     return F.array_join(F.transform(turns, render), "")
 
@@ -61,64 +68,86 @@ def _loss_spans(turns: Column, trained_role: Column) -> Column:
         def close(state: Column) -> Column:
             return record(at=state["at"] + len(CLOSE) - len(MORE), spans=state["spans"])
 
-        opened = record(at=before["at"] + F.length(turn["role"]) + len(OPEN + SAY), spans=before["spans"])
+        opening = _opening(turn, (before["at"] == 0) & F.isnotnull("open_role"))
+        opened = record(at=before["at"] + F.length(opening), spans=before["spans"])
         return F.aggregate(turn["texts"], opened, add_text, close)
 
     start = record(at=F.lit(0), spans=F.array().cast("array<struct<start:int,length:int>>"))
     return F.aggregate(turns, start, add_turn)["spans"]
 
 
-def _pieces(rows: DataFrame, size: int) -> DataFrame:
-    """Each part's `rows`, at most `size` to a `piece`. A crowd of tied rows is sorted on disk, never held whole."""
-    in_order = Window.partitionBy("chat", "part").orderBy("row")
-    piece = F.call_function("div", F.row_number().over(in_order) - 1, F.lit(size))
-    is_last = F.lead(F.lit(False), default=True).over(in_order)
+def _whole(rows: DataFrame) -> DataFrame:
+    only_part = named(part=F.lit(0).cast("long"), open_role=F.lit(None).cast("string"), stays_open=F.lit(False))
+    gathered = rows.groupBy("chat").agg(F.collect_list("row").alias("rows"))
+    return gathered.select("*", *only_part, F.lit(True).alias("is_whole"))
+
+
+def _in_parts(rows: DataFrame, size: int) -> DataFrame:
+    """Each `size` rows of a conversation, by rank. No task sorts a whole conversation, even one of equal rows.
+
+    A part's first and last row are also shown to its neighbours, so each knows whether a turn runs across.
+    """
+    in_order = OrderedGroups(["chat"], ["row", "origin"])
+    ranked = in_order.numbered(rows.withColumn("origin", F.spark_partition_id()), "rank")
+    earlier, own, later = (F.call_function("div", F.col("rank") + step, F.lit(size)) for step in (-2, -1, 0))
+    role, is_own = F.col("row.role"), own == F.col("part")
+    before, after = (F.max(F.when(own == F.col("part") + step, role)) for step in (-1, 1))
+    first, last = (pick(role, F.when(is_own, F.col("rank"))) for pick in (F.min_by, F.max_by))
+    edges = named(open_role=F.when(before == first, first), stays_open=after.eqNullSafe(last))
     return (
-        rows.withColumns({"piece": piece, "is_last": is_last})
-        .groupBy("chat", "part", "piece")
-        .agg(*named(rows=F.collect_list("row"), is_whole_part=F.bool_or("is_last") & (F.col("piece") == 0)))
+        ranked.withColumn("part", F.explode(F.sequence(earlier, later)))
+        .groupBy("chat", "part")
+        .agg(F.collect_list(F.when(is_own, F.col("row"))).alias("rows"), *edges, F.lit(False).alias("is_whole"))
+        .where(F.size("rows") > 0)
     )
 
 
-def format_chats(rows: DataFrame, *, trained_role: str = "assistant", turns_per_part: int = 512) -> DataFrame:
-    """Format rows of `conv_id`, `turn`, `role` and `text`, with one shuffle of the texts.
+def format_chats(rows: DataFrame, *, trained_role: str = "assistant", rows_per_part: int = 512) -> DataFrame:
+    """Format rows of `conv_id`, `turn`, `role` and `text`. Turn numbers give the order and nothing else.
 
-    Returns `conv_id`, `part`, `piece`, `formatted`, `n_merged_turns`, `loss_spans` (`start` from 0 and `length`,
-    in code points, of each text of `trained_role`) and `is_whole`. A part covers `turns_per_part` turn numbers,
-    so an endless conversation is spread over many rows and tasks. Where tied or missing numbers give a part more
-    rows than that, it comes in pieces of so many. In order of part and piece they are the conversation's text;
-    a turn that runs on is opened again, so each can be read by itself. `is_whole` says that there is only one.
+    Returns `conv_id`, `part`, `formatted`, `n_merged_turns` (those that begin in it), `loss_spans` (`start` from 0
+    and `length`, in code points, of each text of `trained_role`), `open_role` and `is_whole`. A conversation of up to
+    `rows_per_part` rows is whole, and its texts are shuffled once. A longer one is spread over parts of so many rows.
+    Joined in order, the parts are exactly what it would be as a whole: a turn runs on from one into the next,
+    which then names its `open_role`.
 
     Null roles and texts count as empty. Rows are ordered by turn, nulls first, then by role and text;
     repeated rows all stay. Rows without `conv_id` form one conversation. Texts are never cut. Other columns
     are ignored, and an empty table gives no rows.
     """
-    part = F.greatest(F.call_function("div", F.col("turn").cast("long"), F.lit(turns_per_part)), F.lit(0))
     row = record(turn="turn", role=as_text("role"), text=as_text("text"))
-    rows = rows.select(*named(chat=F.struct("conv_id"), part=part, row=row))
-
-    with_first_part = F.explode(F.array(F.lit(0), "part")).alias("part")
-    of_several = rows.where(F.col("part") > 0).select("chat", with_first_part, F.lit(True).alias("has_others"))
-    parts = _pieces(rows, turns_per_part).join(of_several.distinct(), ["chat", "part"], "left")
+    rows = rows.select(*named(chat=F.struct("conv_id"), row=row))
+    lengths = rows.groupBy(F.xxhash64("chat").alias("long_chat")).count()
+    long = staged(lengths.where(F.col("count") > rows_per_part).select("long_chat"))
+    if long.isEmpty():
+        parts = _whole(rows)
+    else:
+        long, is_long = broadcast_if_few(long), F.xxhash64("chat") == F.col("long_chat")
+        parts = _whole(rows.join(long, is_long, "left_anti"))
+        parts = parts.unionByName(_in_parts(rows.join(long, is_long, "left_semi"), rows_per_part))
 
     def escaped(row: Column) -> Column:
         return record(role=escape(row["role"]), text=escape(row["text"]))
 
     def sample(turns: Column) -> Column:
         spans = _loss_spans(turns, escape(F.lit(trained_role)))
-        return record(formatted=_rendered(turns), n_merged_turns=F.size(turns), loss_spans=spans)
+        begun = F.size(turns) - F.isnotnull("open_role").cast("int")
+        return record(formatted=_rendered(turns), n_merged_turns=begun, loss_spans=spans)
 
     return parts.select(
         "chat.conv_id",
         "part",
-        "piece",
         F.inline(F.array(bind(_merged(F.transform(F.sort_array("rows"), escaped)), sample))),
-        (F.col("is_whole_part") & F.isnull("has_others")).alias("is_whole"),
+        "open_role",
+        "is_whole",
     )
 
 
-def parse_rows(formatted: ColumnLike) -> Column:
-    """The `role` and `text` of each row that went into a formatted text, in order."""
+def parse_rows(formatted: ColumnLike, open_role: ColumnLike | None = None) -> Column:
+    """The `role` and `text` of each row that went into a formatted text, in order. A part needs its `open_role`."""
+    if open_role is not None:
+        reopened = F.concat(F.lit(OPEN), escape(open_role), F.lit(SAY), F.substr(formatted, F.lit(len(MORE) + 1)))
+        formatted = F.when(F.isnull(open_role), column(formatted)).otherwise(reopened)
 
     def rows_of(halves: Column) -> Column:
         role = unescape(F.substr(halves[0], F.lit(len(OPEN) + 1)))

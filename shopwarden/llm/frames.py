@@ -17,6 +17,8 @@ from shopwarden.session import scratch_folder, stored, temporary_setting
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_BROADCAST_ROWS = 1_000_000
+
 _scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
 
 
@@ -42,6 +44,11 @@ def keeping_only_its_result(steps: Callable[..., DataFrame]) -> Callable[..., Da
     return run
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Stored rows of a few numbers each, to be broadcast if they are counted to be few, and else shuffled."""
+    return F.broadcast(rows) if rows.count() <= _BROADCAST_ROWS else rows
+
+
 def as_text(value: ColumnLike) -> Column:
     """A string that is empty for null. The cast is for columns of nothing but nulls, which files store untyped."""
     return F.coalesce(column(value).cast("string"), F.lit(""))

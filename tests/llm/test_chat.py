@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopwarden.llm.chat import format_chats, loss_texts, parse_rows
@@ -15,9 +16,10 @@ SCHEMA = "conv_id long, turn long, role string, text string"
 
 def read_back(chats) -> dict:
     """Per conversation, its (role, text) rows and the texts under its loss mask."""
-    parsed = chats.withColumns({"rows": parse_rows("formatted"), "loss": loss_texts("formatted", "loss_spans")})
+    parsed = chats.withColumn("rows", parse_rows("formatted", "open_role"))
+    parsed = parsed.withColumn("loss", loss_texts("formatted", "loss_spans"))
     found = {}
-    for part in sorted(records(parsed), key=lambda part: (part["part"], part["piece"])):
+    for part in sorted(records(parsed), key=lambda part: part["part"]):
         rows, loss = found.setdefault(part["conv_id"], ([], []))
         rows += [(row["role"], row["text"]) for row in part["rows"]]
         loss += part["loss"]
@@ -52,18 +54,18 @@ def test_any_roles_and_texts_come_back(spark):
 def test_an_endless_conversation_is_formatted_in_bounded_parts(spark):
     role = F.when(F.col("id") % 3 == 0, "user").otherwise("assistant")
     rows = spark.range(5000).select(F.lit(1), "id", role, F.col("id").cast("string"))
-    chats = format_chats(rows.toDF("conv_id", "turn", "role", "text"), turns_per_part=100)
+    chats = format_chats(rows.toDF("conv_id", "turn", "role", "text"), rows_per_part=100)
     assert tuples(chats, "part", "is_whole") == [(part, False) for part in range(50)]
     assert read_back(chats)[1][1] == [str(turn) for turn in range(5000) if turn % 3]
 
 
-def test_a_crowd_of_null_tied_or_repeated_turns_is_formatted_in_bounded_pieces(spark):
+def test_a_crowd_of_null_tied_or_repeated_turns_is_formatted_in_bounded_parts(spark):
     unnumbered = [(None, None, "user", f"{number:03d}") for number in range(250)]
     repeated = [(1, 0, "user", "go"), *[(1, 1, "assistant", "again")] * 230, (1, 1, "user", "stop")]
     full = [(2, 7, "user", f"{number:03d}") for number in range(100)]
-    chats = format_chats(spark.createDataFrame((unnumbered + repeated + full)[::-1], SCHEMA), turns_per_part=100)
-    sized = chats.withColumn("rows", F.size(parse_rows("formatted")))
-    assert tuples(sized, "conv_id", "piece", "rows", "is_whole") == [
+    chats = format_chats(spark.createDataFrame((unnumbered + repeated + full)[::-1], SCHEMA), rows_per_part=100)
+    sized = chats.withColumn("rows", F.size(parse_rows("formatted", "open_role")))
+    assert tuples(sized, "conv_id", "part", "rows", "is_whole") == [
         *[(1, 0, 100, False), (1, 1, 100, False), (1, 2, 32, False)],
         (2, 0, 100, True),
         *[(None, 0, 100, False), (None, 1, 100, False), (None, 2, 50, False)],
@@ -75,6 +77,27 @@ def test_a_crowd_of_null_tied_or_repeated_turns_is_formatted_in_bounded_pieces(s
     }
 
 
+def test_how_turns_are_numbered_changes_nothing(spark):
+    said = [("user", "a"), ("user", "b"), ("assistant", "c")]
+    numberings = [(0, 1, 2), (511, 512, 513), (1000, 2000, 3000), (-9, 0, 2**62)]
+    rows = [(n, turn, *row) for n, turns in enumerate(numberings) for turn, row in zip(turns, said, strict=True)]
+    chats = records(format_chats(spark.createDataFrame(rows, SCHEMA)).drop("conv_id"))
+    assert chats == [chats[0]] * len(numberings) and chats[0]["n_merged_turns"] == 2
+
+
+@pytest.mark.parametrize("rows_per_part", [1, 4])
+def test_parts_join_up_to_the_text_and_mask_of_the_whole(spark, many_slices, rows_per_part):
+    draw = random.Random(0)
+    roles = [role for _ in range(12) for role in [draw.choice(["user", "assistant", "<say>"])] * draw.randint(1, 9)]
+    rows = spark.createDataFrame([(1, 7 * n, role, f"<more>{n}") for n, role in enumerate(roles)], SCHEMA)
+    text, spans, turns = "", [], 0
+    for part in records(format_chats(rows, rows_per_part=rows_per_part).orderBy("part")):
+        spans += [{"start": len(text) + span["start"], "length": span["length"]} for span in part["loss_spans"]]
+        text, turns = text + part["formatted"], turns + part["n_merged_turns"]
+    (whole,) = records(format_chats(rows))
+    assert (text, spans, turns) == (whole["formatted"], whole["loss_spans"], whole["n_merged_turns"])
+
+
 def test_odd_rows(spark):
     long_text = "<" + "\\" * 300_000 + "say>"
     rows = [
