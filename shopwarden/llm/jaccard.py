@@ -1,15 +1,19 @@
 """Exact groups of near-duplicate documents, by the Jaccard similarity of their word shingles.
 
 Documents with equal sets are joined as one. Sets meet under their prefix signatures, and only those that meet
-are compared. A bucket is never paired out: its sets are first verified against one leader, which connects
-a crowd of near copies at linear cost, and then only against sets of other components that their sizes and
-prefix positions still allow. Links inside a component are skipped, since they cannot change it.
+are compared. A bucket's sets are first verified against one leader, which connects a crowd of near copies at
+linear cost, and then only against sets of other components. Links inside a component cannot change it.
+
+Form letters share most signatures without being near copies. So two sets become a pair, and fetch their texts, only
+if their sizes, prefix positions and parity bitmaps (Sandes, Teodoro and Melo, 2020) all allow the overlap needed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +30,20 @@ from shopwarden.llm.shingles import RarityOrder
 from shopwarden.operators.components import connected_components
 from shopwarden.operators.joins import skew_join
 
+_BITMAP_WORDS = 32
+
 
 def _identity() -> Column:
     """What tells rows apart, in the order in which they are preferred: by ID, null last, then by text."""
     return record(unnamed=F.col("doc_id").isNull(), doc_id="doc_id", version=F.xxhash64("text"))
 
 
+def _versions(docs: DataFrame, text: str = "text") -> DataFrame:
+    """One text of each row, under the row's identity and a mark for whether it is an earlier text."""
+    doc = _identity().withField("is_earlier", F.lit(text != "text"))
+    return docs.select(*named(doc=doc, text=F.col(text).cast("string")))
+
+
 def _lists(arrays: list[np.ndarray], kind: type) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(list(map(len, arrays))), np.concatenate(arrays).astype(kind))
 
@@ -83,6 +95,34 @@ def _verified(pairs: DataFrame, texts: DataFrame, order: Broadcast, threshold: F
     return map_portions(pairs, verify, "node long, other long")
 
 
+def _bitmaps(texts: DataFrame, order: Broadcast) -> DataFrame:
+    """Each `node` with a `sketch`: its set's `size`, and `bits` of which each token flips one."""
+    n_bits = 64 * _BITMAP_WORDS
+
+    def flip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = list(order.value.token_sets(batch["text"]))
+            flips = (np.bincount(tokens.view(np.int64) % n_bits, minlength=n_bits) for tokens in sets)
+            bits = _lists([np.packbits(counts % 2).view(np.int64) for counts in flips], np.int64)
+            yield pa.RecordBatch.from_pydict({"node": batch["node"], "size": list(map(len, sets)), "bits": bits})
+
+    bitmaps = map_portions(texts, flip, "node long, size long, bits array<long>")
+    return staged(bitmaps.select("node", F.struct("size", "bits").alias("sketch")))
+
+
+def _may_overlap(one: str, other: str, threshold: Fraction) -> Column:
+    """Each bit in which two sketches differ stands for a token that only one of the sets has."""
+    top, bottom = threshold.as_integer_ratio()
+    differing = reduce(add, [F.expr(f"bit_count({one}.bits[{n}] ^ {other}.bits[{n}])") for n in range(_BITMAP_WORDS)])
+    return differing * (bottom + top) <= (F.col(one)["size"] + F.col(other)["size"]) * (bottom - top)
+
+
+def _plausible(pairs: DataFrame, bitmaps: DataFrame, threshold: Fraction) -> DataFrame:
+    for end in ("node", "other"):
+        pairs = skew_join(pairs, bitmaps.toDF(end, f"{end}_sketch"), [end], "inner")
+    return pairs.where(_may_overlap("node_sketch", "other_sketch", threshold)).select("node", "other")
+
+
 def _can_be_smaller() -> Column:
     """Only an entry that reaches its own size can stand for the smaller set of a pair."""
     return F.col("size") <= F.col("reach")
@@ -120,18 +160,26 @@ def _pairs_with_leaders(entries: DataFrame) -> DataFrame:
     return _each_pair_once(led.where((F.col("node") != F.col("leader.node")) & _in_reach("leader")), "leader.node")
 
 
-def _pairs_across_components(entries: DataFrame) -> DataFrame:
-    """All candidates whose components differ. An entry meets a component's sets only at sizes that are in reach."""
+def _pairs_across_components(entries: DataFrame, bitmaps: DataFrame, threshold: Fraction) -> DataFrame:
+    """All candidates whose components differ. An entry meets a component's sets only at sizes that are in reach.
+
+    The bitmaps are part of both joins' conditions, so sets that they rule out never become a row.
+    """
+    is_mixed = (F.min("component") < F.max("component")).alias("is_mixed")
+    mixed = entries.groupBy("signature").agg(is_mixed).where("is_mixed")
+    entries = staged(skew_join(entries, mixed, ["signature"], "left_semi").join(bitmaps, "node"))
     key = ["signature", "component", "size"]
     smaller = entries.where(_can_be_smaller())
-    cells = smaller.groupBy(*key).agg(F.max("reach").alias("reach"))
-    cells = cells.select("signature", F.struct("component", "size", "reach").alias("cell"))
+    cells = smaller.groupBy(*key).agg(*named(reach=F.max("reach"), only=F.when(F.count("*") == 1, F.first("sketch"))))
+    cells = cells.select("signature", "only", F.struct("component", "size", "reach").alias("cell"))
     hits = (
         skew_join(entries, cells, ["signature"], "inner")
         .where((F.col("component") != F.col("cell.component")) & _meets_smaller("cell"))
-        .select("signature", "cell.component", "cell.size", F.struct("node", "size", "reach").alias("larger"))
+        .where(F.isnull("only") | _may_overlap("sketch", "only", threshold))
+        .select("signature", "cell.component", "cell.size", F.struct("node", "size", "reach", "sketch").alias("larger"))
     )
-    return _each_pair_once(skew_join(hits, smaller, key, "inner").where(_in_reach("larger")), "larger.node")
+    met = skew_join(hits, smaller, key, "inner").where(_in_reach("larger"))
+    return _each_pair_once(met.where(_may_overlap("sketch", "larger.sketch", threshold)), "larger.node")
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -140,11 +188,10 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 @keeping_only_its_result
 def _grouped(docs: DataFrame, width: int, similarity: float) -> DataFrame:
-    """Each row's `doc` and set `size`, the `first` document of its component, and the component's `members`."""
+    """Each version's `doc` and set `size`, the `first` document of its component, and the component's `members`."""
     threshold = Fraction(similarity).limit_denominator(10_000)
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be at least 1, and similarity above 0 and at most 1")
-    docs = docs.select(_identity().alias("doc"), F.col("text").cast("string"))
     order = docs.sparkSession.sparkContext.broadcast(RarityOrder.fit(docs, width))
     signed = staged(_signed(docs, order, threshold))
     of_any = [F.first(name).alias(name) for name in ("size", "signatures", "lacking")]
@@ -155,12 +202,13 @@ def _grouped(docs: DataFrame, width: int, similarity: float) -> DataFrame:
     wanted = sets.select("node", "doc").join(entries.select("node").distinct(), "node")
     texts = staged(docs.join(wanted.hint("shuffle_hash"), "doc").dropDuplicates(["doc"]).select("node", "text"))
 
-    links = staged(_verified(_pairs_with_leaders(entries), texts, order, threshold))
-    components = staged(connected_components(links))
-    others = _pairs_across_components(staged(_with_component(entries, components)))
+    bitmaps = _bitmaps(texts, order)
+    links = staged(_verified(_plausible(_pairs_with_leaders(entries), bitmaps, threshold), texts, order, threshold))
+    components = staged(connected_components(links, staged))
+    others = _pairs_across_components(staged(_with_component(entries, components)), bitmaps, threshold)
     bridges = staged(_verified(others, texts, order, threshold))
     if not bridges.isEmpty():
-        components = connected_components(bridges.union(components))
+        components = connected_components(bridges.union(components), staged)
 
     sets = staged(_with_component(sets.select("digest", "node", "doc", "copies"), components))
     groups = sets.groupBy("component").agg(*named(first=F.min("doc"), members=F.sum("copies")))
@@ -181,17 +229,26 @@ def jaccard_groups(docs: DataFrame, *, width: int = 5, similarity: float = 0.8)
     A row without ID links like any other, and names its component only if no member has an ID. Other columns
     are ignored, and an empty table gives no rows.
     """
-    return _grouped(docs, width, similarity).select(
+    return _grouped(_versions(docs), width, similarity).select(
         "doc.doc_id", *named(n_shingles="size", component_id="first.doc_id", component_size="members")
     )
 
 
-def drop_near_duplicates(docs: DataFrame, *, width: int = 5, similarity: float = 0.8) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, *, width: int = 5, similarity: float = 0.8, earlier: DataFrame | None = None
+) -> DataFrame:
     """Keep one row, with all its columns, of each of `jaccard_groups`' components: that with the least ID.
 
+    `earlier` may give rows, by `doc_id` and `text`, one `earlier_text` that they had before some cleaning. Those are
+    linked too, and a row stays only if it comes first wherever one of its texts is. So a near copy still goes
+    after it has been stripped of what it shared with its original.
+
     Of a repeated row one stays. Rows without words all stay, unless they are repeated.
     """
-    firsts = _grouped(docs, width, similarity).where(F.col("doc") == F.col("first"))
-    firsts = staged(firsts.groupBy("doc").agg(F.count("*").alias("rows")))
+    versions = _versions(docs) if earlier is None else _versions(docs).union(_versions(earlier, "earlier_text"))
+    doc, first = (F.col(name).dropFields("is_earlier") for name in ("doc", "first"))
+    standing = named(stays=F.bool_and(doc == first), rows=F.count_if(~F.col("doc.is_earlier")))
+    firsts = _grouped(versions, width, similarity).groupBy(doc.alias("own")).agg(*standing)
+    firsts = staged(firsts.where("stays").select(F.col("own").alias("doc"), "rows"))
     kept = packed(docs, doc=_identity()).join(firsts.hint("shuffle_hash"), "doc")
     return unpacked(kept if firsts.where(F.col("rows") > 1).isEmpty() else kept.dropDuplicates(["doc"]))

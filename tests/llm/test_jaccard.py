@@ -16,6 +16,7 @@ from shopwarden.llm.jaccard import drop_near_duplicates, jaccard_groups
 from shopwarden.llm.prefixes import signatures
 from shopwarden.llm.queries import near_duplicate_groups
 from shopwarden.llm.shingles import FREQUENT_LEVEL, LEVEL_SHIFT, VERY_FREQUENT_LEVEL
+from shopwarden.session import stored
 from tests.llm.support import documents, edited, least_connected, made_up_words, with_clashing_columns, words_of
 from tests.support import keyed, tuples
 
@@ -81,14 +82,37 @@ def test_the_corpus_has_the_groups_of_all_pairs(spark, small_data):
     assert found == all_pairs_groups(texts, 3, Fraction(9, 10))
 
 
-def test_a_crowd_of_near_copies_is_verified_at_linear_cost(spark, monkeypatch):
-    verified, verify = [], jaccard._verified
+@pytest.fixture
+def verified(monkeypatch) -> list[int]:
+    """How many pairs fetch their texts in each round."""
+    counts, verify = [], jaccard._verified
 
     def counting(pairs, *rest):
-        verified.append(pairs.count())
+        pairs = stored(pairs)
+        counts.append(pairs.count())
         return verify(pairs, *rest)
 
     monkeypatch.setattr(jaccard, "_verified", counting)
+    return counts
+
+
+@pytest.mark.parametrize("count", [500, 2000])
+def test_form_letters_fetch_their_texts_about_once_per_link(spark, verified, count):
+    draw = random.Random(0)
+    words, blanks = made_up_words(draw, 300), {15 * blank + 7: blank for blank in range(20)}
+    choices = [draw.getrandbits(20) for _ in range(count)]
+    letters = [
+        " ".join(f"{word}{chosen >> blanks[at] & 1}" if at in blanks else word for at, word in enumerate(words))
+        for chosen in choices
+    ]
+    # Each blank that differs changes three of the 298 shingles, so five may differ.
+    links = [(a, b) for a, b in combinations(range(count), 2) if (choices[a] ^ choices[b]).bit_count() <= 5]
+    found = jaccard_groups(documents(spark, enumerate(letters)), width=3, similarity=0.9)
+    assert keyed(found, "doc_id", "component_id") == least_connected(range(count), links)
+    assert sum(verified) < 2 * (count + len(links))
+
+
+def test_a_crowd_of_near_copies_is_verified_at_linear_cost(spark, verified):
     draw = random.Random(0)
     original = made_up_words(draw, 200)
     texts = [" ".join([*original[: n % 200], f"variant{n}", *original[n % 200 :]]) for n in range(3000)]
