@@ -34,12 +34,18 @@ class BlockedBloomFilter:
     n_blocks: int
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, bits_per_key: int, max_bytes: int) -> BlockedBloomFilter:
-        """A filter of at most `max_bytes`. More keys than fit raise its false positives; it never misses a key."""
+    def of(
+        cls, rows: DataFrame, key: str, bits_per_key: int, max_bytes: int, *, few_repeats: bool = False
+    ) -> BlockedBloomFilter:
+        """A filter of at most `max_bytes`. More keys than fit raise its false positives; it never misses a key.
+
+        With `few_repeats` no key is hot, so the keys are shuffled instead of each task's nearly empty blocks.
+        """
         wanted = math.ceil(rows.count() * bits_per_key / 8 / BLOCK_BYTES)
         n_blocks = max(1, min(wanted, max_bytes // BLOCK_BYTES))
         one = F.lit(1).cast("long")
         words = [F.bit_or(F.call_function("shiftleft", one, _bit(key, n))).alias(name) for n, name in enumerate(WORDS)]
+        rows = rows.repartition(_block(key, n_blocks)) if few_repeats else rows
         return cls(staged(rows.groupBy(_block(key, n_blocks).alias("block")).agg(*words)), n_blocks)
 
     def probe(self, rows: DataFrame, key: str, into: str) -> DataFrame:

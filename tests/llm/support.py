@@ -56,13 +56,13 @@ def edited(draw: random.Random, items: Sequence, edits: int, alphabet: Sequence)
 
 
 def levenshtein(first: str, second: str) -> int:
-    above = list(range(len(second) + 1))
-    for row, left in enumerate(first, start=1):
-        current = [row]
-        for at, right in enumerate(second):
-            current.append(min(above[at] + (left != right), above[at + 1] + 1, current[at] + 1))
-        above = current
-    return above[-1]
+    """The full table, a row at a time."""
+    letters, above = np.array(list(map(ord, second)), int), np.arange(len(second) + 1)
+    steps = above
+    for row, letter in enumerate(first, start=1):
+        from_above = np.concatenate([[row], np.minimum(above[:-1] + (letters != ord(letter)), above[1:] + 1)])
+        above = np.minimum.accumulate(from_above - steps) + steps
+    return int(above[-1])
 
 
 def least_connected(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dict:

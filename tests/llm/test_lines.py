@@ -3,88 +3,140 @@
 from __future__ import annotations
 
 import random
+import string
 from itertools import combinations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from shopwarden.llm import edit_join as joining
-from shopwarden.llm import relative_join
-from shopwarden.llm.edit_distance import banded_distance, is_within, may_be_within, parity_sketch
+from shopwarden.llm import crowds, edit_join
+from shopwarden.llm.edit_distance import banded_distance, wordwise_distance
 from shopwarden.llm.lines import dedup_lines
-from tests.llm.support import CLASHING, documents, edited, least_connected, levenshtein, with_clashing_columns
+from shopwarden.llm.queries import deduplicated_lines
+from shopwarden.llm.segments import Partition, Tolerance
+from shopwarden.session import stored
+from tests.llm.support import (
+    CLASHING,
+    document_table,
+    documents,
+    edited,
+    least_connected,
+    levenshtein,
+    with_clashing_columns,
+)
 from tests.support import columns, executed_plan, keyed, tuples
 
+# All lines, and their corrupted copies, are made up for the tests.
 LINE = "Subscribe to our newsletter for weekly offers"
+LETTERS = string.ascii_lowercase + "    é"
 
 
-def near_pairs(lines: list[str], edits: int) -> list[tuple[str, str]]:
-    return [(a, b) for a, b in combinations(lines, 2) if abs(len(a) - len(b)) <= edits and levenshtein(a, b) <= edits]
+def random_line(draw: random.Random, length: int, letters: str = LETTERS) -> str:
+    return "".join(draw.choices(letters, k=length))
 
 
-@pytest.mark.parametrize("limit", [0, 1, 2, 5, 30])
-def test_banded_distance_equals_the_full_table(spark, limit):
-    draw = random.Random(limit)
-    firsts = ["".join(draw.choices("abé😀\r", k=draw.choice([0, 1, 3, 10, 90]))) for _ in range(400)]
-    seconds = ["".join(edited(draw, first, draw.randint(0, 2 * limit + 2), "abé😀")) for first in firsts]
-    passes = may_be_within(parity_sketch("first"), parity_sketch("second"), limit)
-    found = columns(spark, first=firsts, second=seconds).withColumns(
-        {"distance": banded_distance("first", "second", limit), "passes": passes}
-    )
-    for first, second, distance, passed in tuples(found):
-        assert distance == min(levenshtein(first, second), limit + 1)
-        assert passed or distance > limit
+def line_table(spark, lines: list[str]):
+    rows = columns(spark, line_id=list(range(len(lines))), line=lines).repartition(4)
+    return stored(rows.withColumns({"length": F.length("line"), "copies": F.lit(1).cast("long")}))
 
 
-def test_long_shared_ends_change_no_distance(spark):
-    pairs = list(combinations(["", "a", "é😀", "abab", "xbé😀", "😀😀b"], 2))
-    firsts, seconds = ([f"{LINE * 50}{middle}{LINE * 50}" for middle in side] for side in zip(*pairs, strict=True))
-    rows = columns(spark, n=list(range(len(pairs))), first=firsts, second=seconds)
-    found = keyed(rows.select("n", is_within("first", "second", F.lit(2)).alias("near")), "n", "near")
-    assert found == {n: levenshtein(*pair) <= 2 for n, pair in enumerate(pairs)}
+def near_pairs(lines: list[str], edits: int, percent: int) -> list[tuple[int, int]]:
+    pairs = []
+    for (a, first), (b, second) in combinations(enumerate(lines), 2):
+        allowed = max(edits, max(len(first), len(second)) * percent // 100)
+        if abs(len(first) - len(second)) <= allowed and levenshtein(first, second) <= allowed:
+            pairs.append((a, b))
+    return pairs
 
 
-@pytest.mark.parametrize(("edits", "crowd"), [(1, 2), (2, 4), (3, 256)])
-def test_the_join_finds_exactly_the_near_pairs(spark, edits, crowd):
-    draw = random.Random(edits)
-    bases = ["".join(draw.choices("abcé", k=length)) for length in (8, 13, 30)]
-    variants = {"".join(edited(draw, base, draw.randint(0, 5), "abcé")) for base in bases for _ in range(70)}
-    lines = sorted(line for line in variants if len(line) > edits)
-    found = joining.edit_join(columns(spark, line_id=list(range(len(lines))), line=lines), edits, crowd)
-    assert sorted((lines[min(pair)], lines[max(pair)]) for pair in tuples(found)) == near_pairs(lines, edits)
+def groups_of(spark, lines: list[str], tolerance: Tolerance, crowd: int = edit_join.DEFAULT_CROWD) -> dict:
+    found = edit_join.near_line_groups(line_table(spark, lines), tolerance, crowd)
+    return least_connected(range(len(lines)), keyed(found, "line_id", "component").items())
 
 
-def test_lines_that_share_boilerplate_are_not_all_paired(spark, monkeypatch):
-    met, pair = [], joining._pairs
+def test_banded_distance_equals_the_full_table_at_any_limit(spark):
+    draw, rows = random.Random(0), []
+    for limit in [0, 1, 2, 5, 30, 61, 62, 123, 124, 300] * 60:
+        first = random_line(draw, draw.choice([0, 1, 3, 10, 62, 90, 3 * limit]), "ab é😀\r\n.\\[")
+        rows.append((first, "".join(edited(draw, first, draw.randint(0, 3 * limit + 2), "axyz😁")), limit))
+    pair = ("first", "second", "allowed")
+    found = columns(spark, **dict(zip(pair, zip(*rows, strict=True), strict=True))).repartition(4)
+    found = found.withColumns({"distance": banded_distance(*pair), "bound": wordwise_distance(*pair)})
+    for first, second, limit, distance, bound in tuples(found):
+        assert distance == min(levenshtein(first, second), limit + 1) <= bound <= limit + 1
 
-    def counting(entries, edits):
-        sides = F.count("shorter_by") * F.count_if(F.isnull("shorter_by"))
-        met.append(sum(size for _, size in tuples(entries.groupBy("bucket").agg(sides))))
-        return pair(entries, edits)
 
-    monkeypatch.setattr(joining, "_pairs", counting)
+def test_long_lines_with_few_edits_need_only_a_narrow_band(spark):
+    # Were the whole allowed band scanned, the last pair would take minutes.
     draw = random.Random(0)
-    codes = ["".join(draw.choices("0123456789abcdef", k=16)) for _ in range(3000)]
-    lines = [f"{LINE}, {LINE}: {code}." for code in [*codes, codes[0][2:]]]
-    assert tuples(joining.edit_join(columns(spark, line_id=list(range(3001)), line=lines), 2)) == [(0, 3000)]
-    assert sum(met) < 20 * len(lines)
+    middles = list(combinations(["", "a", "é😀", "abab", "xbé😀", "😀😀b"], 2))
+    pairs = [[f"{LINE * 50}{middle}{LINE * 50}" for middle in pair] for pair in middles]
+    pairs += [(f"X{line}X", f"{line}Y") for line in (random_line(draw, 80_000), random_line(draw, 300_000))]
+    firsts, seconds = zip(*pairs, strict=True)
+    rows = columns(spark, n=list(range(len(pairs))), first=firsts, second=seconds).repartition(2)
+    found = rows.select("n", banded_distance("first", "second", "length(first) div 20").alias("edits"))
+    assert tuples(found) == list(enumerate([*[levenshtein(*pair) for pair in middles], 2, 2]))
+
+
+@pytest.mark.parametrize(("edits", "percent", "crowd"), [(2, 5, 1), (2, 5, 4), (1, 0, 3), (3, 20, 1000)])
+def test_groups_equal_those_of_all_pairs_with_chains_and_crowds(spark, monkeypatch, edits, percent, crowd):
+    monkeypatch.setattr(crowds, "_TILE_LINES", 5)
+    monkeypatch.setattr(crowds, "_SLICE_LINES", 30)
+    draw, lines = random.Random(crowd), set()
+    for length, count in [(20, 50), (38, 40), (59, 40), (130, 30), (290, 20), (640, 10), (1500, 6)]:
+        family = [(draw.choice(["", LINE]) + random_line(draw, length, draw.choice(["ab c", LETTERS])))[:length]]
+        while len(family) < count:
+            changes = draw.randint(1, 2 * max(edits, length * percent // 100) + 1)
+            family.append("".join(edited(draw, draw.choice([family[0], draw.choice(family)]), changes, LETTERS)))
+        lines.update(family)
+    lines = sorted(lines)
+    expected = least_connected(range(len(lines)), near_pairs(lines, edits, percent))
+    assert groups_of(spark, lines, Tolerance(edits, percent), crowd) == expected
+    assert 10 < len(set(expected.values())) < len(lines) - 30
+
+
+@pytest.mark.parametrize(
+    ("tolerance", "start", "own_length"),
+    [(Tolerance(2, 5), LINE[:40], 260), (Tolerance(2, 0), f"{LINE}, {LINE}: ", 16)],
+    ids=["long lines", "short codes"],
+)
+def test_lines_that_share_boilerplate_are_cut_again_and_not_all_paired(spark, tolerance, start, own_length):
+    draw = random.Random(0)
+    lines = [f"{start}{random_line(draw, own_length, '0123456789abcdef')}." for _ in range(3000)]
+    lines.append(start + lines[0][len(start) + 2 :])
+    pairs, unsettled = edit_join._cut_again_and_again(line_table(spark, lines), tolerance, edit_join.DEFAULT_CROWD)
+    assert (0, 3000) in tuples(pairs) and pairs.count() < 20 * len(lines) and unsettled.isEmpty()
+
+
+def test_most_probes_never_leave_their_task(spark):
+    draw, partition = random.Random(0), Partition(Tolerance(2, 5))
+    lines = line_table(spark, [random_line(draw, draw.randint(20, 900)) for _ in range(500)])
+    index, probes = partition.segments(lines), partition.probes(lines)
+    assert tuples(probes.where("is_own").drop("is_own")) == tuples(index)
+    assert edit_join._likely(probes, index, index.limit(0)).count() < 0.03 * probes.count()
+
+
+def test_a_crowd_of_near_copies_is_linked_through_its_leader(spark, monkeypatch):
+    outside, bridge = [], crowds.bridges
 
+    def counting(members, families, tolerance):
+        outside.append(members.join(families, "line_id", "left_anti").count())
+        return bridge(members, families, tolerance)
 
-def test_a_crowd_of_near_copies_is_linked_at_linear_cost(spark):
+    monkeypatch.setattr(edit_join, "bridges", counting)
     lines = [LINE[:at] + chr(0x4E00 + variant) + LINE[at + 1 :] for at in range(len(LINE)) for variant in range(60)]
     crowd, draw = len(lines), random.Random(0)
     lines += [f"{LINE[:at]}{draw.getrandbits(60):015x}{LINE[at + 15 :]}" for at in range(30) for _ in range(40)]
     lines.append(lines[-1][:-2])
-    links = tuples(joining.edit_join(columns(spark, line_id=list(range(len(lines))), line=lines), 2, spanning=True))
-    least = least_connected(range(len(lines)), links)
+    least = groups_of(spark, lines, Tolerance(2, 5))
     assert list(least.values()) == [*[0] * crowd, *range(crowd, len(lines) - 1), len(lines) - 2]
-    assert len(links) < 10 * len(lines)
+    assert outside == [0]
 
 
-@pytest.mark.parametrize("crowd", [2, 256])
-def test_only_the_first_line_of_each_class_stays(spark, crowd):
+def test_only_the_first_line_of_each_class_stays(spark, tmp_path):
     draw = random.Random(1)
-    bases = ["".join(draw.choices("ab cé", k=length)) + "." for length in (3, 19, 20, 21, 26, 40, 41)]
+    bases = [random_line(draw, length, "ab cé") + "." for length in (3, 19, 20, 21, 26, 40, 41)]
     texts = {
         doc_id: ["".join(edited(draw, draw.choice(bases), draw.choice([0, 2, 6]), "xyz")) for _ in range(4)]
         for doc_id in range(-5, 45)
@@ -93,21 +145,23 @@ def test_only_the_first_line_of_each_class_stays(spark, crowd):
     for doc_id, lines in texts.items():
         for number, line in enumerate(lines):
             first_place.setdefault(line, (doc_id, number))
-    links = near_pairs([line for line in first_place if len(line) >= 20], 2)
-    staying = set(least_connected(first_place.values(), [map(first_place.get, link) for link in links]).values())
+    long = [line for line in first_place if len(line) >= 20]
+    links = [(first_place[long[a]], first_place[long[b]]) for a, b in near_pairs(long, 2, 5)]
+    staying = set(least_connected(first_place.values(), links).values())
     expected = {
         doc_id: "\n".join(line for n, line in enumerate(lines) if (doc_id, n) in staying or not line.strip())
         for doc_id, lines in texts.items()
     }
-    docs = documents(spark, [(doc_id, "\n".join(lines)) for doc_id, lines in texts.items()])
-    result = dedup_lines(docs, crowd=crowd)
+    rows = [{"doc_id": doc_id, "text": "\n".join(lines)} for doc_id, lines in texts.items()]
+    pq.write_table(document_table(rows), tmp_path / "documents.parquet")
+    result = deduplicated_lines(spark, str(tmp_path))
     assert links and keyed(result, "doc_id", "text") == expected
     assert not any(name in executed_plan(result) for name in ("Python", "Arrow", "Cartesian", "NestedLoop"))
 
 
 def test_the_edits_allowed_grow_with_the_length(spark, monkeypatch):
     # Made up: random lines, each with a copy corrupted up to the limit or just past it, half with a shared start.
-    monkeypatch.setattr(relative_join, "_PASS_CHARACTERS", 40_000)
+    monkeypatch.setattr(edit_join, "_SMALLEST_PASS", 40_000)
     draw, pairs = random.Random(2), []
     for length in [*range(55, 64), 79, 80, 81, 100, 108, 146, 198, 268, 362, 480, 700]:
         for excess in (0, 1):
