@@ -29,9 +29,13 @@ from shopwarden.llm.prefixes import signatures
 from shopwarden.llm.shingles import RarityOrder
 from shopwarden.operators.components import connected_components
 from shopwarden.operators.joins import skew_join
+from shopwarden.sources.tables import union_all
 
 _BITMAP_WORDS = 32
 
+# In a bucket with more components than this, bitmaps are compared before pairs are made, and not just afterwards.
+_FEW_COMPONENTS = 8
+
 
 def _identity() -> Column:
     """What tells rows apart, in the order in which they are preferred: by ID, null last, then by text."""
@@ -111,10 +115,11 @@ def _bitmaps(texts: DataFrame, order: Broadcast) -> DataFrame:
 
 
 def _may_overlap(one: str, other: str, threshold: Fraction) -> Column:
-    """Each bit in which two sketches differ stands for a token that only one of the sets has."""
+    """Each bit in which two sketches differ stands for a token that only one of the sets has. True without."""
     top, bottom = threshold.as_integer_ratio()
     differing = reduce(add, [F.expr(f"bit_count({one}.bits[{n}] ^ {other}.bits[{n}])") for n in range(_BITMAP_WORDS)])
-    return differing * (bottom + top) <= (F.col(one)["size"] + F.col(other)["size"]) * (bottom - top)
+    sizes = F.col(one)["size"] + F.col(other)["size"]
+    return F.isnull(sizes) | (differing * (bottom + top) <= sizes * (bottom - top))
 
 
 def _plausible(pairs: DataFrame, bitmaps: DataFrame, threshold: Fraction) -> DataFrame:
@@ -163,11 +168,12 @@ def _pairs_with_leaders(entries: DataFrame) -> DataFrame:
 def _pairs_across_components(entries: DataFrame, bitmaps: DataFrame, threshold: Fraction) -> DataFrame:
     """All candidates whose components differ. An entry meets a component's sets only at sizes that are in reach.
 
-    The bitmaps are part of both joins' conditions, so sets that they rule out never become a row.
+    In crowded buckets the bitmaps are part of both joins' conditions, so sets that they rule out never become a row.
     """
-    is_mixed = (F.min("component") < F.max("component")).alias("is_mixed")
-    mixed = entries.groupBy("signature").agg(is_mixed).where("is_mixed")
-    entries = staged(skew_join(entries, mixed, ["signature"], "left_semi").join(bitmaps, "node"))
+    mixed = entries.groupBy("signature").agg(F.count_distinct("component").alias("components")).where("components > 1")
+    entries = staged(skew_join(entries, mixed, ["signature"], "inner"))
+    is_crowded = F.col("components") > _FEW_COMPONENTS
+    entries = union_all(entries.where(~is_crowded), staged(entries.where(is_crowded).join(bitmaps, "node")))
     key = ["signature", "component", "size"]
     smaller = entries.where(_can_be_smaller())
     cells = smaller.groupBy(*key).agg(*named(reach=F.max("reach"), only=F.when(F.count("*") == 1, F.first("sketch"))))
@@ -175,7 +181,7 @@ def _pairs_across_components(entries: DataFrame, bitmaps: DataFrame, threshold:
     hits = (
         skew_join(entries, cells, ["signature"], "inner")
         .where((F.col("component") != F.col("cell.component")) & _meets_smaller("cell"))
-        .where(F.isnull("only") | _may_overlap("sketch", "only", threshold))
+        .where(_may_overlap("sketch", "only", threshold))
         .select("signature", "cell.component", "cell.size", F.struct("node", "size", "reach", "sketch").alias("larger"))
     )
     met = skew_join(hits, smaller, key, "inner").where(_in_reach("larger"))
@@ -206,7 +212,7 @@ def _grouped(docs: DataFrame, width: int, similarity: float) -> DataFrame:
     links = staged(_verified(_plausible(_pairs_with_leaders(entries), bitmaps, threshold), texts, order, threshold))
     components = staged(connected_components(links, staged))
     others = _pairs_across_components(staged(_with_component(entries, components)), bitmaps, threshold)
-    bridges = staged(_verified(others, texts, order, threshold))
+    bridges = staged(_verified(_plausible(others, bitmaps, threshold), texts, order, threshold))
     if not bridges.isEmpty():
         components = connected_components(bridges.union(components), staged)
 
