@@ -65,10 +65,9 @@ class Intake:
     def _retry(self, match: Match) -> None:
         """Let the events arrive again that were rejected for want of a ledger row which is there now."""
         folders.make_folder(self.spark, self._retried.path(self.state_dir))
-        if folders.exists(self.spark, self._matched.path(self.state_dir)):
-            found = match(self._waiting().drop("outcome")).where(~is_waiting())
-            if not found.isEmpty():
-                append(found, self.state_dir, self._retried)
+        waiting = self._waiting().drop("outcome")
+        if not waiting.isEmpty() and not (found := match(waiting).where(~is_waiting())).isEmpty():
+            append(found, self.state_dir, self._retried)
 
     def follow(self, feed: Feed, events: DataFrame, match: Match, tally: Callable[..., DataStreamWriter]) -> Relay:
         """Start matching the streamed `events`, and the writer that `tally` makes of the stream of applied ones.
