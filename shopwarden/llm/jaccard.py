@@ -31,10 +31,11 @@ from shopwarden.operators.components import connected_components
 from shopwarden.operators.joins import skew_join
 from shopwarden.sources.tables import union_all
 
-_BITMAP_WORDS = 32
+_BITMAP_WORDS = 16
 
 # In a bucket with more components than this, bitmaps are compared before pairs are made, and not just afterwards.
-_FEW_COMPONENTS = 8
+# Below it, the pairs take less room than a bitmap on every entry would.
+_FEW_COMPONENTS = 64
 
 
 def _identity() -> Column:
@@ -125,7 +126,7 @@ def _may_overlap(one: str, other: str, threshold: Fraction) -> Column:
 def _plausible(pairs: DataFrame, bitmaps: DataFrame, threshold: Fraction) -> DataFrame:
     for end in ("node", "other"):
         pairs = skew_join(pairs, bitmaps.toDF(end, f"{end}_sketch"), [end], "inner")
-    return pairs.where(_may_overlap("node_sketch", "other_sketch", threshold)).select("node", "other")
+    return staged(pairs.where(_may_overlap("node_sketch", "other_sketch", threshold)).select("node", "other"))
 
 
 def _can_be_smaller() -> Column:
@@ -192,6 +193,21 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return skew_join(rows, components, ["node"]).withColumn("component", F.coalesce("component", "node"))
 
 
+@keeping_only_its_result
+def _indexed(docs: DataFrame, order: Broadcast, threshold: Fraction) -> DataFrame:
+    """Three kinds of rows: every `doc`, every distinct set, and the entries that have a possible partner.
+
+    The signatures take more room than the texts, and are gone before any text is fetched.
+    """
+    signed = staged(_signed(docs, order, threshold))
+    of_any = [F.first(name).alias(name) for name in ("size", "signatures", "lacking")]
+    sets = signed.where(F.col("size") > 0).groupBy("digest").agg(*named(doc=F.min("doc"), copies=F.count("*")), *of_any)
+    sets = staged(sets.withColumn("node", F.monotonically_increasing_id()))
+    kinds = {"doc": signed, "set": sets, "entry": _with_possible_partner(_shared_entries(sets, threshold))}
+    rows = union_all(*[some.withColumn("kind", F.lit(kind)) for kind, some in kinds.items()])
+    return rows.drop("signatures", "lacking")
+
+
 @keeping_only_its_result
 def _grouped(docs: DataFrame, width: int, similarity: float) -> DataFrame:
     """Each version's `doc` and set `size`, the `first` document of its component, and the component's `members`."""
@@ -199,12 +215,11 @@ def _grouped(docs: DataFrame, width: int, similarity: float) -> DataFrame:
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be at least 1, and similarity above 0 and at most 1")
     order = docs.sparkSession.sparkContext.broadcast(RarityOrder.fit(docs, width))
-    signed = staged(_signed(docs, order, threshold))
-    of_any = [F.first(name).alias(name) for name in ("size", "signatures", "lacking")]
-    sets = signed.where(F.col("size") > 0).groupBy("digest").agg(*named(doc=F.min("doc"), copies=F.count("*")), *of_any)
-    sets = staged(sets.withColumn("node", F.monotonically_increasing_id()))
+    index = _indexed(docs, order, threshold)
+    signed = index.where("kind = 'doc'").select("doc", "size", "digest")
+    sets = index.where("kind = 'set'").select("digest", "node", "doc", "copies")
+    entries = index.where("kind = 'entry'").select("signature", "node", "size", "reach")
 
-    entries = _with_possible_partner(_shared_entries(sets, threshold))
     wanted = sets.select("node", "doc").join(entries.select("node").distinct(), "node")
     texts = staged(docs.join(wanted.hint("shuffle_hash"), "doc").dropDuplicates(["doc"]).select("node", "text"))
 
@@ -216,7 +231,7 @@ def _grouped(docs: DataFrame, width: int, similarity: float) -> DataFrame:
     if not bridges.isEmpty():
         components = connected_components(bridges.union(components), staged)
 
-    sets = staged(_with_component(sets.select("digest", "node", "doc", "copies"), components))
+    sets = staged(_with_component(sets, components))
     groups = sets.groupBy("component").agg(*named(first=F.min("doc"), members=F.sum("copies")))
     answers = skew_join(sets, groups, ["component"], "inner").select("digest", "first", "members")
     return skew_join(signed, answers, ["digest"]).select(
