@@ -8,10 +8,11 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 from typing import Any
 
+from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -107,9 +108,22 @@ def output_folder(spark: SparkSession, chosen: str | None = None, apart_from: st
     return str(chosen).rstrip("/")
 
 
+def _release_native_memory(spark: SparkSession) -> None:
+    """Compiling hundreds of plans leaves the application's JVM holding memory that it has freed. Not all can let go."""
+    jvm = spark._jvm
+    with suppress(Py4JError):
+        # Py4J does not find the method on the bean registry's own class, so it is taken from the public interface.
+        methods = jvm.javax.management.MBeanServer._java_lang_class.getMethods()
+        arguments = spark.sparkContext._gateway.new_array(jvm.java.lang.Object, 4)
+        arguments[0] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+        arguments[1] = "systemTrimNativeHeap"
+        beans = jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer()
+        next(method for method in methods if method.getName() == "invoke").invoke(beans, arguments)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
-    """A new folder under the shared one, made for the block and removed after it."""
+    """A new folder under the shared one, made for a block of many steps and removed after it."""
     folder = output_folder(spark)
     file_system, location = folders.locate(spark, folder)
     file_system.mkdirs(location)
@@ -117,6 +131,7 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         yield folder
     finally:
         file_system.delete(location, True)
+        _release_native_memory(spark)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
