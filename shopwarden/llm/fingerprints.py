@@ -94,7 +94,7 @@ def fingerprint_documents(docs: DataFrame, *, text: str = "text", into: str = "f
     """Every row with the fingerprint of its whole text, however long. Nothing is shuffled.
 
     Null and empty texts share the zero fingerprint, and repeated rows get equal ones. Other columns pass
-    through, null or not; one named like the result is replaced.
+    through, null or not; one named like the result is replaced. An empty table gives no rows.
     """
     return docs.withColumn(into, fingerprint(text))
 

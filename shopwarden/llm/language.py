@@ -144,6 +144,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter gets `und` and 0. Of languages that tie, the first by name wins.
     Repeated rows get equal answers. Other columns pass through; those named like a result are replaced.
+    An empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kind = "language string, score double"

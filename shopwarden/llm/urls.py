@@ -87,6 +87,7 @@ def filter_urls(
     pass through; those named like a result are replaced. A null URL, or one without `://`, has an empty host
     and path and is allowed; in the list it is ignored. Repeated pages are all judged, repeats in the list count
     once, and of equally long rules the first wins.
+    An empty table gives no rows.
     """
     listed = staged(block_list.select(canonical_url("url").alias("canonical")).dropna().distinct())
     bloom = BlockedBloomFilter.of(listed, "canonical", bits_per_url, max_filter_bytes)
