@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopwarden.llm import crowds, edit_join
-from shopwarden.llm.edit_distance import banded_distance, wordwise_distance
+from shopwarden.llm.edit_distance import banded_distance, letter_places, wordwise_distance
 from shopwarden.llm.lines import dedup_lines
 from shopwarden.llm.queries import deduplicated_lines
 from shopwarden.llm.segments import Partition, Tolerance
@@ -67,6 +67,20 @@ def test_banded_distance_equals_the_full_table_at_any_limit(spark):
         assert distance == min(levenshtein(first, second), limit + 1) <= bound <= limit + 1
 
 
+def test_places_made_beforehand_serve_whatever_start_the_texts_share(spark):
+    draw, rows = random.Random(1), [(None, "ab", 5), ("ab", None, 5), ("", "", 0)]
+    for limit in [0, 3, 30, 61, 62, 130] * 60:
+        start, end = (random_line(draw, draw.choice([0, 1, 30, 61, 62, 63, 124, 200]), "ab é😀") for _ in range(2))
+        middle = random_line(draw, draw.choice([0, 5, 62, 3 * limit]), "ab é😀\n.")
+        changed = "".join(edited(draw, middle, draw.randint(0, 2 * limit + 2), "a xy😁"))
+        rows.append((start + middle + end, start + changed + end, limit))
+    pair = ("first", "second", "allowed")
+    found = columns(spark, **dict(zip(pair, zip(*rows, strict=True), strict=True))).repartition(4)
+    found = found.withColumn("places", letter_places("first")).select(*pair, banded_distance(*pair, "places"))
+    for first, second, limit, distance in found.collect():
+        assert distance == min(levenshtein(first or "", second or ""), limit + 1)
+
+
 def test_long_lines_with_few_edits_need_only_a_narrow_band(spark):
     # Were the whole allowed band scanned, the last pair would take minutes.
     draw = random.Random(0)
