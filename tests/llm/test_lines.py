@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import string
+from collections import Counter
 from itertools import combinations
 
 import pyarrow.parquet as pq
@@ -11,7 +12,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopwarden.llm import crowds, edit_join
-from shopwarden.llm.edit_distance import banded_distance, letter_places, wordwise_distance
+from shopwarden.llm.edit_distance import (
+    banded_distance,
+    counted_distance,
+    letter_counts,
+    letter_places,
+    wordwise_distance,
+)
 from shopwarden.llm.lines import dedup_lines
 from shopwarden.llm.queries import deduplicated_lines
 from shopwarden.llm.segments import Partition, Tolerance
@@ -81,6 +88,17 @@ def test_places_made_beforehand_serve_whatever_start_the_texts_share(spark):
         assert distance == min(levenshtein(first or "", second or ""), limit + 1)
 
 
+def test_letter_counts_never_overstate_the_distance(spark):
+    draw = random.Random(2)
+    lines = [None, "", *[random_line(draw, draw.randint(1, 40), f"{LETTERS}\0@?\n😀") for _ in range(25)]]
+    firsts, seconds = zip(*combinations(lines, 2), strict=True)
+    rows = columns(spark, first=firsts, second=seconds)
+    rows = rows.withColumns({"these": letter_counts("first"), "those": letter_counts("second")})
+    for *pair, bound in rows.select("first", "second", counted_distance("these", "those")).fillna("").collect():
+        these, those = (Counter(ord(letter) % 64 for letter in line) for line in pair)
+        assert bound == max((these - those).total(), (those - these).total()) <= levenshtein(*pair)
+
+
 def test_long_lines_with_few_edits_need_only_a_narrow_band(spark):
     # Were the whole allowed band scanned, the last pair would take minutes.
     draw = random.Random(0)
