@@ -5,10 +5,13 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from shopwarden.llm.embeddings import dedup_embeddings
 from shopwarden.llm.quantizer import ProductQuantizer
+from shopwarden.llm.queries import embedding_duplicates
 from tests.llm.support import least_connected, with_clashing_columns
 from tests.support import columns, keyed, tuples
 
@@ -73,6 +76,19 @@ def test_crowds_copies_and_chains_are_counted_exactly(spark, tile_size):
     assert sum(n_links for n_links, _, _ in with_defaults.values()) >= 0.98 * links.sum()
 
 
+def test_the_job_links_a_folders_vectors_as_all_pairs_would(spark, tmp_path):
+    random = np.random.default_rng(2)
+    originals = unit(random.normal(size=(60, 16)))
+    copies = [turned(random, originals, np.full(60, cosine)) for cosine in (0.999, 0.9)]
+    vectors, labels = np.vstack([originals, *copies]).astype(np.float32), random.integers(2, size=180, dtype=np.int32)
+    table = pa.table({"vec_id": np.arange(180), "label": labels, "embedding": list(vectors)})
+    pq.write_table(table, tmp_path / "embeddings.parquet")
+    links = exact_links(vectors, labels)
+    least = least_connected(range(180), np.argwhere(np.triu(links)).tolist())
+    found = keyed(embedding_duplicates(spark, str(tmp_path)), "vec_id", "n_links", "component_id", "kept")
+    assert links.any() and found == {n: (links[n].sum(), least[n], least[n] == n) for n in least}
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(n, 1, vector) for n, vector in enumerate(unusable * 2)]

@@ -1,4 +1,4 @@
-"""Token pieces against the tokenizer itself, and packings against their lower bound."""
+"""Token pieces against the tokenizer itself, and packings against an exhaustive search and their lower bound."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import random
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
+from functools import cache
 from itertools import accumulate, product
 
 import numpy as np
@@ -101,6 +102,25 @@ def test_a_plan_holds_exactly_its_histogram(counts):
     assert held == counts
 
 
+@cache
+def fewest_sequences(lengths: tuple[int, ...], capacity: int, room: int = 0) -> int:
+    """Try every order of the pieces, starting a new sequence whenever the next piece does not fit."""
+
+    def starting_with(at: int) -> int:
+        rest, is_new = lengths[:at] + lengths[at + 1 :], lengths[at] > room
+        return is_new + fewest_sequences(rest, capacity, (capacity if is_new else room) - lengths[at])
+
+    return min(map(starting_with, range(len(lengths))), default=0)
+
+
+def test_small_plans_are_within_one_sequence_of_an_exhaustive_search():
+    draw, surplus = random.Random(0), Counter()
+    for _ in range(60):
+        lengths = tuple(sorted(draw.randint(5, 35) for _ in range(draw.randint(4, 10))))
+        surplus[plan_sequences(np.bincount(lengths, minlength=51), 50).total() - fewest_sequences(lengths, 50)] += 1
+    assert set(surplus) <= {0, 1} and surplus[0] >= 54
+
+
 def test_a_plan_beats_best_fit_decreasing_where_that_is_poor():
     lengths = [51] * 600 + [27] * 600 + [26] * 600 + [23] * 1200
     assert best_fit_decreasing(lengths, 100) == 1100
