@@ -24,6 +24,7 @@ from xxhash import xxh3_128_digest
 
 from shopwarden.functions import named, record
 from shopwarden.llm.batches import map_portions, offsets_of
+from shopwarden.llm.bloom import BlockedBloomFilter
 from shopwarden.llm.frames import keeping_only_its_result, packed, staged, unpacked
 from shopwarden.llm.prefixes import signatures
 from shopwarden.llm.shingles import RarityOrder
@@ -37,6 +38,10 @@ _BITMAP_WORDS = 16
 # Below it, the pairs take less room than a bitmap on every entry would.
 _FEW_COMPONENTS = 64
 
+# Room for some fifty million documents. With more, further texts are shuffled in vain, and none is lost.
+_FILTER_BYTES = 64 << 20
+_FILTER_BITS_PER_KEY = 10
+
 
 def _identity() -> Column:
     """What tells rows apart, in the order in which they are preferred: by ID, null last, then by text."""
@@ -49,6 +54,13 @@ def _versions(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.select(*named(doc=doc, text=F.col(text).cast("string")))
 
 
+def _screened(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add whether each row's `doc` `may_be_wanted`. A Bloom filter says so, and the other texts need not move."""
+    known = BlockedBloomFilter.of(wanted, "doc", _FILTER_BITS_PER_KEY, _FILTER_BYTES, few_repeats=True)
+    # Equal IDs hash alike only if they have one type.
+    return known.probe(rows.withColumn("doc", F.col("doc").cast(wanted.schema["doc"].dataType)), "doc", "may_be_wanted")
+
+
 def _lists(arrays: list[np.ndarray], kind: type) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(list(map(len, arrays))), np.concatenate(arrays).astype(kind))
 
@@ -220,8 +232,9 @@ def _grouped(docs: DataFrame, width: int, similarity: float) -> DataFrame:
     sets = index.where("kind = 'set'").select("digest", "node", "doc", "copies")
     entries = index.where("kind = 'entry'").select("signature", "node", "size", "reach")
 
-    wanted = sets.select("node", "doc").join(entries.select("node").distinct(), "node")
-    texts = staged(docs.join(wanted.hint("shuffle_hash"), "doc").dropDuplicates(["doc"]).select("node", "text"))
+    wanted = staged(sets.select("node", "doc").join(entries.select("node").distinct(), "node"))
+    texts = _screened(docs, wanted).where("may_be_wanted").join(wanted.hint("shuffle_hash"), "doc")
+    texts = staged(texts.dropDuplicates(["doc"]).select("node", "text"))
 
     bitmaps = _bitmaps(texts, order)
     links = staged(_verified(_plausible(_pairs_with_leaders(entries), bitmaps, threshold), texts, order, threshold))
@@ -264,12 +277,13 @@ def drop_near_duplicates(
     linked too, and a row stays only if it comes first wherever one of its texts is. So a near copy still goes
     after it has been stripped of what it shared with its original.
 
-    Of a repeated row one stays. Rows without words all stay, unless they are repeated.
+    Of a repeated row one stays. Rows without words all stay, unless they are repeated. An empty table gives no rows.
     """
     versions = _versions(docs) if earlier is None else _versions(docs).union(_versions(earlier, "earlier_text"))
     doc, first = (F.col(name).dropFields("is_earlier") for name in ("doc", "first"))
     standing = named(stays=F.bool_and(doc == first), rows=F.count_if(~F.col("doc.is_earlier")))
-    firsts = _grouped(versions, width, similarity).groupBy(doc.alias("own")).agg(*standing)
-    firsts = staged(firsts.where("stays").select(F.col("own").alias("doc"), "rows"))
-    kept = packed(docs, doc=_identity()).join(firsts.hint("shuffle_hash"), "doc")
-    return unpacked(kept if firsts.where(F.col("rows") > 1).isEmpty() else kept.dropDuplicates(["doc"]))
+    standings = _grouped(versions, width, similarity).groupBy(doc.alias("own")).agg(*standing)
+    surplus = staged(standings.where("NOT stays OR rows > 1").select(F.col("own").alias("doc"), "stays"))
+    rows = _screened(packed(docs, doc=_identity()), surplus)
+    looked_up = rows.where("may_be_wanted").dropDuplicates(["doc"]).join(surplus.hint("shuffle_hash"), "doc", "left")
+    return unpacked(union_all(rows.where("NOT may_be_wanted"), looked_up.where("stays IS NOT FALSE")))

@@ -10,6 +10,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shopwarden.llm import jaccard
 from shopwarden.llm.jaccard import drop_near_duplicates, jaccard_groups
@@ -18,7 +19,7 @@ from shopwarden.llm.queries import near_duplicate_groups
 from shopwarden.llm.shingles import FREQUENT_LEVEL, LEVEL_SHIFT, VERY_FREQUENT_LEVEL
 from shopwarden.session import stored
 from tests.llm.support import documents, edited, least_connected, made_up_words, with_clashing_columns, words_of
-from tests.support import keyed, tuples
+from tests.support import counting_rows, keyed, tuples
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -121,6 +122,20 @@ def test_a_crowd_of_near_copies_is_verified_at_linear_cost(spark, verified):
     assert sum(verified) < 15 * len(texts)
 
 
+@pytest.mark.parametrize(("filter_bytes", "most_shuffled"), [(1 << 20, 150), (64, 1200)], ids=["roomy", "full"])
+def test_texts_that_stay_move_only_if_the_filter_is_full(spark, monkeypatch, filter_bytes, most_shuffled):
+    monkeypatch.setattr(jaccard, "_FILTER_BYTES", filter_bytes)
+    texts = [" ".join(f"word{doc_id}.{at}" for at in range(12)) for doc_id in range(400)]
+    copies = texts[: most_shuffled // 4]
+    docs = documents(spark, [*enumerate(texts + copies), (7, texts[7])])
+    # The earlier text makes the last original a copy too, and its ID has a wider type than the documents' own.
+    earlier = docs.where("doc_id = 399").withColumn("earlier_text", F.lit(texts[0]))
+    kept = drop_near_duplicates(stored(docs.withColumn("doc_id", F.col("doc_id").cast("int"))), earlier=earlier)
+    with counting_rows(spark) as rows:
+        assert tuples(kept, "doc_id", "text") == list(enumerate(texts[:399]))
+    assert len(copies) < rows["shuffled"] <= most_shuffled
+
+
 def test_odd_documents(spark):
     book = " ".join(made_up_words(random.Random(0), 200_000))
     rows = [(1, None), (2, ""), (3, " \t"), (4, "Two\x0bwords"), (None, "two words"), (None, "alone")]
@@ -144,3 +159,4 @@ def test_odd_documents(spark):
 
 def test_an_empty_table(spark):
     assert tuples(jaccard_groups(documents(spark, []))) == []
+    assert tuples(drop_near_duplicates(documents(spark, []))) == []
