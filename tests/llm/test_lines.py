@@ -149,6 +149,23 @@ def test_most_probes_never_leave_their_task(spark):
     assert edit_join._likely(probes, index, index.limit(0)).count() < 0.03 * probes.count()
 
 
+def test_an_index_too_large_for_one_filter_gets_several(spark, monkeypatch):
+    passed, likely = [], edit_join._likely
+
+    def counting(*tables):
+        probes = stored(likely(*tables))
+        passed.append(probes.count())
+        return probes
+
+    draw, partition = random.Random(0), Partition(Tolerance(2, 5))
+    texts = [random_line(draw, 400) for _ in range(500)]
+    lines = line_table(spark, [*texts, "".join(edited(draw, texts[0], 20, "XY"))])
+    monkeypatch.setattr(edit_join, "_likely", counting)
+    monkeypatch.setattr(edit_join, "_FILTER_BYTES", 5000)
+    assert tuples(edit_join._candidates(lines, partition, edit_join.DEFAULT_CROWD, 1, 1000)) == [(0, 500), (500, 0)]
+    assert sum(passed) < 0.05 * partition.probes(lines).count()
+
+
 def test_a_crowd_of_near_copies_is_linked_through_its_leader(spark, monkeypatch):
     outside, bridge = [], crowds.bridges
 
