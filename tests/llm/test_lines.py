@@ -99,6 +99,17 @@ def test_letter_counts_never_overstate_the_distance(spark):
         assert bound == max((these - those).total(), (those - these).total()) <= levenshtein(*pair)
 
 
+def test_letters_are_counted_only_for_lines_that_are_compared(spark, configure, monkeypatch):
+    def unless_idle(line):
+        return F.when(F.col(line).startswith("idle"), F.raise_error("counted in vain")).otherwise(letter_counts(line))
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(edit_join, "letter_counts", unless_idle)
+    lines = line_table(spark, [LINE, f"{LINE}!", LINE[::-1], f"idle {LINE}"])
+    pairs = columns(spark, node=[0, 0], other=[1, 2])
+    assert tuples(edit_join._verified(pairs, lines, Tolerance(2, 5), likely=False)) == [(0, 1)]
+
+
 def test_long_lines_with_few_edits_need_only_a_narrow_band(spark):
     # Were the whole allowed band scanned, the last pair would take minutes.
     draw = random.Random(0)
