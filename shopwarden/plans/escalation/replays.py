@@ -34,7 +34,7 @@ from shopwarden.policy import DEFAULT_POLICY, NO_ACTION, NOTICE_TYPES, SUSPENSIO
 from shopwarden.session import output_folder
 from shopwarden.sources.schemas import HISTORY, LOADED_HISTORY
 from shopwarden.sources.sinks import read_back, replace_dates
-from shopwarden.sources.tables import literal_rows, read_table, union_all
+from shopwarden.sources.tables import literal_rows, read_table, union_all, tasks_for
 
 
 def escalation_backfill(
@@ -190,12 +190,20 @@ def streak_gap_audit(spark: SparkSession, data_dir: str, *, policy: Policy = DEF
 
 
 def midweek_breaches(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Weeks in which a metric breached between Tuesday and Sunday, but not on the Monday that is checked."""
-    rows = in_market(read_table(spark, data_dir, HISTORY).where(F.col("date_kpi") >= policy.start_date), policy)
+    """Weeks in which a metric breached between Tuesday and Sunday, but not on the Monday that is checked.
+
+    There are nearly as many sums as rows, so the rows are dealt out by seller and week before anything is summed.
+    That one shuffle serves both aggregates, and a longer history takes more tasks instead of larger ones.
+    """
+    rows = (
+        in_market(read_table(spark, data_dir, HISTORY).where(F.col("date_kpi") >= policy.start_date), policy)
+        .withColumn("week_monday", week_monday("date_kpi"))
+        .repartition(tasks_for(spark, data_dir, HISTORY), *policy.seller_key, "week_monday")
+    )
     days = per_metric(
-        flag_breaches(sum_snapshots(rows, policy), policy),
+        flag_breaches(sum_snapshots(rows, policy, also_by=["week_monday"]), policy),
         policy,
-        keep=[*policy.seller_key, "date_kpi"],
+        keep=[*policy.seller_key, "week_monday", "date_kpi"],
         breach=lambda metric: metric.breach,
         rate=lambda metric: metric.rate,
     )
@@ -203,7 +211,7 @@ def midweek_breaches(spark: SparkSession, data_dir: str, *, policy: Policy = DEF
     monday = is_monday("date_kpi")
     return (
         days.where(breach | monday)
-        .groupBy(*policy.seller_key, week_monday("date_kpi").alias("week_monday"), "metric")
+        .groupBy(*policy.seller_key, "week_monday", "metric")
         .agg(
             F.when(F.bool_or(monday), "clean").otherwise("missing").alias("monday_state"),
             F.count_if(breach).alias("breach_days"),

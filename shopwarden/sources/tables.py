@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial, reduce
@@ -18,6 +19,9 @@ from shopwarden.session import in_parallel
 from shopwarden.sources import folders
 from shopwarden.sources.schemas import LOGS, TRACKING, Table, table_path
 
+# Narrow rows take some fifty times their stored size in a task's hash tables.
+_TASK_BYTES = 4 << 20
+
 
 class SchemaMismatch(ValueError):
     """A table lacks a declared column, or holds it with another type."""
@@ -81,6 +85,12 @@ def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFr
     return in_parallel(spark, *[partial(read_table, spark, folder, table) for table in tables])
 
 
+def tasks_for(spark: SparkSession, folder: str, table: Table) -> int:
+    """Among how many tasks to deal a table, so that their shares do not grow with it. The session's number at least."""
+    needed = math.ceil(folders.size(spark, table.path(folder)) / _TASK_BYTES)
+    return max(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def read_ledger(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """A checked table that counts as empty until something has been written to it."""
     if folders.exists(spark, table.path(folder)):

@@ -20,6 +20,7 @@ from shopwarden.plans.escalation.this_week import over_cap_sellers, report_week_
 from shopwarden.plans.inputs.loading import load_history
 from shopwarden.plans.insights.markets import top_issue_contributors
 from shopwarden.policy import DEFAULT_RUN_DATE
+from shopwarden.sources import tables
 from shopwarden.sources.keyed import KeyedTable, Wanted
 from shopwarden.sources.schemas import (
     CONTACTS,
@@ -133,6 +134,18 @@ def test_top_sellers_are_cut_down_before_the_shuffle(spark, small_data):
     assert re.search(r"WindowGroupLimit.*20, Partial", executed_plan(top_issue_contributors(spark, small_data)))
 
 
+@pytest.mark.parametrize("name", ["midweek_breaches"])
+def test_a_longer_history_is_summed_by_more_tasks(spark, monkeypatch, tmp_path, name):
+    monkeypatch.setattr(tables, "_TASK_BYTES", 200)
+    tasks = []
+    for _ in range(2):
+        plan = executed_plan(jobs()[name](spark, deliver(tmp_path, LOADED_HISTORY, series("7", "XX.X"))))
+        # The shuffle nearest to the scan comes before any aggregate.
+        after_scan = plan.split("FileScan")[0].rsplit("HashAggregate", 1)[1]
+        tasks.append(int(re.search(r"(\d+)\), REPARTITION_BY_NUM", after_scan)[1]))
+    assert tasks[1] >= 2 * tasks[0] - 1
+
+
 def test_a_lookup_skips_the_files_of_other_keys(spark, configure, tmp_path):
     configure(SMALL_CLUSTER)
     table = KeyedTable(spark, str(tmp_path), Table("state", fields(id=LONG)), ["id"])
