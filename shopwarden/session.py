@@ -83,6 +83,19 @@ def temporary_setting(spark: SparkSession, key: str, value: object) -> Iterator[
         spark.conf.set(key, before)
 
 
+@contextmanager
+def state_off_heap(spark: SparkSession) -> Iterator[None]:
+    """Streams started in this block get the recommended state store, as far as the session does not choose one."""
+    unset = [key for key in SESSION_SETTINGS if ".stateStore." in key and spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, SESSION_SETTINGS[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may leave it unset."""
     context = spark.sparkContext

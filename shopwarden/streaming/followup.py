@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shopwarden.functions import named
+from shopwarden.functions import named, record
 from shopwarden.functions.dates import hours_after, instant
 from shopwarden.operators.opens import match_opens, tally_opens, with_open_state
 from shopwarden.operators.requests import open_hits
@@ -22,14 +22,13 @@ from shopwarden.operators.responses import (
     response_targets,
 )
 from shopwarden.policy import DEFAULT_DESK, DEFAULT_RUN_AT, Desk
-from shopwarden.session import output_folder
+from shopwarden.session import output_folder, state_off_heap
 from shopwarden.sources.keyed import WITHDRAWN, KeyedTable
 from shopwarden.sources.schemas import FLAG, INSTANT, LONG, REQUESTS, TEXT, TRACKING, Table, fields
 from shopwarden.sources.tables import read_logs, require_unmerged, union_all
 from shopwarden.streaming.feeds import Feed, work_off
 from shopwarden.streaming.intake import Intake, Relay
-from shopwarden.streaming.spans import hit_spans, merge_spans
-from shopwarden.streaming.state import Entries, folded_by_key, upserting
+from shopwarden.streaming.state import upserting
 
 _OPEN_STATE = {"opened": TEXT, "opened_at": INSTANT, "view_count": LONG}
 
@@ -124,47 +123,53 @@ def stream_response_status(
     return response_table(spark, folder).read()
 
 
-def _watch(spans: Entries, period: timedelta) -> Entries:
-    """One message's state. The message itself is a span without hits, from its sending to its deadline.
+def _watched(messages: DataFrame, hits: DataFrame, period: timedelta) -> DataFrame:
+    """Per ID and clock `interval` of length `period`: the first `message` sent in it, and the two hits that matter.
 
-    Until it arrives, its opens are kept as spans with no pause longer than that `period`. Such a span cannot
-    reach across the period without a hit inside it. Afterwards one span that overlaps it is all that matters.
+    A deadline lies in the interval after its sending. So if any hit is in time, then the `last_hit` of the one
+    interval is, or the `next_hit` after it. Under a null interval each ID has its first message of all.
     """
-    opens = merge_spans([span for span in spans if span[2]], period)
-    message = min((span for span in spans if not span[2]), default=None)
-    if message is None:
-        return opens
-    return [message, *[span for span in opens if span[0] <= message[1] and message[0] <= span[1]][:1]]
+    length = max(period // timedelta.resolution, 1)
+
+    def interval_of(moment: str) -> Column:
+        return F.call_function("div", F.unix_micros(moment) - F.pmod(F.unix_micros(moment), length), F.lit(length))
+
+    message = F.struct("sent_at", "deadline", "seller_id", "email_type")
+    sent = named(interval=F.explode(F.array(interval_of("sent_at"), F.lit(None))), message=message)
+    own, interval, at = interval_of("ts"), F.col("interval"), F.col("ts")
+    opened = named(last_hit=F.when(interval == own, at), next_hit=F.when(interval < own, at))
+    hits = hits.withColumn("interval", F.explode(F.array(own, own - 1, F.lit(None))))
+    return (
+        union_all(messages.select("tracking_id", *sent), hits.select("tracking_id", "interval", *opened))
+        .groupBy("tracking_id", "interval")
+        .agg(*named(message=F.min("message"), last_hit=F.max("last_hit"), next_hit=F.min("next_hit")))
+    )
 
 
-def _is_unseen(state: str) -> Column:
-    return F.col(state)["hits"] == F.array(F.lit(0).cast("long"))
+def _as_alerts(changed: DataFrame) -> DataFrame:
+    """The messages whose interval a batch changed, withdrawn if they were seen. Of a repeated ID the first counts."""
+    is_seen = (F.col("last_hit") >= F.col("message.sent_at")) | (F.col("next_hit") <= F.col("message.deadline"))
+    verdict = F.when(F.isnotnull("interval"), record(message="message", is_seen=is_seen))
+    return (
+        changed.where(F.isnotnull("message"))
+        .groupBy("tracking_id")
+        .agg(*named(first=F.min("message"), verdict=F.min(verdict)))
+        .where(F.col("verdict.message.sent_at") == F.col("first.sent_at"))
+        .select("tracking_id", "first.*", F.col("verdict.is_seen").alias(WITHDRAWN))
+    )
 
 
 def follow_unopened(spark: SparkSession, feed: Feed, state_dir: str, desk: Desk = DEFAULT_DESK) -> StreamingQuery:
-    """Messages and opens meet in the state store, because either may arrive first."""
-    period, table = timedelta(hours=desk.suspension_starts_hours), alert_table(spark, state_dir)
+    """Messages and opens meet in an aggregate, because either may arrive first."""
     messages = (
         feed.read(spark, TRACKING)
         .dropna(subset="sent_at")
         .withColumn("deadline", hours_after("sent_at", desk.suspension_starts_hours))
         .where(~F.col("opened_at").between(F.col("sent_at"), F.col("deadline")).eqNullSafe(True))
     )
-    as_span = named(first=F.unix_micros("sent_at"), last=F.unix_micros("deadline"), hits=F.lit(0).cast("long"))
-    spans = hit_spans(open_hits(feed.read(spark, REQUESTS)), period).union(messages.select("tracking_id", *as_span))
-    verdicts = (
-        folded_by_key(spans, ["tracking_id"], partial(_watch, period=period))
-        .where(_is_unseen("before") != _is_unseen("after"))
-        .select("tracking_id", _is_unseen("before").alias(WITHDRAWN))
-    )
-
-    def as_alerts(batch: DataFrame) -> DataFrame:
-        """An alert is raised only by the batch that brings its message, so the message's details need no state."""
-        details = [F.max(name).alias(name) for name in batch.columns if name not in table.key]
-        return batch.groupBy(*table.key).agg(*details).dropna(subset=WITHDRAWN)
-
-    changes = union_all(verdicts, messages.select(table.table.columns))
-    return feed.start(upserting(changes, table, as_alerts), state_dir, "unopened")
+    changes = _watched(messages, open_hits(feed.read(spark, REQUESTS)), timedelta(hours=desk.suspension_starts_hours))
+    with state_off_heap(spark):
+        return feed.start(upserting(changes, alert_table(spark, state_dir), _as_alerts), state_dir, "unopened")
 
 
 def stream_unopened_notices(
