@@ -82,8 +82,10 @@ def flag_breaches(sums: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def weekly_sums(history: DataFrame, policy: Policy, through: date | None = None) -> DataFrame:
-    return sum_snapshots(in_market(weekly_history(history, policy.start_date, through), policy), policy)
+def weekly_sums(history: DataFrame, policy: Policy, through: date | None = None, tasks: int | None = None) -> DataFrame:
+    """Counts per seller and Monday. With `tasks`, rows are first dealt among so many, and each sums only its share."""
+    mondays = in_market(weekly_history(history, policy.start_date, through), policy)
+    return sum_snapshots(mondays.repartition(tasks, *policy.seller_key, "date_kpi") if tasks else mondays, policy)
 
 
 def weekly_flags(history: DataFrame, policy: Policy, through: date | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from shopwarden.operators.directory import seller_attributes
 from shopwarden.operators.snapshots import count_columns, per_metric, weekly_flags, weekly_sums, with_rates
 from shopwarden.policy import DEFAULT_POLICY, Policy
 from shopwarden.sources.schemas import HISTORY, SELLERS
-from shopwarden.sources.tables import read_table, read_tables
+from shopwarden.sources.tables import read_table, read_tables, tasks_for
 
 # 2^14 buckets give distinct counts with a standard error of about 0.8%.
 SKETCH_PRECISION = 14
@@ -45,10 +45,11 @@ def top_issue_contributors(
     """The sellers with the most issues per market, Monday and metric, and their share of all issues there.
 
     Every task keeps only its own best `places` per group before the shuffle, so no task ranks a whole market.
+    It holds and sorts all its sums to do so, and therefore a longer history takes more tasks instead of larger ones.
     """
     policy = policy.for_all_markets()
     group = ["market", "date_kpi", "metric"]
-    sums = weekly_sums(read_table(spark, data_dir, HISTORY), policy)
+    sums = weekly_sums(read_table(spark, data_dir, HISTORY), policy, tasks=tasks_for(spark, data_dir, HISTORY))
     # With `delivered` in the unpivoted part, ranks and totals need the same sums, and Spark computes them once.
     figures = {"issues": lambda metric: metric.name, "delivered": lambda _: "delivered"}
     sellers = per_metric(sums, policy, keep=[*policy.seller_key, "date_kpi"], **figures).where(F.col("issues") > 0)

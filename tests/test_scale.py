@@ -134,7 +134,7 @@ def test_top_sellers_are_cut_down_before_the_shuffle(spark, small_data):
     assert re.search(r"WindowGroupLimit.*20, Partial", executed_plan(top_issue_contributors(spark, small_data)))
 
 
-@pytest.mark.parametrize("name", ["midweek_breaches"])
+@pytest.mark.parametrize("name", ["midweek_breaches", "top_issue_contributors"])
 def test_a_longer_history_is_summed_by_more_tasks(spark, monkeypatch, tmp_path, name):
     monkeypatch.setattr(tables, "_TASK_BYTES", 200)
     tasks = []
