@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from shopwarden.functions import record
+from shopwarden.functions import named, record
 from shopwarden.session import expose_package
 from shopwarden.sources.keyed import KeyedTable
 
@@ -20,6 +22,9 @@ Entries = list[list[int]]
 
 _ENTRIES = "array<array<long>>"
 
+# A million keys make shards of about 120.
+DEFAULT_SHARDS = 8192
+
 
 def upserting(
     changes: DataFrame, table: KeyedTable, as_rows: Callable[[DataFrame], DataFrame] = lambda batch: batch
@@ -53,29 +58,44 @@ def combined_in_tasks(rows: DataFrame, by: Sequence[str], **aggregates: str) ->
     return rows.mapInArrow(combine, rows.schema)
 
 
-def folded_by_key(rows: DataFrame, key: Sequence[str], fold: Callable[[Entries], Entries]) -> DataFrame:
+def folded_by_key(
+    rows: DataFrame, key: Sequence[str], fold: Callable[[Entries], Entries], shards: int = DEFAULT_SHARDS
+) -> DataFrame:
     """For each key that a micro-batch has rows of: its state `before` and `after` them, as arrays of such rows.
 
     The columns beside the key must be longs. `fold` reduces a key's stored and new rows together to its state. It
     must not depend on their order or grouping; then no row is ever too late, and the state needs no watermark.
+
+    Handing a state to Python costs far more than folding it. So keys are hashed into `shards`, whose number must not
+    change while a checkpoint is in use. A shard holds each key's entries as JSON, and only changed ones are parsed.
     """
     expose_package(rows.sparkSession)
-    values, answer = [name for name in rows.columns if name not in key], pd.Index([*key, "states"])
+    values = [name for name in rows.columns if name not in key]
+    numbers = {f"value_{n}": name for n, name in enumerate(values)}
 
-    def update(own_key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = after = state.get[0] if state.exists else []
+    def update(_shard: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        held, before = state.get[0] if state.exists else {}, {}
         for some in arrivals:
-            after = fold([*after, *[list(map(int, entry)) for entry in some["entry"].values]])
-        state.update((after,))
-        yield pd.DataFrame([(*own_key, [before, after])], columns=answer, dtype=object)
-
-    def as_rows(moment: int) -> Column:
-        return F.transform(F.col("states")[moment], lambda entry: record(**{v: entry[n] for n, v in enumerate(values)}))
-
-    output = f"{rows.select(*key).schema.toDDL()}, states array<{_ENTRIES}>"
+            arrived = defaultdict(list)
+            columns = [some[name].astype("int64").tolist() for name in numbers]
+            for own_key, *entry in zip(some["key"].tolist(), *columns, strict=True):
+                arrived[own_key].append(entry)
+            for own_key, entries in arrived.items():
+                before.setdefault(own_key, known := held.get(own_key, "[]"))
+                held[own_key] = json.dumps(fold([*json.loads(known), *entries]), separators=(",", ":"))
+        state.update((held,))
+        changed = [(own_key, known, held[own_key]) for own_key, known in before.items()]
+        yield pd.DataFrame(changed, columns=["key", "before", "after"], dtype=object)
+
+    def as_rows(moment: str) -> Column:
+        entries = F.from_json(moment, _ENTRIES)
+        return F.transform(entries, lambda entry: record(**{v: entry[n] for n, v in enumerate(values)})).alias(moment)
+
+    output, stored = "key string, before string, after string", "entries map<string, string>"
     return (
-        rows.select(*key, F.array(*values).alias("entry"))
-        .groupBy(*key)
-        .applyInPandasWithState(update, output, f"entries {_ENTRIES}", "update", GroupStateTimeout.NoTimeout)
-        .select(*key, as_rows(0).alias("before"), as_rows(1).alias("after"))
+        rows.select(named(shard=F.pmod(F.xxhash64(*key), F.lit(shards)), key=F.to_json(F.struct(*key)), **numbers))
+        .groupBy("shard")
+        .applyInPandasWithState(update, output, stored, "update", GroupStateTimeout.NoTimeout)
+        .withColumn("key", F.from_json("key", rows.select(*key).schema))
+        .select("key.*", as_rows("before"), as_rows("after"))
     )
