@@ -34,10 +34,6 @@ from shopwarden.sources.tables import union_all
 
 _BITMAP_WORDS = 16
 
-# In a bucket with more components than this, bitmaps are compared before pairs are made, and not just afterwards.
-# Below it, the pairs take less room than a bitmap on every entry would.
-_FEW_COMPONENTS = 64
-
 # Room for some fifty million documents. With more, further texts are shuffled in vain, and none is lost.
 _FILTER_BYTES = 64 << 20
 _FILTER_BITS_PER_KEY = 10
@@ -127,12 +123,17 @@ def _bitmaps(texts: DataFrame, order: Broadcast) -> DataFrame:
     return staged(bitmaps.select("node", F.struct("size", "bits").alias("sketch")))
 
 
-def _may_overlap(one: str, other: str, threshold: Fraction) -> Column:
-    """Each bit in which two sketches differ stands for a token that only one of the sets has. True without."""
+def _may_overlap(one: str, other: str, threshold: Fraction, agreed: str | None = None) -> Column:
+    """Each bit in which two sketches differ stands for a token that only one of the sets has.
+
+    Where a sketch stands for several sets, only the bits on which those have `agreed` count.
+    """
     top, bottom = threshold.as_integer_ratio()
-    differing = reduce(add, [F.expr(f"bit_count({one}.bits[{n}] ^ {other}.bits[{n}])") for n in range(_BITMAP_WORDS)])
+    words = [F.expr(f"{one}.bits[{n}] ^ {other}.bits[{n}]") for n in range(_BITMAP_WORDS)]
+    if agreed:
+        words = [word.bitwiseAND(F.col(agreed)[n]) for n, word in enumerate(words)]
     sizes = F.col(one)["size"] + F.col(other)["size"]
-    return F.isnull(sizes) | (differing * (bottom + top) <= sizes * (bottom - top))
+    return reduce(add, map(F.bit_count, words)) * (bottom + top) <= sizes * (bottom - top)
 
 
 def _plausible(pairs: DataFrame, bitmaps: DataFrame, threshold: Fraction) -> DataFrame:
@@ -178,23 +179,41 @@ def _pairs_with_leaders(entries: DataFrame) -> DataFrame:
     return _each_pair_once(led.where((F.col("node") != F.col("leader.node")) & _in_reach("leader")), "leader.node")
 
 
+def _mixed_buckets(entries: DataFrame) -> DataFrame:
+    """The entries of buckets that hold several components, with buckets of much the same sets merged.
+
+    Long texts that just miss each other share hundreds of signatures. So buckets with the same least set and a like
+    size become one, unless that would more than double the largest; then only equal buckets do. Each set keeps its
+    greatest `reach`, so merging can add candidates but never loses one.
+    """
+    kin = F.xxhash64(F.min("node"), F.floor(F.log2(F.count("*"))))
+    traits = named(kin=kin, sets=F.count("*"), members=F.bit_xor(F.xxhash64("node")))
+    buckets = entries.groupBy("signature").agg(*traits, (F.min("component") < F.max("component")).alias("is_mixed"))
+    mixed = staged(skew_join(entries, buckets.where("is_mixed"), ["signature"], "inner").drop("signature"))
+    close = mixed.groupBy("kin").agg((F.count_distinct("node") <= 2 * F.max("sets")).alias("is_close"))
+    name = F.when(F.col("is_close"), F.col("kin")).otherwise(F.col("members")).alias("signature")
+    merged = skew_join(mixed, close, ["kin"], "inner").groupBy(name, "node", "size", "component")
+    return merged.agg(F.max("reach").alias("reach"))
+
+
 def _pairs_across_components(entries: DataFrame, bitmaps: DataFrame, threshold: Fraction) -> DataFrame:
     """All candidates whose components differ. An entry meets a component's sets only at sizes that are in reach.
 
-    In crowded buckets the bitmaps are part of both joins' conditions, so sets that they rule out never become a row.
+    The bitmaps are part of both joins' conditions, so sets that they rule out never become a row. A component's sets
+    of one size are first ruled out together, by the bits that they have in common.
     """
-    mixed = entries.groupBy("signature").agg(F.count_distinct("component").alias("components")).where("components > 1")
-    entries = staged(skew_join(entries, mixed, ["signature"], "inner"))
-    is_crowded = F.col("components") > _FEW_COMPONENTS
-    entries = union_all(entries.where(~is_crowded), staged(entries.where(is_crowded).join(bitmaps, "node")))
+    entries = staged(_mixed_buckets(entries)).join(bitmaps, "node")
     key = ["signature", "component", "size"]
     smaller = entries.where(_can_be_smaller())
-    cells = smaller.groupBy(*key).agg(*named(reach=F.max("reach"), only=F.when(F.count("*") == 1, F.first("sketch"))))
-    cells = cells.select("signature", "only", F.struct("component", "size", "reach").alias("cell"))
+    words = [F.col("sketch.bits")[n] for n in range(_BITMAP_WORDS)]
+    common = record(size="size", bits=F.array(*map(F.bit_and, words)))
+    agreed = F.array(*[F.bit_and(word).bitwiseOR(F.bitwise_not(F.bit_or(word))) for word in words])
+    cells = smaller.groupBy(*key).agg(*named(reach=F.max("reach"), common=common, agreed=agreed))
+    cells = cells.select("signature", "common", "agreed", F.struct("component", "size", "reach").alias("cell"))
     hits = (
         skew_join(entries, cells, ["signature"], "inner")
         .where((F.col("component") != F.col("cell.component")) & _meets_smaller("cell"))
-        .where(_may_overlap("sketch", "only", threshold))
+        .where(_may_overlap("sketch", "common", threshold, "agreed"))
         .select("signature", "cell.component", "cell.size", F.struct("node", "size", "reach", "sketch").alias("larger"))
     )
     met = skew_join(hits, smaller, key, "inner").where(_in_reach("larger"))
@@ -239,8 +258,8 @@ def _grouped(docs: DataFrame, width: int, similarity: float) -> DataFrame:
     bitmaps = _bitmaps(texts, order)
     links = staged(_verified(_plausible(_pairs_with_leaders(entries), bitmaps, threshold), texts, order, threshold))
     components = staged(connected_components(links, staged))
-    others = _pairs_across_components(staged(_with_component(entries, components)), bitmaps, threshold)
-    bridges = staged(_verified(_plausible(others, bitmaps, threshold), texts, order, threshold))
+    others = staged(_pairs_across_components(staged(_with_component(entries, components)), bitmaps, threshold))
+    bridges = staged(_verified(others, texts, order, threshold))
     if not bridges.isEmpty():
         components = connected_components(bridges.union(components), staged)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import string
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -19,7 +20,7 @@ from shopwarden.llm.queries import near_duplicate_groups
 from shopwarden.llm.shingles import FREQUENT_LEVEL, LEVEL_SHIFT, VERY_FREQUENT_LEVEL
 from shopwarden.session import stored
 from tests.llm.support import documents, edited, least_connected, made_up_words, with_clashing_columns, words_of
-from tests.support import counting_rows, keyed, tuples
+from tests.support import columns, counting_rows, keyed, tuples
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -122,6 +123,35 @@ def test_a_crowd_of_near_copies_is_verified_at_linear_cost(spark, verified):
     assert sum(verified) < 15 * len(texts)
 
 
+def entry_table(spark, rows: list[tuple]):
+    names = ("signature", "node", "component", "reach")
+    return columns(spark, **dict(zip(names, zip(*rows, strict=True), strict=True)), size=[100] * len(rows))
+
+
+def test_sets_that_their_bitmaps_rule_out_are_not_paired_in_small_buckets(spark):
+    draw = random.Random(0)
+    bits = [[draw.getrandbits(64) - 2**63 for _ in range(16)] for _ in range(59)]
+    bitmaps = columns(spark, node=list(range(60)), size=[100] * 60, bits=[*bits, bits[0]])
+    bitmaps = bitmaps.select("node", F.struct("size", "bits").alias("sketch"))
+    entries = entry_table(spark, [(signature, node, node // 3, 125) for signature in range(5) for node in range(60)])
+    assert tuples(jaccard._pairs_across_components(entries, bitmaps, Fraction(4, 5))) == [(0, 59)]
+
+
+def test_sets_that_share_many_signatures_meet_in_few_buckets(spark):
+    draw = random.Random(0)
+    given = [sorted(draw.sample(range(20), 16)) for _ in range(300)]
+    # One more set shares another passage with each of fifty, which must not come to meet each other.
+    given += [[100, other] for other in range(101, 151)] * 3
+    entries = entry_table(spark, [(n, node, node, 100 + n) for n, nodes in enumerate(given) for node in nodes])
+    buckets = {}
+    for signature, node, reach in tuples(jaccard._mixed_buckets(entries), "signature", "node", "reach"):
+        buckets.setdefault(signature, {})[node] = reach
+    met = Counter(pair for bucket in buckets.values() for pair in combinations(bucket, 2))
+    assert set(met) == {pair for nodes in given for pair in combinations(nodes, 2)} and max(met.values()) <= 5
+    for n, nodes in enumerate(given):
+        assert any(all(bucket.get(node, 0) >= 100 + n for node in nodes) for bucket in buckets.values())
+
+
 @pytest.mark.parametrize(("filter_bytes", "most_shuffled"), [(1 << 20, 150), (64, 1200)], ids=["roomy", "full"])
 def test_texts_that_stay_move_only_if_the_filter_is_full(spark, monkeypatch, filter_bytes, most_shuffled):
     monkeypatch.setattr(jaccard, "_FILTER_BYTES", filter_bytes)

@@ -152,6 +152,18 @@ def test_lines_that_share_boilerplate_are_cut_again_and_not_all_paired(spark, to
     assert (0, 3000) in tuples(pairs) and pairs.count() < 20 * len(lines) and unsettled.isEmpty()
 
 
+@pytest.mark.parametrize("fineness", [1, 4])
+def test_lost_segments_are_told_from_the_rare_ones_alone(spark, fineness):
+    draw, partition = random.Random(0), Partition(Tolerance(2, 0), fineness)
+    lines = line_table(spark, [random_line(draw, length) for length in (20, 61, 3001, 400, 30)])
+    segments = stored(partition.segments(lines).toDF("other", "other_length", "bucket"))
+    buckets = keyed(segments.groupBy("other").agg(F.collect_list("bucket").alias("buckets")), "other", "buckets")
+    # The nth line keeps n segments, and the last one all.
+    rare = segments.where(F.col("bucket").isin([*buckets.pop(4), *[b for n in buckets for b in buckets[n][:n]]]))
+    losses = keyed(edit_join._losses(lines, rare, partition), "other", "lost", "settled")
+    assert losses == {n: (len(own) - n, n > 2) for n, own in buckets.items()}
+
+
 def test_most_probes_never_leave_their_task(spark):
     draw, partition = random.Random(0), Partition(Tolerance(2, 5))
     lines = line_table(spark, [random_line(draw, draw.randint(20, 900)) for _ in range(500)])
