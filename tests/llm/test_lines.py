@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopwarden.llm import crowds, edit_join
+from shopwarden.llm.bloom import PagedBloomFilter
 from shopwarden.llm.edit_distance import (
     banded_distance,
     counted_distance,
@@ -172,6 +173,13 @@ def test_most_probes_never_leave_their_task(spark):
     assert edit_join._likely(probes, index, index.limit(0)).count() < 0.03 * probes.count()
 
 
+@pytest.mark.parametrize(("max_bytes", "pages", "most_errors"), [(1 << 20, 4, 2500), (8, 1, 100_000)])
+def test_a_paged_filter_is_a_few_rows_and_never_misses(spark, max_bytes, pages, most_errors):
+    known = PagedBloomFilter.of(spark.range(100_000), "id", 10, max_bytes)
+    passed = dict(tuples(known.passing(spark.range(200_000), "id").groupBy(F.col("id") < 100_000).count()))
+    assert known.pages.count() == pages and passed[True] == 100_000 and passed[False] <= most_errors
+
+
 def test_an_index_too_large_for_one_filter_gets_several(spark, monkeypatch):
     passed, likely = [], edit_join._likely
 
