@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from shopwarden.llm import crowds, edit_join
+from shopwarden.llm import crowds, edit_distance, edit_join
 from shopwarden.llm.bloom import PagedBloomFilter
 from shopwarden.llm.edit_distance import (
     banded_distance,
@@ -89,6 +89,37 @@ def test_places_made_beforehand_serve_whatever_start_the_texts_share(spark):
         assert distance == min(levenshtein(first or "", second or ""), limit + 1)
 
 
+@pytest.mark.parametrize("places", [None, "places"])
+def test_columns_are_not_worked_out_where_the_texts_agree(spark, monkeypatch, places):
+    free = edit_distance._free
+
+    def unless_in_the_rule(word, equal, carry=""):
+        return f"if(bit_count({equal}) > 20, raise_error('worked out in vain'), {free(word, equal, carry)})"
+
+    monkeypatch.setattr(edit_distance, "_free", unless_in_the_rule)
+    draw = random.Random(0)
+    # Without blanks, which also pad the rows, only the rule's sign matches so many of them.
+    line = ("=" * 30).join(random_line(draw, 500, string.ascii_lowercase) for _ in range(2))
+    rows = columns(spark, first=[f"X{line}X", f"{'X' * 3}{line}X"], second=[f"{line}Y", f"{'Y' * 70}{line}Y"])
+    rows = rows.withColumn("places", letter_places("first"))
+    assert sorted(tuples(rows.select(banded_distance("first", "second", 100, places).alias("edits")))) == [(2,), (71,)]
+
+
+def test_agreeing_stretches_change_no_distance_even_in_repetitive_text(spark):
+    draw, rows = random.Random(3), []
+    for limit in [4, 20, 61, 70, 130] * 40:
+        parts = [random_line(draw, draw.choice([1, 2, 7, 150])) * 150 for _ in range(4)]
+        parts = [part[: draw.randint(1, 150)] for part in parts]
+        gaps = [[random_line(draw, draw.randint(0, limit // 3), "ab 😀.") for _ in parts] for _ in range(2)]
+        rows.append((*["".join(gap + part for gap, part in zip(own, parts, strict=True)) for own in gaps], limit))
+    pair = ("first", "second", "allowed")
+    found = columns(spark, **dict(zip(pair, zip(*rows, strict=True), strict=True))).repartition(4)
+    found = found.withColumn("places", letter_places("first"))
+    found = found.select(*pair, banded_distance(*pair).alias("bare"), banded_distance(*pair, "places").alias("placed"))
+    for first, second, limit, bare, placed in found.collect():
+        assert bare == placed == min(levenshtein(first, second), limit + 1)
+
+
 def test_letter_counts_never_overstate_the_distance(spark):
     draw = random.Random(2)
     lines = [None, "", *[random_line(draw, draw.randint(1, 40), f"{LETTERS}\0@?\n😀") for _ in range(25)]]
