input_validation: validate larger tables in more, smaller tasks

Symptom: input_validation spilled to disk on a long history, because each task's share of it grew with the table.
Evidence: Finding repeated rows hashes nearly every row, and the seller join then sorted them all, both in the session's fixed number of tasks. On 0.04 GB a task held 151 MB in the join, 117 MB in the scan and 101 MB in the aggregate.
Fix: The failures are written with scan and shuffle task counts that follow the input's size. A join side that is measured to be small is hashed, so the history streams past it unsorted. Partial aggregates and skew splitting stay.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 933 -> 850 s, shuffle 1.93 -> 2.11 GB, spill 1.13 -> 0.00 GB, read 0.48 -> 0.50 GB, longest task 46 -> 5 s, peak JVM execution memory of a task 671 -> 319 MB; at 6 GB of input CPU 5489 -> 3404 s, shuffle 28.84 -> 31.60 GB, spill 7.19 -> 0.00 GB, read 2.90 -> 2.93 GB, longest task 54 -> 7 s, peak JVM execution memory of a task 672 -> 252 MB; with hot keys, at 1 GB of input CPU 1022 -> 808 s, shuffle 1.81 -> 2.05 GB, spill 1.01 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 44 -> 6 s, peak JVM execution memory of a task 671 -> 336 MB.

@@ -19,10 +19,10 @@ from shopwarden.operators.report import with_calendar
 from shopwarden.operators.routing import explode_recipients
 from shopwarden.operators.snapshots import in_market, is_scored_market
 from shopwarden.policy import DEFAULT_POLICY, Policy
-from shopwarden.session import output_folder
+from shopwarden.session import output_folder, small_tasks
 from shopwarden.sources.schemas import CONTACTS, HISTORY, LOADED_HISTORY, SELLERS, Table
 from shopwarden.sources.sinks import publish
-from shopwarden.sources.tables import read_table, read_tables, union_all
+from shopwarden.sources.tables import read_table, read_tables, tasks_for, union_all
 
 RULES = {
     HISTORY.name: [
@@ -86,7 +86,8 @@ def input_validation(
 ) -> DataFrame:
     """Count the rows of the report's three inputs that break each rule, and store those rows with their rule.
 
-    Identical source rows are stored once, with the number of them that fail.
+    Identical source rows are stored once, with the number of them that fail. To find them a task holds all its
+    different rows, and therefore larger tables take more tasks instead of larger ones.
     """
     inputs = history, sellers, contacts = read_tables(spark, data_dir, LOADED_HISTORY, SELLERS, CONTACTS)
     failures = union_all(
@@ -94,7 +95,8 @@ def input_validation(
         _dimension_failures(sellers, SELLERS, ["market"], {"null_key": F.isnull("seller_id") | F.isnull("market")}),
         _dimension_failures(contacts, CONTACTS, [], {"no_valid_address": count_valid_addresses("email") == 0}),
     )
-    stored = publish(failures, output_folder(spark, output_dir), "input_failures")
+    with small_tasks(spark, max(tasks_for(spark, data_dir, table) for table in (LOADED_HISTORY, SELLERS, CONTACTS))):
+        stored = publish(failures, output_folder(spark, output_dir), "input_failures")
     sizes = [
         rows.agg(F.count("*").alias("total_rows")).select(
             F.lit(name).alias("table_name"), F.explode(F.lit(rules)).alias("rule_name"), "total_rows"

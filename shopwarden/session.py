@@ -22,6 +22,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
 
+# Narrow rows take some seven times their shuffled size in a task's sorts and hash tables.
+_SHUFFLED_TASK_BYTES = 16 << 20
+
 # Results do not depend on these settings; speed and disk use do.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -83,6 +86,35 @@ def temporary_setting(spark: SparkSession, key: str, value: object) -> Iterator[
         spark.conf.set(key, before)
 
 
+@contextmanager
+def small_tasks(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """Actions in this block deal their scans and shuffles among `tasks`, and merge only small partitions again.
+
+    Unlike `repartition`, this keeps the partial aggregates and the skew splitting that spread a hot key. A join
+    whose one side is measured to be small in every task hashes that side, and streams the other past it unsorted.
+    """
+    advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    advised = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(advisory))
+    task_bytes = min(advised, _SHUFFLED_TASK_BYTES)
+    settings = {
+        "spark.sql.files.minPartitionNum": tasks,
+        "spark.sql.shuffle.partitions": tasks,
+        advisory: task_bytes,
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": task_bytes,
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 @contextmanager
 def state_off_heap(spark: SparkSession) -> Iterator[None]:
     """Streams started in this block get the recommended state store, as far as the session does not choose one."""

@@ -128,6 +128,20 @@ def counting_rows(spark: SparkSession) -> Iterator[Counter]:
             counts.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
 
 
+@contextmanager
+def dealt_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """Once the block has ended: how many shuffled rows each of its tasks has been dealt."""
+    context = spark.sparkContext._jsc.sc()
+    counts, first_stage = [], context.dagScheduler().nextStageId()
+    yield counts
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first_stage, context.dagScheduler().nextStageId()):
+        if stage := spark.sparkContext.statusTracker().getStageInfo(number):
+            tasks = context.statusStore().taskList(number, stage.currentAttemptId, stage.numTasks)
+            metrics = [tasks.apply(n).taskMetrics().get() for n in range(tasks.size())]
+            counts.extend(task.shuffleReadMetrics().recordsRead() for task in metrics)
+
+
 def text_of(folder: Path | str, name: str) -> str:
     """The newest version of a summary."""
     newest = max(Path(folder, f"{name}.txt").iterdir())

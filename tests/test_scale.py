@@ -20,6 +20,7 @@ from shopwarden.plans.escalation.this_week import over_cap_sellers, report_week_
 from shopwarden.plans.inputs.loading import load_history
 from shopwarden.plans.insights.markets import top_issue_contributors
 from shopwarden.policy import DEFAULT_RUN_DATE
+from shopwarden.session import small_tasks
 from shopwarden.sources import tables
 from shopwarden.sources.keyed import KeyedTable, Wanted
 from shopwarden.sources.schemas import (
@@ -34,8 +35,20 @@ from shopwarden.sources.schemas import (
     fields,
 )
 from shopwarden.sources.tables import read_tables
+from shopwarden.statements import statement
 from tests.builders import FIRST_LOG, SENT, START, after, hit, link_update, message, notice, series, snapshot
-from tests.support import columns, counting_rows, deliver, executed_plan, frame, keyed, tuples
+from tests.support import (
+    assert_matches_sql,
+    columns,
+    counting_rows,
+    dealt_rows,
+    deliver,
+    executed_plan,
+    frame,
+    keyed,
+    tuples,
+    write_tables,
+)
 
 # Thresholds under which a few megabytes are handled as terabytes would be.
 SMALL_CLUSTER = {
@@ -146,6 +159,38 @@ def test_a_longer_history_is_summed_by_more_tasks(spark, monkeypatch, tmp_path,
     assert tasks[1] >= 2 * tasks[0] - 1
 
 
+@pytest.mark.parametrize("name", ["input_validation"])
+def test_no_task_holds_a_large_share_of_a_long_history(spark, configure, many_slices, monkeypatch, tmp_path, name):
+    configure({"spark.sql.shuffle.partitions": "2", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(tables, "_TASK_BYTES", 4000)
+    odd = [snapshot(seller, START, None, -1) for seller in (None, "", " 7", "7")]
+    odd += [snapshot("7", START, **gap) for gap in ({"market": None}, {"market": ""}, {"date_kpi": None})]
+    known = [None, None, "7 ", *map(str, range(7990))]
+    inputs = {
+        LOADED_HISTORY: [snapshot(str(n), START) for n in range(8000)] + 3 * odd,
+        SELLERS: [{"seller_id": seller, "market": "JP"} for seller in known],
+        CONTACTS: [],
+    }
+    data = write_tables(tmp_path, inputs)
+    with dealt_rows(spark) as shares:
+        assert_matches_sql(jobs()[name](spark, data), statement(name), data)
+    assert 0 < max(shares) < 2000
+
+
+def test_small_tasks_join_without_sorting_and_still_split_a_hot_key(spark, configure, skewed):
+    configure(SMALL_CLUSTER)
+    with small_tasks(spark, 40):
+        plan = executed_plan(skew_join(skewed, spark.range(2000).toDF("key"), ["key"], "left_anti"))
+    assert "ShuffledHashJoin(skew=true)" in plan and "Sort" not in plan and ", 40)" in plan
+
+
+def test_small_tasks_leave_the_session_as_it_was_after_a_failure(spark):
+    before = spark.conf.getAll
+    with pytest.raises(OSError, match="stopped"), small_tasks(spark, 40):
+        raise OSError("stopped")
+    assert spark.conf.getAll == before
+
+
 def test_a_lookup_skips_the_files_of_other_keys(spark, configure, tmp_path):
     configure(SMALL_CLUSTER)
     table = KeyedTable(spark, str(tmp_path), Table("state", fields(id=LONG)), ["id"])
