@@ -14,10 +14,10 @@ from shopwarden.functions.text import non_empty, trimmed
 from shopwarden.operators.directory import directory_with_conflicts
 from shopwarden.operators.snapshots import current_snapshot
 from shopwarden.policy import DEFAULT_POLICY, DEFAULT_RUN_DATE, Policy
-from shopwarden.session import in_parallel, output_folder
+from shopwarden.session import in_parallel, materialize, output_folder, small_tasks
 from shopwarden.sources.schemas import LOADED_HISTORY, SELLER_ATTRIBUTES, SELLERS
 from shopwarden.sources.sinks import publish, replace_dates, replace_market
-from shopwarden.sources.tables import read_dates, read_table
+from shopwarden.sources.tables import read_dates, read_table, tasks_for
 
 HISTORY_QUARANTINE = "quality_history_quarantine"
 
@@ -83,9 +83,12 @@ def history_partitioned_load(
     """
     raw = read_table(spark, data_dir, LOADED_HISTORY)
     folder = output_folder(spark, output_dir, apart_from=data_dir)
-    for day in load_history(raw, folder).intersection(reload_dates):
-        reload_history_date(raw, folder, day)
-    return _control_totals(read_dates(spark, folder, LOADED_HISTORY.name), policy)
+    with small_tasks(spark, tasks_for(spark, data_dir, LOADED_HISTORY)):
+        for day in load_history(raw, folder).intersection(reload_dates):
+            reload_history_date(raw, folder, day)
+    # Counting sellers holds each of them once per date, those of earlier loads included.
+    with small_tasks(spark, tasks_for(spark, folder, LOADED_HISTORY)):
+        return materialize(_control_totals(read_dates(spark, folder, LOADED_HISTORY.name), policy))
 
 
 def history_reload(

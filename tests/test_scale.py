@@ -159,22 +159,20 @@ def test_a_longer_history_is_summed_by_more_tasks(spark, monkeypatch, tmp_path,
     assert tasks[1] >= 2 * tasks[0] - 1
 
 
-@pytest.mark.parametrize("name", ["input_validation"])
+@pytest.mark.parametrize("name", ["input_validation", "history_partitioned_load"])
 def test_no_task_holds_a_large_share_of_a_long_history(spark, configure, many_slices, monkeypatch, tmp_path, name):
     configure({"spark.sql.shuffle.partitions": "2", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(tables, "_TASK_BYTES", 4000)
+    monkeypatch.setattr("shopwarden.session._SHUFFLED_TASK_BYTES", 16_000)
     odd = [snapshot(seller, START, None, -1) for seller in (None, "", " 7", "7")]
     odd += [snapshot("7", START, **gap) for gap in ({"market": None}, {"market": ""}, {"date_kpi": None})]
-    known = [None, None, "7 ", *map(str, range(7990))]
-    inputs = {
-        LOADED_HISTORY: [snapshot(str(n), START) for n in range(8000)] + 3 * odd,
-        SELLERS: [{"seller_id": seller, "market": "JP"} for seller in known],
-        CONTACTS: [],
-    }
-    data = write_tables(tmp_path, inputs)
+    known = [None, None, "7 ", *map(str, range(15_990))]
+    data = write_tables(tmp_path, {SELLERS: [{"seller_id": seller, "market": "JP"} for seller in known], CONTACTS: []})
+    for part in range(16):
+        deliver(tmp_path, LOADED_HISTORY, [snapshot(str(n), START) for n in range(part, 16_000, 16)] + odd)
     with dealt_rows(spark) as shares:
         assert_matches_sql(jobs()[name](spark, data), statement(name), data)
-    assert 0 < max(shares) < 2000
+    assert 0 < max(shares) < 16_000 / 4
 
 
 def test_small_tasks_join_without_sorting_and_still_split_a_hot_key(spark, configure, skewed):
