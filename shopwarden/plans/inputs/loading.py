@@ -17,7 +17,7 @@ from shopwarden.policy import DEFAULT_POLICY, DEFAULT_RUN_DATE, Policy
 from shopwarden.session import in_parallel, materialize, output_folder, small_tasks
 from shopwarden.sources.schemas import LOADED_HISTORY, SELLER_ATTRIBUTES, SELLERS
 from shopwarden.sources.sinks import publish, replace_dates, replace_market
-from shopwarden.sources.tables import read_dates, read_table, tasks_for
+from shopwarden.sources.tables import read_dates, read_table, tasks_for, union_all
 
 HISTORY_QUARANTINE = "quality_history_quarantine"
 
@@ -60,9 +60,13 @@ def reload_history_date(rows: DataFrame, folder: str, day: date, market: str | N
 
 
 def _control_totals(history: DataFrame, policy: Policy) -> DataFrame:
-    return history.groupBy("market", "date_kpi").agg(
-        F.count("*").alias("n_rows"),
-        F.count_distinct("seller_id").alias("n_sellers"),
+    """Sellers are made distinct apart from the counts: `count_distinct` would hold and shuffle all sums per seller."""
+    counts = history.drop("seller_id").withColumn("is_row", F.lit(True))
+    sellers = history.select("market", "date_kpi", "seller_id").distinct()
+    groups = union_all(counts, sellers).groupBy("market", "date_kpi")
+    return groups.agg(
+        F.count("is_row").alias("n_rows"),
+        F.count("seller_id").alias("n_sellers"),
         *[total(metric.source).alias(metric.name) for metric in policy.metrics],
         total("nb_orderline_delivered_30d").alias("delivered"),
     )

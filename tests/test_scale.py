@@ -17,7 +17,7 @@ from shopwarden.operators.report import quality_report
 from shopwarden.plans.escalation.replays import late_snapshot_restatement, streak_gap_audit, threshold_sensitivity
 from shopwarden.plans.escalation.series import breach_episodes, latest_breach_streaks, weekly_breach_flags
 from shopwarden.plans.escalation.this_week import over_cap_sellers, report_week_over_week
-from shopwarden.plans.inputs.loading import load_history
+from shopwarden.plans.inputs.loading import history_reload, load_history
 from shopwarden.plans.insights.markets import top_issue_contributors
 from shopwarden.policy import DEFAULT_RUN_DATE
 from shopwarden.session import small_tasks
@@ -175,6 +175,15 @@ def test_no_task_holds_a_large_share_of_a_long_history(spark, configure, many_sl
     assert 0 < max(shares) < 16_000 / 4
 
 
+def test_sellers_are_counted_without_sums_for_each_of_them(spark, tmp_path):
+    rows = [snapshot(seller, START, 1, None, -2) for seller in ("7", "7", " 7", "", None)]
+    data = write_tables(tmp_path / "raw", {LOADED_HISTORY: rows})
+    totals = history_reload(spark, data, day=START, output_dir=tmp_path / "out")
+    per_seller = re.findall(r"HashAggregate\(keys=\[[^]]*seller_id[^]]*], functions=\[(.*?)]", executed_plan(totals))
+    assert per_seller == ["", ""]
+    assert tuples(totals) == [("JP", START, 4, 2, 4, 0, -8)]
+
+
 def test_small_tasks_join_without_sorting_and_still_split_a_hot_key(spark, configure, skewed):
     configure(SMALL_CLUSTER)
     with small_tasks(spark, 40):
