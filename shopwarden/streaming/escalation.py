@@ -21,8 +21,8 @@ from shopwarden.session import output_folder
 from shopwarden.sources.keyed import KeyedTable
 from shopwarden.sources.schemas import DATE, HISTORY, LONG, SHEET, TEXT, Table, fields
 from shopwarden.sources.sinks import write_batch
-from shopwarden.streaming.feeds import Feed, work_off
-from shopwarden.streaming.state import Entries, combined_in_tasks, folded_by_key, upserting
+from shopwarden.streaming.feeds import Feed, checkpoint_folder, work_off
+from shopwarden.streaming.state import Entries, combined_in_tasks, folded_by_key, shards_for, upserting
 
 
 def standing_table(spark: SparkSession, state_dir: str, policy: Policy = DEFAULT_POLICY) -> KeyedTable:
@@ -61,7 +61,8 @@ def follow_streaks(spark: SparkSession, feed: Feed, state_dir: str, policy: Poli
         flags = flag_breaches(weeks.withColumn("date_kpi", F.date_from_unix_date(F.col("monday").cast("int"))), policy)
         return with_streaks(flags, policy).where(F.col("date_kpi") == F.col("last_monday"))
 
-    changes = folded_by_key(sums, seller, _summed_by_monday)
+    shards = shards_for(spark, feed, HISTORY, checkpoint_folder(state_dir, "streaks"))
+    changes = folded_by_key(sums, seller, _summed_by_monday, shards)
     return feed.start(upserting(changes, standing_table(spark, state_dir, policy), as_standing), state_dir, "streaks")
 
 

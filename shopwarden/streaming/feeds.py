@@ -16,6 +16,10 @@ from shopwarden.sources.tables import read_own, read_table
 DEFAULT_BATCHES = 3
 
 
+def checkpoint_folder(state_dir: str, name: str) -> str:
+    return f"{state_dir}/checkpoints/{name}"
+
+
 @dataclass(frozen=True)
 class Feed:
     """A folder in which every table is a subfolder that Parquet files are dropped into, and never changed.
@@ -54,7 +58,7 @@ class Feed:
     def start(self, writer: DataStreamWriter, state_dir: str, name: str) -> StreamingQuery:
         """Start a query, or carry on where the query of that name stopped."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return writer.option("checkpointLocation", f"{state_dir}/checkpoints/{name}").trigger(**trigger).start()
+        return writer.option("checkpointLocation", checkpoint_folder(state_dir, name)).trigger(**trigger).start()
 
 
 def work_off(spark: SparkSession, feed: Feed, tables: list[Table], follow: Callable[[Feed], StreamingQuery]) -> None:

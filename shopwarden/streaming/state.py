@@ -8,14 +8,18 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shopwarden.functions import named, record
 from shopwarden.session import expose_package
+from shopwarden.sources import folders
 from shopwarden.sources.keyed import KeyedTable
+from shopwarden.sources.schemas import Table
+from shopwarden.sources.tables import tasks_for
+from shopwarden.streaming.feeds import Feed
 
 # A key's state: a few rows of whole numbers, such as one per Monday.
 Entries = list[list[int]]
@@ -25,6 +29,10 @@ _ENTRIES = "array<array<long>>"
 # A million keys make shards of about 120.
 DEFAULT_SHARDS = 8192
 
+_FEWEST_SHARDS = 1024
+_SHARDS_PER_TASK = 16
+_SHARDS_MARKER = "_SHARDS"
+
 
 def upserting(
     changes: DataFrame, table: KeyedTable, as_rows: Callable[[DataFrame], DataFrame] = lambda batch: batch
@@ -58,6 +66,20 @@ def combined_in_tasks(rows: DataFrame, by: Sequence[str], **aggregates: str) ->
     return rows.mapInArrow(combine, rows.schema)
 
 
+def shards_for(spark: SparkSession, feed: Feed, table: Table, checkpoint: str) -> int:
+    """A number of shards that follows the table's size when a checkpoint is begun, and is kept with the checkpoint.
+
+    Each shard of a batch costs a call to Python and is rewritten whole. So a backlog is cheapest in few shards, while
+    a query that keeps running, in small batches, gets the default at least. An unmarked checkpoint has the default.
+    """
+    if not folders.exists(spark, checkpoint):
+        fewest = DEFAULT_SHARDS if feed.every else _FEWEST_SHARDS
+        shards = max(fewest, _SHARDS_PER_TASK * tasks_for(spark, feed.folder_of(table), table))
+        folders.mark(spark, checkpoint, f"{_SHARDS_MARKER}={shards}")
+    markers = folders.matching(spark, f"{checkpoint}/{_SHARDS_MARKER}=*")
+    return int(markers[0].rpartition("=")[2]) if markers else DEFAULT_SHARDS
+
+
 def folded_by_key(
     rows: DataFrame, key: Sequence[str], fold: Callable[[Entries], Entries], shards: int = DEFAULT_SHARDS
 ) -> DataFrame:
