@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopwarden.functions import named
+from shopwarden.functions.ladder import any_breach
 from shopwarden.operators.snapshots import count_columns, flag_breaches, in_market, weekly_history
 from shopwarden.operators.streaks import with_streaks
 from shopwarden.plans.dispatch.dispatcher import Dispatcher
@@ -43,6 +44,14 @@ def _summed_by_monday(weeks: Entries) -> Entries:
     return [[monday, *counts] for monday, counts in sorted(sums.items())]
 
 
+def _deciding_weeks(changes: DataFrame, policy: Policy) -> DataFrame:
+    """The Mondays that each changed seller's standing depends on. If the latest is clean, it has ended every streak."""
+    only_latest = F.array(F.struct("monday", *count_columns(policy)))
+    weeks = F.when(any_breach(policy), F.col("after")).otherwise(only_latest)
+    last_monday = F.date_from_unix_date(F.col("monday").cast("int"))
+    return flag_breaches(changes, policy).select(*policy.seller_key, *named(last_monday=last_monday, weeks=weeks))
+
+
 def follow_streaks(spark: SparkSession, feed: Feed, state_dir: str, policy: Policy = DEFAULT_POLICY) -> StreamingQuery:
     """A seller's state is the sums of its Mondays, so a late row revises its own Monday and every streak after it.
 
@@ -56,13 +65,12 @@ def follow_streaks(spark: SparkSession, feed: Feed, state_dir: str, policy: Poli
     sums = combined_in_tasks(rows, [*seller, "monday"], **dict.fromkeys(counts, "sum"))
 
     def as_standing(changed: DataFrame) -> DataFrame:
-        last_monday = F.date_from_unix_date(F.array_max("after.monday").cast("int")).alias("last_monday")
-        weeks = changed.select(*seller, last_monday, F.inline("after"))
+        weeks = changed.select(*seller, "last_monday", F.inline("weeks"))
         flags = flag_breaches(weeks.withColumn("date_kpi", F.date_from_unix_date(F.col("monday").cast("int"))), policy)
         return with_streaks(flags, policy).where(F.col("date_kpi") == F.col("last_monday"))
 
     shards = shards_for(spark, feed, HISTORY, checkpoint_folder(state_dir, "streaks"))
-    changes = folded_by_key(sums, seller, _summed_by_monday, shards)
+    changes = _deciding_weeks(folded_by_key(sums, seller, _summed_by_monday, shards), policy)
     return feed.start(upserting(changes, standing_table(spark, state_dir, policy), as_standing), state_dir, "streaks")
 
 

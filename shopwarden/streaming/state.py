@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from shopwarden.functions import named, record
+from shopwarden.functions import ColumnLike, named, record
 from shopwarden.session import expose_package
 from shopwarden.sources import folders
 from shopwarden.sources.keyed import KeyedTable
@@ -85,6 +85,8 @@ def folded_by_key(
 ) -> DataFrame:
     """For each key that a micro-batch has rows of: its state `before` and `after` them, as arrays of such rows.
 
+    The last row of `after` also comes as plain columns, for callers that seldom need the others parsed.
+
     The columns beside the key must be longs. `fold` reduces a key's stored and new rows together to its state. It
     must not depend on their order or grouping; then no row is ever too late, and the state needs no watermark.
 
@@ -109,15 +111,16 @@ def folded_by_key(
         changed = [(own_key, known, held[own_key]) for own_key, known in before.items()]
         yield pd.DataFrame(changed, columns=["key", "before", "after"], dtype=object)
 
-    def as_rows(moment: str) -> Column:
-        entries = F.from_json(moment, _ENTRIES)
-        return F.transform(entries, lambda entry: record(**{v: entry[n] for n, v in enumerate(values)})).alias(moment)
+    def as_rows(text: ColumnLike) -> Column:
+        entries = F.from_json(text, _ENTRIES)
+        return F.transform(entries, lambda entry: record(**{v: entry[n] for n, v in enumerate(values)}))
 
+    only_last = F.concat(F.lit("[["), F.substring_index("after", "[", -1))
     output, stored = "key string, before string, after string", "entries map<string, string>"
     return (
         rows.select(named(shard=F.pmod(F.xxhash64(*key), F.lit(shards)), key=F.to_json(F.struct(*key)), **numbers))
         .groupBy("shard")
         .applyInPandasWithState(update, output, stored, "update", GroupStateTimeout.NoTimeout)
-        .withColumn("key", F.from_json("key", rows.select(*key).schema))
-        .select("key.*", as_rows("before"), as_rows("after"))
+        .withColumns({"key": F.from_json("key", rows.select(*key).schema), "last_row": as_rows(only_last)[0]})
+        .select("key.*", "last_row.*", *named(before=as_rows("before"), after=as_rows("after")))
     )

@@ -36,7 +36,7 @@ from shopwarden.sources.schemas import (
 )
 from shopwarden.sources.tables import read_tables
 from shopwarden.statements import statement
-from tests.builders import FIRST_LOG, SENT, START, after, hit, link_update, message, notice, series, snapshot
+from tests.builders import FIRST_LOG, SENT, START, after, hit, link_update, message, monday, notice, series, snapshot
 from tests.support import (
     assert_matches_sql,
     columns,
@@ -236,6 +236,18 @@ def test_a_tiny_batch_does_not_pay_for_large_state(spark, configure, tmp_path, n
     assert rows["shuffled"] - ledger_shuffles * LEDGER_ROWS[name] < 50 and 0 < rows["read"] - LEDGER_ROWS[name] < 5000
 
 
+def test_earlier_mondays_are_scored_only_for_sellers_in_breach(spark, tmp_path):
+    rows = [row for n in range(100) for row in series(str(n), 19 * "X" + ".")]
+    rows += series("defective", ".XX_XX") + series("appearance", ".....", "XXXXX") + series(None, "X") + series("", "X")
+    rows += [*series("undelivered", "X"), snapshot("undelivered", monday(2), 50, None, 0)]
+    rows += [*series("uncounted", "X"), *2 * [snapshot("uncounted", monday(2), None, None, None)]]
+    data = deliver(tmp_path / "data", LOADED_HISTORY, rows)
+    with counting_rows(spark) as counts:
+        standing = jobs()["stream_streak_state"](spark, data, output_dir=tmp_path / "state")
+    assert_matches_sql(standing, statement("stream_streak_state"), data)
+    assert counts["shuffled"] < 1.25 * len(rows)
+
+
 @pytest.fixture
 def stored_passes(monkeypatch) -> list:
     """The number of rows of every intermediate table that the link operators store."""
