@@ -39,9 +39,10 @@ def standing_table(spark: SparkSession, state_dir: str, policy: Policy = DEFAULT
 
 def _summed_by_monday(weeks: Entries) -> Entries:
     sums: dict[int, list[int]] = {}
-    for monday, *counts in weeks:
-        sums[monday] = list(map(add, sums[monday], counts)) if monday in sums else counts
-    return [[monday, *counts] for monday, counts in sorted(sums.items())]
+    for week in weeks:
+        monday = week[0]
+        sums[monday] = [monday, *map(add, sums[monday][1:], week[1:])] if monday in sums else week
+    return sorted(sums.values())
 
 
 def _deciding_weeks(changes: DataFrame, policy: Policy) -> DataFrame:

@@ -96,17 +96,18 @@ def folded_by_key(
     expose_package(rows.sparkSession)
     values = [name for name in rows.columns if name not in key]
     numbers = {f"value_{n}": name for n, name in enumerate(values)}
+    as_json = json.JSONEncoder(separators=(",", ":"), check_circular=False).encode
 
     def update(_shard: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         held, before = state.get[0] if state.exists else {}, {}
         for some in arrivals:
             arrived = defaultdict(list)
-            columns = [some[name].astype("int64").tolist() for name in numbers]
-            for own_key, *entry in zip(some["key"].tolist(), *columns, strict=True):
+            new_entries = some[list(numbers)].astype("int64").to_numpy().tolist()
+            for own_key, entry in zip(some["key"].tolist(), new_entries, strict=True):
                 arrived[own_key].append(entry)
             for own_key, entries in arrived.items():
                 before.setdefault(own_key, known := held.get(own_key, "[]"))
-                held[own_key] = json.dumps(fold([*json.loads(known), *entries]), separators=(",", ":"))
+                held[own_key] = as_json(fold(json.loads(known) + entries))
         state.update((held,))
         changed = [(own_key, known, held[own_key]) for own_key, known in before.items()]
         yield pd.DataFrame(changed, columns=["key", "before", "after"], dtype=object)
