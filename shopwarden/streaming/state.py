@@ -29,8 +29,10 @@ _ENTRIES = "array<array<long>>"
 # A million keys make shards of about 120.
 DEFAULT_SHARDS = 8192
 
+# Shards are hashed to tasks, so with fewer than these the tasks' shares become uneven.
 _FEWEST_SHARDS = 1024
-_SHARDS_PER_TASK = 16
+_SHARDS_PER_TASK = 32
+
 _SHARDS_MARKER = "_SHARDS"
 
 
