@@ -22,8 +22,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
 
-# Narrow rows take some seven times their shuffled size in a task's sorts and hash tables.
-_SHUFFLED_TASK_BYTES = 16 << 20
+# The most files or shuffled rows to merge into a small task. In its sorts and hash tables they take many times that.
+_MERGED_BYTES = 16 << 20
 
 # Results do not depend on these settings; speed and disk use do.
 SESSION_SETTINGS = {
@@ -93,14 +93,14 @@ def small_tasks(spark: SparkSession, tasks: int) -> Iterator[None]:
     Unlike `repartition`, this keeps the partial aggregates and the skew splitting that spread a hot key. A join
     whose one side is measured to be small in every task hashes that side, and streams the other past it unsorted.
     """
-    advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    advised = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(advisory))
-    task_bytes = min(advised, _SHUFFLED_TASK_BYTES)
+    split, advisory = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    sizes = {key: min(as_bytes(spark.conf.get(key)), _MERGED_BYTES) for key in (split, advisory)}
     settings = {
+        **sizes,
         "spark.sql.files.minPartitionNum": tasks,
         "spark.sql.shuffle.partitions": tasks,
-        advisory: task_bytes,
-        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": task_bytes,
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": sizes[advisory],
     }
     before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():

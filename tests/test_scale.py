@@ -163,7 +163,7 @@ def test_a_longer_history_is_summed_by_more_tasks(spark, monkeypatch, tmp_path,
 def test_no_task_holds_a_large_share_of_a_long_history(spark, configure, many_slices, monkeypatch, tmp_path, name):
     configure({"spark.sql.shuffle.partitions": "2", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(tables, "_TASK_BYTES", 4000)
-    monkeypatch.setattr("shopwarden.session._SHUFFLED_TASK_BYTES", 16_000)
+    monkeypatch.setattr("shopwarden.session._MERGED_BYTES", 16_000)
     odd = [snapshot(seller, START, None, -1) for seller in (None, "", " 7", "7")]
     odd += [snapshot("7", START, **gap) for gap in ({"market": None}, {"market": ""}, {"date_kpi": None})]
     known = [None, None, "7 ", *map(str, range(15_990))]
@@ -191,6 +191,13 @@ def test_small_tasks_join_without_sorting_and_still_split_a_hot_key(spark, confi
     assert "ShuffledHashJoin(skew=true)" in plan and "Sort" not in plan and ", 40)" in plan
 
 
+def test_many_small_files_do_not_make_small_tasks_large(spark, configure, tmp_path):
+    configure({"spark.sql.files.openCostInBytes": "4m"})
+    spark.range(40, numPartitions=40).write.parquet(f"{tmp_path}/rows")
+    with small_tasks(spark, 2):
+        assert spark.read.parquet(f"{tmp_path}/rows").rdd.getNumPartitions() >= 10
+
+
 def test_small_tasks_leave_the_session_as_it_was_after_a_failure(spark):
     before = spark.conf.getAll
     with pytest.raises(OSError, match="stopped"), small_tasks(spark, 40):
