@@ -29,10 +29,10 @@ _ENTRIES = "array<array<long>>"
 # A million keys make shards of about 120.
 DEFAULT_SHARDS = 8192
 
-# Shards are hashed to tasks, so with fewer than these the tasks' shares become uneven.
-_FEWEST_SHARDS = 1024
-_SHARDS_PER_TASK = 32
+# Shards are hashed to the state's partitions, whose shares become uneven if each has only a few.
+_SHARDS_PER_PARTITION = 256
 
+_SHARDS_PER_TASK = 32
 _SHARDS_MARKER = "_SHARDS"
 
 
@@ -75,7 +75,8 @@ def shards_for(spark: SparkSession, feed: Feed, table: Table, checkpoint: str) -
     a query that keeps running, in small batches, gets the default at least. An unmarked checkpoint has the default.
     """
     if not folders.exists(spark, checkpoint):
-        fewest = DEFAULT_SHARDS if feed.every else _FEWEST_SHARDS
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        fewest = DEFAULT_SHARDS if feed.every else min(DEFAULT_SHARDS, _SHARDS_PER_PARTITION * partitions)
         shards = max(fewest, _SHARDS_PER_TASK * tasks_for(spark, feed.folder_of(table), table))
         folders.mark(spark, checkpoint, f"{_SHARDS_MARKER}={shards}")
     markers = folders.matching(spark, f"{checkpoint}/{_SHARDS_MARKER}=*")
